@@ -1,17 +1,37 @@
 """Keys, lists and labels made from text."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the metadata service writes where it has no value.
 NOT_AVAILABLE = "N/A"
 
+# Legal forms that reporters add to a company's name or leave off.
+_LEGAL_FORMS = "co|company|corp|corporation|gmbh|inc|incorporated|limited|llc|ltd|plc"
+
+# The keys of what reporters write when they don't know the company.
+_PLACEHOLDER_KEYS = ("", "na", "none", "null", "unknown")
+
+# Latin letters with diacritics, and the same letters without.
+_ACCENTED = "".join(chr(code) for code in range(0xC0, 0x250) if chr(code).islower())
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def title_key(title: Column | str) -> Column:
     """The key that links revenue to metadata: no outer spaces (tabs stay), upper case."""
     return F.upper(F.trim(title))
 
 
+def company_key(name: Column | str) -> Column:
+    """A name without case, accents, spacing, punctuation and legal form; null for a placeholder."""
+    plain = F.translate(F.lower(name), _ACCENTED + ".", _UNACCENTED)
+    words = F.trim(F.regexp_replace(F.regexp_replace(plain, "&", " and "), r"[^\p{L}\p{N}]+", " "))
+    key = F.regexp_replace(words, f"( ({_LEGAL_FORMS}))+$| ", "")
+    return F.when(~key.isin(*_PLACEHOLDER_KEYS), key)
+
+
 def listed_names(text: Column | str) -> Column:
     """The distinct entries of a comma-separated list, trimmed, without blanks and "N/A"."""
     entries = F.split(F.trim(F.coalesce(text, F.lit(""))), " *, *")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import schemas
@@ -63,6 +63,11 @@ def clean_revenue(bronze_revenue: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def is_valid_response() -> Column:
+    """Whether a bronze answer found a film and names its id."""
+    return (member("response", "Response") == "True") & member("response", "imdbID").isNotNull()
+
+
 def valid_responses(bronze_movies: DataFrame) -> DataFrame:
     """The answers that found a film: ``title``, its key, ``imdb_id``, ``response``, ``loaded_at``.
 
@@ -70,14 +75,13 @@ def valid_responses(bronze_movies: DataFrame) -> DataFrame:
     """
     # As a generator's output a response that is still text is parsed once, not once per filter.
     answers = bronze_movies.selectExpr("title", "loaded_at", "explode(array(response)) AS response")
-    found = answers.where(member("response", "Response") == "True").select(
+    return answers.where(is_valid_response()).select(
         F.expr("trim(title) AS title"),
         title_key("title").alias("title_jk"),
         member("response", "imdbID").alias("imdb_id"),
         "response",
         "loaded_at",
     )
-    return found.where("imdb_id IS NOT NULL")
 
 
 def clean_movies(bronze_movies: DataFrame, *keep: str) -> DataFrame:
