@@ -14,7 +14,11 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def definition(name: str) -> str:
     """The statement in ``<name>.sql`` with everything that it uses, ready to run."""
-    statement = _read(name)
+    return compose(_read(name))
+
+
+def compose(statement: str) -> str:
+    """Put everything that a statement uses in front of it."""
     steps: dict[str, str] = {}
     _gather(statement, steps)
     if not steps:

@@ -1,8 +1,3 @@
--- The non-empty records after the header of every file version that wasn't loaded before.
-SELECT file_name, record_no, record_text
-FROM (
-    SELECT *, min(record_no) OVER (PARTITION BY file_name) AS header_no FROM stage_records
-) AS records
-JOIN stage_files USING (file_name)
-ANTI JOIN load_history USING (file_name, etag)
-WHERE record_no > header_no AND record_text <> ''
+-- The records of the file versions that weren't loaded before.
+-- uses: staged_records
+SELECT * FROM staged_records ANTI JOIN load_history USING (file_name, etag)

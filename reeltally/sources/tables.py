@@ -21,6 +21,9 @@ from reeltally import schemas
 from reeltally.operators.merge import overlay
 from reeltally.sources import files
 
+# Tables that are updated fold their commits into one snapshot when this many have piled up.
+COMPACT_AFTER = 10
+
 _SCHEMA_FILE = "_schema.txt"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _COMMIT = re.compile(rf"(\d{{8}})-(append|snapshot)-({_LABEL.pattern})")
@@ -136,7 +139,7 @@ class KeyedTable:
 
     storage: Table
     keys: tuple[str, ...]
-    compact_after: int = 10
+    compact_after: int = COMPACT_AFTER
 
     def read(self) -> DataFrame:
         """The current rows."""
