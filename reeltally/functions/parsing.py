@@ -4,6 +4,8 @@ Spark's casts are more generous than these formats (``2000`` is a date to them,
 so the shape of the text is checked first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -28,9 +30,10 @@ def padded_number(text: Column, kind: DecimalType, ignoring: str = "") -> Column
     return F.when(text.rlike(_PADDED_NUMBER), text.try_cast(kind))
 
 
-def numeric_date(text: Column) -> Column:
-    """A real day written like ``2024-03-09`` or ``2024-3-9``."""
-    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+def numeric_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A real day written like ``2024-03-09`` or ``2024-3-9``, or by one of Spark's patterns."""
+    year_month_day = F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+    return F.coalesce(year_month_day, *(F.try_to_date(text, pattern) for pattern in other_formats))
 
 
 def written_date(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.numbering import sorted_slices
+from reeltally.operators.skew import split_by_group_size
 
 
 def validity_periods(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
@@ -13,30 +14,47 @@ def validity_periods(rows: DataFrame, key: str, time: str, values: Sequence[str]
 
     ``rows`` has at most one row per key and time. The result has the key, ``version``, the values,
     ``valid_from``, the exclusive ``valid_to`` and ``is_current``.
-
-    A hot key spreads over many slices of the sort order. Changes are found within each slice, and
-    one summary row per key and slice then settles what happens at the seams.
     """
     states = rows.select(key, F.col(time).alias("valid_from"), F.struct(*values).alias("state"))
-    within = Window.partitionBy(key, "_slice").orderBy("valid_from")
-    changes = (
-        sorted_slices(states, [key, "valid_from"])
-        .withColumn("before", F.lag("state").over(within))
-        .where("NOT (state <=> before)")
-        .withColumns(
-            {"step": F.row_number().over(within), "until": F.lead("valid_from").over(within)}
-        )
+    periods = split_by_group_size(
+        states,
+        [key],
+        ordinary=lambda few: _changes(few, [key]),
+        hot=lambda many: _changes_in_slices(many, key),
+    )
+    return periods.selectExpr(
+        key, "version", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )
 
+
+def _changes(states: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The states that differ from the one before in their group, numbered and with their end."""
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    changes = states.withColumn("before", F.lag("state").over(in_time))
+    return changes.where("NOT (state <=> before)").select(
+        *states.columns,
+        F.row_number().over(in_time).alias("version"),
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
+def _changes_in_slices(states: DataFrame, key: str) -> DataFrame:
+    """The same as :func:`_changes`, for keys that spread over many slices of the sort order.
+
+    Changes are found within each slice, and one summary row per key and slice then settles what
+    happens at the seams.
+    """
+    changes = _changes(sorted_slices(states, [key, "valid_from"]), [key, "_slice"])
     across = Window.partitionBy(key).orderBy("_slice")
-    later = Window.partitionBy(key).orderBy(F.desc("_slice"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc("_slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    first_change = F.expr("if(continued, head.valid_to, head.valid_from)")
     seams = (
         changes.groupBy(key, "_slice")
         .agg(
             F.expr("count(*) AS steps"),
-            F.expr("min_by(struct(state, valid_from, until), step) AS head"),
-            F.expr("max_by(state, step) AS last_state"),
+            F.expr("min_by(struct(state, valid_from, valid_to), version) AS head"),
+            F.expr("max_by(state, version) AS last_state"),
         )
         .withColumn("continued", F.col("head.state").eqNullSafe(F.lag("last_state").over(across)))
         .select(
@@ -44,15 +62,12 @@ def validity_periods(rows: DataFrame, key: str, time: str, values: Sequence[str]
             "_slice",
             "continued",
             (F.sum(F.expr("steps - int(continued)")).over(across) - F.col("steps")).alias("shift"),
-            F.min(F.expr("if(continued, head.until, head.valid_from)")).over(later).alias("next"),
+            F.min(first_change).over(later).alias("next_change"),
         )
     )
-    versions = changes.join(seams, [key, "_slice"]).where("step > 1 OR NOT continued")
+    versions = changes.join(seams, [key, "_slice"]).where("version > 1 OR NOT continued")
     return versions.selectExpr(
-        key,
-        "int(shift + step) AS version",
-        "state.*",
-        "valid_from",
-        "coalesce(until, next) AS valid_to",
-        "coalesce(until, next) IS NULL AS is_current",
+        *states.columns,
+        "int(shift + version) AS version",
+        "coalesce(valid_to, next_change) AS valid_to",
     )

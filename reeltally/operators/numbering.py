@@ -1,14 +1,18 @@
-"""Consecutive numbers in a given order, without sorting all rows in one task."""
+"""Consecutive numbers in a given order, for any number of rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
+from reeltally.operators.skew import split_by_group_size
 
+Order = Sequence[Column | str]
 
-def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort in parallel; add each row's ``_slice`` of the order and its ``_place`` in the slice.
 
     Slices ascend with the order and places are consecutive within one. A stored row id breaks
@@ -23,15 +27,31 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def number_in_parallel(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of each sorted slice on from the sizes of the slices before it."""
+    placed = sorted_slices(rows, order)
+    slices = placed.groupBy("_slice").agg(
+        F.expr("count(*) AS size"), F.expr("max(_place) AS last_place")
+    )
+    # This window holds one row per task of the sort.
+    last_number = F.sum("size").over(Window.orderBy("_slice")) + (start - 1)
+    shifts = slices.select("_slice", (last_number - F.col("last_place")).alias("_shift"))
+    shifted = lookup(placed, materialize(shifts), "_slice")
+    return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")
+
+
 def with_row_number(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Order, name: str, start: int = 1, bound: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``name``, which counts up from ``start`` in the given order without gaps."""
-    placed = sorted_slices(rows, order)
-    slices = placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
-    shifts = [0] * (max((number for number, _, _ in slices), default=0) + 1)
-    for number, first_place, size in sorted(slices):
-        shifts[number] = start - first_place
-        start += size
-    shift = f"array({', '.join(f'{amount}L' for amount in shifts)})[_slice]"
-    return placed.withColumn(name, F.expr(f"_place + {shift}")).drop("_slice", "_place")
+    """Add ``name``, which counts up from ``start`` in the given order without gaps.
+
+    For ``bound`` see :func:`split_by_group_size`.
+    """
+    number = F.row_number().over(Window.orderBy(*order)).cast("bigint") + (start - 1)
+    return split_by_group_size(
+        rows,
+        by=(),
+        ordinary=lambda few: few.withColumn(name, number),
+        hot=lambda many: number_in_parallel(many, order, name, start),
+        bound=bound,
+    )

@@ -1,56 +1,52 @@
-"""Exact ranks and medians that never sort a whole group in one task."""
+"""Exact ranks and medians for groups of any size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
-from reeltally.operators.reuse import shared
+from reeltally.operators.numbering import number_in_parallel
+from reeltally.operators.reuse import materialize
+from reeltally.operators.skew import split_by_group_size
 
-# Bands are half a percent wide, so all 38-digit numbers of either sign fall into 35,000 of them.
-_BANDS_PER_LOG_UNIT = 200
 
+def _rank(value: str, by: Sequence[str]) -> Column:
+    return F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
 
-def _standings(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group and distinct value: its ``_ties``, the rows ``_ahead`` and the group's ``_size``.
 
-    Equal values are counted first, so a hot value shrinks to one row. The distinct values are cut
-    into narrow bands that are sorted in parallel, and the only thing that a group brings together
-    in one task is a count per band.
+def _positions(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per row its group, value and ``_position`` from the greatest down, by a parallel sort.
+
+    With ``by``, the group's ``_size`` is added too.
     """
-    band = f"CAST(signum(`{value}`) * log1p(abs(`{value}`)) * {_BANDS_PER_LOG_UNIT} AS INT)"
-    values = (
-        rows.groupBy(*by, value).agg(F.expr("count(*) AS _ties")).withColumn("_band", F.expr(band))
-    )
-    group = Window.partitionBy(*by).orderBy(F.desc("_band"))
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        values.groupBy(*by, "_band")
-        .agg(F.expr("sum(_ties) AS _rows"))
-        .select(
-            *by,
-            "_band",
-            (F.sum("_rows").over(group) - F.col("_rows")).alias("_above_band"),
-            F.sum("_rows").over(whole_group).alias("_size"),
-        )
-    )
-    in_band = F.sum("_ties").over(Window.partitionBy(*by, "_band").orderBy(F.desc(value)))
-    placed = lookup(values.withColumn("_in_band", in_band), bands, [*by, "_band"], match_nulls=True)
-    return placed.select(
-        *by, value, "_ties", "_size", F.expr("_above_band + _in_band - _ties AS _ahead")
+    numbered = number_in_parallel(rows.select(*by, value), [*by, F.desc(value)], "_position")
+    if not by:
+        return numbered
+    groups = numbered.groupBy(*by).agg(
+        F.expr("min(_position) - 1 AS _before"), F.expr("count(*) AS _size")
     )
+    placed = lookup(numbered, materialize(groups), by, match_nulls=True)
+    return placed.withColumn("_position", F.expr("_position - _before"))
 
 
-def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    rows: DataFrame, value: str, name: str, by: Sequence[str] = (), bound: DataFrame | None = None
+) -> DataFrame:
     """Add ``name``: 1 plus the number of rows in the group with a greater ``value``.
 
-    This is ``RANK() OVER (PARTITION BY by ORDER BY value DESC)`` for aggregated rows in groups of
-    any size: ties share a rank and leave a gap, and null comes last.
+    This is ``RANK() OVER (PARTITION BY by ORDER BY value DESC)``: ties share a rank and leave a
+    gap, and null comes last. For ``bound`` see :func:`split_by_group_size`.
     """
-    rows = shared(rows)
-    ranks = _standings(rows, value, by).select(*by, value, (F.col("_ahead") + 1).alias(name))
-    return lookup(rows, ranks, [*by, value], match_nulls=True)
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        return ordinary.withColumn(name, _rank(value, by).cast("bigint"))
+
+    def in_parallel(hot: DataFrame) -> DataFrame:
+        ranks = _positions(hot, value, by).groupBy(*by, value).agg(F.min("_position").alias(name))
+        return lookup(hot, ranks, [*by, value], match_nulls=True)
+
+    return split_by_group_size(rows, by, ordinary=in_one_task, hot=in_parallel, bound=bound)
 
 
 def top_ranked(rows: DataFrame, value: str, name: str, by: Sequence[str], top: int) -> DataFrame:
@@ -58,13 +54,23 @@ def top_ranked(rows: DataFrame, value: str, name: str, by: Sequence[str], top: i
 
     Spark applies a small limit on a rank before the shuffle, so only each task's leaders travel.
     """
-    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
-    leaders = rows.withColumn(name, rank).where(F.col(name) <= top)
+    leaders = rows.withColumn(name, _rank(value, by)).where(F.col(name) <= top)
     return leaders.withColumn(name, F.col(name).cast("bigint"))
 
 
 def exact_median(rows: DataFrame, value: str, name: str, by: Sequence[str]) -> DataFrame:
-    """Per group the median of the non-null values, the mean of the middle two for an even count."""
-    standings = _standings(rows.where(F.col(value).isNotNull()), value, by)
-    middle = standings.where("2 * _ahead <= _size AND _size <= 2 * (_ahead + _ties)")
-    return middle.groupBy(*by).agg(F.avg(F.col(value).cast("double")).alias(name))
+    """Per group the median of the non-null values, the mean of the middle two for an even count.
+
+    ``rows`` is read twice.
+    """
+    number = F.col(value).cast("double")
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        return ordinary.groupBy(*by).agg(F.median(number).alias(name))
+
+    def in_parallel(hot: DataFrame) -> DataFrame:
+        middle = _positions(hot, value, by).where("2 * _position BETWEEN _size AND _size + 2")
+        return middle.groupBy(*by).agg(F.avg(number).alias(name))
+
+    filled = rows.where(F.col(value).isNotNull())
+    return split_by_group_size(filled, by, ordinary=in_one_task, hot=in_parallel, bound=filled)

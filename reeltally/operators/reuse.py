@@ -1,7 +1,12 @@
-"""Two ways to compute a frame once when it is read several times."""
+"""Ways to compute something once when it is read several times."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reeltally.session import concurrently
+from reeltally.sources import files
 from reeltally.sources.scratch import scratch_folder
 
 
@@ -9,20 +14,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder now and return a frame that reads them back.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
-    Use it for frames that several jobs read, and in loops.
+    Use it for frames that are read more than once, and in loops.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    files.writer(rows).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def shared(distinct_rows: DataFrame) -> DataFrame:
-    """Let several branches of one lazy query read the same shuffle output.
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent frames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+def evaluated_once(value: Column | str) -> Column:
+    """A costly column that later filters read instead of computing it again.
 
-    Spark reuses a shuffle only between branches whose plans below it are equal, and pushing each
-    branch's own columns and filters down makes them differ. Packed into a struct, the rows offer
-    nothing to push. The shuffle hashes whole rows, so give it aggregated, not repeated ones.
+    Spark pushes a filter down by copying in the expressions that it refers to, once per mention.
+    It can't do that with the output of a generator.
     """
-    packed = distinct_rows.selectExpr("struct(*) AS _row").repartition("_row")
-    return packed.selectExpr("inline(array(_row))")
+    return F.explode(F.array(value))

@@ -7,28 +7,33 @@ from reeltally import schemas
 from reeltally.functions.calendar import date_key
 from reeltally.operators.joins import lookup, repeat_rows
 from reeltally.operators.numbering import with_row_number
+from reeltally.operators.reuse import materialize
 
 
-def with_distributor(movies: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Give each movie the smallest distributor that any report of its title key names."""
-    named = revenue.select("title_jk", "distributor").distinct()
+def with_distributor(movies: DataFrame, named: DataFrame) -> DataFrame:
+    """Give each movie the smallest distributor that is ``named`` for its title key."""
     chosen = named.groupBy("title_jk").agg(F.expr("min(distributor) AS distributor"))
     return lookup(movies, chosen, "title_jk", "left")
 
 
 def movie_attributes(movies: DataFrame, revenue: DataFrame) -> DataFrame:
     """The dimension's descriptive columns, one row per clean movie row."""
-    return with_distributor(movies, revenue).selectExpr(*schemas.MOVIE_ATTRIBUTES.names)
+    # Spark finds the minimum of a text by sorting, so the repeats are hashed away first.
+    named = revenue.select("title_jk", "distributor").distinct()
+    return with_distributor(movies, named).selectExpr(*schemas.MOVIE_ATTRIBUTES.names)
 
 
-def with_movie_keys(new_movies: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def with_movie_keys(
+    new_movies: DataFrame, stored: DataFrame | None = None, bound: DataFrame | None = None
+) -> DataFrame:
     """Put a ``movie_key`` in front: consecutive by id and title, after the greatest stored key.
 
-    The same rows get the same keys however the input is partitioned.
+    The same rows get the same keys however the input is partitioned. ``bound`` is a stored table
+    with at least as many rows as ``new_movies``, if there is one.
     """
     greatest = None if stored is None else stored.agg(F.max("movie_key")).first()[0]
     order = ["imdb_id", "title", F.xxhash64(F.to_json(F.struct(*new_movies.columns)))]
-    numbered = with_row_number(new_movies, order, "movie_key", start=(greatest or 0) + 1)
+    numbered = with_row_number(new_movies, order, "movie_key", (greatest or 0) + 1, bound)
     return numbered.selectExpr("movie_key", *new_movies.columns)
 
 
@@ -51,8 +56,12 @@ def date_rows(revenue: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def title_links(movies: DataFrame, *attributes: str) -> DataFrame:
-    """The number of ``responses`` that link a title key to an ``imdb_id``."""
-    return movies.groupBy("title_jk", "imdb_id", *attributes).agg(F.expr("count(*) AS responses"))
+    """The number of ``responses`` that link a title key to an ``imdb_id``.
+
+    They are counted apart by those ``attributes`` of the dimension that come from the metadata.
+    """
+    own = [name for name in attributes if name not in ("imdb_id", "distributor")]
+    return movies.groupBy("title_jk", "imdb_id", *own).agg(F.expr("count(*) AS responses"))
 
 
 def fact_rows(
@@ -60,12 +69,14 @@ def fact_rows(
 ) -> DataFrame:
     """One fact per revenue row, movie row with its title key and dimension row with that id.
 
-    The movie side is resolved to keys first, so the revenue rows meet one narrow join on title.
+    The movie side is resolved to keys and written down first. The revenue rows then meet one
+    narrow join on title, and aren't shuffled at all if Spark finds the other side small.
     """
-    bridge = lookup(title_links(movies), dim_movie.select("imdb_id", "movie_key"), "imdb_id")
+    keyed = lookup(title_links(movies), dim_movie.select("imdb_id", "movie_key"), "imdb_id")
+    bridge = materialize(keyed.drop("imdb_id"))
     # Two numbers per calendar day, so the size is bounded whatever the revenue's.
     days = F.broadcast(dim_date.selectExpr("full_date AS revenue_date", "date_key"))
-    facts = lookup(revenue, bridge.drop("imdb_id"), "title_jk").join(days, "revenue_date")
+    facts = lookup(revenue, bridge, "title_jk").join(days, "revenue_date")
     return repeat_rows(
         facts.selectExpr(
             "id AS revenue_id", "date_key", "movie_key", "revenue", "theaters", "responses"

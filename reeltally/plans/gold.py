@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.merge import rows_to_insert
 from reeltally.plans.dimensions import date_rows, fact_rows, movie_attributes, with_movie_keys
-from reeltally.plans.ranking import rank_movies
+from reeltally.plans.ranking import RANKED_BY, rank_totals
 from reeltally.plans.totals import StoredFacts
 from reeltally.session import concurrently
 from reeltally.sources.warehouse import MERGE_KEYS, Warehouse
@@ -15,9 +15,10 @@ RANKING_VIEW = "gold_movie_ranking"
 
 def merge_dim_movie(warehouse: Warehouse, label: str | None = None) -> None:
     """Insert the silver movies with a new id. Stored rows keep their key and distributor."""
-    stored = warehouse.dim_movie.read()
-    new_movies = rows_to_insert(warehouse.silver_movies.read(), stored, MERGE_KEYS["dim_movie"])
-    rows = with_movie_keys(movie_attributes(new_movies, warehouse.silver_revenue.read()), stored)
+    movies, stored = warehouse.silver_movies.read(), warehouse.dim_movie.read()
+    new_movies = rows_to_insert(movies, stored, MERGE_KEYS["dim_movie"])
+    described = movie_attributes(new_movies, warehouse.silver_revenue.read())
+    rows = with_movie_keys(described, stored, bound=movies)
     stamps = dict.fromkeys(("gold_loaded_at", "gold_updated_at"), F.localtimestamp())
     warehouse.dim_movie.append(rows.withColumns(stamps), label)
 
@@ -49,7 +50,8 @@ def stored_facts(warehouse: Warehouse) -> StoredFacts:
 
 def define_ranking_view(warehouse: Warehouse) -> DataFrame:
     """Register the ranking view over the gold tables as they stand, and return it."""
-    view = rank_movies(stored_facts(warehouse))
+    facts = stored_facts(warehouse)
+    view = rank_totals(facts.totals(*RANKED_BY), bound=facts.dim_movie)
     view.createOrReplaceTempView(RANKING_VIEW)
     return view
 

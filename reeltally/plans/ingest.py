@@ -1,5 +1,6 @@
 """Loads revenue CSV files into bronze, each version of a file exactly once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.functions.parsing import numeric_date, plain_number
 from reeltally.operators.reuse import materialize
-from reeltally.session import concurrently
-from reeltally.sources.tables import new_label
-from reeltally.sources.uploads import UploadFolder
+from reeltally.sources.tables import append_routed, new_label
+from reeltally.sources.uploads import UploadFolder, file_names, is_one_of
 from reeltally.sources.warehouse import Warehouse
 
 # What reporters write for a missing value, quoted or not.
@@ -20,27 +20,31 @@ NULL_WORDS = ("", "NULL", "null")
 FILES_PER_COMMIT = 5_000
 
 
-def convert_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split CSV records into typed rows and rejects.
+def convert_records(records: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Give CSV records their types, and mark the rejects among them.
 
-    A record is rejected if a date or number is there but doesn't convert. Rejects keep their
-    fields as text and name the first one at fault in ``bad_column`` and ``bad_value``.
+    A record is a reject if a date or number is there but doesn't convert. Only rejects have a
+    ``bad_column``, the first field at fault, its ``bad_value`` and the ``record`` as text.
+    ``date_formats`` are Spark date patterns to accept besides year-month-day.
     """
-    text = records.replace(list(NULL_WORDS), None, subset=schemas.CSV_FIELDS.names)
+    fields = schemas.CSV_FIELDS.names
+    text = records.replace(list(NULL_WORDS), None, subset=fields)
     converted = {
-        "report_date": numeric_date(F.col("report_date")),
+        "report_date": numeric_date(F.col("report_date"), date_formats),
         "revenue": plain_number(F.col("revenue"), schemas.DOLLARS),
         "theaters": plain_number(F.col("theaters"), schemas.THEATERS),
     }
-    faults = {name: F.col(name).isNotNull() & value.isNull() for name, value in converted.items()}
-    checked = text.withColumns(
-        {
-            "bad_column": F.coalesce(*(F.when(bad, name) for name, bad in faults.items())),
-            "bad_value": F.coalesce(*(F.when(bad, F.col(name)) for name, bad in faults.items())),
-        }
+    faults = " ".join(
+        f"WHEN {name} IS NULL AND record.{name} IS NOT NULL THEN array('{name}', record.{name})"
+        for name in converted
+    )
+    typed = text.withColumns({"record": F.struct(*fields), **converted})
+    return typed.selectExpr("*", f"CASE {faults} END AS fault").selectExpr(
+        *records.columns,
+        "fault[0] AS bad_column",
+        "fault[1] AS bad_value",
+        "if(fault IS NULL, NULL, record) AS record",
     )
-    rows = checked.where("bad_column IS NULL").withColumns(converted)
-    return rows.drop("bad_column", "bad_value"), checked.where("bad_column IS NOT NULL")
 
 
 def mark_known_versions(versions: DataFrame, history: DataFrame) -> DataFrame:
@@ -56,19 +60,20 @@ def mark_known_versions(versions: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def commit_files(warehouse: Warehouse, records: DataFrame, versions: DataFrame, label: str) -> None:
-    """Store the rows, the rejects and the versions of some files, all or nothing.
+def commit_files(warehouse: Warehouse, rows: DataFrame, versions: DataFrame, label: str) -> None:
+    """Store the converted records and the versions of some files, all or nothing.
 
-    Quarantine and load history count only once bronze has the same label, and bronze goes last.
+    The files are parsed once. Load history and quarantine count only once bronze has the same
+    label, and bronze goes last.
     """
-    rows, rejects = convert_records(records)
     now = F.localtimestamp()
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.quarantine.append(rejects.withColumn("loaded_at", now), label),
-        lambda: warehouse.load_history.append(versions.withColumn("loaded_at", now), label),
+    warehouse.load_history.append(versions.withColumn("loaded_at", now), label)
+    append_routed(
+        rows.withColumn("loaded_at", now),
+        F.expr("if(bad_column IS NULL, 'loaded', 'rejected')"),
+        {"rejected": warehouse.quarantine, "loaded": warehouse.bronze_revenue},
+        label,
     )
-    warehouse.bronze_revenue.append(rows.withColumn("loaded_at", now), label)
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,20 +110,18 @@ class Load:
         )
 
 
-def load_revenue_files(warehouse: Warehouse, uploads: UploadFolder) -> Load:
+def load_revenue_files(
+    warehouse: Warehouse, uploads: UploadFolder, files_per_commit: int = FILES_PER_COMMIT
+) -> Load:
     """Append every file version that isn't in the load history to bronze revenue."""
     history = warehouse.load_history.read()
     files = materialize(mark_known_versions(uploads.versions(history), history))
-    # Names only, which Spark's own file index holds in memory as well.
-    pending = sorted(name for (name,) in files.where("NOT skipped").select("file_name").collect())
+    pending = file_names(files.where("NOT skipped"))
     labels = []
-    for start in range(0, len(pending), FILES_PER_COMMIT):
-        names = pending[start : start + FILES_PER_COMMIT]
+    for start in range(0, len(pending), files_per_commit):
+        names = pending[start : start + files_per_commit]
+        rows = convert_records(uploads.records(names), uploads.date_formats)
         labels.append(new_label())
-        versions = files.where(F.col("file_name").isin(names))
-        commit_files(warehouse, uploads.records(names), versions, labels[-1])
-    rows, rejects = (
-        table.scan([commit for commit in table.commits() if commit.label in labels])
-        for table in (warehouse.bronze_revenue, warehouse.quarantine)
-    )
+        commit_files(warehouse, rows, files.where(is_one_of(names)), labels[-1])
+    rows, rejects = warehouse.bronze_revenue.added(*labels), warehouse.quarantine.added(*labels)
     return Load(files, len(pending), rows, rejects)

@@ -54,8 +54,7 @@ def _two_batches(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 
 def _with_run_no(table: Table) -> DataFrame:
     return stack(
-        table.scan([commit]).withColumn("run_no", F.lit(int(commit.label)))
-        for commit in table.commits()
+        table.added(label).withColumn("run_no", F.lit(int(label))) for label in table.labels()
     )
 
 
@@ -75,7 +74,8 @@ def revenue_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV files; the records that went to quarantine, with the field at fault."""
-    return _load(spark, folder).rejects.select("source_file", "id", "bad_column", "bad_value")
+    rejects = _load(spark, folder).rejects
+    return rejects.select("source_file", "record.id", "bad_column", "bad_value")
 
 
 def revenue_file_report(spark: SparkSession, folder: str) -> DataFrame:

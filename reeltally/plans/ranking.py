@@ -28,9 +28,12 @@ def movie_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def rank_totals(totals: DataFrame) -> DataFrame:
-    """The ranking, from monthly fact totals that carry the ``RANKED_BY`` columns."""
-    ranked = with_rank(movie_figures(totals), "total_revenue", "revenue_rank")
+def rank_totals(totals: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """The ranking, from monthly fact totals that carry the ``RANKED_BY`` columns.
+
+    ``bound`` is a stored table with a row for every movie, if there is one.
+    """
+    ranked = with_rank(movie_figures(totals), "total_revenue", "revenue_rank", bound=bound)
     return ranked.selectExpr(*schemas.RANKING.names)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.documents import json_object, json_type, member
 from reeltally.operators.joins import lookup
-from reeltally.operators.reuse import materialize
+from reeltally.operators.reuse import evaluated_once, materialize
 from reeltally.sources.service import LIMIT_PHRASES, REFUSAL_STATUSES
 from reeltally.sources.warehouse import Warehouse
 
@@ -18,8 +18,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     ``stop``: the service refuses or its limit is reached. ``fail``: the body is no JSON object.
     ``insert``: a film was found, whatever the status. ``skip``: anything else, or no answer.
     """
-    # As a generator's output the body is parsed once, however many filters later look into it.
-    parsed = replies.withColumn("response", F.explode(F.array(json_object("body")))).drop("body")
+    parsed = replies.withColumn("response", evaluated_once(json_object("body"))).drop("body")
     error_is_text = json_type(member("response", "Error", "variant")) == "string"
     over_limit = F.lower(member("response", "Error")).rlike("|".join(LIMIT_PHRASES))
     verdict = (

@@ -10,6 +10,7 @@ from reeltally.functions.documents import elements, member
 from reeltally.functions.parsing import padded_number, score_out_of_100, written_date
 from reeltally.functions.text import title_key
 from reeltally.operators.merge import rows_to_insert
+from reeltally.operators.reuse import evaluated_once
 from reeltally.session import concurrently
 from reeltally.sources.warehouse import MERGE_KEYS, Warehouse
 
@@ -73,8 +74,7 @@ def valid_responses(bronze_movies: DataFrame) -> DataFrame:
 
     The title is the one that was asked for, and the id is the response's own.
     """
-    # As a generator's output a response that is still text is parsed once, not once per filter.
-    answers = bronze_movies.selectExpr("title", "loaded_at", "explode(array(response)) AS response")
+    answers = bronze_movies.withColumn("response", evaluated_once("response"))
     return answers.where(is_valid_response()).select(
         F.expr("trim(title) AS title"),
         title_key("title").alias("title_jk"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
-from reeltally.operators.reuse import shared
+from reeltally.operators.reuse import materialize, materialize_all
 from reeltally.plans.dimensions import title_links, with_distributor
 
 
@@ -91,39 +91,32 @@ class DerivedFacts:
     movies: DataFrame
 
     def totals(self, *attributes: str, grain: Grain = MONTHS) -> DataFrame:
-        if "distributor" in attributes:
-            per_title = shared(grain.total(self.revenue, "title_jk", "distributor"))
-        else:
-            per_title = grain.total(self.revenue, "title_jk")
-        return spread_over_movies(per_title, self.movies, attributes, grain)
+        keys = ["title_jk", "distributor"] if "distributor" in attributes else ["title_jk"]
+        per_title, links = materialize_all(
+            grain.total(self.revenue, *keys), title_links(self.movies, *attributes)
+        )
+        return spread_over_movies(per_title, links, grain)
 
 
-def spread_over_movies(
-    per_title: DataFrame, movies: DataFrame, attributes: tuple[str, ...], grain: Grain = MONTHS
-) -> DataFrame:
-    """Turn revenue totals per title key into fact totals per movie.
+def spread_over_movies(per_title: DataFrame, links: DataFrame, grain: Grain = MONTHS) -> DataFrame:
+    """Turn revenue totals per title key into fact totals per movie, with the links' attributes.
 
     Repeated metadata multiplies facts, quadratically so. Here it multiplies sums instead of rows:
-    once by the responses that link a title to an id, and once by the id's dimension rows. For the
-    attribute ``distributor``, the totals must be split by the reports' distributor too.
+    once by the responses that link a title to an id, and once by the id's dimension rows. If the
+    totals are split by the reports' distributor too, each movie also gets its ``distributor``.
     """
-    others = [name for name in attributes if name != "imdb_id"]
-    links = shared(title_links(movies, *(name for name in others if name != "distributor")))
-    described = links
-    if "distributor" in attributes:
-        described = with_distributor(links, per_title)
+    dimension = links
+    if "distributor" in per_title.columns:
+        dimension = with_distributor(links, per_title)
         per_title = grain.merge(per_title, "title_jk")
-
-    responses = F.expr("sum(responses) AS responses")
-    linked = lookup(per_title, links.groupBy("title_jk", "imdb_id").agg(responses), "title_jk")
+    linked = lookup(per_title, links.selectExpr("title_jk", "imdb_id", "responses"), "title_jk")
     per_movie = grain.merge(grain.multiply(linked, "responses"), "imdb_id")
-    dimension = described.groupBy("imdb_id", *others).agg(responses)
-    return grain.multiply(lookup(per_movie, dimension, "imdb_id"), "responses")
+    return grain.multiply(lookup(per_movie, dimension.drop("title_jk"), "imdb_id"), "responses")
 
 
 def facts_per_report(movies: DataFrame) -> DataFrame:
     """Per title key and id: its ``responses``, and the ``facts`` made of one revenue row."""
-    links = shared(title_links(movies))
+    links = materialize(title_links(movies))
     dimension = links.groupBy("imdb_id").agg(F.expr("sum(responses) AS dimension_rows"))
     return lookup(links, dimension, "imdb_id").selectExpr(
         "title_jk", "imdb_id", "responses", "responses * dimension_rows AS facts"

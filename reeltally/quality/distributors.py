@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import total_or_zero
 from reeltally.functions.text import company_key
 from reeltally.operators.joins import lookup
-from reeltally.operators.reuse import shared
+from reeltally.operators.reuse import materialize
 
 
 def distributor_per_title(revenue: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def unify_distributors(reports: DataFrame) -> DataFrame:
     form. Names that differ in a letter stay apart, since real companies' names often do. A company
     goes by its most reported spelling. Placeholders such as ``-`` have a null company.
     """
-    spellings = shared(
+    spellings = materialize(
         reports.where("distributor IS NOT NULL")
         .groupBy("distributor")
         .agg(F.expr("count(*) AS reports"), total_or_zero("revenue").alias("revenue"))

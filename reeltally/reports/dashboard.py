@@ -7,7 +7,7 @@ from reeltally import schemas
 from reeltally.functions.measures import total_or_zero
 from reeltally.functions.text import dollar_label
 from reeltally.operators.numbering import with_row_number
-from reeltally.operators.reuse import shared
+from reeltally.operators.reuse import materialize
 from reeltally.plans.ranking import RANKED_BY
 from reeltally.schemas import INT, TEXT, declare
 from reeltally.sources.tables import Table
@@ -69,7 +69,7 @@ def key_figures(ranking: DataFrame, choice: str = ALL) -> DataFrame:
 
 def key_figures_by_choice(ranking: DataFrame) -> DataFrame:
     """The key figures of every choice of the filter."""
-    movies = shared(ranking)
+    movies = materialize(ranking)
     everything = key_figures(movies).select(F.lit(ALL).alias("choice"), "*")
     named = movies.where(F.col("distributor") != ALL).withColumnRenamed("distributor", "choice")
     return everything.unionByName(named.groupBy("choice").agg(*_key_figures()))

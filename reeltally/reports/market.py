@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import ratio, total
 from reeltally.functions.text import listed_names
 from reeltally.operators.ranking import with_rank
-from reeltally.operators.reuse import shared
+from reeltally.operators.reuse import materialize
 from reeltally.plans.totals import Facts
 from reeltally.reports.periods import with_year_share
 
@@ -21,13 +21,13 @@ def _movie_years(facts: Facts, attribute: str) -> DataFrame:
 
 def market_shares(facts: Facts) -> DataFrame:
     """Each year's distributors with revenue, share, rank and their revenue of the year before."""
-    years = shared(
+    years = materialize(
         _movie_years(facts, "distributor")
         .groupBy("year", "distributor")
         .agg(total("revenue").alias("total_revenue"), F.expr("count(*) AS movies"))
     )
     year_before = Window.partitionBy("distributor").orderBy("year").rangeBetween(-1, -1)
-    ranked = with_rank(years, "total_revenue", "year_rank", ["year"])
+    ranked = with_rank(years, "total_revenue", "year_rank", ["year"], bound=years)
     return with_year_share(ranked, "total_revenue", "market_share", years).select(
         *years.columns,
         "market_share",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import ratio, total
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_ranked
-from reeltally.operators.reuse import shared
+from reeltally.operators.reuse import materialize
 from reeltally.plans.totals import MONTHS, Facts, Grain
 
 _WEEKS_INTO_YEAR = "int((dayofyear(revenue_date) - 1) DIV 7)"
@@ -31,7 +31,7 @@ def with_year_share(rows: DataFrame, amount: str, name: str, whole: DataFrame) -
 
 def top_movies_by_year(facts: Facts, top: int = 10) -> DataFrame:
     """Each year's leading movies by the revenue taken within that year."""
-    movie_years = shared(
+    movie_years = materialize(
         facts.totals("imdb_id", "title")
         .groupBy("imdb_id", "period")
         .agg(
@@ -56,7 +56,7 @@ def calendar_rollup(facts: Facts) -> DataFrame:
     """Totals per month, per quarter, per year and overall."""
     levels = ("year", "quarter", "month")
     calendar = {level: F.expr(f"{level}(period)") for level in levels}
-    movie_months = shared(facts.totals("imdb_id"))
+    movie_months = materialize(facts.totals("imdb_id"))
     sums = (
         MONTHS.merge(movie_months)
         .withColumns(calendar)

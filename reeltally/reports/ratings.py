@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import ratio
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import exact_median
-from reeltally.operators.reuse import shared
+from reeltally.operators.reuse import materialize
 from reeltally.plans.totals import Facts
 
 # Two scores that lie at least this many points apart count as a dispute.
@@ -22,7 +22,7 @@ def movie_scores(ratings: DataFrame) -> DataFrame:
 def correlate_with_revenue(ratings: DataFrame, facts: Facts) -> DataFrame:
     """Per source: how strongly its scores go with the logarithm of the movies' revenue."""
     earners = facts.totals("imdb_id").groupBy("imdb_id").agg(F.expr("sum(revenue) AS revenue"))
-    movies = shared(lookup(movie_scores(ratings), earners.where("revenue > 0"), "imdb_id"))
+    movies = materialize(lookup(movie_scores(ratings), earners.where("revenue > 0"), "imdb_id"))
     # Spelled out because Spark's corr() raises an error when one side doesn't vary.
     correlation = """
         if(count(*) >= 3 AND min(score) < max(score) AND min(revenue) < max(revenue),
@@ -45,7 +45,7 @@ def compare_sources(ratings: DataFrame) -> DataFrame:
     A movie has one score per source by then, so it contributes at most one row to each pair of
     sources in the result, however many responses repeat it.
     """
-    scores = shared(movie_scores(ratings))
+    scores = materialize(movie_scores(ratings))
     first = scores.toDF("imdb_id", "source_a", "score_a")
     second = scores.toDF("imdb_id", "source_b", "score_b")
     gap = F.expr("abs(score_a - score_b)")

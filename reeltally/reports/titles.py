@@ -11,6 +11,7 @@ from reeltally import schemas
 from reeltally.functions.calendar import week_start
 from reeltally.functions.measures import ratio, total, total_or_zero
 from reeltally.operators.ranking import with_rank
+from reeltally.operators.reuse import evaluated_once
 
 
 def title_calendar() -> WindowSpec:
@@ -33,12 +34,11 @@ def with_age(days: DataFrame) -> DataFrame:
 
 def weekly_top(revenue: DataFrame, top: int = 10) -> DataFrame:
     """Each week's leading titles, with their place and revenue in the week before."""
-    weeks = revenue.groupBy(week_start("revenue_date").alias("week_start"), "title_jk").agg(
-        total("revenue").alias("week_revenue")
-    )
+    reports = revenue.withColumn("week_start", week_start("revenue_date"))
+    weeks = reports.groupBy("week_start", "title_jk").agg(total("revenue").alias("week_revenue"))
     so_far = Window.partitionBy("title_jk").orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(so_far)) == 7
-    chart = with_rank(weeks, "week_revenue", "week_rank", ["week_start"]).select(
+    chart = with_rank(weeks, "week_revenue", "week_rank", ["week_start"], bound=reports).select(
         "week_start",
         "title_jk",
         "week_rank",
@@ -81,12 +81,13 @@ def opening_weeks(revenue: DataFrame) -> DataFrame:
 def running_totals(revenue: DataFrame) -> DataFrame:
     """Each title's days with the running total, the trailing seven days and the day's rank."""
     days = title_days(revenue).drop("theaters")
-    ranked = with_age(with_rank(days, "day_revenue", "day_rank", ["revenue_date"]))
-    takings = F.sum("day_revenue")
+    ranked = with_age(with_rank(days, "day_revenue", "day_rank", ["revenue_date"], bound=revenue))
+    so_far = F.sum("day_revenue").over(title_calendar())
+    week_ago = title_calendar().rangeBetween(Window.unboundedPreceding, -7)
     return ranked.select(
         *days.columns,
-        takings.over(title_calendar()).alias("running_total"),
-        takings.over(title_calendar().rangeBetween(-6, 0)).alias("last_7_days"),
+        so_far.alias("running_total"),
+        (so_far - F.zeroifnull(F.sum("day_revenue").over(week_ago))).alias("last_7_days"),
         F.expr("age + 1 AS day_no"),
         "day_rank",
     )
@@ -107,7 +108,8 @@ def outlying_days(
     direction = F.when(2 * day > factor * twice_usual, "high")
     return (
         title_days(revenue)
-        .withColumn("nearby", F.sort_array(nearby))
+        .withColumn("nearby", nearby)
+        .withColumn("nearby", evaluated_once(F.sort_array("nearby")))
         .withColumn("neighbour_days", F.size("nearby") - 1)
         .where(F.col("neighbour_days") >= least_neighbours)
         .withColumn("twice_usual", F.expr(" + ".join(middle)).cast(schemas.WHOLE))

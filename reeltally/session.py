@@ -12,6 +12,12 @@ SETTINGS = {
     # Joins on a hot title rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # In a JSON document that names a member twice, the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Noting the Python line of every column expression would make plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and stream batches run the same stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No report is ever too late, so streaming state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,67 +1,49 @@
 """Restores an upload folder from its archive: a listing and one row per CSV record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.operators.joins import lookup
-from reeltally.operators.reuse import materialize
 from reeltally.sources import files
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.uploads import PART_MARK, UploadFolder
+from reeltally.sources.uploads import PART_FOLDERS, UploadFolder
 
 # About 100 MB of text.
 RECORDS_PER_PART = 1_000_000
 
 
 def restored_uploads(data: Dataset) -> UploadFolder:
-    """The data set's upload folder as real files in the shared scratch folder."""
+    """The data set's upload folder as real CSV files in the shared scratch folder."""
     folder = scratch_folder(data.spark, "uploads")
     listing = data.stage_files()
-    restore_files(listing, data.stage_records(), folder)
-    return UploadFolder(data.spark, folder, manifest=listing)
+    file_writer(listing, data.stage_records()).text(folder)
+    return UploadFolder(data.spark, folder, manifest=listing, in_parts=True)
 
 
-def restore_files(
-    listing: DataFrame, records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
-) -> None:
-    """Write the listed files below ``folder``, which must be on the shared storage.
+def file_writer(
+    listing: DataFrame, records: DataFrame, records_per_part: int = RECORDS_PER_PART
+) -> DataFrameWriter:
+    """A writer whose ``text(folder)`` adds the listed files to an upload folder of files in parts.
 
-    A long file is written by many tasks, as parts that each begin with its header. Every file or
-    part appears whole, so a stream may be watching the folder.
+    A long file is written by many tasks, as parts that each begin with its header.
     """
-    spark = records.sparkSession
     sizes = records.groupBy("file_name").agg(
         F.expr("min(record_no) AS header_no"),
         F.expr(f"int(ceil(count(*) / {records_per_part})) AS parts"),
     )
-    layout = materialize(
-        sizes.join(listing, "file_name", "left_semi").withColumn("file_id", F.md5("file_name"))
-    )
-    drafts = scratch_folder(spark, "restore")
-    _write_parts(lookup(records, layout, "file_name"), drafts)
-
-    files.make_folder(spark, folder)
-    for file in layout.collect():
-        if any(not step or step[0] in "._" for step in file.file_name.split("/")):
-            raise ValueError(f"{file.file_name!r} is not a visible path below the upload folder")
-        for part in range(file.parts):
-            draft = f"{drafts}/piece={file.file_id}-{part}"
-            (written,) = (name for name in files.list_names(spark, draft) if name[0] not in "._")
-            suffix = f"{PART_MARK}{part:05d}" if file.parts > 1 else ""
-            files.publish(spark, f"{draft}/{written}", f"{folder}/{file.file_name}{suffix}")
-
-
-def _write_parts(records: DataFrame, drafts: str) -> None:
     # Readers pass over blank lines, so a blank header would cost the file its first report.
+    blank_header = r"record_no = header_no AND record_text RLIKE r'^\s*$'"
     header = ",".join(schemas.CSV_FIELDS.names)
     own_part = "array(pmod(hash(record_no), parts))"
-    lines = records.selectExpr(
-        "file_id",
-        "record_no",
-        f"if(record_no = header_no AND record_text = '', '{header}', record_text) AS text",
+    lines = lookup(records, sizes.join(listing, "file_name", "left_semi"), "file_name").selectExpr(
+        "file_name",
         f"explode(if(record_no = header_no, sequence(0, parts - 1), {own_part})) AS part",
-    ).selectExpr("concat(file_id, '-', part) AS piece", "record_no", "text")
-    in_order = lines.repartition("piece").sortWithinPartitions("piece", "record_no")
-    in_order.drop("record_no").write.option("maxRecordsPerFile", 0).partitionBy("piece").text(drafts)
+        "record_no",
+        f"if({blank_header}, '{header}', record_text) AS text",
+    )
+    folders = PART_FOLDERS.names
+    in_order = lines.repartition(*folders).sortWithinPartitions(*folders, "record_no")
+    writer = files.writer(in_order.drop("record_no")).option("maxRecordsPerFile", 0)
+    return writer.partitionBy(*folders).mode("append")

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.functions.documents import json_object
+from reeltally.sources import files
+
+# A file of this size is worth parsing in parallel, but may well be a single Parquet row group.
+_BYTES_TO_SPREAD = range(1024**2, 256 * 1024**2)
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class Dataset:
 
     def bronze_movies(self) -> DataFrame:
         """Stored service answers. ``response`` is a VARIANT, null unless it is a JSON object."""
-        answers = self._loaded(self._read("bronze_movies", schemas.EXPORTED_MOVIES))
+        answers = self._loaded(self._read_documents("bronze_movies", schemas.EXPORTED_MOVIES))
         return answers.withColumn("response", json_object("response"))
 
     def load_history(self) -> DataFrame:
@@ -51,11 +55,18 @@ class Dataset:
 
     def reply_log(self) -> DataFrame:
         """The recorded calls of past fetch runs."""
-        return self._read("reply_log", schemas.REPLY_LOG)
+        return self._read_documents("reply_log", schemas.REPLY_LOG)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
+    def _read_documents(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table of JSON texts, which cost far more to parse than to shuffle."""
+        rows = self._read(name, schema)
+        if files.size_of(self.spark, f"{self.folder}/{name}.parquet") in _BYTES_TO_SPREAD:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
+
     def _loaded(self, rows: DataFrame) -> DataFrame:
         if self.loaded_before is None:
             return rows

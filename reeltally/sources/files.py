@@ -1,22 +1,40 @@
 """Folder operations through Hadoop's file system, so that any URI that Spark reads will do."""
 
-from pyspark.sql import SparkSession
+from functools import lru_cache
 
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-def _location(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class and the session's Hadoop settings, which are costly to look up."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = _location(spark, path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    hadoop_path, settings = _hadoop(spark)
+    location = hadoop_path(path)
+    return location.getFileSystem(settings), location
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, escaped URI, spelled as in Spark's ``_metadata.file_path``."""
     system, location = resolve(spark, path)
-    return _location(spark, system.makeQualified(location).toString()).toUri().toString()
+    _, qualified = resolve(spark, system.makeQualified(location).toString())
+    return qualified.toUri().toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,13 +52,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no ``_SUCCESS`` file, for folders that nobody sees unfinished."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Rename a finished file or folder to ``target``, which must not exist yet."""
     system, location = resolve(spark, target)
     if system.exists(location):
         raise FileExistsError(target)
     system.mkdirs(location.getParent())
-    if not system.rename(_location(spark, draft), location):
+    if not system.rename(resolve(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {target}")
 
 

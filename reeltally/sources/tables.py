@@ -1,32 +1,37 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-A table is a folder of numbered commits, such as ``00000002-append-nightly``. Spark writes each
-one under a hidden name, and a single rename makes it visible. Every commit carries a label, and a
-write whose label is already there does nothing, which is what lets a stopped job or a replayed
-stream batch run again. Nothing is ever deleted: a snapshot merely supersedes the commits before
-it, so a frame that was read earlier stays valid. A table has one writer at a time.
+A table is an ordinary partitioned Parquet folder::
+
+    silver/revenue/version=1/batch=000001-monday/part-00000.parquet
+    silver/revenue/version=1/batch=000002-tuesday/part-00000.parquet
+
+Spark writes a batch under a hidden name, and one rename makes it visible. A write whose label is
+already there does nothing, which is what lets a stopped job or a replayed stream batch run again.
+Replacing the content starts the next version and deletes nothing, so a frame that was read earlier
+stays valid. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.operators.merge import overlay
 from reeltally.sources import files
 
-# Tables that are updated fold their commits into one snapshot when this many have piled up.
-COMPACT_AFTER = 10
+# Tables that are updated are written anew when this many batches of changes have piled up.
+REWRITE_AFTER = 10
 
 _SCHEMA_FILE = "_schema.txt"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_COMMIT = re.compile(rf"(\d{{8}})-(append|snapshot)-({_LABEL.pattern})")
+_VERSION = re.compile(r"version=(\d+)")
+_BATCH = re.compile(rf"batch=(\d+)-({_LABEL.pattern})")
 
 
 def new_label() -> str:
@@ -34,11 +39,10 @@ def new_label() -> str:
     return uuid.uuid4().hex
 
 
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    path: str
+def _batch_name(number: int, label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label must match {_LABEL.pattern}, unlike {label!r}")
+    return f"batch={number:06d}-{label}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,8 +50,8 @@ class Table:
     """An append-only table with a declared schema.
 
     ``inherited`` holds rows that were stored elsewhere before the table was taken over; they are
-    read in place, not copied. A commit of a table that ``follows`` another counts only once the
-    other has a commit with the same label, so that one rename commits both.
+    read in place, not copied. A batch of a table that ``follows`` another counts only once the
+    other has a batch with the same label, so that one rename commits both.
     """
 
     spark: SparkSession
@@ -60,96 +64,134 @@ class Table:
         """Create the table if it is missing, and refuse one that was declared differently."""
         declared = self.schema.simpleString()
         schema_file = f"{self.path}/{_SCHEMA_FILE}"
-        if _SCHEMA_FILE not in files.list_names(self.spark, self.path):
-            draft = self._draft()
+        if not files.exists(self.spark, schema_file):
+            draft = self.draft_folder()
             files.write_text(self.spark, draft, declared)
             files.publish(self.spark, draft, schema_file)
         elif (stored := files.read_text(self.spark, schema_file)) != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
-    def commits(self) -> list[Commit]:
-        """The commits that make up the table now: the last snapshot and all that came after."""
-        log = self._log()
-        if self.follows is not None:
-            confirmed = {commit.label for commit in self.follows.commits()}
-            log = [commit for commit in log if commit.label in confirmed]
-        start = max((commit.number for commit in log if commit.kind == "snapshot"), default=0)
-        return [commit for commit in log if commit.number >= start]
+    def labels(self) -> list[str]:
+        """The labels of the batches that make up the table now, oldest first."""
+        if self.follows is None:
+            return list(self._batches())
+        confirmed = set(self.follows.labels())
+        return [label for label in self._batches() if label in confirmed]
 
-    def has(self, label: str) -> bool:
+    def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self._log())
+        return label is not None and label in self._batches()
 
-    def read(self, commits: list[Commit] | None = None) -> DataFrame:
-        """The rows stored now, or those that only the given commits would make up."""
-        commits = self.commits() if commits is None else commits
-        rows = self.scan(commits)
-        if self.inherited is None or (commits and commits[0].kind == "snapshot"):
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """The inherited rows and those of all batches, or of the batches with these labels."""
+        rows = self.added(*(self.labels() if labels is None else labels))
+        if self.inherited is None or self._version() > 1:
             return rows
         return self.inherited.unionByName(rows)
 
-    def added(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        return self.scan([commit for commit in self.commits() if commit.label == label])
-
-    def scan(self, commits: list[Commit]) -> DataFrame:
-        """The rows in the files of the given commits."""
-        if not commits:
+    def added(self, *labels: str) -> DataFrame:
+        """The rows of the batches with these labels."""
+        if not labels:
             return schemas.empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+        batches = self._batches()
+        return self.spark.read.schema(self.schema).parquet(*(batches[label] for label in labels))
 
     def read_stream(self) -> DataFrame:
-        """The appended rows as a stream. A commit is never spread over several batches."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/*-append-*")
+        """The appended rows as a stream. A batch is never spread over several micro-batches."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self._content()}/batch=*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with this label has finished before."""
-        self._commit(rows, "append", label or new_label())
+        if self.has(label):
+            return
+        draft = self.draft_folder()
+        files.writer(schemas.conform(rows, self.schema)).parquet(draft)
+        self.append_folder(draft, label or new_label())
+
+    def append_folder(self, draft: str, label: str) -> None:
+        """Add a finished folder of Parquet files, unless a write with this label has finished."""
+        self.create()
+        batches = self._batches()
+        if label not in batches:
+            target = f"{self._content()}/{_batch_name(len(batches) + 1, label)}"
+            files.publish(self.spark, draft, target)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content, unless a write with this label has finished before."""
-        self._commit(rows, "snapshot", label or new_label())
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label must match {_LABEL.pattern}, unlike {label!r}")
         if self.has(label):
             return
         self.create()
-        draft = self._draft()
-        schemas.conform(rows, self.schema).write.parquet(draft)
-        number = max((commit.number for commit in self._log()), default=0) + 1
-        files.publish(self.spark, draft, f"{self.path}/{number:08d}-{kind}-{label}")
+        draft = self.draft_folder()
+        first_batch = f"{draft}/{_batch_name(1, label or new_label())}"
+        files.writer(schemas.conform(rows, self.schema)).parquet(first_batch)
+        files.publish(self.spark, draft, f"{self.path}/version={self._version() + 1}")
 
-    def _draft(self) -> str:
+    def clear(self) -> None:
+        """Make the table empty."""
+        self.create()
+        files.make_folder(self.spark, f"{self.path}/version={self._version() + 1}")
+
+    def draft_folder(self) -> str:
+        """A new path beside the table's content that readers pass over."""
         return f"{self.path}/_draft-{new_label()}"
 
-    def _log(self) -> list[Commit]:
-        names = map(_COMMIT.fullmatch, files.list_names(self.spark, self.path))
-        return [Commit(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
+    def _version(self) -> int:
+        names = map(_VERSION.fullmatch, files.list_names(self.spark, self.path))
+        return max((int(name[1]) for name in names if name), default=1)
+
+    def _content(self) -> str:
+        return f"{self.path}/version={self._version()}"
+
+    def _batches(self) -> dict[str, str]:
+        content = self._content()
+        names = filter(None, map(_BATCH.fullmatch, files.list_names(self.spark, content)))
+        return {name[2]: f"{content}/{name[0]}" for name in sorted(names, key=lambda n: int(n[1]))}
+
+
+def append_routed(
+    rows: DataFrame, route: Column, tables: Mapping[str, Table], label: str | None = None
+) -> None:
+    """In one pass over ``rows``, append each to the table whose key in ``tables`` is its ``route``.
+
+    The rows have the columns of all the tables, which are committed in the given order.
+    """
+    last = list(tables.values())[-1]
+    if last.has(label):
+        return
+    label = label or new_label()
+    columns = {field.name: field.dataType for table in tables.values() for field in table.schema}
+    layout = schemas.declare(**columns, route=schemas.TEXT)
+    draft = last.draft_folder()
+    routed = schemas.conform(rows.withColumn("route", route), layout)
+    files.writer(routed).partitionBy("route").parquet(draft)
+    for name, table in tables.items():
+        files.make_folder(table.spark, f"{draft}/route={name}")
+        table.append_folder(f"{draft}/route={name}", label)
+    system, own_draft = files.resolve(last.spark, draft)
+    system.delete(own_draft, True)
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table in which newer rows replace all older rows with the same key (null equals null).
 
-    An upsert writes only the changed rows. Once ``compact_after`` commits have piled up, the next
-    one folds them into a snapshot, which keeps reads cheap.
+    An upsert appends only the changed rows. Once ``rewrite_after`` batches have piled up, the next
+    one writes the whole table anew, which keeps reads cheap.
     """
 
     storage: Table
     keys: tuple[str, ...]
-    compact_after: int = COMPACT_AFTER
+    rewrite_after: int = REWRITE_AFTER
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self.storage.commits()
-        changes = [self.storage.scan([commit]) for commit in commits[1:]]
-        return overlay(self.storage.scan(commits[:1]), changes, self.keys)
+        labels = self.storage.labels()
+        changes = [self.storage.added(label) for label in labels[1:]]
+        return overlay(self.storage.added(*labels[:1]), changes, self.keys)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert the rows of new keys and replace those of known keys."""
-        if len(self.storage.commits()) < self.compact_after:
+        if len(self.storage.labels()) < self.rewrite_after:
             self.storage.append(rows, label)
         else:
             change = schemas.conform(rows, self.storage.schema)

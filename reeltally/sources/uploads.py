@@ -1,22 +1,26 @@
 """The upload folder: revenue CSV files, their versions and their records."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from reeltally import schemas
+from reeltally.schemas import INT, LONG, TEXT, declare
 from reeltally.sources import files
 from reeltally.sources.large_csv import records_from_lines
 
+VERSIONS = declare(file_name=TEXT, etag=TEXT, size_and_time=TEXT)
+PART_FOLDERS = declare(file_name=TEXT, part=INT)
+
 # Quoting as in RFC 4180: a quote inside a quoted field is written twice.
-_QUOTING = {"quote": '"', "escape": '"'}
+QUOTING = {"quote": '"', "escape": '"'}
 
-# A long file may come in pieces named ``<file>.part-<number>``, each with its own header.
-PART_MARK = ".part-"
+_LINE = declare(value=TEXT)
+_FILE = declare(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,7 +28,11 @@ class UploadFolder:
     """A folder tree of CSV files with one header record and six positional fields.
 
     ``manifest`` is the store's own listing (``file_name``, ``etag``) if there is one; otherwise
-    etags are worked out from the files' content.
+    etags are worked out from the files' content. ``date_formats`` are the Spark date patterns that
+    the folder's reporters use besides year-month-day.
+
+    A file's name is its path below the folder. With ``in_parts``, every file is instead a folder
+    ``file_name=<name>/part=<number>/`` as Spark writes them, and each part has its own header.
 
     Quoted line breaks keep Spark's CSV reader from splitting a file, so files larger than
     ``split_above`` bytes are read as lines in parallel and put together again. If no field ever
@@ -34,6 +42,8 @@ class UploadFolder:
     spark: SparkSession
     path: str
     manifest: DataFrame | None = None
+    in_parts: bool = False
+    date_formats: Sequence[str] = ()
     quoted_line_breaks: bool = True
     split_above: int = 512 * 1024 * 1024
 
@@ -48,63 +58,68 @@ class UploadFolder:
         stamp = "concat(sum(length), '@', unix_millis(max(modificationTime))) AS size_and_time"
         present = self._listing().groupBy("file_name").agg(F.expr(stamp))
         known = history.groupBy("file_name", "size_and_time").agg(F.expr("max(etag) AS etag"))
-        listed = present.join(known, ["file_name", "size_and_time"], "left")
-        unknown = [row.file_name for row in listed.where("etag IS NULL").collect()]
+        listed = present.join(known, ["file_name", "size_and_time"], "left").select(VERSIONS.names)
+        unknown = file_names(listed.where("etag IS NULL"))
+        if not unknown:
+            return listed
         checksums = (
-            self._lines(self._file_name().isin(unknown))
+            self._lines(is_one_of(unknown))
             .groupBy("file_name")
             .agg(F.expr("concat(count(*), ':', sum(CAST(xxhash64(text) AS DECIMAL(28)))) AS sum"))
         )
-        versions = listed.join(checksums, "file_name", "left").selectExpr(
+        return listed.join(checksums, "file_name", "left").selectExpr(
             "file_name", "coalesce(etag, sum) AS etag", "size_and_time"
         )
-        return versions.where("etag IS NOT NULL")
 
-    def records(self, file_names: Sequence[str]) -> DataFrame:
+    def records(self, names: Sequence[str]) -> DataFrame:
         """The six text fields and the ``source_file`` of the named files' records."""
-        wanted = self._file_name().isin(list(file_names))
-        large = wanted & (F.col("_metadata.file_size") > self.split_above)
-        if not self.quoted_line_breaks or self._listing(large).isEmpty():
+        wanted = is_one_of(names)
+        large = F.expr(f"_metadata.file_size > {self.split_above}")
+        if not self.quoted_line_breaks or self._listing().where(wanted & large).isEmpty():
             return self._csv(self.spark.read, wanted)
-        pieced = records_from_lines(self._lines(large)).select(
-            F.from_csv("text", F.lit(schemas.CSV_FIELDS.simpleString()), _QUOTING).alias("fields"),
-            F.col("file_name").alias("source_file"),
-        )
+        fields = F.from_csv("text", F.lit(schemas.CSV_FIELDS.simpleString()), QUOTING)
+        pieced = records_from_lines(self._lines(wanted & large)).withColumn("fields", fields)
         whole = self._csv(self.spark.read, wanted & ~large)
-        return whole.unionByName(pieced.select("fields.*", "source_file"))
+        return whole.unionByName(pieced.selectExpr("fields.*", "file_name AS source_file"))
 
     def record_stream(self) -> DataFrame:
         """Like :meth:`records`, for every file as it arrives. A path is read only once."""
         return self._csv(self.spark.readStream, F.lit(True))
 
-    def _csv(self, reader, wanted: Column) -> DataFrame:
-        records = reader.schema(schemas.CSV_FIELDS).csv(
-            self.path,
-            header=True,
-            multiLine=self.quoted_line_breaks,
-            recursiveFileLookup=True,
-            **_QUOTING,
-        )
-        return records.where(wanted).withColumn("source_file", self._file_name())
+    def _csv(self, reader: DataFrameReader | DataStreamReader, wanted: Column) -> DataFrame:
+        options = {"header": True, "multiLine": self.quoted_line_breaks, **QUOTING}
+        records = self._scan(reader.format("csv").options(**options), schemas.CSV_FIELDS)
+        fields = schemas.CSV_FIELDS.names
+        return records.where(wanted).selectExpr(*fields, "file_name AS source_file")
 
     def _lines(self, wanted: Column) -> DataFrame:
-        lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        return lines.where(wanted).select(
-            self._file_name().alias("file_name"),
-            F.expr("_metadata.file_path AS path"),
-            F.expr("_metadata.file_block_start AS block"),
-            F.expr("value AS text"),
+        lines = self._scan(self.spark.read.format("text").option("lineSep", "\n"), _LINE)
+        return lines.where(wanted).selectExpr(
+            "file_name",
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            "value AS text",
         )
 
-    def _listing(self, wanted: Column | str = "true") -> DataFrame:
-        entries = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        name = self._file_name().alias("file_name")
-        return entries.where(wanted).select(name, "length", "modificationTime")
+    def _listing(self) -> DataFrame:
+        return self._scan(self.spark.read.format("binaryFile"), _FILE)
 
-    def _file_name(self) -> Column:
-        """The path below the folder. Spark skips whole files by conditions on it."""
+    def _scan(self, reader: DataFrameReader | DataStreamReader, schema: StructType) -> DataFrame:
+        """Read all files and add ``file_name``. Spark skips whole files by conditions on it."""
+        if self.in_parts:
+            return reader.schema(declare(schema, PART_FOLDERS)).load(self.path)
         start = len(files.uri_of(self.spark, self.path).rstrip("/")) + 2
         below = f"substring(_metadata.file_path, {start})"
         name = f"if(contains({below}, '%'), url_decode(replace({below}, '+', '%2B')), {below})"
-        whole_name = rf"regexp_replace({name}, r'\Q{PART_MARK}\E[0-9]+$', '')"
-        return F.expr(f"if(contains(_metadata.file_name, '{PART_MARK}'), {whole_name}, {name})")
+        rows = reader.schema(schema).load(self.path, recursiveFileLookup=True)
+        return rows.withColumn("file_name", F.expr(name))
+
+
+def file_names(listing: DataFrame) -> list[str]:
+    """The sorted names in a listing: no more than Spark's own file index holds in memory."""
+    return sorted(name for (name,) in listing.select("file_name").collect())
+
+
+def is_one_of(names: Sequence[str]) -> Column:
+    """Whether ``file_name`` is among the names."""
+    return F.col("file_name").isin(list(names))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reeltally import schemas
 from reeltally.operators.joins import stack
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.tables import Table, new_label
+from reeltally.sources.tables import Table
 
 BRONZE_TABLES = ("bronze_revenue", "bronze_movies")
 SILVER_TABLES = ("silver_revenue", "silver_movies", "silver_ratings")
@@ -89,7 +89,6 @@ class Warehouse:
         """
         names = list(names)
         if "bronze_revenue" in names:
-            names.insert(0, "load_history")
-        label = new_label()
+            names.append("load_history")
         for table in self.tables(names).values():
-            table.replace(schemas.empty(self.spark, table.schema), label)
+            table.clear()

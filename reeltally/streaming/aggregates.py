@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.calendar import LATE_AFTER_DAYS, days_until, week_start
+from reeltally.operators.reuse import materialize
+from reeltally.plans.dimensions import title_links
 from reeltally.plans.ranking import RANKED_BY, rank_totals
 from reeltally.plans.silver import clean_movies, clean_revenue
 from reeltally.plans.totals import MONTHS, spread_over_movies
 from reeltally.schemas import DATE, DOLLARS, LONG, TEXT, THEATERS, WHOLE, declare
-from reeltally.sources.tables import COMPACT_AFTER, KeyedTable, Table
+from reeltally.sources.tables import REWRITE_AFTER, KeyedTable, Table
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.job import StreamJob
 
@@ -56,18 +58,21 @@ def live_ranking(warehouse: Warehouse) -> Table:
 
 
 def ranking_job(warehouse: Warehouse) -> StreamJob:
-    """Publish the ranking after each batch, from monthly totals per title instead of old rows."""
+    """Publish the ranking after each batch, from monthly totals per title instead of old rows.
+
+    The metadata is taken as it stands now.
+    """
+    links = materialize(title_links(clean_movies(warehouse.bronze_movies.read()), *RANKED_BY))
     months = warehouse.table("gold/title_months", TITLE_MONTHS)
     keys = ("title_jk", "distributor")
 
     def store(reports: DataFrame, label: str) -> None:
         new_totals = MONTHS.total(reports, *keys)
-        if len(months.commits()) < COMPACT_AFTER:
+        if len(months.labels()) < REWRITE_AFTER:
             months.append(new_totals, label)
         else:
             months.replace(MONTHS.merge(months.read().unionByName(new_totals), *keys), label)
-        movies = clean_movies(warehouse.bronze_movies.read())
-        ranking = rank_totals(spread_over_movies(months.read(), movies, RANKED_BY))
+        ranking = rank_totals(spread_over_movies(months.read(), links), bound=links)
         live_ranking(warehouse).replace(ranking, label)
 
     stream = _reports(warehouse).select(*keys, "revenue_date", "revenue", "theaters")

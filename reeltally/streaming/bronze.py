@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
-from reeltally.plans.ingest import commit_files, mark_known_versions
+from reeltally.plans.ingest import commit_files, convert_records, mark_known_versions
 from reeltally.plans.replies import classify_replies, cut_runs, run_ends, store_accepted
 from reeltally.schemas import LONG, TEXT, declare
 from reeltally.session import concurrently
@@ -29,11 +29,12 @@ def csv_load_job(warehouse: Warehouse, uploads: UploadFolder) -> StreamJob:
 
     def store(records: DataFrame, label: str) -> None:
         # The checkpoint covers this job's own loads. Going by them would drop a file's later parts.
-        others = [c for c in warehouse.load_history.commits() if not c.label.startswith(name)]
+        others = [other for other in warehouse.load_history.labels() if not other.startswith(name)]
         history = warehouse.load_history.read(others)
-        files = mark_known_versions(uploads.versions(history), history)
+        files = materialize(mark_known_versions(uploads.versions(history), history))
         skipped = files.where("skipped").selectExpr("file_name AS source_file")
-        fresh = materialize(lookup(records, skipped, "source_file", "left_anti"))
+        wanted = lookup(records, skipped, "source_file", "left_anti")
+        fresh = materialize(convert_records(wanted, uploads.date_formats))
         arrived = fresh.selectExpr("source_file AS file_name").distinct()
         commit_files(warehouse, fresh, files.join(arrived, "file_name", "left_semi"), label)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.functions.calendar import date_key
 from reeltally.operators.joins import lookup, repeat_rows, stack
-from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
 from reeltally.plans.silver import clean_revenue, valid_responses
 from reeltally.plans.totals import facts_per_report
@@ -41,9 +40,21 @@ def first_delivery_job(warehouse: Warehouse) -> StreamJob:
     table = first_deliveries(warehouse)
 
     def store(reports: DataFrame, label: str) -> None:
-        earliest = reports.groupBy("id").agg(F.expr("min(loaded_at) AS first_loaded_at"))
-        marked = lookup(reports, rows_to_insert(earliest, table.read(), ["id"]), "id", "left")
-        table.append(marked.where("id IS NULL OR loaded_at = first_loaded_at"), label)
+        sightings = reports.selectExpr("id", "loaded_at", "false AS stored").unionByName(
+            table.read().selectExpr("id", "NULL AS loaded_at", "true AS stored")
+        )
+        # Most ids come in a single delivery and lose no row, so only the others are looked up.
+        contested = (
+            sightings.groupBy("id")
+            .agg(
+                F.expr("bool_or(stored) AS stored"),
+                F.expr("min(loaded_at) AS earliest"),
+                F.expr("max(loaded_at) AS latest"),
+            )
+            .where("if(stored, earliest IS NOT NULL, earliest < latest)")
+        )
+        marked = lookup(reports, materialize(contested), "id", "left")
+        table.append(marked.where("stored IS NULL OR (NOT stored AND loaded_at = earliest)"), label)
 
     stream = clean_revenue(warehouse.bronze_revenue.read_stream(), "loaded_at")
     return StreamJob(warehouse, "first-deliveries", stream, store)
@@ -103,7 +114,7 @@ def enrichment_job(warehouse: Warehouse) -> StreamJob:
         pairs = [lookup(seen_reports.added(label), seen_answers.read(), "title_jk")]
         new_answers = seen_answers.added(label)
         if not new_answers.isEmpty():
-            earlier = seen_reports.scan([c for c in seen_reports.commits() if c.label != label])
+            earlier = seen_reports.read(other for other in seen_reports.labels() if other != label)
             pairs.append(lookup(earlier, new_answers, "title_jk"))
         timed = stack(pairs).selectExpr(
             "*", "greatest(loaded_at, answered_at) AS ready_at", "answered_at > loaded_at AS waited"

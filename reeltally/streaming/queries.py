@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.archive import restore_files
+from reeltally.sources.archive import file_writer
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.uploads import UploadFolder
@@ -30,9 +30,10 @@ def stream_revenue_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV files as they arrive in a watched folder; all rows appended to bronze."""
     data = Dataset(spark, folder)
     warehouse = Warehouse.in_scratch(spark, history=data.load_history())
-    uploads = UploadFolder(spark, scratch_folder(spark, "uploads"), data.stage_files())
-    for arrivals in instalments(data.stage_files(), "uploaded_at"):
-        restore_files(arrivals, data.stage_records(), uploads.path)
+    listing = data.stage_files()
+    uploads = UploadFolder(spark, scratch_folder(spark, "uploads"), listing, in_parts=True)
+    for arrivals in instalments(listing, "uploaded_at"):
+        file_writer(arrivals, data.stage_records()).text(uploads.path)
         bronze.csv_load_job(warehouse, uploads).catch_up()
     return warehouse.bronze_revenue.read().drop("loaded_at")
 
