@@ -7,6 +7,7 @@ statement to take a name keeps it, which lets one statement run over other input
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -17,6 +18,11 @@ def definition(name: str) -> str:
     return compose(_read(name))
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_paths())
+
+
 def compose(statement: str) -> str:
     """Put everything that a statement uses in front of it."""
     steps: dict[str, str] = {}
@@ -27,10 +33,13 @@ def compose(statement: str) -> str:
     return f"WITH {named}\nSELECT * FROM (\n{statement})"
 
 
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def _read(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"there is no SQL definition named {name}")
+    return _paths()[name].read_text(encoding="utf-8")
 
 
 def _gather(statement: str, steps: dict[str, str]) -> None:

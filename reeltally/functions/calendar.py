@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # A report that is loaded more days than this after its date counts as late.
 LATE_AFTER_DAYS = 14
 
+# A title that goes unreported for longer than this begins a new theatrical run.
+RUN_GAP_DAYS = 28
+
 
 def date_key(day: Column | str) -> Column:
     """The day as the number yyyymmdd."""

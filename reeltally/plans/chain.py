@@ -32,6 +32,12 @@ class ChainRun:
         return all(status == "succeeded" for status in self.stages.values())
 
 
+def build_layers(warehouse: Warehouse, label: str | None = None) -> DataFrame:
+    """Build silver and then gold from bronze as it stands, and return the ranking view."""
+    build_silver(warehouse, label)
+    return build_gold(warehouse, label)
+
+
 def run_chain(
     warehouse: Warehouse, uploads: UploadFolder, service: MetadataService, label: str | None = None
 ) -> ChainRun:

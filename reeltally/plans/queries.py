@@ -12,39 +12,24 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.operators.joins import stack
 from reeltally.plans import current, dimensions, fetch, gold, ingest, ranking, replies, silver
-from reeltally.plans.chain import run_chain
+from reeltally.plans.chain import build_layers, run_chain
+from reeltally.plans.repair import repair_quarantine
 from reeltally.plans.totals import DerivedFacts
 from reeltally.sources.archive import restored_uploads
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.service import RecordedService
 from reeltally.sources.tables import Table
-from reeltally.sources.warehouse import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES, Warehouse
+from reeltally.sources.warehouse import GOLD_TABLES, LAYER_TABLES, SILVER_TABLES, Warehouse
 
 DEFAULT_CUTOFF = "2022-01-01"
 
 
-def warehouse_over(data: Dataset, root: str | None = None) -> Warehouse:
-    """A warehouse whose bronze layer starts out as the data set's."""
-    return Warehouse(
-        data.spark,
-        root or scratch_folder(data.spark, "warehouse"),
-        revenue=data.bronze_revenue(),
-        movies=data.bronze_movies(),
-        history=data.load_history(),
-    )
-
-
-def derived_facts(spark: SparkSession, folder: str) -> DerivedFacts:
-    """The facts that one build would make of the data set."""
-    return DerivedFacts(silver_revenue_clean(spark, folder), silver_movies_clean(spark, folder))
-
-
 def _two_runs(spark: SparkSession, folder: str, cutoff: str) -> Iterator[tuple[Warehouse, str]]:
     data = Dataset(spark, folder)
     root = scratch_folder(spark, "warehouse")
-    yield warehouse_over(data.before(cutoff), root), "1"
-    yield warehouse_over(data, root), "2"
+    yield data.before(cutoff).warehouse(root), "1"
+    yield data.warehouse(root), "2"
 
 
 def _two_batches(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -83,6 +68,14 @@ def revenue_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).report()
 
 
+def revenue_csv_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV files and mend what can be mended of the rejects; the rows that this adds."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse()
+    ingest.load_revenue_files(warehouse, restored_uploads(data))
+    return repair_quarantine(warehouse).drop("loaded_at")
+
+
 # Fetching metadata
 
 
@@ -95,7 +88,7 @@ def missing_titles(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_fetch_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch once from the recorded service; the answers that this adds to bronze movies."""
     data = Dataset(spark, folder)
-    warehouse = warehouse_over(data)
+    warehouse = data.warehouse()
     run = fetch.fetch_metadata(warehouse, RecordedService(data.service_replies()))
     added = warehouse.bronze_movies.added(run.label)
     return added.selectExpr("title", "imdb_id", "to_json(response) AS response")
@@ -104,7 +97,7 @@ def metadata_fetch_load(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_fetch_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch until a run gets through or the recorded replies stop changing; who accepted what."""
     data = Dataset(spark, folder)
-    warehouse = warehouse_over(data)
+    warehouse = data.warehouse()
     recorded = data.service_replies()
     (last_run,) = recorded.selectExpr("greatest(max(from_run), 1)").first()
     attempts = (RecordedService(recorded, run_no) for run_no in range(1, last_run + 1))
@@ -144,7 +137,7 @@ def silver_ratings_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the three silver tables; the enriched view over them."""
-    return silver.build_silver(warehouse_over(Dataset(spark, folder)))
+    return silver.build_silver(Dataset(spark, folder).warehouse())
 
 
 def _grown_silver_table(spark: SparkSession, folder: str, cutoff: str, name: str) -> DataFrame:
@@ -191,8 +184,9 @@ def silver_revenue_upsert(
 
 def dim_movie_build(spark: SparkSession, folder: str) -> DataFrame:
     """The movie dimension: metadata, a surrogate key and one distributor from the reports."""
-    facts = derived_facts(spark, folder)
-    return dimensions.with_movie_keys(dimensions.movie_attributes(facts.movies, facts.revenue))
+    movies, revenue = silver_movies_clean(spark, folder), silver_revenue_clean(spark, folder)
+    answers = Dataset(spark, folder).bronze_movies()
+    return dimensions.with_movie_keys(dimensions.movie_attributes(movies, revenue), bound=answers)
 
 
 def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,9 +202,8 @@ def _beside_movie(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and the gold star schema; the stored facts with their movie's id and title."""
-    warehouse = warehouse_over(Dataset(spark, folder))
-    silver.build_silver(warehouse)
-    gold.build_gold(warehouse)
+    warehouse = Dataset(spark, folder).warehouse()
+    build_layers(warehouse)
     return _beside_movie(warehouse.fact_revenue.read(), warehouse).selectExpr(
         "revenue_id", "date_key", "movie_key", "imdb_id", "title", "revenue", "theaters"
     )
@@ -231,8 +224,7 @@ def _grown_layers(
 ) -> tuple[Warehouse, list[DataFrame]]:
     rankings = []
     for warehouse, label in _two_runs(spark, folder, cutoff):
-        silver.build_silver(warehouse, label)
-        rankings.append(gold.build_gold(warehouse, label))
+        rankings.append(build_layers(warehouse, label))
     return warehouse, rankings
 
 
@@ -264,7 +256,8 @@ def dim_movie_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All movies ranked by revenue, as the gold view would show them after one build."""
-    return ranking.rank_movies(derived_facts(spark, folder))
+    facts = DerivedFacts(silver_revenue_clean(spark, folder), silver_movies_clean(spark, folder))
+    return ranking.rank_movies(facts)
 
 
 def movie_ranking_refresh(
@@ -290,7 +283,7 @@ def full_chain_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load, fetch and build both layers; the ranking view, or no rows if the fetch failed."""
     data = Dataset(spark, folder)
     service = RecordedService(data.service_replies())
-    run = run_chain(warehouse_over(data), restored_uploads(data), service)
+    run = run_chain(data.warehouse(), restored_uploads(data), service)
     return run.ranking if run.succeeded else schemas.empty(spark, schemas.RANKING)
 
 
@@ -301,9 +294,9 @@ def full_chain_restart(spark: SparkSession, folder: str, runs: int = 3) -> DataF
     uploads = restored_uploads(data)
     sizes = []
     for run_no in range(1, runs + 1):
-        warehouse = warehouse_over(data, root)
+        warehouse = data.warehouse(root)
         run = run_chain(warehouse, uploads, RecordedService(data.service_replies(), run_no))
-        counts = warehouse.row_counts(BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES)
+        counts = warehouse.row_counts(LAYER_TABLES)
         sizes.append(
             counts.selectExpr(f"{run_no} AS run_no", "*", f"'{run.fetch.outcome}' AS fetch_outcome")
         )
@@ -319,7 +312,6 @@ def layers_reset_rebuild(
     grown = warehouse.row_counts(layers, "rows_before")
     warehouse.reset(layers)
     emptied = warehouse.row_counts(layers, "rows_after_reset")
-    silver.build_silver(warehouse)
-    gold.build_gold(warehouse)
+    build_layers(warehouse)
     rebuilt = warehouse.row_counts(layers, "rows_rebuilt")
     return grown.join(emptied, "table_name").join(rebuilt, "table_name")

@@ -1,9 +1,9 @@
 """Audits of the revenue reports as they were delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.calendar import LATE_AFTER_DAYS, days_until
+from reeltally.functions.calendar import LATE_AFTER_DAYS, RUN_GAP_DAYS, days_until
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
 from reeltally.plans.silver import IS_COMPLETE
@@ -77,3 +77,35 @@ def corrections_ignored(bronze_revenue: DataFrame) -> DataFrame:
         F.expr("CAST(revenue - first_revenue AS DECIMAL(38, 0)) AS difference"),
         days_until("first_loaded_at", "loaded_at").alias("days_later"),
     )
+
+
+def reports_under_several_ids(revenue: DataFrame) -> DataFrame:
+    """Clean reports that agree in everything but their id, so that no merge on id catches them."""
+    content = ("title_jk", "revenue_date", "revenue", "theaters", "distributor")
+    identified = revenue.where("id IS NOT NULL")
+    # Nearly all contents occur once, and are counted away before any ids are compared.
+    repeated = identified.groupBy(*content).count().where("count > 1")
+    return (
+        lookup(identified, materialize(repeated), content, "left_semi", match_nulls=True)
+        .groupBy(*content)
+        .agg(F.expr("count(DISTINCT id) AS ids"), F.expr("min(id) AS smallest_id"))
+        .where("ids > 1")
+        .withColumn("excess_revenue", F.expr("revenue * (ids - 1)"))
+    )
+
+
+def gaps_in_runs(revenue: DataFrame) -> DataFrame:
+    """The stretches of days without a report that lie inside one of a title's theatrical runs."""
+    day_before = F.lag("revenue_date").over(Window.partitionBy("title_jk").orderBy("revenue_date"))
+    return (
+        revenue.select("title_jk", "revenue_date")
+        .distinct()
+        .withColumn("step", F.datediff("revenue_date", day_before))
+        .where(F.col("step").between(2, RUN_GAP_DAYS))
+        .selectExpr(
+            "title_jk",
+            "date_sub(revenue_date, step - 1) AS first_missing_date",
+            "date_sub(revenue_date, 1) AS last_missing_date",
+            "step - 1 AS missing_days",
+        )
+    )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.plans import gold, silver
-from reeltally.plans.queries import silver_movies_clean, silver_revenue_clean, warehouse_over
+from reeltally.plans.chain import build_layers
+from reeltally.plans.queries import silver_movies_clean, silver_revenue_clean
 from reeltally.quality import distributors, layers, loads, matching, metadata
 from reeltally.sources.dataset import Dataset
 
@@ -22,6 +22,16 @@ def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return loads.corrections_ignored(Dataset(spark, folder).bronze_revenue())
 
 
+def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that were probably sent again under a new id, and the revenue that this adds."""
+    return loads.reports_under_several_ids(silver_revenue_clean(spark, folder))
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The days for which a playing title's report is missing, to ask the reporters for."""
+    return loads.gaps_in_runs(silver_revenue_clean(spark, folder))
+
+
 def response_member_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The members and JSON types that the stored responses hold."""
     return metadata.member_profile(Dataset(spark, folder).bronze_movies())
@@ -40,9 +50,8 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver and gold; for each table whether its merge key is filled and unique."""
-    warehouse = warehouse_over(Dataset(spark, folder))
-    silver.build_silver(warehouse)
-    gold.build_gold(warehouse)
+    warehouse = Dataset(spark, folder).warehouse()
+    build_layers(warehouse)
     return layers.check_merge_keys(warehouse)
 
 

@@ -1,5 +1,7 @@
 """The data behind the ranking dashboard: its filter, its table and its three key figures."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,14 +77,33 @@ def key_figures_by_choice(ranking: DataFrame) -> DataFrame:
     return everything.unionByName(named.groupBy("choice").agg(*_key_figures()))
 
 
-def page(ranking: DataFrame, choice: str = ALL, rows: int = DEFAULT_ROWS) -> DataFrame:
-    """The table for one setting, each row with the key figures of all the choice's movies."""
-    figures = key_figures(ranking, choice).selectExpr(
-        "struct(movies AS kpi_movies, total_revenue AS kpi_total_revenue,"
-        " avg_imdb_rating AS kpi_avg_rating)"
-    )
-    table = top_movies(ranking, choice, rows)
-    return table.withColumn("figures", figures.scalar()).selectExpr(*table.columns, "figures.*")
+@dataclass(frozen=True, eq=False)
+class Page:
+    """All that the dashboard shows for one setting."""
+
+    ranking: DataFrame
+    table: DataFrame
+    figures: DataFrame
+
+    def choices(self) -> DataFrame:
+        """What the distributor filter offers."""
+        return filter_choices(self.ranking)
+
+    def table_with_figures(self) -> DataFrame:
+        """The table, each row with the key figures of all the choice's movies."""
+        figures = self.figures.selectExpr(
+            "struct(movies AS kpi_movies, total_revenue AS kpi_total_revenue,"
+            " avg_imdb_rating AS kpi_avg_rating)"
+        )
+        both = self.table.withColumn("figures", figures.scalar())
+        return both.selectExpr(*self.table.columns, "figures.*")
+
+
+def open_page(ranking_view: DataFrame, choice: str = ALL, rows: int = DEFAULT_ROWS) -> Page:
+    """Read the ranking view once and make the page for a filter choice and a table size."""
+    check_table_size(rows)
+    ranking = materialize(ranking_view)
+    return Page(ranking, top_movies(ranking, choice, rows), key_figures(ranking, choice))
 
 
 def top_lists(warehouse: Warehouse) -> Table:

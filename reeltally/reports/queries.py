@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.reuse import materialize
-from reeltally.plans import gold, silver
+from reeltally.plans.chain import build_layers
 from reeltally.plans.queries import (
-    derived_facts,
     movie_ranking,
     silver_movies_clean,
     silver_ratings_flatten,
     silver_revenue_clean,
-    warehouse_over,
 )
 from reeltally.plans.ranking import RANKED_BY, movie_figures
+from reeltally.plans.totals import DerivedFacts
 from reeltally.reports import dashboard, estimates, market, people, periods, ratings, titles
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.warehouse import Warehouse
 
+
+def _facts(spark: SparkSession, folder: str) -> DerivedFacts:
+    return DerivedFacts(silver_revenue_clean(spark, folder), silver_movies_clean(spark, folder))
+
+
 # The dashboard
 
 
@@ -28,14 +32,13 @@ def ranking_dashboard(
 ) -> DataFrame:
     """Build the layers; the dashboard's page for one setting, read from the gold ranking view."""
     dashboard.check_table_size(rows)
-    warehouse = warehouse_over(Dataset(spark, folder))
-    silver.build_silver(warehouse)
-    return dashboard.page(materialize(gold.build_gold(warehouse)), choice, rows)
+    ranking_view = build_layers(Dataset(spark, folder).warehouse())
+    return dashboard.open_page(ranking_view, choice, rows).table_with_figures()
 
 
 def distributor_choices(spark: SparkSession, folder: str) -> DataFrame:
     """The choices of the dashboard's distributor filter, in display order."""
-    return dashboard.filter_choices(derived_facts(spark, folder).totals("distributor"))
+    return dashboard.filter_choices(_facts(spark, folder).totals("distributor"))
 
 
 def distributor_top_movies(
@@ -47,7 +50,7 @@ def distributor_top_movies(
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's key figures for every choice of its filter."""
-    totals = derived_facts(spark, folder).totals(*RANKED_BY)
+    totals = _facts(spark, folder).totals(*RANKED_BY)
     return dashboard.key_figures_by_choice(movie_figures(totals))
 
 
@@ -63,38 +66,38 @@ def dashboard_top_by_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The ten top movies of each calendar year."""
-    return periods.top_movies_by_year(derived_facts(spark, folder))
+    return periods.top_movies_by_year(_facts(spark, folder))
 
 
 def revenue_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The facts totalled by month, quarter and year, and overall."""
-    return periods.calendar_rollup(derived_facts(spark, folder))
+    return periods.calendar_rollup(_facts(spark, folder))
 
 
 def weekday_revenue_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's revenue by day of the week."""
-    return periods.weekday_profile(derived_facts(spark, folder))
+    return periods.weekday_profile(_facts(spark, folder))
 
 
 def distributor_market_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's distributors by revenue, with their market share."""
-    return market.market_shares(derived_facts(spark, folder))
+    return market.market_shares(_facts(spark, folder))
 
 
 def genre_revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's revenue by single genre."""
-    return market.genre_revenue(derived_facts(spark, folder))
+    return market.genre_revenue(_facts(spark, folder))
 
 
 def people_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Directors and actors ranked by the revenue of their movies."""
-    return people.rank_people(derived_facts(spark, folder))
+    return people.rank_people(_facts(spark, folder))
 
 
 def rating_revenue_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each rating source's scores go with revenue."""
     return ratings.correlate_with_revenue(
-        silver_ratings_flatten(spark, folder), derived_facts(spark, folder)
+        silver_ratings_flatten(spark, folder), _facts(spark, folder)
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from reeltally import schemas
 from reeltally.functions.documents import json_object
 from reeltally.sources import files
+from reeltally.sources.scratch import scratch_folder
+from reeltally.sources.warehouse import Warehouse
 
 # A file of this size is worth parsing in parallel, but may well be a single Parquet row group.
 _BYTES_TO_SPREAD = range(1024**2, 256 * 1024**2)
@@ -28,6 +30,16 @@ class Dataset:
         """The data set as it was before ``moment``, going by the rows' ``loaded_at``."""
         return replace(self, loaded_before=moment)
 
+    def warehouse(self, root: str | None = None) -> Warehouse:
+        """A warehouse whose bronze layer starts out as this data set's; by default a new one."""
+        return Warehouse(
+            self.spark,
+            root or scratch_folder(self.spark, "warehouse"),
+            revenue=self.bronze_revenue(),
+            movies=self.bronze_movies(),
+            history=self.load_history(),
+        )
+
     def bronze_revenue(self) -> DataFrame:
         """Revenue reports as they were loaded."""
         return self._loaded(self._read("bronze_revenue", schemas.BRONZE_REVENUE))

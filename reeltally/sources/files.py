@@ -3,6 +3,7 @@
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 @lru_cache(maxsize=8)
@@ -57,6 +58,11 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files. By default Spark would pass over those that are dated a week back."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Rename a finished file or folder to ``target``, which must not exist yet."""
     system, location = resolve(spark, target)

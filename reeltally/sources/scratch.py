@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +12,7 @@ from reeltally.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_handed_out: list[str] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path below the shared folder that nothing has used before."""
     folder = f"{shared_folder(spark)}/reeltally-{purpose}-{uuid.uuid4().hex}"
-    _handed_out.append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Frames that read them stop working."""
-    while _handed_out:
-        system, location = files.resolve(spark, _handed_out.pop())
-        system.delete(location, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. Frames that read them stop working."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            system, location = files.resolve(spark, folder)
+            system.delete(location, True)

@@ -98,17 +98,22 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The appended rows as a stream. A batch is never spread over several micro-batches."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self._content()}/batch=*")
+        reader = files.stream_reader(self.spark).schema(self.schema)
+        return reader.parquet(f"{self._content()}/batch=*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a write with this label has finished before."""
         if self.has(label):
             return
+        self.append_draft(self.write_draft(rows), label or new_label())
+
+    def write_draft(self, rows: DataFrame) -> str:
+        """Write rows to a folder that readers don't see yet, and return it."""
         draft = self.draft_folder()
         files.writer(schemas.conform(rows, self.schema)).parquet(draft)
-        self.append_folder(draft, label or new_label())
+        return draft
 
-    def append_folder(self, draft: str, label: str) -> None:
+    def append_draft(self, draft: str, label: str) -> None:
         """Add a finished folder of Parquet files, unless a write with this label has finished."""
         self.create()
         batches = self._batches()
@@ -166,7 +171,7 @@ def append_routed(
     files.writer(routed).partitionBy("route").parquet(draft)
     for name, table in tables.items():
         files.make_folder(table.spark, f"{draft}/route={name}")
-        table.append_folder(f"{draft}/route={name}", label)
+        table.append_draft(f"{draft}/route={name}", label)
     system, own_draft = files.resolve(last.spark, draft)
     system.delete(own_draft, True)
 

@@ -84,7 +84,7 @@ class UploadFolder:
 
     def record_stream(self) -> DataFrame:
         """Like :meth:`records`, for every file as it arrives. A path is read only once."""
-        return self._csv(self.spark.readStream, F.lit(True))
+        return self._csv(files.stream_reader(self.spark), F.lit(True))
 
     def _csv(self, reader: DataFrameReader | DataStreamReader, wanted: Column) -> DataFrame:
         options = {"header": True, "multiLine": self.quoted_line_breaks, **QUOTING}

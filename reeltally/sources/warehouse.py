@@ -16,6 +16,7 @@ from reeltally.sources.tables import Table
 BRONZE_TABLES = ("bronze_revenue", "bronze_movies")
 SILVER_TABLES = ("silver_revenue", "silver_movies", "silver_ratings")
 GOLD_TABLES = ("dim_movie", "dim_date", "fact_revenue")
+LAYER_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES
 
 # What each insert-only merge matches on. The tables themselves enforce no key.
 MERGE_KEYS = {

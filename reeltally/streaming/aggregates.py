@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.functions.calendar import LATE_AFTER_DAYS, days_until, week_start
+from reeltally.functions.calendar import LATE_AFTER_DAYS, RUN_GAP_DAYS, days_until, week_start
 from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import title_links
 from reeltally.plans.ranking import RANKED_BY, rank_totals
@@ -15,9 +15,6 @@ from reeltally.sources.tables import REWRITE_AFTER, KeyedTable, Table
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.job import StreamJob
 
-# A title that goes unreported for longer than this begins a new theatrical run.
-RUN_GAP_DAYS = 28
-
 TITLE_MONTHS = declare(
     title_jk=TEXT,
     distributor=TEXT,

@@ -1,15 +1,16 @@
 """Feeds stored history to a streaming job in a few instalments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.tables import Table
+from reeltally.session import concurrently
+from reeltally.sources.tables import Table, new_label
 from reeltally.streaming.job import StreamJob
 
-INSTALMENTS = 3
-
 
-def instalments(rows: DataFrame, order: str, count: int = INSTALMENTS) -> list[DataFrame]:
+def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Cut the rows into consecutive parts of similar size by a column that is never null.
 
     Rows with an equal value stay together.
@@ -26,9 +27,16 @@ def instalments(rows: DataFrame, order: str, count: int = INSTALMENTS) -> list[D
     return [*parts, rows]
 
 
-def backfill(job: StreamJob, history: dict[Table, DataFrame], order: str = "loaded_at") -> None:
+def backfill(
+    job: StreamJob, history: dict[Table, DataFrame], order: str = "loaded_at", count: int = 2
+) -> None:
     """Append history to the tables that a job reads, letting it catch up after each instalment."""
-    for parts in zip(*(instalments(rows, order) for rows in history.values())):
-        for table, part in zip(history, parts):
-            table.append(part)
+
+    def write_drafts(table: Table, rows: DataFrame) -> list[str]:
+        writes = (partial(table.write_draft, part) for part in instalments(rows, order, count))
+        return concurrently(table.spark, *writes)
+
+    for drafts in zip(*(write_drafts(table, rows) for table, rows in history.items())):
+        for table, draft in zip(history, drafts):
+            table.append_draft(draft, new_label())
         job.catch_up()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.sources.scratch import scratch_scope
 from reeltally.sources.warehouse import Warehouse
 
 
@@ -32,11 +33,15 @@ class StreamJob:
         """Look for new data at an interval until the returned query is stopped."""
         return self._start(processingTime=every)
 
+    def _store_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.warehouse.spark):
+            self.store(batch, f"{self.name}-{number}")
+
     def _start(self, **trigger) -> StreamingQuery:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
-            .foreachBatch(lambda batch, number: self.store(batch, f"{self.name}-{number}"))
+            .foreachBatch(self._store_batch)
             .trigger(**trigger)
             .start()
         )

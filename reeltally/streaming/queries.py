@@ -32,7 +32,7 @@ def stream_revenue_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark, history=data.load_history())
     listing = data.stage_files()
     uploads = UploadFolder(spark, scratch_folder(spark, "uploads"), listing, in_parts=True)
-    for arrivals in instalments(listing, "uploaded_at"):
+    for arrivals in instalments(listing, "uploaded_at", count=3):
         file_writer(arrivals, data.stage_records()).text(uploads.path)
         bronze.csv_load_job(warehouse, uploads).catch_up()
     return warehouse.bronze_revenue.read().drop("loaded_at")

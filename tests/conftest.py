@@ -4,56 +4,42 @@ from pathlib import Path
 import pytest
 
 from reeltally.session import build_session
-from reeltally.sources.scratch import discard_scratch
+from reeltally.sources.scratch import SHARED_FOLDER_SETTING
+from reeltally.sources.uploads import UploadFolder
 from reeltally.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
-from tests.support import write_dataset
+from tests.support import AS_IF_LARGE, session_with, write_dataset
 
 PROJECT_ROOT = Path(__file__).resolve().parent.parent
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.executorEnv.PYTHONPATH": str(PROJECT_ROOT),
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    discard_scratch(session)
+    return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-    yield change
-    change(dict(before))
+@pytest.fixture(scope="session")
+def large(spark):
+    """A session that plans as for large data."""
+    return session_with(spark, AS_IF_LARGE)
 
 
-@pytest.fixture
-def as_on_a_cluster(configure):
-    """Plan as for large data: nothing is broadcast and small partitions stay apart."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(params=["spark", "large"])
+def any_size(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -76,7 +62,7 @@ def nothing(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("nothing"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["sample", "awkward", "nothing"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
@@ -84,3 +70,10 @@ def folder(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def uploads(spark, tmp_path):
+    path = tmp_path / "upload folder"
+    path.mkdir()
+    return UploadFolder(spark, str(path))

@@ -3,18 +3,26 @@
 import json
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reeltally import schemas
-from reeltally.definitions import definition
+from reeltally.functions.documents import json_object
+from reeltally.operators.skew import ROWS_PER_TASK_SETTING
+from reeltally.sources import files
+from reeltally.sources.tables import Table
 
 INPUT_TABLES = {
     "bronze_revenue": schemas.BRONZE_REVENUE,
@@ -26,6 +34,44 @@ INPUT_TABLES = {
     "reply_log": schemas.REPLY_LOG,
 }
 
+# Makes small data take the paths of large data: nothing is broadcast and most groups are hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    ROWS_PER_TASK_SETTING: "4",
+}
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session on the same executors, with its own settings and views."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame_of(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A frame of the given rows that needs no Python worker to read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def bronze_revenue(spark: SparkSession, *reports: tuple) -> DataFrame:
+    """A frame of rows made by :func:`report`."""
+    return frame_of(spark, list(reports), schemas.BRONZE_REVENUE)
+
+
+def bronze_movies(spark: SparkSession, *answers: tuple) -> DataFrame:
+    """A frame of rows made by :func:`answer`."""
+    texts = frame_of(spark, list(answers), schemas.EXPORTED_MOVIES)
+    return texts.withColumn("response", json_object("response"))
+
 
 def report(id, day, title, revenue, theaters=None, distributor=None, loaded="2021-06-01") -> tuple:
     """A bronze revenue row."""
@@ -55,12 +101,19 @@ def write_dataset(folder: Path, **tables: list[tuple]) -> str:
     """Write a data set folder. Tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in INPUT_TABLES.items():
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def upload(folder: str, name: str, *records: str, line_end: str = "\n") -> Path:
+    """Write a CSV file with a header and the given records."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = ["id,date,title,revenue,theaters,distributor", *records]
+    path.write_bytes("".join(line + line_end for line in lines).encode())
+    return path
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the data set's tables as views."""
     connection = duckdb.connect()
@@ -115,12 +168,26 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, open_columns=())
     assert_same_rows(list(map(comparable, actual)), list(map(comparable, expected.fetchall())))
 
 
-def assert_matches_definition(query, spark, folder: str, open_columns=()) -> None:
-    """Run an entry point and compare it with the SQL definition of the same name."""
-    assert_matches_sql(query(spark, folder), definition(query.__name__), folder, open_columns)
-
-
 def executed_plan(frame: DataFrame) -> str:
     """Run the frame and return the plan that Spark ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stopping_before(table: Table, raised: type[Exception] = Stop) -> Iterator[None]:
+    """Expect the enclosed job to die just as a write to ``table`` would become visible."""
+    publish = files.publish
+
+    def publish_or_stop(spark, draft, target):
+        if target.startswith(f"{table.path}/version="):
+            raise Stop(target)
+        publish(spark, draft, target)
+
+    with mock.patch.object(files, "publish", publish_or_stop):
+        with pytest.raises(raised, match="version="):
+            yield
