@@ -45,7 +45,8 @@ def _nearest_other_day(reports: DataFrame) -> DataFrame:
     return (
         with_age(days)
         .withColumns({"earlier": closest(F.asc("age")), "later": closest(F.desc("age"))})
-        .selectExpr("title_jk", "revenue_date", "age", f"if({prefer_later}, later, earlier) AS near")
+        .withColumn("near", F.expr(f"if({prefer_later}, later, earlier)"))
+        .select("title_jk", "revenue_date", "age", "near")
     )
 
 

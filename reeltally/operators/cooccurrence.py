@@ -42,11 +42,12 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     even_share = 1 / max(everyone.count(), 1)
 
     payment = F.expr("sum(score * pays) AS amount")
-    income = ((1 - damping) * even_share + damping * F.expr("sum(amount * receives)")).alias("score")
+    income = (1 - damping) * even_share + damping * F.expr("sum(amount * receives)")
     scores = everyone.select("member", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
         pots = lookup(flows, scores, "member").groupBy("pot", "private").agg(payment)
-        scores = lookup(flows, pots, ["pot", "private"]).groupBy("member").agg(income)
+        received = lookup(flows, pots, ["pot", "private"])
+        scores = received.groupBy("member").agg(income.alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores

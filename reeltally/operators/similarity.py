@@ -24,12 +24,9 @@ def within_edit_distance(
     Both frames have one column of distinct, non-null texts. Edits count in code points.
     """
     lengths = f"sequence(greatest(length(text) - {max_distance}, 0), length(text) + {max_distance})"
-    entries = stack(
-        [
-            probes.toDF("text").selectExpr("text", "true AS probing", f"explode({lengths}) AS size"),
-            targets.toDF("text").selectExpr("text", "false AS probing", "length(text) AS size"),
-        ]
-    ).selectExpr("*", "text AS rest", "xxhash64(size) AS bucket")
+    probing = probes.toDF("text").selectExpr("*", "true AS probing", f"explode({lengths}) AS size")
+    probed = targets.toDF("text").selectExpr("*", "false AS probing", "length(text) AS size")
+    entries = stack([probing, probed]).selectExpr("*", "text AS rest", "xxhash64(size) AS bucket")
 
     settled = []
     while True:

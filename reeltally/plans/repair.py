@@ -21,7 +21,7 @@ def _without_display_marks(field: str) -> Column:
     return F.when(text.rlike(_DISPLAYED_NUMBER), F.translate(text, "$,", "")).otherwise(text)
 
 
-def mend_rejects(rejects: DataFrame, date_formats: Sequence[str] = DAY_FIRST_WITH_DOTS) -> DataFrame:
+def mend_rejects(rejects: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """The rejects that convert under more lenient rules, as bronze revenue rows.
 
     Numbers may have a dollar sign and commas between thousands, dates may be in ``date_formats``,

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.plans.chain import build_layers
 from reeltally.plans.queries import silver_movies_clean, silver_revenue_clean
+from reeltally.plans.silver import valid_responses
 from reeltally.quality import distributors, layers, loads, matching, metadata
 from reeltally.sources.dataset import Dataset
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.valid_responses(Dataset(spark, folder).bronze_movies())
+    return valid_responses(Dataset(spark, folder).bronze_movies())
 
 
 def bronze_file_quality(spark: SparkSession, folder: str) -> DataFrame:

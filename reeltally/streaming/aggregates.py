@@ -84,6 +84,15 @@ def weekly_revenue(warehouse: Warehouse) -> KeyedTable:
 
 def weekly_revenue_job(warehouse: Warehouse) -> StreamJob:
     """Aggregate in Spark's state store and write the weeks that each batch has changed."""
+    table = weekly_revenue(warehouse)
+
+    def store(changed_weeks: DataFrame, label: str) -> None:
+        if table.storage.has(label):
+            # The state store moves on only if the batch is computed, also when it comes again.
+            changed_weeks.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed_weeks, label)
+
     weeks = (
         _reports(warehouse)
         .withColumn("late", days_until("revenue_date", "loaded_at") > LATE_AFTER_DAYS)
@@ -96,7 +105,7 @@ def weekly_revenue_job(warehouse: Warehouse) -> StreamJob:
             F.expr("sum(if(late, revenue, 0)) AS late_revenue"),
         )
     )
-    return StreamJob(warehouse, "weekly-revenue", weeks, weekly_revenue(warehouse).upsert, "update")
+    return StreamJob(warehouse, "weekly-revenue", weeks, store, "update")
 
 
 def theatrical_runs(warehouse: Warehouse) -> KeyedTable:

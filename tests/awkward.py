@@ -123,7 +123,8 @@ def _movies(rng: random.Random) -> list[tuple]:
         imdb_id = rng.choice(["tt00", f"tt{rng.randrange(30):02d}", f"tt{rng.randrange(30):02d}"])
         rows.append(answer(title, _document(rng, imdb_id, title), rng.choice(LOADS)))
     rows += [answer(rng.choice(TITLES[-6:]), body) for body in INVALID_BODIES + NO_OBJECTS]
-    rows += [answer(f"Tie {n}", found(f"tie{n}", imdbRating="6.1"), LOADS[n % 5]) for n in range(62)]
+    for n in range(62):
+        rows.append(answer(f"Tie {n}", found(f"tie{n}", imdbRating="6.1"), LOADS[n % 5]))
     for loaded, votes in zip(LOADS, ["1", "1", "2", None, "1"]):
         rows.append(answer("Unplayed", found("tt77", imdbVotes=votes), loaded))
     return rows + rows[5:10]

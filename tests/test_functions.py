@@ -52,7 +52,8 @@ def test_numeric_dates_are_real_days_with_all_three_parts(check):
 def test_numeric_dates_in_further_formats(check):
     check(
         partial(parsing.numeric_date, other_formats=["d.M.yyyy"]),
-        {"9.3.2024": date(2024, 3, 9), "2024-3-9": date(2024, 3, 9), "31.2.2024": None, "9.3": None},
+        {"9.3.2024": date(2024, 3, 9), "2024-3-9": date(2024, 3, 9)}
+        | dict.fromkeys(["31.2.2024", "9.3", "9.3.2024x"]),
     )
 
 

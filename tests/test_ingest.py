@@ -34,11 +34,11 @@ def test_rows_are_typed_and_name_their_file(warehouse, uploads):
 
 
 def test_rejects_keep_their_text_and_the_rest_of_the_file_loads(warehouse, uploads):
-    upload(uploads.path, "mixed.csv", BAD, GOOD)
+    upload(uploads.path, "some.csv", BAD, GOOD)
     upload(uploads.path, "bad.csv", BAD)
     upload(uploads.path, "bare.csv")
     load = load_revenue_files(warehouse, uploads, files_per_commit=2)
-    assert statuses(load) == {"mixed.csv": "partly_loaded", "bad.csv": "failed", "bare.csv": "empty"}
+    assert statuses(load) == {"some.csv": "partly_loaded", "bad.csv": "failed", "bare.csv": "empty"}
     assert rows_of(warehouse.quarantine.read(), "record.*") == {tuple(BAD.split(",")): 2}
 
 

@@ -28,7 +28,8 @@ def rng():
 
 @pytest.fixture
 def scores(rng):
-    hot = [(rng.choice(["a", None]), rng.choice([7, rng.randrange(-9, 9), None])) for _ in range(90)]
+    values = (rng.choice([7, rng.randrange(-9, 9), None]) for _ in range(90))
+    hot = [(rng.choice(["a", None]), value) for value in values]
     return [*hot, ("pair", 1), ("pair", 4), ("single", 2), *(("even", n) for n in range(8))]
 
 
@@ -55,7 +56,8 @@ def test_insert_only_merge_keeps_repeats_and_null_keys(spark):
 
 
 def test_greatest_per_key_ranks_null_lowest(spark):
-    rows = frame_of(spark, [(1, 5, None, 8), (1, 5, "a", 9), (1, None, "z", 3)], "k int, a int, b string, t int")
+    rivals = [(1, 5, None, 8), (1, 5, "a", 9), (1, None, "z", 3)]
+    rows = frame_of(spark, rivals, "k int, a int, b string, t int")
     assert rows_of(greatest_per_key(rows, ["k"], ["a", "b"], ["t"])) == Counter([(1, 5, "a", 3)])
 
 
@@ -97,7 +99,8 @@ def test_ranks_share_ties_and_put_null_last(any_size, scores):
 
 
 def test_medians_are_exact(any_size, scores):
-    medians = exact_median(frame_of(any_size, scores, "name string, v int"), "v", "median", ["name"])
+    rows = frame_of(any_size, scores, "name string, value int")
+    medians = exact_median(rows, "value", "median", ["name"])
     filled = [row for row in scores if row[1] is not None]
     assert dict(medians.collect()) == {
         name: statistics.median(value for _, value in group_of(filled, name)) for name, _ in filled
