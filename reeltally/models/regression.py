@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def train(cases: DataFrame, features: Sequence[str]) -> PipelineModel | None:
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(cases).selectExpr("features", "ln(actual / guess) AS label")
-    learner = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
+    learner = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=_RIDGE)
     line = learner.fit(examples.withColumn("weight", F.lit(1.0)))
     weight = F.expr(f"1 / greatest(abs(label - prediction), {_SMALLEST_RESIDUAL})")
     for _ in range(_PASSES - 1):

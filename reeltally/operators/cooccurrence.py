@@ -1,92 +1,105 @@
 """Measures on the network in which members are linked by the teams that they share.
 
-A team of n members stands for n squared links. These operators work on the memberships instead:
-distinct rows of ``team`` and ``member``, with the ``team_size``, which is at least 2.
+A team of n members stands for n squared links. Only the links of small teams are listed, which
+gives a bounded number per membership. Large teams are handled in bulk, with the same exact result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup, stack
-from reeltally.operators.reuse import materialize
+from reeltally.operators.reuse import materialize, materialize_all
 
 # The most members that a team may have for its links to be listed one by one.
-SMALL_TEAM = 32
+SMALL_TEAM = 16
 
 _ITERATIONS_PER_WRITE = 5
 
 
-def linking_memberships(memberships: DataFrame) -> DataFrame:
-    """From distinct rows of ``team`` and ``member``, the input of the other operators."""
-    memberships = materialize(memberships)
-    sizes = memberships.groupBy("team").agg(F.expr("count(*) AS team_size"))
-    return materialize(lookup(memberships, sizes.where("team_size > 1"), "team"))
+@dataclass(frozen=True, eq=False)
+class Network:
+    """The members that share a team with anyone, and how they are linked.
 
+    ``members`` has each ``member`` with its ``strength``, the total weight of its links. ``links``
+    has ``member``, ``partner`` and ``weight``, the number of small teams that they share.
+    ``crowds`` has the ``team``, ``member`` and ``team_size`` of the large teams, if there are any.
+    """
 
-def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``member`` and ``score``: PageRank with links weighted by the number of shared teams.
+    members: DataFrame
+    links: DataFrame
+    crowds: DataFrame | None
 
-    In each iteration a member pays its score, divided by its total link weight, into each of its
-    teams and receives every team's whole pot. That includes its own payments, which a private pot
-    per member takes back. The work is linear in the memberships.
-    """
-    members = memberships.groupBy("member").agg(
-        F.expr("sum(team_size - 1) AS strength"), F.expr("count(*) AS teams")
-    )
-    team_pots = lookup(memberships, members, "member").selectExpr(
-        "member", "team AS pot", "false AS private", "1D / strength AS pays", "1D AS receives"
+
+def build_network(memberships: DataFrame, small_team: int = SMALL_TEAM) -> Network:
+    """The network of the distinct rows of ``team`` and ``member``."""
+    memberships = materialize(memberships)
+    sizes = memberships.groupBy("team").agg(F.expr("count(*) AS team_size"))
+    sized = materialize(lookup(memberships, sizes.where("team_size > 1"), "team"))
+    members = sized.groupBy("member").agg(F.expr("sum(team_size - 1) AS strength"))
+    links = (
+        sized.where(F.col("team_size") <= small_team)
+        .groupBy("team")
+        .agg(F.expr("collect_list(member) AS members"))
+        .selectExpr("explode(members) AS member", "members")
+        .selectExpr("member", "explode(array_remove(members, member)) AS partner")
+        .groupBy("member", "partner")
+        .agg(F.expr("count(*) AS weight"))
     )
-    private_pots = members.selectExpr("member", "member", "true", "1D / strength", "-1D * teams")
-    flows = materialize(team_pots.union(private_pots))
-    everyone = flows.where("private")
-    even_share = 1 / max(everyone.count(), 1)
-
-    payment = F.expr("sum(score * pays) AS amount")
-    income = (1 - damping) * even_share + damping * F.expr("sum(amount * receives)")
-    scores = everyone.select("member", F.lit(even_share).alias("score"))
+    crowds = sized.where(F.col("team_size") > small_team)
+    return Network(*materialize_all(members, links), None if crowds.isEmpty() else crowds)
+
+
+def page_rank(network: Network, iterations: int, damping: float) -> DataFrame:
+    """``member`` and ``score``: PageRank with links weighted by the number of shared teams."""
+    links = materialize(lookup(network.links, network.members, "member"))
+    even_share = 1 / max(network.members.count(), 1)
+    income = ((1 - damping) * even_share + damping * F.sum("amount")).alias("score")
+    scores = network.members.select("member", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        pots = lookup(flows, scores, "member").groupBy("pot", "private").agg(payment)
-        received = lookup(flows, pots, ["pot", "private"])
-        scores = received.groupBy("member").agg(income.alias("score"))
-        if iteration % _ITERATIONS_PER_WRITE == 0:
+        received = lookup(links, scores, "member").selectExpr(
+            "partner AS member", "score * weight / strength AS amount"
+        )
+        if network.crowds is not None:
+            received = received.unionByName(_received_in_crowds(network, scores))
+        scores = received.groupBy("member").agg(income)
+        if network.crowds is not None or iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores
 
 
-def count_partners(memberships: DataFrame, small_team: int = SMALL_TEAM) -> DataFrame:
+def _received_in_crowds(network: Network, scores: DataFrame) -> DataFrame:
+    """Members pay into one pot per large team, and each receives all of it but their own part."""
+    dues = scores.join(network.members, "member").selectExpr("member", "score / strength AS own")
+    paid = lookup(network.crowds, dues, "member")
+    pots = paid.groupBy("team").agg(F.expr("sum(own) AS pot"))
+    return lookup(paid, pots, "team").selectExpr("member", "pot - own AS amount")
+
+
+def count_partners(network: Network) -> DataFrame:
     """``member`` and ``partners``: the exact number of other members that share a team with it.
 
-    Partners through large teams are counted in bulk. Those through small teams, at most
-    ``small_team`` per membership, are listed, and count unless a large team has covered them.
+    Partners through large teams are counted in bulk, and a listed link counts unless a large team
+    has covered it.
     """
-    in_large = memberships.where(F.col("team_size") > small_team)
+    if network.crowds is None:
+        return network.links.groupBy("member").agg(F.expr("count(*) AS partners"))
     circles = materialize(
-        in_large.groupBy("member").agg(
+        network.crowds.groupBy("member").agg(
             F.expr("sort_array(collect_list(struct(team_size, team)), false).team AS circle"),
             F.expr("max(team_size) AS largest"),
         )
     )
-    through_large = lookup(circles, _reach(circles), "circle").selectExpr(
-        "member", "reach - 1 AS partners"
-    )
-
-    in_small = memberships.where(F.col("team_size") <= small_team)
-    links = (
-        in_small.groupBy("team")
-        .agg(F.expr("collect_list(member) AS members"))
-        .selectExpr("explode(members) AS member", "members")
-        .selectExpr("member", "explode(array_remove(members, member)) AS partner")
-        .distinct()
-    )
+    in_bulk = lookup(circles, _reach(circles), "circle").selectExpr("member", "reach - 1 AS found")
     own = circles.select("member", "circle")
     theirs = own.toDF("partner", "their_circle")
-    through_small = (
-        lookup(lookup(links, own, "member", "left"), theirs, "partner", "left")
+    listed = (
+        lookup(lookup(network.links, own, "member", "left"), theirs, "partner", "left")
         .where("arrays_overlap(circle, their_circle) IS NOT TRUE")
-        .selectExpr("member", "1L AS partners")
+        .selectExpr("member", "1L AS found")
     )
-    both = stack([through_large, through_small])
-    return both.groupBy("member").agg(F.expr("sum(partners) AS partners"))
+    return stack([in_bulk, listed]).groupBy("member").agg(F.expr("sum(found) AS partners"))
 
 
 def _reach(circles: DataFrame) -> DataFrame:

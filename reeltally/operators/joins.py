@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.session import shuffle_partitions
+
+_PORTION = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -34,9 +38,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive count in the column ``times``, which is dropped."""
-    return rows.withColumn(times, F.expr(f"explode(sequence(1, `{times}`))")).drop(times)
+def lookup_repeated(rows: DataFrame, table: DataFrame, key: str, times: str) -> DataFrame:
+    """An inner join in which each row of ``table`` stands for as many copies as its ``times``.
+
+    Spark sizes tasks by their input and can't foresee that a few rows will become millions. So
+    where there are large counts, they are cut into portions that are dealt out before copying.
+    ``table`` is read twice.
+    """
+    matches = lookup(rows, table, key)
+    if not table.where(f"{times} > {_PORTION}").isEmpty():
+        left_to_copy = F.expr(f"explode(sequence({times}, 1, -{_PORTION}))")
+        matches = (
+            matches.withColumn(times, left_to_copy)
+            .withColumn(times, F.expr(f"least({times}, {_PORTION})"))
+            .repartition(shuffle_partitions(rows.sparkSession))
+        )
+    return matches.withColumn(times, F.expr(f"explode(sequence(1, {times}))")).drop(times)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -16,11 +16,11 @@ def _rank(value: str, by: Sequence[str]) -> Column:
 
 
 def _positions(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per row its group, value and ``_position`` from the greatest down, by a parallel sort.
+    """Add each row's ``_position`` in its group, from the greatest down, by a parallel sort.
 
     With ``by``, the group's ``_size`` is added too.
     """
-    numbered = number_in_parallel(rows.select(*by, value), [*by, F.desc(value)], "_position")
+    numbered = number_in_parallel(rows, [*by, F.desc(value)], "_position")
     if not by:
         return numbered
     groups = numbered.groupBy(*by).agg(
@@ -43,8 +43,12 @@ def with_rank(
         return ordinary.withColumn(name, _rank(value, by).cast("bigint"))
 
     def in_parallel(hot: DataFrame) -> DataFrame:
-        ranks = _positions(hot, value, by).groupBy(*by, value).agg(F.min("_position").alias(name))
-        return lookup(hot, ranks, [*by, value], match_nulls=True)
+        placed = _positions(hot, value, by)
+        ties = placed.groupBy(*by, value).agg(
+            F.expr("min(_position) AS _first"), F.expr("count(*) > 1 AS _tied")
+        )
+        ranked = lookup(placed, ties.where("_tied"), [*by, value], "left", match_nulls=True)
+        return ranked.selectExpr(*hot.columns, f"coalesce(_first, _position) AS {name}")
 
     return split_by_group_size(rows, by, ordinary=in_one_task, hot=in_parallel, bound=bound)
 
@@ -72,5 +76,5 @@ def exact_median(rows: DataFrame, value: str, name: str, by: Sequence[str]) -> D
         middle = _positions(hot, value, by).where("2 * _position BETWEEN _size AND _size + 2")
         return middle.groupBy(*by).agg(F.avg(number).alias(name))
 
-    filled = rows.where(F.col(value).isNotNull())
+    filled = rows.select(*by, value).where(F.col(value).isNotNull())
     return split_by_group_size(filled, by, ordinary=in_one_task, hot=in_parallel, bound=filled)

@@ -2,14 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
+from reeltally.session import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.reeltally.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+
+# Unless the setting says otherwise, a group is never hot below the one and always above the other.
+_NEVER_HOT, _ALWAYS_HOT = 1_000_000, 20_000_000
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -30,16 +33,23 @@ def split_by_group_size(
     """
     if bound is None:
         rows = bound = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    hot_groups = bound.groupBy(*by).agg(F.expr("count(*) AS _rows")).where(f"_rows > {limit}")
-    if hot_groups.isEmpty():
+    sizes = bound.groupBy(*by).agg(F.expr("count(*) AS _rows"))
+    largest, total = sizes.selectExpr("max(_rows)", "sum(_rows)").first()
+    limit = _rows_per_task(rows.sparkSession, total if by and total else 0)
+    if (largest or 0) <= limit:
         return ordinary(rows)
+    if not by:
+        return hot(rows)
 
     if rows is not bound:
         rows = materialize(rows)
-    if not by:
-        return hot(rows)
-    hot_groups = materialize(hot_groups)
+    hot_groups = materialize(sizes.where(f"_rows > {limit}"))
     ordinary_rows = lookup(rows, hot_groups, by, "left_anti", match_nulls=True)
     hot_rows = lookup(rows, hot_groups, by, "left_semi", match_nulls=True)
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+
+
+def _rows_per_task(spark: SparkSession, shuffled_rows: int) -> int:
+    """Unless it is set, twice what every task gets anyway: splitting less would gain nothing."""
+    usual = min(max(2 * shuffled_rows // shuffle_partitions(spark), _NEVER_HOT), _ALWAYS_HOT)
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(usual)))

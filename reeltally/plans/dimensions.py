@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.calendar import date_key
-from reeltally.operators.joins import lookup, repeat_rows
+from reeltally.operators.joins import lookup, lookup_repeated
 from reeltally.operators.numbering import with_row_number
 from reeltally.operators.reuse import materialize
 
@@ -76,10 +76,7 @@ def fact_rows(
     bridge = materialize(keyed.drop("imdb_id"))
     # Two numbers per calendar day, so the size is bounded whatever the revenue's.
     days = F.broadcast(dim_date.selectExpr("full_date AS revenue_date", "date_key"))
-    facts = lookup(revenue, bridge, "title_jk").join(days, "revenue_date")
-    return repeat_rows(
-        facts.selectExpr(
-            "id AS revenue_id", "date_key", "movie_key", "revenue", "theaters", "responses"
-        ),
-        "responses",
+    reports = revenue.join(days, "revenue_date")
+    return lookup_repeated(reports, bridge, "title_jk", times="responses").selectExpr(
+        "id AS revenue_id", "date_key", "movie_key", "revenue", "theaters"
     )

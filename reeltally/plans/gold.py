@@ -12,6 +12,9 @@ from reeltally.sources.warehouse import MERGE_KEYS, Warehouse
 
 RANKING_VIEW = "gold_movie_ranking"
 
+# The silver tables that gold is built from.
+GOLD_INPUTS = ("silver_revenue", "silver_movies")
+
 
 def merge_dim_movie(warehouse: Warehouse, label: str | None = None) -> None:
     """Insert the silver movies with a new id. Stored rows keep their key and distributor."""
@@ -43,6 +46,20 @@ def merge_facts(warehouse: Warehouse, label: str | None = None) -> None:
     warehouse.fact_revenue.append(facts.withColumn("gold_loaded_at", F.localtimestamp()), label)
 
 
+def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
+    """Merge both dimensions, then the facts.
+
+    Each merge commits on its own. Called again with the same ``label`` after a stop, only the
+    tables are written that weren't finished.
+    """
+    concurrently(
+        warehouse.spark,
+        lambda: merge_dim_movie(warehouse, label),
+        lambda: merge_dim_date(warehouse, label),
+    )
+    merge_facts(warehouse, label)
+
+
 def stored_facts(warehouse: Warehouse) -> StoredFacts:
     """The warehouse's facts as they stand, ready for any report."""
     return StoredFacts(warehouse.fact_revenue.read(), warehouse.dim_movie.read())
@@ -57,15 +74,6 @@ def define_ranking_view(warehouse: Warehouse) -> DataFrame:
 
 
 def build_gold(warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Merge both dimensions, then the facts, and return the ranking view.
-
-    Each merge commits on its own. Called again with the same ``label`` after a stop, the build
-    writes only the tables that it hadn't finished.
-    """
-    concurrently(
-        warehouse.spark,
-        lambda: merge_dim_movie(warehouse, label),
-        lambda: merge_dim_date(warehouse, label),
-    )
-    merge_facts(warehouse, label)
+    """Merge the star schema and return the ranking view."""
+    merge_gold(warehouse, label)
     return define_ranking_view(warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.functions.parsing import numeric_date, plain_number
 from reeltally.operators.reuse import materialize
-from reeltally.sources.tables import append_routed, new_label
+from reeltally.sources.tables import RoutedWrite, new_label
 from reeltally.sources.uploads import UploadFolder, file_names, is_one_of
 from reeltally.sources.warehouse import Warehouse
 
@@ -60,20 +60,24 @@ def mark_known_versions(versions: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def commit_files(warehouse: Warehouse, rows: DataFrame, versions: DataFrame, label: str) -> None:
-    """Store the converted records and the versions of some files, all or nothing.
+def write_records(
+    warehouse: Warehouse, records: DataFrame, date_formats: Sequence[str] = ()
+) -> RoutedWrite:
+    """Convert CSV records and write both rows and rejects, so that the files are parsed once."""
+    return RoutedWrite(
+        convert_records(records, date_formats).withColumn("loaded_at", F.localtimestamp()),
+        route=F.expr("if(bad_column IS NULL, 'loaded', 'rejected')"),
+        tables={"rejected": warehouse.quarantine, "loaded": warehouse.bronze_revenue},
+    )
+
 
-    The files are parsed once. Load history and quarantine count only once bronze has the same
-    label, and bronze goes last.
+def commit_files(warehouse: Warehouse, write: RoutedWrite, versions: DataFrame, label: str) -> None:
+    """Make the written records and the versions of their files visible, all or nothing.
+
+    Load history and quarantine count only once bronze has the same label, and bronze goes last.
     """
-    now = F.localtimestamp()
-    warehouse.load_history.append(versions.withColumn("loaded_at", now), label)
-    append_routed(
-        rows.withColumn("loaded_at", now),
-        F.expr("if(bad_column IS NULL, 'loaded', 'rejected')"),
-        {"rejected": warehouse.quarantine, "loaded": warehouse.bronze_revenue},
-        label,
-    )
+    warehouse.load_history.append(versions.withColumn("loaded_at", F.localtimestamp()), label)
+    write.commit(label)
 
 
 @dataclass(frozen=True, eq=False)
@@ -120,8 +124,8 @@ def load_revenue_files(
     labels = []
     for start in range(0, len(pending), files_per_commit):
         names = pending[start : start + files_per_commit]
-        rows = convert_records(uploads.records(names), uploads.date_formats)
+        write = write_records(warehouse, uploads.records(names), uploads.date_formats)
         labels.append(new_label())
-        commit_files(warehouse, rows, files.where(is_one_of(names)), labels[-1])
+        commit_files(warehouse, write, files.where(is_one_of(names)), labels[-1])
     rows, rejects = warehouse.bronze_revenue.added(*labels), warehouse.quarantine.added(*labels)
     return Load(files, len(pending), rows, rejects)

@@ -142,7 +142,7 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def _grown_silver_table(spark: SparkSession, folder: str, cutoff: str, name: str) -> DataFrame:
     for warehouse, label in _two_runs(spark, folder, cutoff):
-        silver.merge_silver_table(warehouse, name, label)
+        silver.merge_silver(warehouse, label, [name])
     return _with_run_no(warehouse.tables([name])[name]).drop("silver_loaded_at")
 
 
@@ -212,25 +212,18 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 def dim_movie_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The movie dimension after two runs, with keys that count on from 1 and never change."""
     for warehouse, label in _two_runs(spark, folder, cutoff):
-        silver.build_silver(warehouse, label)
+        silver.merge_silver(warehouse, label, gold.GOLD_INPUTS)
         gold.merge_dim_movie(warehouse, label)
     return _with_run_no(warehouse.dim_movie).selectExpr(
         "movie_key", "imdb_id", "title", "distributor", "run_no"
     )
 
 
-def _grown_layers(
-    spark: SparkSession, folder: str, cutoff: str
-) -> tuple[Warehouse, list[DataFrame]]:
-    rankings = []
-    for warehouse, label in _two_runs(spark, folder, cutoff):
-        rankings.append(build_layers(warehouse, label))
-    return warehouse, rankings
-
-
 def fact_revenue_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The facts after two runs. Revenue whose metadata came late enters in the second."""
-    warehouse, _ = _grown_layers(spark, folder, cutoff)
+    for warehouse, label in _two_runs(spark, folder, cutoff):
+        silver.merge_silver(warehouse, label, gold.GOLD_INPUTS)
+        gold.merge_gold(warehouse, label)
     return _beside_movie(_with_run_no(warehouse.fact_revenue), warehouse).selectExpr(
         "revenue_id", "date_key", "imdb_id", "title", "revenue", "theaters", "run_no"
     )
@@ -264,8 +257,11 @@ def movie_ranking_refresh(
     spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The ranking after the second run beside that after the first."""
-    _, (before, after) = _grown_layers(spark, folder, cutoff)
-    return ranking.compare_rankings(after, before)
+    rankings = []
+    for warehouse, label in _two_runs(spark, folder, cutoff):
+        silver.merge_silver(warehouse, label, gold.GOLD_INPUTS)
+        rankings.append(gold.build_gold(warehouse, label))
+    return ranking.compare_rankings(current=rankings[1], previous=rankings[0])
 
 
 def movie_ranking_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +304,9 @@ def layers_reset_rebuild(
 ) -> DataFrame:
     """The size of each silver and gold table when grown in two runs, emptied, and rebuilt."""
     layers = SILVER_TABLES + GOLD_TABLES
-    warehouse, _ = _grown_layers(spark, folder, cutoff)
+    for warehouse, label in _two_runs(spark, folder, cutoff):
+        silver.merge_silver(warehouse, label)
+        gold.merge_gold(warehouse, label)
     grown = warehouse.row_counts(layers, "rows_before")
     warehouse.reset(layers)
     emptied = warehouse.row_counts(layers, "rows_after_reset")

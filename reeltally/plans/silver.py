@@ -1,5 +1,6 @@
 """The silver layer: clean revenue, flattened movies and ratings, and the view that joins them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from reeltally.functions.text import title_key
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import evaluated_once
 from reeltally.session import concurrently
-from reeltally.sources.warehouse import MERGE_KEYS, Warehouse
+from reeltally.sources.warehouse import MERGE_KEYS, SILVER_TABLES, Warehouse
 
 ENRICHED_VIEW = "silver_enriched"
 
@@ -125,12 +126,22 @@ _CLEANERS = {
 }
 
 
-def merge_silver_table(warehouse: Warehouse, name: str, label: str | None = None) -> None:
-    """Clean all of bronze and insert the rows whose key one silver table doesn't hold yet."""
-    bronze_name, clean = _CLEANERS[name]
-    bronze, target = warehouse.tables([bronze_name, name]).values()
-    new_rows = rows_to_insert(clean(bronze.read()), target.read(), MERGE_KEYS[name])
-    target.append(new_rows.withColumn("silver_loaded_at", F.localtimestamp()), label)
+def merge_silver(
+    warehouse: Warehouse, label: str | None = None, names: Sequence[str] = SILVER_TABLES
+) -> None:
+    """Clean all of bronze and insert the rows whose key the silver tables don't hold yet.
+
+    The merges run side by side and each commits on its own. Called again with the same ``label``
+    after a stop, only those run that hadn't finished.
+    """
+
+    def merge(name: str) -> None:
+        bronze_name, clean = _CLEANERS[name]
+        bronze, target = warehouse.tables([bronze_name, name]).values()
+        new_rows = rows_to_insert(clean(bronze.read()), target.read(), MERGE_KEYS[name])
+        target.append(new_rows.withColumn("silver_loaded_at", F.localtimestamp()), label)
+
+    concurrently(warehouse.spark, *(partial(merge, name) for name in names))
 
 
 def define_enriched_view(warehouse: Warehouse) -> DataFrame:
@@ -141,11 +152,6 @@ def define_enriched_view(warehouse: Warehouse) -> DataFrame:
 
 
 def build_silver(warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Run the three silver merges side by side and return the enriched view.
-
-    Each merge commits on its own. Called again with the same ``label`` after a stop, the build
-    runs only the merges that hadn't finished.
-    """
-    merges = (partial(merge_silver_table, warehouse, name, label) for name in _CLEANERS)
-    concurrently(warehouse.spark, *merges)
+    """Merge the three silver tables and return the enriched view."""
+    merge_silver(warehouse, label)
     return define_enriched_view(warehouse)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.measures import total
 from reeltally.functions.text import listed_names
-from reeltally.operators.cooccurrence import count_partners, linking_memberships, page_rank
+from reeltally.operators.cooccurrence import build_network, count_partners, page_rank
 from reeltally.operators.ranking import with_rank
 from reeltally.plans.totals import Facts
 
@@ -37,6 +37,6 @@ def rank_cast_network(movies: DataFrame, iterations: int = 20, damping: float =
     credits = movies.select(
         F.col("imdb_id").alias("team"), F.explode(listed_names("actors")).alias("member")
     )
-    casts = linking_memberships(credits.distinct())
+    casts = build_network(credits.distinct())
     actors = count_partners(casts).join(page_rank(casts, iterations, damping), "member")
     return actors.toDF("actor", "co_stars", "score")

@@ -32,6 +32,11 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("reeltally").config(map=settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.operators.joins import lookup
+from reeltally.session import shuffle_partitions
 from reeltally.sources import files
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.scratch import scratch_folder
@@ -44,6 +45,7 @@ def file_writer(
         f"if({blank_header}, '{header}', record_text) AS text",
     )
     folders = PART_FOLDERS.names
-    in_order = lines.repartition(*folders).sortWithinPartitions(*folders, "record_no")
+    spread = lines.repartition(shuffle_partitions(lines.sparkSession), *folders)
+    in_order = spread.sortWithinPartitions(*folders, "record_no")
     writer = files.writer(in_order.drop("record_no")).option("maxRecordsPerFile", 0)
     return writer.partitionBy(*folders).mode("append")

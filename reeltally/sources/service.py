@@ -30,7 +30,10 @@ class RecordedService:
     replies: DataFrame
     run_no: int = 1
 
-    def answers(self, titles: DataFrame) -> DataFrame:
+    def current(self) -> DataFrame:
+        """``title``, ``status`` and ``body`` of all replies that hold in this run."""
         so_far = self.replies.where(F.col("from_run") <= self.run_no)
-        current = greatest_per_key(so_far, ["title"], ["from_run", "status", "body"])
-        return titles.join(current, "title", "left").select("title", "status", "body")
+        return greatest_per_key(so_far, ["title"], ["from_run", "status", "body"]).drop("from_run")
+
+    def answers(self, titles: DataFrame) -> DataFrame:
+        return titles.join(self.current(), "title", "left")

@@ -138,7 +138,7 @@ class Table:
 
     def draft_folder(self) -> str:
         """A new path beside the table's content that readers pass over."""
-        return f"{self.path}/_draft-{new_label()}"
+        return f"{self.path}/_drafts/{new_label()}"
 
     def _version(self) -> int:
         names = map(_VERSION.fullmatch, files.list_names(self.spark, self.path))
@@ -153,27 +153,32 @@ class Table:
         return {name[2]: f"{content}/{name[0]}" for name in sorted(names, key=lambda n: int(n[1]))}
 
 
-def append_routed(
-    rows: DataFrame, route: Column, tables: Mapping[str, Table], label: str | None = None
-) -> None:
-    """In one pass over ``rows``, append each to the table whose key in ``tables`` is its ``route``.
+class RoutedWrite:
+    """Rows for several tables, written in one pass and then appended to them in the given order.
 
-    The rows have the columns of all the tables, which are committed in the given order.
+    The rows have the columns of all ``tables``. Each goes to the one whose key is its ``route``.
     """
-    last = list(tables.values())[-1]
-    if last.has(label):
-        return
-    label = label or new_label()
-    columns = {field.name: field.dataType for table in tables.values() for field in table.schema}
-    layout = schemas.declare(**columns, route=schemas.TEXT)
-    draft = last.draft_folder()
-    routed = schemas.conform(rows.withColumn("route", route), layout)
-    files.writer(routed).partitionBy("route").parquet(draft)
-    for name, table in tables.items():
-        files.make_folder(table.spark, f"{draft}/route={name}")
-        table.append_draft(f"{draft}/route={name}", label)
-    system, own_draft = files.resolve(last.spark, draft)
-    system.delete(own_draft, True)
+
+    def __init__(self, rows: DataFrame, route: Column, tables: Mapping[str, Table]) -> None:
+        *_, last = tables.values()
+        columns = {f.name: f.dataType for table in tables.values() for f in table.schema}
+        self._spark, self._tables = last.spark, tables
+        self._draft = last.draft_folder()
+        self._layout = schemas.declare(**columns, route=schemas.TEXT)
+        routed = schemas.conform(rows.withColumn("route", route), self._layout)
+        files.writer(routed).partitionBy("route").parquet(self._draft)
+
+    def read(self) -> DataFrame:
+        """The written rows, until they are committed."""
+        return self._spark.read.schema(self._layout).parquet(self._draft)
+
+    def commit(self, label: str) -> None:
+        """Append to each table that has no write with this label yet."""
+        for name, table in self._tables.items():
+            files.make_folder(self._spark, f"{self._draft}/route={name}")
+            table.append_draft(f"{self._draft}/route={name}", label)
+        system, own_draft = files.resolve(self._spark, self._draft)
+        system.delete(own_draft, True)
 
 
 @dataclass(frozen=True, eq=False)

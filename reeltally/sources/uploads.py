@@ -55,6 +55,8 @@ class UploadFolder:
         """
         if self.manifest is not None:
             return self.manifest.selectExpr("file_name", "etag", "string(NULL) AS size_and_time")
+        if files.size_of(self.spark, self.path) == 0:
+            return schemas.empty(self.spark, VERSIONS)
         stamp = "concat(sum(length), '@', unix_millis(max(modificationTime))) AS size_and_time"
         present = self._listing().groupBy("file_name").agg(F.expr(stamp))
         known = history.groupBy("file_name", "size_and_time").agg(F.expr("max(etag) AS etag"))
@@ -75,7 +77,11 @@ class UploadFolder:
         """The six text fields and the ``source_file`` of the named files' records."""
         wanted = is_one_of(names)
         large = F.expr(f"_metadata.file_size > {self.split_above}")
-        if not self.quoted_line_breaks or self._listing().where(wanted & large).isEmpty():
+        if (
+            not self.quoted_line_breaks
+            or files.size_of(self.spark, self.path) <= self.split_above
+            or self._listing().where(wanted & large).isEmpty()
+        ):
             return self._csv(self.spark.read, wanted)
         fields = F.from_csv("text", F.lit(schemas.CSV_FIELDS.simpleString()), QUOTING)
         pieced = records_from_lines(self._lines(wanted & large)).withColumn("fields", fields)

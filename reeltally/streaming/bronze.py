@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
-from reeltally.plans.ingest import commit_files, convert_records, mark_known_versions
+from reeltally.plans.ingest import commit_files, mark_known_versions, write_records
 from reeltally.plans.replies import classify_replies, cut_runs, run_ends, store_accepted
 from reeltally.schemas import LONG, TEXT, declare
 from reeltally.session import concurrently
@@ -33,10 +33,10 @@ def csv_load_job(warehouse: Warehouse, uploads: UploadFolder) -> StreamJob:
         history = warehouse.load_history.read(others)
         files = materialize(mark_known_versions(uploads.versions(history), history))
         skipped = files.where("skipped").selectExpr("file_name AS source_file")
-        wanted = lookup(records, skipped, "source_file", "left_anti")
-        fresh = materialize(convert_records(wanted, uploads.date_formats))
-        arrived = fresh.selectExpr("source_file AS file_name").distinct()
-        commit_files(warehouse, fresh, files.join(arrived, "file_name", "left_semi"), label)
+        fresh = lookup(records, skipped, "source_file", "left_anti")
+        write = write_records(warehouse, fresh, uploads.date_formats)
+        arrived = write.read().selectExpr("source_file AS file_name").distinct()
+        commit_files(warehouse, write, files.join(arrived, "file_name", "left_semi"), label)
 
     return StreamJob(warehouse, name, uploads.record_stream(), store)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.calendar import date_key
-from reeltally.operators.joins import lookup, repeat_rows, stack
+from reeltally.operators.joins import lookup, lookup_repeated, stack
 from reeltally.operators.reuse import materialize
 from reeltally.plans.silver import clean_revenue, valid_responses
 from reeltally.plans.totals import facts_per_report
@@ -76,7 +76,7 @@ def fact_feed_job(warehouse: Warehouse) -> StreamJob:
     movies = materialize(movies.drop("responses"))
 
     def store(reports: DataFrame, label: str) -> None:
-        facts = repeat_rows(lookup(reports, movies, "title_jk"), "facts")
+        facts = lookup_repeated(reports, movies, "title_jk", times="facts")
         unmatched = lookup(reports, movies.select("title_jk").distinct(), "title_jk", "left_anti")
         parked = unmatched.withColumn("imdb_id", F.lit(None))
         concurrently(

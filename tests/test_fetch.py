@@ -14,8 +14,8 @@ import pytest
 from reeltally import schemas
 from reeltally.plans.fetch import fetch_metadata
 from reeltally.plans.replies import classify_replies
-from reeltally.sources import http_service
-from reeltally.sources.http_service import HttpService, Journal
+from reeltally.sources import http_client
+from reeltally.sources.http_service import HttpService
 from reeltally.sources.service import RecordedService
 from tests.awkward import INVALID_BODIES, LIMITS, NO_OBJECTS
 from tests.brute_force import verdict_of
@@ -66,7 +66,7 @@ def test_spark_and_the_http_client_judge_replies_alike(spark):
     names = {"insert": "accepted", "skip": "skipped", "stop": "stopped", "fail": "failed"}
     for status, body, verdict in rows_of(classify_replies(rows), "status", "text", "verdict"):
         assert names[verdict] == verdict_of(status, body)
-        assert http_service.ends_fetch(status, body) == (verdict in ("stop", "fail"))
+        assert http_client.ends_fetch(status, body) == (verdict in ("stop", "fail"))
 
 
 @pytest.mark.parametrize(
@@ -98,7 +98,7 @@ def test_tasks_that_run_again_send_no_request_twice(spark, requests):
 
 
 def test_a_request_whose_task_died_is_left_to_the_next_fetch(tmp_path):
-    journal = Journal(tmp_path.as_uri())
+    journal = http_client.Journal(tmp_path.as_uri())
     request = mock.Mock(side_effect=Stop)
     with pytest.raises(Stop):
         journal.once("A", request)
@@ -110,18 +110,18 @@ def test_a_request_whose_task_died_is_left_to_the_next_fetch(tmp_path):
     ("failure", "reply"),
     [
         (HTTPError("", 429, "", None, io.BytesIO(b"Slow down.")), (429, "Slow down.")),
-        (URLError(f"no route for {KEY}"), (http_service.NO_CONNECTION, "URLError")),
-        (TimeoutError(), (http_service.NO_CONNECTION, "TimeoutError")),
+        (URLError(f"no route for {KEY}"), (http_client.NO_CONNECTION, "URLError")),
+        (TimeoutError(), (http_client.NO_CONNECTION, "TimeoutError")),
     ],
 )
 def test_http_failures_become_replies_that_never_quote_the_key(failure, reply):
-    with mock.patch.object(http_service, "urlopen", side_effect=failure):
-        assert http_service.http_get(f"https://metadata.invalid/?apikey={KEY}", 10) == reply
+    with mock.patch.object(http_client, "urlopen", side_effect=failure):
+        assert http_client.http_get(f"https://metadata.invalid/?apikey={KEY}", 10) == reply
 
 
 def test_the_key_comes_from_the_environment(monkeypatch):
-    monkeypatch.delenv(http_service.KEY_VARIABLE, raising=False)
-    with pytest.raises(RuntimeError, match=http_service.KEY_VARIABLE):
-        http_service.key_from_environment()
-    monkeypatch.setenv(http_service.KEY_VARIABLE, KEY)
-    assert http_service.key_from_environment() == KEY
+    monkeypatch.delenv(http_client.KEY_VARIABLE, raising=False)
+    with pytest.raises(RuntimeError, match=http_client.KEY_VARIABLE):
+        http_client.key_from_environment()
+    monkeypatch.setenv(http_client.KEY_VARIABLE, KEY)
+    assert http_client.key_from_environment() == KEY

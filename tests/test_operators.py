@@ -8,10 +8,10 @@ from itertools import groupby, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.operators import cooccurrence
 from reeltally.operators.components import connected_components
+from reeltally.operators.cooccurrence import build_network, count_partners, page_rank
 from reeltally.operators.history import validity_periods
-from reeltally.operators.joins import lookup, repeat_rows
+from reeltally.operators.joins import lookup, lookup_repeated
 from reeltally.operators.merge import greatest_per_key, rows_to_insert
 from reeltally.operators.numbering import sorted_slices, with_row_number
 from reeltally.operators.ranking import exact_median, top_ranked, with_rank
@@ -61,9 +61,11 @@ def test_greatest_per_key_ranks_null_lowest(spark):
     assert rows_of(greatest_per_key(rows, ["k"], ["a", "b"], ["t"])) == Counter([(1, 5, "a", 3)])
 
 
-def test_repeat_rows(spark):
-    rows = frame_of(spark, [("a", 1), ("b", 3), ("c", 25_001)], "name string, times bigint")
-    assert rows_of(repeat_rows(rows, "times")) == {("a",): 1, ("b",): 3, ("c",): 25_001}
+@pytest.mark.parametrize("most", [3, 1000, 1001, 25_000])
+def test_counted_matches_are_repeated_exactly(spark, most):
+    rows = frame_of(spark, [("a",), ("b",), ("b",), ("unmatched",)], "name string")
+    table = frame_of(spark, [("a", 1), ("b", most)], "name string, times bigint")
+    assert rows_of(lookup_repeated(rows, table, "name", "times")) == {("a",): 1, ("b",): 2 * most}
 
 
 def test_only_oversized_groups_take_the_hot_path(large, scores):
@@ -158,18 +160,19 @@ def link_weights(teams):
     return weights
 
 
-def memberships_of(spark, teams):
+def network_of(spark, teams, small_team):
     rows = [(str(number), str(member)) for number, team in enumerate(teams) for member in team]
-    return cooccurrence.linking_memberships(frame_of(spark, rows, "team string, member string"))
+    return build_network(frame_of(spark, rows, "team string, member string"), small_team)
 
 
 @pytest.mark.parametrize("small_team", [1, 4, 100])
 def test_partners_count_once_through_small_and_large_teams(spark, teams, small_team):
-    counted = cooccurrence.count_partners(memberships_of(spark, teams), small_team)
+    counted = count_partners(network_of(spark, teams, small_team))
     assert dict(counted.collect()) == {str(m): len(own) for m, own in link_weights(teams).items()}
 
 
-def test_page_rank_equals_that_over_listed_links(spark, teams):
+@pytest.mark.parametrize("small_team", [4, 100])
+def test_page_rank_equals_that_over_listed_links(spark, teams, small_team):
     weights = link_weights(teams)
     expected = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(6):
@@ -178,5 +181,5 @@ def test_page_rank_equals_that_over_listed_links(spark, teams):
             member: 0.15 / len(weights) + 0.85 * sum(paid[p] * weight for p, weight in own.items())
             for member, own in weights.items()
         }
-    scores = cooccurrence.page_rank(memberships_of(spark, teams), iterations=6, damping=0.85)
+    scores = page_rank(network_of(spark, teams, small_team), iterations=6, damping=0.85)
     assert {int(member): score for member, score in scores.collect()} == pytest.approx(expected)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, lookup_repeated
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.ranking import top_ranked, with_rank
 from reeltally.plans import queries
@@ -74,6 +74,12 @@ def test_a_hot_title_is_split_in_the_fact_join(skewed):
     assert largest_task(fact_rows(skewed, movies, dim_movie, dim_date)) < ROWS / 10
 
 
+def test_the_copies_of_a_single_row_are_made_by_many_tasks(skewed):
+    row = skewed.sparkSession.range(1)
+    copies = lookup_repeated(row, row.withColumn("times", F.lit(100 * ROWS)), "id", "times")
+    assert largest_task(copies) < 10 * ROWS
+
+
 def test_a_rank_over_many_rows_is_spread_even_where_they_tie(skewed):
     assert largest_task(with_rank(skewed, "id", "rank")) < ROWS / 10
 

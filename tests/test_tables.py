@@ -12,7 +12,7 @@ from reeltally.operators.reuse import materialize, materialize_all
 from reeltally.schemas import INT, TEXT, declare
 from reeltally.session import concurrently
 from reeltally.sources.scratch import SHARED_FOLDER_SETTING, scratch_scope, shared_folder
-from reeltally.sources.tables import KeyedTable, append_routed
+from reeltally.sources.tables import KeyedTable, RoutedWrite
 from tests.support import frame_of, rows_of, stopping_before
 
 PAIRS = declare(key=TEXT, value=INT)
@@ -85,10 +85,10 @@ def test_routed_rows_appear_together_with_the_leading_table(warehouse, table, pa
     tables = {"b": follower, "c": unused, "a": table}
     rows = pairs(("a", 1), ("b", 2))
     with stopping_before(table):
-        append_routed(rows, F.col("key"), tables, "job")
+        RoutedWrite(rows, F.col("key"), tables).commit("job")
     assert follower.read().isEmpty()
 
-    append_routed(rows, F.col("key"), tables, "job")
+    RoutedWrite(rows, F.col("key"), tables).commit("job")
     assert rows_of(table.read()) == Counter([("a", 1)])
     assert rows_of(follower.read()) == Counter([("b",)])
     assert unused.read().isEmpty()
