@@ -16,11 +16,12 @@ from reeltally.plans.repair import repair_quarantine
 from reeltally.plans.silver import build_silver
 from reeltally.reports import dashboard
 from reeltally.session import build_session
-from reeltally.sources.http_service import KEY_VARIABLE, HttpService
+from reeltally.sources.http_client import KEY_VARIABLE
+from reeltally.sources.http_service import HttpService
 from reeltally.sources.scratch import scratch_scope
 from reeltally.sources.service import MetadataService, RecordedService
 from reeltally.sources.uploads import UploadFolder
-from reeltally.sources.warehouse import GOLD_TABLES, LAYER_TABLES, SILVER_TABLES, Warehouse
+from reeltally.sources.warehouse import LAYERS, Warehouse
 from reeltally.streaming import aggregates, bronze, layers
 from reeltally.streaming.job import StreamJob
 
@@ -29,6 +30,8 @@ ROWS_SHOWN = 100
 STREAM_JOBS = {
     "replies": bronze.reply_job,
     "first-deliveries": layers.first_delivery_job,
+    "current-revenue": layers.current_revenue_job,
+    "current-movies": layers.current_movies_job,
     "fact-feed": layers.fact_feed_job,
     "enrichment": layers.enrichment_job,
     "ranking": aggregates.ranking_job,
@@ -88,9 +91,8 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
 
 
 def _reset(spark: SparkSession, options: Namespace) -> None:
-    """Empty silver and gold, or all three layers."""
-    names = LAYER_TABLES if options.with_bronze else SILVER_TABLES + GOLD_TABLES
-    Warehouse(spark, options.warehouse).reset(names)
+    """Empty a layer and the layers after it."""
+    Warehouse(spark, options.warehouse).reset(options.layer)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -198,7 +200,7 @@ def _parser() -> ArgumentParser:
         _fetch: [warehouse, service],
         _silver: [warehouse, label],
         _gold: [warehouse, label],
-        _reset: [warehouse, _option("--with-bronze", action="store_true")],
+        _reset: [warehouse, _option("layer", choices=LAYERS)],
         _dashboard: [
             warehouse,
             _option("--distributor", default=dashboard.ALL),

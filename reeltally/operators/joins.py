@@ -27,8 +27,9 @@ def lookup(
     on the same key. Null-safe equality gives each side a shuffle of its own.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only an inner join can split
-    ``table`` too, so give the others a table with few rows per key. Null keys match nothing
-    unless ``match_nulls`` is set.
+    ``table`` too, so give the others a table with few rows per key. Materialize a table that is
+    probably small or empty, or Spark will have shuffled ``rows`` by the time it finds that out.
+    Null keys match nothing unless ``match_nulls`` is set.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:

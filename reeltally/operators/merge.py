@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup, stack
+from reeltally.operators.reuse import materialize
 
 
 def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -13,8 +14,15 @@ def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
     The first write wins. Source rows that share a new key are all inserted, and a key with a null
     in it matches nothing, so its row is inserted by every merge that sees it.
+
+    The keys that both sides have are found first. They are usually few, so that only keys are
+    shuffled, and for a small source not even those of the target.
     """
-    return lookup(source, target.select(*keys).distinct(), keys, "left_anti")
+    if target.isEmpty():
+        return source
+    taken = lookup(target.select(*keys), source.select(*keys).distinct(), keys, "left_semi")
+    taken = materialize(taken.distinct())
+    return source if taken.isEmpty() else lookup(source, taken, keys, "left_anti")
 
 
 def greatest_per_key(

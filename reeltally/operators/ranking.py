@@ -47,7 +47,8 @@ def with_rank(
         ties = placed.groupBy(*by, value).agg(
             F.expr("min(_position) AS _first"), F.expr("count(*) > 1 AS _tied")
         )
-        ranked = lookup(placed, ties.where("_tied"), [*by, value], "left", match_nulls=True)
+        tied = materialize(ties.where("_tied"))
+        ranked = lookup(placed, tied, [*by, value], "left", match_nulls=True)
         return ranked.selectExpr(*hot.columns, f"coalesce(_first, _position) AS {name}")
 
     return split_by_group_size(rows, by, ordinary=in_one_task, hot=in_parallel, bound=bound)

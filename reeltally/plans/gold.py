@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.joins import lookup
 from reeltally.operators.merge import rows_to_insert
+from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import date_rows, fact_rows, movie_attributes, with_movie_keys
 from reeltally.plans.ranking import RANKED_BY, rank_totals
 from reeltally.plans.totals import StoredFacts
 from reeltally.session import concurrently
+from reeltally.sources.tables import Increment
 from reeltally.sources.warehouse import MERGE_KEYS, Warehouse
 
 RANKING_VIEW = "gold_movie_ranking"
@@ -26,38 +29,52 @@ def merge_dim_movie(warehouse: Warehouse, label: str | None = None) -> None:
     warehouse.dim_movie.append(rows.withColumns(stamps), label)
 
 
-def merge_dim_date(warehouse: Warehouse, label: str | None = None) -> None:
-    """Insert the days that have enriched revenue for the first time."""
-    days = date_rows(warehouse.silver_revenue.read(), warehouse.silver_movies.read())
-    new_days = rows_to_insert(days, warehouse.dim_date.read(), MERGE_KEYS["dim_date"])
-    warehouse.dim_date.append(new_days, label)
+def _merge_dim_date(warehouse: Warehouse, reports: DataFrame) -> None:
+    days = date_rows(reports, warehouse.silver_movies.read())
+    new_days = days.join(warehouse.dim_date.read(), list(MERGE_KEYS["dim_date"]), "left_anti")
+    warehouse.dim_date.append(new_days)
 
 
-def merge_facts(warehouse: Warehouse, label: str | None = None) -> None:
-    """Insert the facts of reports that have none yet, also of those whose metadata came late."""
-    # A fact has its report's id, so known reports drop out before the joins multiply them.
-    known = warehouse.fact_revenue.read().selectExpr("revenue_id AS id")
-    facts = fact_rows(
-        rows_to_insert(warehouse.silver_revenue.read(), known, ["id"]),
-        warehouse.silver_movies.read(),
-        warehouse.dim_movie.read(),
-        warehouse.dim_date.read(),
-    )
-    warehouse.fact_revenue.append(facts.withColumn("gold_loaded_at", F.localtimestamp()), label)
+def _unsettled_reports(revenue: Increment, movies: Increment) -> DataFrame:
+    """The silver reports that may lack facts.
+
+    Besides the new ones, these are old ones whose metadata has come only now, and those without
+    an id, which match no stored fact.
+    """
+    if revenue.old is None:
+        return revenue.new
+    found = movies.new.selectExpr("title_jk", "true AS just_found").distinct()
+    waiting = lookup(revenue.old, found, "title_jk", "left").where("just_found OR id IS NULL")
+    return revenue.new.unionByName(materialize(waiting.drop("just_found")))
 
 
 def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
-    """Merge both dimensions, then the facts.
+    """Merge both dimensions, then the facts of all reports whose id has none yet.
 
-    Each merge commits on its own. Called again with the same ``label`` after a stop, only the
-    tables are written that weren't finished.
+    Each merge commits on its own, and after a stop the next call completes the rest. Once a call
+    with this ``label`` has finished, another does nothing.
     """
+    target = warehouse.fact_revenue
+    if target.has(label):
+        return
+    seen = target.bookmarks()
+    silver = {name: t.since(seen.get(name)) for name, t in warehouse.tables(GOLD_INPUTS).items()}
+    reports = _unsettled_reports(silver["silver_revenue"], silver["silver_movies"])
     concurrently(
         warehouse.spark,
-        lambda: merge_dim_movie(warehouse, label),
-        lambda: merge_dim_date(warehouse, label),
+        lambda: merge_dim_movie(warehouse),
+        lambda: _merge_dim_date(warehouse, reports),
+    )
+
+    # A fact has its report's id, so known reports drop out before the joins multiply them.
+    facts = fact_rows(
+        rows_to_insert(reports, target.read().selectExpr("revenue_id AS id"), ["id"]),
+        warehouse.silver_movies.read(),
+        warehouse.dim_movie.read(),
+        warehouse.dim_date.read(),
     )
-    merge_facts(warehouse, label)
+    bookmarks = {name: increment.end for name, increment in silver.items()}
+    target.append(facts.withColumn("gold_loaded_at", F.localtimestamp()), label, bookmarks)
 
 
 def stored_facts(warehouse: Warehouse) -> StoredFacts:

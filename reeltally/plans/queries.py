@@ -25,18 +25,21 @@ from reeltally.sources.warehouse import GOLD_TABLES, LAYER_TABLES, SILVER_TABLES
 DEFAULT_CUTOFF = "2022-01-01"
 
 
-def _two_runs(spark: SparkSession, folder: str, cutoff: str) -> Iterator[tuple[Warehouse, str]]:
-    data = Dataset(spark, folder)
-    root = scratch_folder(spark, "warehouse")
-    yield data.before(cutoff).warehouse(root), "1"
-    yield data.warehouse(root), "2"
-
-
 def _two_batches(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     early = F.col("loaded_at") < F.lit(cutoff).cast(schemas.TIME)
     return rows.where(early), rows.where(~early)
 
 
+def _two_runs(spark: SparkSession, folder: str, cutoff: str) -> Iterator[tuple[Warehouse, str]]:
+    """One warehouse as each run finds it, with the run's number as its label."""
+    data = Dataset(spark, folder)
+    revenue = _two_batches(data.bronze_revenue(), cutoff)
+    movies = _two_batches(data.bronze_movies(), cutoff)
+    root = scratch_folder(spark, "warehouse")
+    for run_no in (1, 2):
+        yield Warehouse(spark, root, revenue=revenue[:run_no], movies=movies[:run_no]), str(run_no)
+
+
 def _with_run_no(table: Table) -> DataFrame:
     return stack(
         table.added(label).withColumn("run_no", F.lit(int(label))) for label in table.labels()
@@ -48,7 +51,7 @@ def _with_run_no(table: Table) -> DataFrame:
 
 def _load(spark: SparkSession, folder: str) -> ingest.Load:
     data = Dataset(spark, folder)
-    warehouse = Warehouse.in_scratch(spark, history=data.load_history())
+    warehouse = Warehouse.in_scratch(spark, history=[data.load_history()])
     return ingest.load_revenue_files(warehouse, restored_uploads(data))
 
 
@@ -239,7 +242,7 @@ def dim_movie_upsert(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUT
 
 def dim_movie_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's scores as validity periods."""
-    warehouse = Warehouse.in_scratch(spark, movies=Dataset(spark, folder).bronze_movies())
+    warehouse = Dataset(spark, folder).warehouse()
     current.write_score_history(warehouse)
     return current.score_history(warehouse).read()
 
@@ -308,7 +311,7 @@ def layers_reset_rebuild(
         silver.merge_silver(warehouse, label)
         gold.merge_gold(warehouse, label)
     grown = warehouse.row_counts(layers, "rows_before")
-    warehouse.reset(layers)
+    warehouse.reset("silver")
     emptied = warehouse.row_counts(layers, "rows_after_reset")
     build_layers(warehouse)
     rebuilt = warehouse.row_counts(layers, "rows_rebuilt")

@@ -56,7 +56,7 @@ def run_ends(calls: DataFrame) -> DataFrame:
 
 def cut_runs(calls: DataFrame, ends: DataFrame) -> DataFrame:
     """Join each call to its run's end and give the calls after it the verdict ``unreached``."""
-    return lookup(calls, ends, "run_id", "left").withColumns(
+    return lookup(calls, materialize(ends), "run_id", "left").withColumns(
         {
             "verdict": F.expr("if(call_id > end_call_id, 'unreached', verdict)"),
             "imdb_id": F.expr("if(call_id > end_call_id, NULL, imdb_id)"),

@@ -126,22 +126,33 @@ _CLEANERS = {
 }
 
 
+def _merge_table(warehouse: Warehouse, name: str, label: str | None) -> None:
+    source, clean = _CLEANERS[name]
+    bronze, target = warehouse.tables([source, name]).values()
+    if target.has(label):
+        return
+    keys = MERGE_KEYS[name]
+    arrivals = bronze.since(target.bookmarks().get(source))
+    rows = rows_to_insert(clean(arrivals.new), target.read(), keys)
+    if arrivals.old is not None:
+        # Of the old rows only those with a null key are inserted again, as they were last time.
+        unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
+        rows = rows.union(target.added(target.labels()[-1]).where(unmatchable).select(rows.columns))
+    stamped = rows.withColumn("silver_loaded_at", F.localtimestamp())
+    target.append(stamped, label, bookmarks={source: arrivals.end})
+
+
 def merge_silver(
     warehouse: Warehouse, label: str | None = None, names: Sequence[str] = SILVER_TABLES
 ) -> None:
-    """Clean all of bronze and insert the rows whose key the silver tables don't hold yet.
+    """Insert the clean rows of all of bronze whose key the silver tables don't hold yet.
 
-    The merges run side by side and each commits on its own. Called again with the same ``label``
-    after a stop, only those run that hadn't finished.
+    To that end only the bronze batches since the last merge have to be read. The merges run side
+    by side and each commits on its own. Called again with the same ``label`` after a stop, only
+    those run that hadn't finished.
     """
-
-    def merge(name: str) -> None:
-        bronze_name, clean = _CLEANERS[name]
-        bronze, target = warehouse.tables([bronze_name, name]).values()
-        new_rows = rows_to_insert(clean(bronze.read()), target.read(), MERGE_KEYS[name])
-        target.append(new_rows.withColumn("silver_loaded_at", F.localtimestamp()), label)
-
-    concurrently(warehouse.spark, *(partial(merge, name) for name in names))
+    merges = (partial(_merge_table, warehouse, name, label) for name in names)
+    concurrently(warehouse.spark, *merges)
 
 
 def define_enriched_view(warehouse: Warehouse) -> DataFrame:

@@ -32,7 +32,7 @@ def file_quality(bronze_revenue: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     repeats = (
-        lookup(bronze_revenue, repeated_ids, "id")
+        lookup(bronze_revenue, materialize(repeated_ids), "id")
         .groupBy("source_file")
         .agg(
             F.expr("count_if(loaded_at > first_loaded_at) AS resent_rows"),
@@ -65,7 +65,7 @@ def corrections_ignored(bronze_revenue: DataFrame) -> DataFrame:
         )
         .where("changed")
     )
-    suspects = materialize(lookup(reports, changed_ids, "id"))
+    suspects = materialize(lookup(reports, materialize(changed_ids), "id"))
     originals = suspects.where("loaded_at = first_loaded_at").select("id", "revenue").distinct()
     corrections = lookup(suspects, originals, ["id", "revenue"], "left_anti")
     first_revenue = originals.groupBy("id").agg(F.expr("max(revenue) AS first_revenue"))

@@ -17,7 +17,8 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Noting the Python line of every column expression would make plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loops and stream batches run the same stages again and again.
+    # Loops and stream batches repeat their stages, whose code then needs compiling only once.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No report is ever too late, so streaming state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -1,11 +1,8 @@
 """A data set: a folder with one Parquet table, ``<name>.parquet``, for each input."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally import schemas
@@ -24,34 +21,29 @@ class Dataset:
 
     spark: SparkSession
     folder: str
-    loaded_before: str | None = None
-
-    def before(self, moment: str) -> Dataset:
-        """The data set as it was before ``moment``, going by the rows' ``loaded_at``."""
-        return replace(self, loaded_before=moment)
 
     def warehouse(self, root: str | None = None) -> Warehouse:
         """A warehouse whose bronze layer starts out as this data set's; by default a new one."""
         return Warehouse(
             self.spark,
             root or scratch_folder(self.spark, "warehouse"),
-            revenue=self.bronze_revenue(),
-            movies=self.bronze_movies(),
-            history=self.load_history(),
+            revenue=[self.bronze_revenue()],
+            movies=[self.bronze_movies()],
+            history=[self.load_history()],
         )
 
     def bronze_revenue(self) -> DataFrame:
         """Revenue reports as they were loaded."""
-        return self._loaded(self._read("bronze_revenue", schemas.BRONZE_REVENUE))
+        return self._read("bronze_revenue", schemas.BRONZE_REVENUE)
 
     def bronze_movies(self) -> DataFrame:
         """Stored service answers. ``response`` is a VARIANT, null unless it is a JSON object."""
-        answers = self._loaded(self._read_documents("bronze_movies", schemas.EXPORTED_MOVIES))
+        answers = self._read_documents("bronze_movies", schemas.EXPORTED_MOVIES)
         return answers.withColumn("response", json_object("response"))
 
     def load_history(self) -> DataFrame:
         """The file versions that were loaded into ``bronze_revenue``."""
-        return self._loaded(self._read("load_history", schemas.LOAD_HISTORY))
+        return self._read("load_history", schemas.LOAD_HISTORY)
 
     def stage_files(self) -> DataFrame:
         """The listing of the upload folder."""
@@ -78,8 +70,3 @@ class Dataset:
         if files.size_of(self.spark, f"{self.folder}/{name}.parquet") in _BYTES_TO_SPREAD:
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
-
-    def _loaded(self, rows: DataFrame) -> DataFrame:
-        if self.loaded_before is None:
-            return rows
-        return rows.where(F.col("loaded_at") < F.lit(self.loaded_before).cast(schemas.TIME))

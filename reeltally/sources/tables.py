@@ -13,15 +13,18 @@ stays valid. A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltally import schemas
+from reeltally.operators.joins import stack
 from reeltally.operators.merge import overlay
 from reeltally.sources import files
 
@@ -29,6 +32,7 @@ from reeltally.sources import files
 REWRITE_AFTER = 10
 
 _SCHEMA_FILE = "_schema.txt"
+_BOOKMARKS_FILE = "_bookmarks.json"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _VERSION = re.compile(r"version=(\d+)")
 _BATCH = re.compile(rf"batch=(\d+)-({_LABEL.pattern})")
@@ -45,19 +49,35 @@ def _batch_name(number: int, label: str) -> str:
     return f"batch={number:06d}-{label}"
 
 
+class Bookmark(NamedTuple):
+    """How far a table has been read: so many inherited and own batches of this version."""
+
+    version: int
+    inherited: int = 0
+    own: int = 0
+
+
+class Increment(NamedTuple):
+    """A table cut at a bookmark. ``old`` is None if the table has to be read from its start."""
+
+    old: DataFrame | None
+    new: DataFrame
+    end: Bookmark
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """An append-only table with a declared schema.
 
-    ``inherited`` holds rows that were stored elsewhere before the table was taken over; they are
-    read in place, not copied. A batch of a table that ``follows`` another counts only once the
+    ``inherited`` lists batches that are stored elsewhere. They are read in place and, like all
+    batches, must never change. A batch of a table that ``follows`` another counts only once the
     other has a batch with the same label, so that one rename commits both.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    inherited: DataFrame | None = None
+    inherited: Sequence[DataFrame] = ()
     follows: Table | None = None
 
     def create(self) -> None:
@@ -84,10 +104,26 @@ class Table:
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The inherited rows and those of all batches, or of the batches with these labels."""
-        rows = self.added(*(self.labels() if labels is None else labels))
-        if self.inherited is None or self._version() > 1:
-            return rows
-        return self.inherited.unionByName(rows)
+        own = self.added(*(self.labels() if labels is None else labels))
+        return stack([*self._inherited(), own])
+
+    def since(self, seen: Bookmark | None) -> Increment:
+        """The rows that a reader with this bookmark has seen, and those that it hasn't."""
+        inherited, labels = self._inherited(), self.labels()
+        end = Bookmark(self._version(), len(inherited), len(labels))
+        if seen is None or seen.version != end.version:
+            return Increment(None, self.read(labels), end)
+        old = stack([*inherited[: seen.inherited], self.added(*labels[: seen.own])])
+        new = stack([*inherited[seen.inherited :], self.added(*labels[seen.own :])])
+        return Increment(old, new, end)
+
+    def bookmarks(self) -> dict[str, Bookmark]:
+        """How far the latest write had read each of its sources."""
+        for batch in list(self._batches().values())[-1:]:
+            if files.exists(self.spark, path := f"{batch}/{_BOOKMARKS_FILE}"):
+                noted = json.loads(files.read_text(self.spark, path))
+                return {source: Bookmark(*place) for source, place in noted.items()}
+        return {}
 
     def added(self, *labels: str) -> DataFrame:
         """The rows of the batches with these labels."""
@@ -101,11 +137,19 @@ class Table:
         reader = files.stream_reader(self.spark).schema(self.schema)
         return reader.parquet(f"{self._content()}/batch=*")
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless a write with this label has finished before."""
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        bookmarks: Mapping[str, Bookmark] | None = None,
+    ) -> None:
+        """Add rows, and bookmarks with them, unless a write with this label has finished before."""
         if self.has(label):
             return
-        self.append_draft(self.write_draft(rows), label or new_label())
+        draft = self.write_draft(rows)
+        if bookmarks:
+            files.write_text(self.spark, f"{draft}/{_BOOKMARKS_FILE}", json.dumps(bookmarks))
+        self.append_draft(draft, label or new_label())
 
     def write_draft(self, rows: DataFrame) -> str:
         """Write rows to a folder that readers don't see yet, and return it."""
@@ -144,6 +188,9 @@ class Table:
         names = map(_VERSION.fullmatch, files.list_names(self.spark, self.path))
         return max((int(name[1]) for name in names if name), default=1)
 
+    def _inherited(self) -> Sequence[DataFrame]:
+        return self.inherited if self.inherited and self._version() == 1 else ()
+
     def _content(self) -> str:
         return f"{self.path}/version={self._version()}"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from reeltally.sources.tables import Table
 BRONZE_TABLES = ("bronze_revenue", "bronze_movies")
 SILVER_TABLES = ("silver_revenue", "silver_movies", "silver_ratings")
 GOLD_TABLES = ("dim_movie", "dim_date", "fact_revenue")
+LAYERS = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 LAYER_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES
 
 # What each insert-only merge matches on. The tables themselves enforce no key.
@@ -32,8 +33,8 @@ MERGE_KEYS = {
 class Warehouse:
     """Names the tables below ``root``. All state lies in storage, none in this object.
 
-    ``revenue``, ``movies`` and ``history`` are bronze rows that already exist elsewhere. They are
-    read in place, and new rows are appended below ``root``.
+    ``revenue``, ``movies`` and ``history`` are bronze batches that already exist elsewhere. They
+    are read in place, and new rows are appended below ``root``.
     """
 
     def __init__(
@@ -41,9 +42,9 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         *,
-        revenue: DataFrame | None = None,
-        movies: DataFrame | None = None,
-        history: DataFrame | None = None,
+        revenue: Sequence[DataFrame] = (),
+        movies: Sequence[DataFrame] = (),
+        history: Sequence[DataFrame] = (),
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -62,7 +63,7 @@ class Warehouse:
         self.fact_revenue = self.table("gold/fact_revenue", schemas.FACT_REVENUE)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, **existing: DataFrame) -> Warehouse:
+    def in_scratch(cls, spark: SparkSession, **existing: Sequence[DataFrame]) -> Warehouse:
         """A new warehouse in the shared scratch folder, for one-off builds."""
         return cls(spark, scratch_folder(spark, "warehouse"), **existing)
 
@@ -83,13 +84,14 @@ class Warehouse:
         )
         return stack([every_table, *rows]).groupBy("table_name").agg(F.sum("one").alias(column))
 
-    def reset(self, names: Iterable[str] = SILVER_TABLES + GOLD_TABLES) -> None:
-        """Replace tables by empty ones. No job ever calls this by itself.
+    def reset(self, layer: str = "silver") -> None:
+        """Empty the tables of a layer and of the layers after it. No job ever does so by itself.
 
-        Emptying bronze revenue also forgets its load history, so that the files load again.
+        The last table goes first, so that a stop leaves none that was built from lost rows.
+        Emptying bronze also forgets the load history, so that the files load again.
         """
-        names = list(names)
-        if "bronze_revenue" in names:
-            names.append("load_history")
-        for table in self.tables(names).values():
+        first = LAYER_TABLES.index(LAYERS[layer][0])
+        for table in self.tables(reversed(LAYER_TABLES[first:])).values():
             table.clear()
+        if layer == "bronze":
+            self.load_history.clear()

@@ -5,6 +5,8 @@ in Parquet tables, not in a state store, and each batch is an ordinary join that
 where one title is hot.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from reeltally import schemas
 from reeltally.functions.calendar import date_key
 from reeltally.operators.joins import lookup, lookup_repeated, stack
 from reeltally.operators.reuse import materialize
+from reeltally.plans.current import upsert_movies, upsert_revenue
 from reeltally.plans.silver import clean_revenue, valid_responses
 from reeltally.plans.totals import facts_per_report
 from reeltally.schemas import DATE, DOLLARS, FLAG, INT, TEXT, THEATERS, TIME, declare
@@ -60,6 +63,18 @@ def first_delivery_job(warehouse: Warehouse) -> StreamJob:
     return StreamJob(warehouse, "first-deliveries", stream, store)
 
 
+def current_revenue_job(warehouse: Warehouse) -> StreamJob:
+    """Keep one row per report id, in which the latest delivery wins instead of the first."""
+    stream = warehouse.bronze_revenue.read_stream()
+    return StreamJob(warehouse, "current-revenue", stream, partial(upsert_revenue, warehouse))
+
+
+def current_movies_job(warehouse: Warehouse) -> StreamJob:
+    """Keep one row per movie, with the scores of its latest answer."""
+    stream = warehouse.bronze_movies.read_stream()
+    return StreamJob(warehouse, "current-movies", stream, partial(upsert_movies, warehouse))
+
+
 def fed_facts(warehouse: Warehouse) -> Table:
     """The facts that the feed has made, under their natural keys."""
     return warehouse.table("gold/fed_facts", FED_REPORTS)

@@ -21,7 +21,7 @@ def _after_all_revenue(
     spark: SparkSession, folder: str, job: Callable[[Warehouse], StreamJob]
 ) -> Warehouse:
     data = Dataset(spark, folder)
-    warehouse = Warehouse.in_scratch(spark, movies=data.bronze_movies())
+    warehouse = Warehouse.in_scratch(spark, movies=[data.bronze_movies()])
     backfill(job(warehouse), {warehouse.bronze_revenue: data.bronze_revenue()})
     return warehouse
 
@@ -29,7 +29,7 @@ def _after_all_revenue(
 def stream_revenue_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV files as they arrive in a watched folder; all rows appended to bronze."""
     data = Dataset(spark, folder)
-    warehouse = Warehouse.in_scratch(spark, history=data.load_history())
+    warehouse = Warehouse.in_scratch(spark, history=[data.load_history()])
     listing = data.stage_files()
     uploads = UploadFolder(spark, scratch_folder(spark, "uploads"), listing, in_parts=True)
     for arrivals in instalments(listing, "uploaded_at", count=3):

@@ -82,18 +82,20 @@ class ListWarehouse:
                 return verdict
         return "completed"
 
-    def build(self) -> None:
+    def merge_silver(self) -> None:
         valid = [
             (document["imdbID"], key_of(title), document)
             for title, document in ((title, document_of(body) or {}) for title, body in self.movies)
             if document.get("Response") == "True" and document.get("imdbID") is not None
         ]
         complete = [row for row in self.revenue if None not in row[1:]]
-        revenue = self._merge("silver_revenue", [(r[0], r[1], key_of(r[2])) for r in complete])
-        movies = self._merge("silver_movies", [(movie, key) for movie, key, _ in valid])
+        self._merge("silver_revenue", [(r[0], r[1], key_of(r[2])) for r in complete])
+        self._merge("silver_movies", [(movie, key) for movie, key, _ in valid])
         rated = [(movie, source) for movie, _, body in valid for source in _rating_sources(body)]
         self._merge("silver_ratings", rated, key_size=2)
 
+    def merge_gold(self) -> None:
+        revenue, movies = self.layers["silver_revenue"], self.layers["silver_movies"]
         dimension = Counter(self._merge("dim_movie", [(movie,) for movie, _ in movies]))
         facts_per_title = Counter(key for movie, key in movies for _ in range(dimension[(movie,)]))
         facts = [(id, day) for id, day, key in revenue for _ in range(facts_per_title[key])]

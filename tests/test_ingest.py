@@ -78,7 +78,7 @@ def test_a_stop_at_any_step_neither_loses_nor_doubles_a_file(warehouse, uploads)
 def test_files_load_again_after_bronze_is_reset(warehouse, uploads):
     upload(uploads.path, "week.csv", GOOD, BAD)
     load_revenue_files(warehouse, uploads)
-    warehouse.reset(["bronze_revenue"])
+    warehouse.reset("bronze")
     load_revenue_files(warehouse, uploads)
     assert warehouse.bronze_revenue.read().count() == warehouse.quarantine.read().count() == 1
 

@@ -1,6 +1,7 @@
 """How silver and gold grow from run to run, survive a stop and start over."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -14,12 +15,12 @@ from reeltally.plans.current import (
     upsert_movies,
     upsert_revenue,
 )
-from reeltally.plans.gold import RANKING_VIEW, stored_facts
-from reeltally.plans.silver import ENRICHED_VIEW
+from reeltally.plans.gold import RANKING_VIEW, merge_gold, stored_facts
+from reeltally.plans.silver import ENRICHED_VIEW, merge_silver
 from reeltally.reports.market import market_shares
 from reeltally.reports.periods import weekday_profile
 from reeltally.sources.dataset import Dataset
-from reeltally.sources.warehouse import LAYER_TABLES
+from reeltally.sources.warehouse import BRONZE_TABLES, LAYER_TABLES
 from tests.brute_force import ListWarehouse, document_of
 from tests.support import (
     answer,
@@ -89,6 +90,34 @@ def test_a_stopped_build_keeps_its_merges_and_a_rerun_completes_the_rest(loaded)
     assert rows_of(loaded.fact_revenue.read(), "revenue_id") == Counter([("r1",), (None,)])
 
 
+def test_a_build_reads_no_bronze_batch_that_it_has_merged(spark, loaded):
+    build_layers(loaded)
+    for table in (loaded.bronze_revenue, loaded.bronze_movies):
+        for path in Path(table.path).rglob("*.parquet"):
+            path.write_text("made unreadable for this test")
+    loaded.bronze_movies.append(bronze_movies(spark, answer("Ash", found("tt1"))))
+    assert rows_of(build_layers(loaded), "total_revenue") == Counter([(13,), (5,)])
+
+
+def test_uneven_incremental_merges_equal_merges_of_everything(spark, awkward, warehouse):
+    tables = connect(awkward)
+    reports, answers = (tables.sql(f"FROM {name}").fetchall() for name in BRONZE_TABLES)
+    lists = ListWarehouse([], [], [])
+    for part, with_gold in enumerate([True, False, True, True]):
+        warehouse.bronze_revenue.append(bronze_revenue(spark, *reports[part::4]))
+        warehouse.bronze_movies.append(bronze_movies(spark, *answers[part::4]))
+        lists.revenue += [row[:4] for row in reports[part::4]]
+        lists.movies += [(title, body) for title, _, body, _ in answers[part::4]]
+        merge_silver(warehouse)
+        lists.merge_silver()
+        if with_gold:
+            merge_gold(warehouse)
+            lists.merge_gold()
+    assert dict(warehouse.row_counts(LAYER_TABLES).collect()) == lists.sizes()
+    facts = warehouse.fact_revenue.read().join(warehouse.dim_date.read(), "date_key")
+    assert rows_of(facts, "revenue_id", "full_date") == Counter(lists.layers["fact_revenue"])
+
+
 def test_revenue_upserts_ignore_the_order_and_repetition_of_batches(spark, warehouse):
     newer = [report("r1", DAY, "Mill", 7, loaded="2024-03-01"), report(None, DAY, "Mill", 1)]
     older = [report("r1", DAY, "Mill", 10, loaded="2024-02-01")]
@@ -146,6 +175,7 @@ def test_the_chain_restarts_like_merges_into_lists(spark, awkward):
     for run_no, outcome in enumerate(["stopped", "failed", "completed"], start=1):
         assert lists.fetch(run_no) == outcome
         if outcome != "failed":
-            lists.build()
+            lists.merge_silver()
+            lists.merge_gold()
         expected += [(run_no, name, lists.sizes()[name], outcome) for name in LAYER_TABLES]
     assert rows_of(queries.full_chain_restart(spark, awkward)) == Counter(expected)

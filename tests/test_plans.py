@@ -26,7 +26,7 @@ def skewed(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     session = session_with(spark, AS_IF_LARGE | small_partitions)
-    return session.range(0, ROWS, 1, 8).selectExpr(
+    return session.range(0, ROWS, 1, 16).selectExpr(
         "string(if(id % 3 = 0, 0, id)) AS id",
         "string(if(id % 3 = 1, 0, id % 2000)) AS title_jk",
         "DATE '2024-01-01' AS revenue_date",
@@ -62,8 +62,9 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(skewed):
     assert largest_task(joined) < ROWS / 10
 
 
-def test_a_hot_id_is_split_in_a_merge(skewed):
-    target = skewed.selectExpr("concat('other ', id) AS id")
+@pytest.mark.parametrize("stored_id", ["concat('other ', id)", "concat(id, '000')"])
+def test_a_hot_id_is_split_in_a_merge(skewed, stored_id):
+    target = skewed.selectExpr(f"{stored_id} AS id")
     assert largest_task(rows_to_insert(skewed, target, ["id"])) < ROWS / 10
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally.definitions import definition
+from reeltally.plans import current
 from reeltally.plans.ingest import load_revenue_files
 from reeltally.sources.dataset import Dataset
 from reeltally.streaming import aggregates, bronze, layers
@@ -69,15 +70,24 @@ def data(spark, awkward):
             aggregates.weekly_revenue_job,
             aggregates.weekly_revenue,
         ),
+        ("silver_revenue_upsert", layers.current_revenue_job, current.current_revenue),
     ],
 )
-def test_totals_survive_stops(data, warehouse, name, job, table):
+def test_tables_fed_by_reports_survive_stops(data, warehouse, name, job, table):
     warehouse.bronze_movies.append(data.bronze_movies())
     arrivals = {warehouse.bronze_revenue: in_any_order(data.bronze_revenue())}
     feed_with_stops(job(warehouse), table(warehouse), arrivals)
     assert_matches_sql(table(warehouse).read(), definition(name), data.folder)
 
 
+def test_current_movies_survive_stops(data, warehouse):
+    arrivals = {warehouse.bronze_movies: in_any_order(data.bronze_movies())}
+    table = current.current_movies(warehouse)
+    feed_with_stops(layers.current_movies_job(warehouse), table, arrivals)
+    assert_matches_sql(table.read(), definition("dim_movie_upsert"), data.folder, ["movie_key"])
+    assert set(rows_of(table.read(), "movie_key").values()) == {1}
+
+
 def test_the_fact_feed_survives_stops(data, warehouse):
     warehouse.bronze_movies.append(data.bronze_movies())
     arrivals = {warehouse.bronze_revenue: in_any_order(data.bronze_revenue())}

@@ -68,7 +68,7 @@ def test_another_schema_is_refused(warehouse, table, pairs):
 
 
 def test_replacing_and_clearing_leave_earlier_frames_readable(warehouse, pairs):
-    table = warehouse.table("pairs", PAIRS, inherited=pairs(("inherited", 0)))
+    table = warehouse.table("pairs", PAIRS, inherited=[pairs(("inherited", 0))])
     table.append(pairs(("old", 1)))
     before = table.read()
     table.replace(pairs(("new", 2)))
@@ -79,6 +79,20 @@ def test_replacing_and_clearing_leave_earlier_frames_readable(warehouse, pairs):
     assert table.read().isEmpty()
 
 
+def test_a_bookmark_tells_new_rows_from_old_until_the_source_is_replaced(warehouse, table, pairs):
+    source = warehouse.table("source", PAIRS, inherited=[pairs(("inherited", 0))])
+    source.append(pairs(("seen", 1)))
+    table.append(pairs(), bookmarks={"source": source.since(None).end})
+    source.append(pairs(("unseen", 2)))
+    old, new, _ = source.since(table.bookmarks()["source"])
+    assert rows_of(old) == Counter([("inherited", 0), ("seen", 1)])
+    assert rows_of(new) == Counter([("unseen", 2)])
+
+    source.replace(pairs(("other", 3)))
+    old, new, _ = source.since(table.bookmarks()["source"])
+    assert (old, rows_of(new)) == (None, Counter([("other", 3)]))
+
+
 def test_routed_rows_appear_together_with_the_leading_table(warehouse, table, pairs):
     follower = warehouse.table("follower", declare(key=TEXT), follows=table)
     unused = warehouse.table("unused", PAIRS)
