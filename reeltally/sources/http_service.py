@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.sources import files, http_client
 from reeltally.sources.scratch import scratch_folder
@@ -40,5 +41,7 @@ class HttpService:
             send=self.send,
             journal_uri=files.uri_of(spark, journal),
         )
-        queues = titles.repartition(self.connections, "title").sortWithinPartitions("title")
-        return queues.mapInArrow(client, "title string, status int, body string")
+        # Not by the title itself: Spark would reuse the shuffle that made the titles distinct.
+        queues = titles.repartition(self.connections, F.xxhash64("title"))
+        in_order = queues.sortWithinPartitions("title")
+        return in_order.mapInArrow(client, "title string, status int, body string")

@@ -97,6 +97,12 @@ def test_tasks_that_run_again_send_no_request_twice(spark, requests):
     assert asked(requests) == TITLES
 
 
+def test_all_connections_are_used(spark, requests):
+    titles = spark.range(200).selectExpr("string(id % 100) AS title").distinct()
+    answers = live_service(requests, connections=8).answers(titles)
+    assert len(rows_of(answers.selectExpr("spark_partition_id()"))) == 8
+
+
 def test_a_request_whose_task_died_is_left_to_the_next_fetch(tmp_path):
     journal = http_client.Journal(tmp_path.as_uri())
     request = mock.Mock(side_effect=Stop)

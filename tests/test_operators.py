@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components
-from reeltally.operators.cooccurrence import build_network, count_partners, page_rank
+from reeltally.operators.cooccurrence import count_partners, linking_memberships, page_rank
 from reeltally.operators.history import validity_periods
 from reeltally.operators.joins import lookup, lookup_repeated
 from reeltally.operators.merge import greatest_per_key, rows_to_insert
@@ -160,19 +160,18 @@ def link_weights(teams):
     return weights
 
 
-def network_of(spark, teams, small_team):
+def memberships_of(spark, teams):
     rows = [(str(number), str(member)) for number, team in enumerate(teams) for member in team]
-    return build_network(frame_of(spark, rows, "team string, member string"), small_team)
+    return linking_memberships(frame_of(spark, rows, "team string, member string"))
 
 
 @pytest.mark.parametrize("small_team", [1, 4, 100])
 def test_partners_count_once_through_small_and_large_teams(spark, teams, small_team):
-    counted = count_partners(network_of(spark, teams, small_team))
+    counted = count_partners(memberships_of(spark, teams), small_team)
     assert dict(counted.collect()) == {str(m): len(own) for m, own in link_weights(teams).items()}
 
 
-@pytest.mark.parametrize("small_team", [4, 100])
-def test_page_rank_equals_that_over_listed_links(spark, teams, small_team):
+def test_page_rank_equals_that_over_listed_links(spark, teams):
     weights = link_weights(teams)
     expected = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(6):
@@ -181,5 +180,5 @@ def test_page_rank_equals_that_over_listed_links(spark, teams, small_team):
             member: 0.15 / len(weights) + 0.85 * sum(paid[p] * weight for p, weight in own.items())
             for member, own in weights.items()
         }
-    scores = page_rank(network_of(spark, teams, small_team), iterations=6, damping=0.85)
+    scores = page_rank(memberships_of(spark, teams), iterations=6, damping=0.85)
     assert {int(member): score for member, score in scores.collect()} == pytest.approx(expected)
