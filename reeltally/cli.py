@@ -16,6 +16,7 @@ from reeltally.plans.repair import repair_quarantine
 from reeltally.plans.silver import build_silver
 from reeltally.reports import dashboard
 from reeltally.session import build_session
+from reeltally.sources import files
 from reeltally.sources.http_client import KEY_VARIABLE
 from reeltally.sources.http_service import HttpService
 from reeltally.sources.scratch import scratch_scope
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reeltally").setLevel(logging.INFO)
     spark = spark or build_session()
+    if not options.verbose:
+        spark.sparkContext.setLogLevel("ERROR")
     with scratch_scope(spark):
         return options.command(spark, options) or 0
 
@@ -70,34 +73,34 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Move the quarantined records that can be mended into bronze."""
-    print(f"{repair_quarantine(Warehouse(spark, options.warehouse)).count()} rows recovered")
+    print(f"{repair_quarantine(_existing(spark, options)).count()} rows recovered")
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> int:
     """Ask the metadata service for the titles that bronze lacks."""
-    fetch = fetch_metadata(Warehouse(spark, options.warehouse), _service(spark, options))
+    fetch = fetch_metadata(_existing(spark, options), _service(spark, options))
     print(fetch)
     return 1 if fetch.outcome == FAILED else 0
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
     """Merge bronze into the silver tables."""
-    build_silver(Warehouse(spark, options.warehouse), options.label)
+    build_silver(_existing(spark, options), options.label)
 
 
 def _gold(spark: SparkSession, options: Namespace) -> None:
     """Merge silver into the star schema."""
-    build_gold(Warehouse(spark, options.warehouse), options.label)
+    build_gold(_existing(spark, options), options.label)
 
 
 def _reset(spark: SparkSession, options: Namespace) -> None:
     """Empty a layer and the layers after it."""
-    Warehouse(spark, options.warehouse).reset(options.layer)
+    _existing(spark, options).reset(options.layer)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Show the distributor choices, the key figures and the top movies."""
-    ranking_view = define_ranking_view(Warehouse(spark, options.warehouse))
+    ranking_view = define_ranking_view(_existing(spark, options))
     page = dashboard.open_page(ranking_view, options.distributor, options.rows)
     for part in (page.choices(), page.figures, page.table):
         part.show(ROWS_SHOWN, truncate=False)
@@ -105,7 +108,7 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL over the tables and views of a warehouse."""
-    register_views(Warehouse(spark, options.warehouse))
+    register_views(_existing(spark, options))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -122,13 +125,22 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from what is appended to bronze."""
-    _follow(STREAM_JOBS[options.job](Warehouse(spark, options.warehouse)), options)
+    _follow(STREAM_JOBS[options.job](_existing(spark, options)), options)
 
 
 # What commands share
 
 
+def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
+    """Missing tables read as empty, so a mistyped root would otherwise go unnoticed."""
+    if not files.exists(spark, options.warehouse):
+        raise SystemExit(f"there is no warehouse at {options.warehouse}; load files to start one")
+    return Warehouse(spark, options.warehouse)
+
+
 def _uploads(spark: SparkSession, options: Namespace) -> UploadFolder:
+    if not files.exists(spark, options.uploads):
+        raise SystemExit(f"there is no upload folder at {options.uploads}")
     return UploadFolder(
         spark,
         options.uploads,
@@ -216,6 +228,7 @@ def _parser() -> ArgumentParser:
         _stream: [warehouse, _option("job", choices=STREAM_JOBS), every],
     }
     parser = ArgumentParser(prog="reeltally", description="Daily film takings on Spark.")
+    parser.add_argument("--verbose", action="store_true", help="also show Spark's own messages")
     choices = parser.add_subparsers(required=True, metavar="command")
     for command, parents in commands.items():
         name, summary = command.__name__.lstrip("_"), command.__doc__

@@ -56,53 +56,60 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
 def count_partners(memberships: DataFrame, small_team: int = SMALL_TEAM) -> DataFrame:
     """``member`` and ``partners``: the exact number of other members that share a team with it.
 
-    Partners through large teams are counted in bulk. Those through small teams, at most
-    ``small_team`` per membership, are listed, and count unless a large team has covered them.
+    Large teams are counted in bulk: a member's largest by its size, and the others by the circles
+    that they add. Partners through small teams, at most ``small_team`` per membership, are listed,
+    and count unless a large team has covered them.
     """
     in_large = memberships.where(F.col("team_size") > small_team)
-    circles = materialize(
-        in_large.groupBy("member").agg(
-            F.expr("sort_array(collect_list(struct(team_size, team)), false).team AS circle"),
-            F.expr("max(team_size) AS largest"),
-        )
+    circles = materialize(_circles(in_large))
+    visits = materialize(
+        lookup(in_large, circles, "member")
+        .groupBy("circle", "home", "team")
+        .agg(F.expr("count(*) AS members"))
     )
-    through_large = lookup(circles, _reach(circles), "circle").selectExpr(
-        "member", "reach - 1 AS partners"
+    at_home = visits.selectExpr("team AS home", "circle AS other")
+    met_away = lookup(
+        visits.where("team != home").drop("members"),
+        visits.selectExpr("team", "circle AS other", "members"),
+        "team",
     )
-
-    in_small = memberships.where(F.col("team_size") <= small_team)
-    links = (
-        in_small.groupBy("team")
-        .agg(F.expr("collect_list(member) AS members"))
-        .selectExpr("explode(members) AS member", "members")
-        .selectExpr("member", "explode(array_remove(members, member)) AS partner")
-        .distinct()
+    only_away = materialize(
+        lookup(met_away.drop("team").distinct(), at_home, ["home", "other"], "left_anti")
     )
-    own = circles.select("member", "circle")
-    theirs = own.toDF("partner", "their_circle")
-    through_small = (
-        lookup(lookup(links, own, "member", "left"), theirs, "partner", "left")
-        .where("arrays_overlap(circle, their_circle) IS NOT TRUE")
-        .selectExpr("member", "1L AS partners")
+    added = only_away.groupBy("circle").agg(F.expr("sum(members) AS added"))
+    in_bulk = lookup(circles, added, "circle", "left").selectExpr(
+        "member", "home_size - 1 + coalesce(added, 0) AS partners"
     )
-    both = stack([through_large, through_small])
-    return both.groupBy("member").agg(F.expr("sum(partners) AS partners"))
+
+    links = _links(memberships.where(F.col("team_size") <= small_team))
+    theirs = circles.selectExpr("member AS partner", "circle AS other")
+    both_in_large = lookup(lookup(links, circles, "member"), theirs, "partner")
+    covered = [
+        lookup(both_in_large, at_home, ["home", "other"], "left_semi"),
+        lookup(both_in_large, only_away, ["circle", "other"], "left_semi"),
+    ]
+    listed = links.selectExpr("member", "1L AS partners")
+    counted_twice = stack(covered).selectExpr("member", "-1L AS partners")
+    everything = stack([in_bulk, listed, counted_twice])
+    return everything.groupBy("member").agg(F.expr("sum(partners) AS partners"))
 
 
-def _reach(circles: DataFrame) -> DataFrame:
-    """Per ``circle``, a member's large teams from the largest down: the members in any of them.
+def _circles(memberships: DataFrame) -> DataFrame:
+    """Per member its largest team, ``home``, and its ``circle``: a 128-bit hash of all its teams.
 
-    Members with the same circle are handled as one. The largest team counts by its size, and the
-    others add the circles that they contain and the largest doesn't.
+    The members of one circle are in the same teams, and so are handled as one.
     """
-    sized = circles.groupBy("circle", "largest").agg(F.expr("count(*) AS members"))
-    lesser_teams = sized.selectExpr("circle", "explode(slice(circle, 2, size(circle))) AS team")
-    contents = sized.selectExpr("circle AS other", "members", "explode(circle) AS team")
-    beyond_largest = (
-        lookup(lesser_teams, contents, "team")
-        .where("NOT array_contains(other, circle[0])")
-        .select("circle", "other", "members")
+    return memberships.groupBy("member").agg(
+        F.expr("concat(bit_xor(xxhash64(1, team)), ':', bit_xor(xxhash64(2, team))) AS circle"),
+        F.expr("max(struct(team_size, team)).team AS home"),
+        F.expr("max(team_size) AS home_size"),
+    )
+
+
+def _links(memberships: DataFrame) -> DataFrame:
+    teams = memberships.groupBy("team").agg(F.expr("collect_list(member) AS members"))
+    return materialize(
+        teams.selectExpr("explode(members) AS member", "members")
+        .selectExpr("member", "explode(array_remove(members, member)) AS partner")
         .distinct()
     )
-    parts = stack([sized.selectExpr("circle", "largest AS members"), beyond_largest.drop("other")])
-    return parts.groupBy("circle").agg(F.expr("sum(members) AS reach"))

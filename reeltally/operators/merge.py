@@ -9,20 +9,35 @@ from reeltally.operators.joins import lookup, stack
 from reeltally.operators.reuse import materialize
 
 
+def _common_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that both sides have, if any.
+
+    They are usually few. Finding them first means that only keys are shuffled, not whole rows,
+    and for a small source not even the keys of the target.
+    """
+    if target.isEmpty():
+        return None
+    matched = lookup(target.select(*keys), source.select(*keys).distinct(), keys, "left_semi")
+    common = materialize(matched.distinct())
+    return None if common.isEmpty() else common
+
+
 def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: the source rows whose key the target doesn't hold.
 
     The first write wins. Source rows that share a new key are all inserted, and a key with a null
     in it matches nothing, so its row is inserted by every merge that sees it.
-
-    The keys that both sides have are found first. They are usually few, so that only keys are
-    shuffled, and for a small source not even those of the target.
     """
-    if target.isEmpty():
+    common = _common_keys(source, target, keys)
+    return source if common is None else lookup(source, common, keys, "left_anti")
+
+
+def with_rivals(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What an upsert chooses from: the source rows and the target rows with one of their keys."""
+    common = _common_keys(source, target, keys)
+    if common is None:
         return source
-    taken = lookup(target.select(*keys), source.select(*keys).distinct(), keys, "left_semi")
-    taken = materialize(taken.distinct())
-    return source if taken.isEmpty() else lookup(source, taken, keys, "left_anti")
+    return source.unionByName(lookup(target, common, keys, "left_semi"))
 
 
 def greatest_per_key(

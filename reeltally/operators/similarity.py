@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup, stack
-from reeltally.operators.reuse import materialize
+from reeltally.operators.reuse import evaluated_once, materialize
 
 # A bucket is split further while both of its sides have more texts than this.
-CROWDED_ABOVE = 32
+CROWDED_ABOVE = 128
 
 
 def within_edit_distance(
@@ -75,8 +75,11 @@ def _split_buckets(entries: DataFrame, edits: int) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_distance: int) -> DataFrame:
-    probes = entries.where("probing").selectExpr("bucket", "text AS probe")
-    targets = entries.where("NOT probing").selectExpr("bucket", "text AS target")
-    distance = F.levenshtein("probe", "target", max_distance).alias("distance")
-    pairs = probes.join(targets, "bucket").select("probe", "target", distance)
-    return pairs.where("distance >= 0").distinct()
+    """Pair up each bucket's two sides. The short rests rule out most pairs more cheaply."""
+    probes = entries.where("probing").selectExpr("bucket", "text AS probe", "rest")
+    targets = entries.where("NOT probing").selectExpr("bucket", "text AS target", "rest AS other")
+    candidates = probes.join(targets, "bucket").where(
+        F.levenshtein("rest", "other", max_distance) >= 0
+    )
+    distance = evaluated_once(F.levenshtein("probe", "target", max_distance)).alias("distance")
+    return candidates.select("probe", "target", distance).where("distance >= 0").distinct()

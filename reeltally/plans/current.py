@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.operators.history import validity_periods
-from reeltally.operators.merge import greatest_per_key
+from reeltally.operators.merge import greatest_per_key, with_rivals
 from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import with_movie_keys
 from reeltally.plans.silver import clean_movies, clean_revenue
@@ -71,17 +71,10 @@ def latest_reports(bronze_revenue: DataFrame) -> DataFrame:
     return _latest_per_id(_identified_reports(bronze_revenue))
 
 
-def _beside_stored(incoming: DataFrame, table: KeyedTable) -> DataFrame:
-    """The incoming rows together with the stored rows that they compete with."""
-    keys = list(table.keys)
-    rivals = table.read().join(incoming.select(*keys).distinct(), keys, "left_semi")
-    return incoming.unionByName(rivals)
-
-
 def upsert_revenue(warehouse: Warehouse, batch: DataFrame, label: str | None = None) -> None:
     """Apply bronze reports to the current revenue. Batches may repeat and come in any order."""
     table = current_revenue(warehouse)
-    winners = _latest_per_id(_beside_stored(_identified_reports(batch), table))
+    winners = _latest_per_id(with_rivals(_identified_reports(batch), table.read(), table.keys))
     unidentified = clean_revenue(batch, "loaded_at").where("id IS NULL")
     concurrently(
         warehouse.spark,
@@ -93,6 +86,7 @@ def upsert_revenue(warehouse: Warehouse, batch: DataFrame, label: str | None = N
 def upsert_movies(warehouse: Warehouse, batch: DataFrame, label: str | None = None) -> None:
     """Apply bronze answers to the current movies. Known movies keep their key."""
     table = current_movies(warehouse)
+    stored = table.read()
     incoming = clean_movies(batch, "loaded_at").selectExpr(
         "imdb_id",
         "bigint(NULL) AS movie_key",
@@ -103,14 +97,14 @@ def upsert_movies(warehouse: Warehouse, batch: DataFrame, label: str | None = No
     )
     winners = materialize(
         greatest_per_key(
-            _beside_stored(incoming, table),
+            with_rivals(incoming, stored, table.keys),
             keys=["imdb_id"],
             order=["gold_updated_at", *_SCORE_TIES, "title"],
             least=["gold_loaded_at", "movie_key"],
         )
     )
     is_new = F.isnull("movie_key")
-    inserted = with_movie_keys(winners.where(is_new).drop("movie_key"), table.read())
+    inserted = with_movie_keys(winners.where(is_new).drop("movie_key"), stored, bound=winners)
     table.upsert(winners.where(~is_new).unionByName(inserted), label)
 
 

@@ -7,7 +7,9 @@ from reeltally.functions.measures import total
 from reeltally.functions.text import listed_names
 from reeltally.operators.cooccurrence import count_partners, linking_memberships, page_rank
 from reeltally.operators.ranking import with_rank
+from reeltally.operators.reuse import materialize
 from reeltally.plans.totals import Facts
+from reeltally.session import concurrently
 
 
 def rank_people(facts: Facts) -> DataFrame:
@@ -38,5 +40,9 @@ def rank_cast_network(movies: DataFrame, iterations: int = 20, damping: float =
         F.col("imdb_id").alias("team"), F.explode(listed_names("actors")).alias("member")
     )
     casts = linking_memberships(credits.distinct())
-    actors = count_partners(casts).join(page_rank(casts, iterations, damping), "member")
-    return actors.toDF("actor", "co_stars", "score")
+    co_stars, scores = concurrently(
+        movies.sparkSession,
+        lambda: materialize(count_partners(casts)),
+        lambda: page_rank(casts, iterations, damping),
+    )
+    return co_stars.join(scores, "member").toDF("actor", "co_stars", "score")

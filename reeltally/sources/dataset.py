@@ -17,7 +17,10 @@ _BYTES_TO_SPREAD = range(1024**2, 256 * 1024**2)
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas."""
+    """Reads the input tables with their declared schemas.
+
+    The root of a warehouse also serves as a data set, which then has only the two bronze tables.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,15 +32,19 @@ class Dataset:
             root or scratch_folder(self.spark, "warehouse"),
             revenue=[self.bronze_revenue()],
             movies=[self.bronze_movies()],
-            history=[self.load_history()],
+            history=[self.load_history()] if self._has("load_history.parquet") else [],
         )
 
     def bronze_revenue(self) -> DataFrame:
         """Revenue reports as they were loaded."""
+        if self._has("bronze"):
+            return Warehouse(self.spark, self.folder).bronze_revenue.read()
         return self._read("bronze_revenue", schemas.BRONZE_REVENUE)
 
     def bronze_movies(self) -> DataFrame:
         """Stored service answers. ``response`` is a VARIANT, null unless it is a JSON object."""
+        if self._has("bronze"):
+            return Warehouse(self.spark, self.folder).bronze_movies.read()
         answers = self._read_documents("bronze_movies", schemas.EXPORTED_MOVIES)
         return answers.withColumn("response", json_object("response"))
 
@@ -61,6 +68,9 @@ class Dataset:
         """The recorded calls of past fetch runs."""
         return self._read_documents("reply_log", schemas.REPLY_LOG)
 
+    def _has(self, entry: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{entry}")
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

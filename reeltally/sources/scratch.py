@@ -1,5 +1,6 @@
 """Working folders on the storage that all executors share."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,8 +19,8 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder: on a cluster such
-    a folder would be invisible to the other machines.
+    Only a local session may leave it unset, and then gets a temporary folder that lasts as long
+    as the process. On a cluster such a folder would be invisible to the other machines.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
+    temporary = tempfile.TemporaryDirectory(prefix="reeltally-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

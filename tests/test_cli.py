@@ -30,6 +30,7 @@ def test_from_files_to_the_dashboard(command, warehouse, uploads, tmp_path):
     assert "$1,234" in command("dashboard", *root, "--distributor", "Zed")
     days = "SELECT day_name FROM fact_revenue JOIN dim_date USING (date_key) WHERE revenue = 34"
     assert "Sat" in command("sql", *root, days)
+    assert "1234" in command("query", "yearly_ranking", warehouse.root)
     assert "skipped" in command("load", *root, "--uploads", uploads.path)
 
     command("stream", *root, "weekly-revenue")
@@ -45,7 +46,14 @@ def test_an_entry_point_writes_its_result(spark, command, sample, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [[], ["query", "unknown", "."], ["dashboard", "--warehouse", ".", "--rows", "51"]]
+    "arguments",
+    [
+        [],
+        ["query", "unknown", "."],
+        ["dashboard", "--warehouse", ".", "--rows", "51"],
+        ["dashboard", "--warehouse", "mistyped"],
+        ["load", "--warehouse", "new", "--uploads", "mistyped"],
+    ],
 )
 def test_wrong_arguments_are_refused(command, arguments):
     with pytest.raises(SystemExit):
