@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.session import shuffle_partitions
 
+# The most copies that are made of a row in one place.
 _PORTION = 1000
 
 

@@ -11,8 +11,8 @@ from reeltally.session import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.reeltally.rowsPerTask"
 
-# Unless the setting says otherwise, a group is never hot below the one and always above the other.
-_NEVER_HOT, _ALWAYS_HOT = 1_000_000, 20_000_000
+# The range in which the limit lies when it isn't set.
+_LOWEST_LIMIT, _HIGHEST_LIMIT = 1_000_000, 20_000_000
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -34,9 +34,9 @@ def split_by_group_size(
     if bound is None:
         rows = bound = materialize(rows)
     sizes = bound.groupBy(*by).agg(F.expr("count(*) AS _rows"))
-    largest, total = sizes.selectExpr("max(_rows)", "sum(_rows)").first()
-    limit = _rows_per_task(rows.sparkSession, total if by and total else 0)
-    if (largest or 0) <= limit:
+    largest, total = sizes.selectExpr("max(_rows)", "sum(_rows)").fillna(0).first()
+    limit = _rows_per_task(rows.sparkSession, total if by else 0)
+    if largest <= limit:
         return ordinary(rows)
     if not by:
         return hot(rows)
@@ -51,5 +51,6 @@ def split_by_group_size(
 
 def _rows_per_task(spark: SparkSession, shuffled_rows: int) -> int:
     """Unless it is set, twice what every task gets anyway: splitting less would gain nothing."""
-    usual = min(max(2 * shuffled_rows // shuffle_partitions(spark), _NEVER_HOT), _ALWAYS_HOT)
+    even_share = shuffled_rows // shuffle_partitions(spark)
+    usual = min(max(2 * even_share, _LOWEST_LIMIT), _HIGHEST_LIMIT)
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(usual)))

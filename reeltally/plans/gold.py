@@ -49,7 +49,7 @@ def _unsettled_reports(revenue: Increment, movies: Increment) -> DataFrame:
 
 
 def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
-    """Merge both dimensions, then the facts of all reports whose id has none yet.
+    """Merge both dimensions, then the facts of all silver reports whose id has none yet.
 
     Each merge commits on its own, and after a stop the next call completes the rest. Once a call
     with this ``label`` has finished, another does nothing.

@@ -119,11 +119,11 @@ class Table:
 
     def bookmarks(self) -> dict[str, Bookmark]:
         """How far the latest write had read each of its sources."""
-        for batch in list(self._batches().values())[-1:]:
-            if files.exists(self.spark, path := f"{batch}/{_BOOKMARKS_FILE}"):
-                noted = json.loads(files.read_text(self.spark, path))
-                return {source: Bookmark(*place) for source, place in noted.items()}
-        return {}
+        paths = [f"{batch}/{_BOOKMARKS_FILE}" for batch in self._batches().values()]
+        if not paths or not files.exists(self.spark, paths[-1]):
+            return {}
+        noted = json.loads(files.read_text(self.spark, paths[-1]))
+        return {source: Bookmark(*place) for source, place in noted.items()}
 
     def added(self, *labels: str) -> DataFrame:
         """The rows of the batches with these labels."""
