@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +54,16 @@ def train(cases: DataFrame, features: Sequence[str]) -> PipelineModel | None:
     """
     if cases.isEmpty():
         return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(cases).selectExpr("features", "ln(actual / guess) AS label")
+    examples = cases.withColumns(
+        {"features": array_to_vector(F.array(*features)), "label": F.expr("ln(actual / guess)")}
+    )
     learner = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=_RIDGE)
-    line = learner.fit(examples.withColumn("weight", F.lit(1.0)))
-    weight = F.expr(f"1 / greatest(abs(label - prediction), {_SMALLEST_RESIDUAL})")
-    for _ in range(_PASSES - 1):
-        line = learner.fit(line.transform(examples).withColumn("weight", weight).drop("prediction"))
-    return PipelineModel([assembler, line])
+    weight = "1D"
+    for _ in range(_PASSES):
+        line = learner.fit(examples.withColumn("weight", F.expr(weight)))
+        terms = " + ".join(f"{slope}D * {name}" for slope, name in zip(line.coefficients, features))
+        weight = f"1 / greatest(abs({line.intercept}D + {terms} - label), {_SMALLEST_RESIDUAL}D)"
+    return PipelineModel([VectorAssembler(inputCols=list(features), outputCol="features"), line])
 
 
 def predict(model: PipelineModel | None, cases: DataFrame) -> DataFrame:

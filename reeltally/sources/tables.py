@@ -83,11 +83,9 @@ class Table:
     def create(self) -> None:
         """Create the table if it is missing, and refuse one that was declared differently."""
         declared = self.schema.simpleString()
-        schema_file = f"{self.path}/{_SCHEMA_FILE}"
+        schema_file = f"{self._content()}/{_SCHEMA_FILE}"
         if not files.exists(self.spark, schema_file):
-            draft = self.draft_folder()
-            files.write_text(self.spark, draft, declared)
-            files.publish(self.spark, draft, schema_file)
+            self._start_version(self.draft_folder(), 1)
         elif (stored := files.read_text(self.spark, schema_file)) != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
@@ -173,17 +171,20 @@ class Table:
         draft = self.draft_folder()
         first_batch = f"{draft}/{_batch_name(1, label or new_label())}"
         files.writer(schemas.conform(rows, self.schema)).parquet(first_batch)
-        files.publish(self.spark, draft, f"{self.path}/version={self._version() + 1}")
+        self._start_version(draft, self._version() + 1)
 
     def clear(self) -> None:
-        """Make the table empty."""
-        self.create()
-        files.make_folder(self.spark, f"{self.path}/version={self._version() + 1}")
+        """Replace the table, however it was declared before, by an empty one."""
+        self._start_version(self.draft_folder(), self._version() + 1)
 
     def draft_folder(self) -> str:
         """A new path beside the table's content that readers pass over."""
         return f"{self.path}/_drafts/{new_label()}"
 
+    def _start_version(self, draft: str, number: int) -> None:
+        files.write_text(self.spark, f"{draft}/{_SCHEMA_FILE}", self.schema.simpleString())
+        files.publish(self.spark, draft, f"{self.path}/version={number}")
+
     def _version(self) -> int:
         names = map(_VERSION.fullmatch, files.list_names(self.spark, self.path))
         return max((int(name[1]) for name in names if name), default=1)

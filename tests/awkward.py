@@ -71,6 +71,9 @@ ODD_RECORDS = [
     'c13,2024-01-09,Dollars,"$1,234",1,Zed',
     "c14,2024-01-09,Exponent,1e3,1,Zed",
     'null,2024-01-09,Line End,"5\n",1,Zed',
+    'c16,0001-01-01,"Windows\r\nline\rends",-0,-0.4,nul\0char',
+    'c17,1582-10-10,"ends in \\",1,1,""""',
+    "\0c18,9999-12-31,\ufeffmark,1,1,\\N",
     "c15;2024-01-09;Semicolons;1;1;Zed",
     HEADER,
 ]
@@ -94,7 +97,17 @@ def _revenue(rng: random.Random) -> list[tuple]:
         )
     tied = [report(f"t{n}", "2019-02-03", f"Tie {n}", 9, 1, "Quillmere Films") for n in range(60)]
     losing = report("l1", "2017-02-03", "Tie 60", -1250, None, "Losses Ltd")
-    return [*rows, *rows[:40], *tied, losing, report("z1", "2016-01-03", "Tie 61", 0)]
+    return [*rows, *rows[:40], *tied, losing, report("z1", "2016-01-03", "Tie 61", 0), *_extremes()]
+
+
+def _extremes() -> list[tuple]:
+    """Sums that overflow 64 bits, and days at the ends of the calendar."""
+    most, start = 10**18 - 1, date(2015, 3, 1)
+    days = [start + timedelta(n) for n in range(9)] + [start] * 12
+    rows = [report(f"x{n}", day, "Vast Sums", most, 10**10 - 1) for n, day in enumerate(days)]
+    rows.append(report("x0", start, "Vast Debts", -most, loaded=LOADS[-1]))
+    far_days = ("0001-01-01", "1582-10-10", "1969-12-31", "9999-12-24")
+    return rows + [report(day, day, "Far Days", 5) for day in far_days]
 
 
 def _ratings(rng: random.Random):
@@ -127,7 +140,8 @@ def _movies(rng: random.Random) -> list[tuple]:
         rows.append(answer(f"Tie {n}", found(f"tie{n}", imdbRating="6.1"), LOADS[n % 5]))
     for loaded, votes in zip(LOADS, ["1", "1", "2", None, "1"]):
         rows.append(answer("Unplayed", found("tt77", imdbVotes=votes), loaded))
-    return rows + rows[5:10]
+    vast = found("tt78", BoxOffice="9" * 30, Released="10 Oct 1582", Director="Ann Alder")
+    return rows + rows[5:10] + [answer(title, vast) for title in ("Vast Sums", "Far Days") * 2]
 
 
 def _uploads() -> dict[str, list[tuple]]:
@@ -141,6 +155,8 @@ def _uploads() -> dict[str, list[tuple]]:
         "header_only.csv": [HEADER],
         "all_bad.csv": [HEADER, "x,1.1.2024,Dotted,1,1,Zed"],
         "no_records.csv": [],
+        "_hidden/.a=b:c*{d}?.csv.gz": [HEADER, *ODD_RECORDS[:1]],
+        "007": [HEADER, *ODD_RECORDS[:1]],
     }
     etags = {"copy.csv": "etag of loaded.csv"}
     long_ago = datetime(2021, 1, 1)

@@ -1,7 +1,10 @@
 """The command line, from files in a folder to the dashboard. Replies are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
+from reeltally.catalog import entry_points
 from reeltally.cli import main
 from reeltally.streaming.aggregates import weekly_revenue
 from tests.support import found, rows_of, upload, write_dataset
@@ -45,6 +48,11 @@ def test_an_entry_point_writes_its_result(spark, command, sample, tmp_path):
     assert 0 < spellings.select("company").distinct().count() < spellings.count()
 
 
+def test_the_readme_lists_every_entry_point():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in entry_points() if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -105,7 +105,7 @@ def test_files_restored_in_many_parts_load_like_whole_ones(spark, awkward, uploa
     file_writer(data.stage_files(), data.stage_records(), records_per_part=4).text(uploads.path)
     in_parts = replace(uploads, manifest=data.stage_files(), in_parts=True)
     load = load_revenue_files(data.warehouse(), in_parts)
-    assert len(os.listdir(f"{uploads.path}/file_name=2024%2Fodd records.csv")) == 6
+    assert len(os.listdir(f"{uploads.path}/file_name=2024%2Fodd records.csv")) == 7
     assert_matches_sql(load.rows.drop("loaded_at"), definition("revenue_csv_load"), awkward)
 
 

@@ -61,10 +61,14 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, table):
     assert table.read().count() == 4
 
 
-def test_another_schema_is_refused(warehouse, table, pairs):
+def test_another_schema_is_refused_until_the_table_is_cleared(warehouse, table, pairs):
     table.create()
+    redeclared = warehouse.table("pairs", declare(key=TEXT))
     with pytest.raises(ValueError, match="holds"):
-        warehouse.table("pairs", declare(key=TEXT)).append(pairs(("a", 1)))
+        redeclared.append(pairs(("a", 1)))
+    redeclared.clear()
+    redeclared.append(pairs(("b", 1)))
+    assert rows_of(redeclared.read()) == Counter([("b",)])
 
 
 def test_replacing_and_clearing_leave_earlier_frames_readable(warehouse, pairs):
