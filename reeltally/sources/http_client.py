@@ -12,6 +12,7 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 
 from reeltally.sources.service import LIMIT_PHRASES, REFUSAL_STATUSES
 
@@ -53,16 +54,16 @@ def work_through(
     url: str,
     read_key: Callable[[], str],
     send: Transport,
-    journal_uri: str,
+    journal_uri: str | None,
 ) -> Iterator[pa.RecordBatch]:
     """Ask for the queued titles in turn, up to the first reply that ends the fetch."""
-    journal = Journal(journal_uri)
+    once = Journal(journal_uri).once if journal_uri else in_first_attempt_only
     key = read_key()
     for batch in queue:
         replies = []
         for title in batch.column("title").to_pylist():
             request = f"{url}?{urlencode({'apikey': key, 't': title, 'type': 'movie'})}"
-            status, body = journal.once(title, partial(send, request, TIMEOUT_SECONDS))
+            status, body = once(title, partial(send, request, TIMEOUT_SECONDS))
             replies.append({"title": title, "status": status, "body": body})
             if ends_fetch(status, body):
                 yield pa.RecordBatch.from_pylist(replies, _REPLIES)
@@ -75,6 +76,8 @@ class Journal:
 
     def __init__(self, uri: str) -> None:
         self._system, self._folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        if self._system.get_file_info(self._folder).type != fs.FileType.Directory:
+            raise FileNotFoundError(uri)
 
     def once(self, title: str, request: Callable[[], Reply]) -> Reply:
         """The reply for ``title``, requested only if no earlier attempt has done so.
@@ -97,6 +100,11 @@ class Journal:
             stream.write(text.encode())
 
 
+def in_first_attempt_only(title: str, request: Callable[[], Reply]) -> Reply:
+    """Without a journal a retried task can't know what was sent, so its titles all have to wait."""
+    return request() if TaskContext.get().attemptNumber() == 0 else (None, None)
+
+
 def ends_fetch(status: int | None, body: str | None) -> bool:
     """Whether further requests are pointless, because nothing after this reply will be stored."""
     if status is None:

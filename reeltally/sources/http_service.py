@@ -1,15 +1,18 @@
 """The live metadata service, asked over HTTP from the executors."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources import files, http_client
-from reeltally.sources.scratch import scratch_folder
+from reeltally.sources.scratch import scratch_folder, shared_folder
+
+log = logging.getLogger(__name__)
 
 # The client travels with its tasks, so that the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(http_client)
@@ -32,16 +35,34 @@ class HttpService:
         spark = titles.sparkSession
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("switch spark.speculation off: twin tasks would repeat requests")
-        journal = scratch_folder(spark, "requests")
-        files.make_folder(spark, journal)
-        client = partial(
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        # Not by the title itself: Spark would reuse the shuffle that made the titles distinct.
+        dealt_out = titles.repartition(self.connections, F.xxhash64("title"))
+        # With no shuffle left to lose, Spark retries single tasks and never starts the stage anew.
+        queues = dealt_out.sortWithinPartitions("title").checkpoint()
+        task = self.task(_new_journal(spark))
+        return queues.mapInArrow(task, "title string, status int, body string")
+
+    def task(self, journal_uri: str | None) -> Callable:
+        """The function that turns one queue of titles into replies."""
+        return partial(
             http_client.work_through,
             url=self.url,
             read_key=self.read_key,
             send=self.send,
-            journal_uri=files.uri_of(spark, journal),
+            journal_uri=journal_uri,
         )
-        # Not by the title itself: Spark would reuse the shuffle that made the titles distinct.
-        queues = titles.repartition(self.connections, F.xxhash64("title"))
-        in_order = queues.sortWithinPartitions("title")
-        return in_order.mapInArrow(client, "title string, status int, body string")
+
+
+def _new_journal(spark: SparkSession) -> str | None:
+    """The URI of a new shared folder, provided that PyArrow can open it."""
+    folder = scratch_folder(spark, "requests")
+    files.make_folder(spark, folder)
+    uri = files.uri_of(spark, folder)
+    try:
+        http_client.Journal(uri)
+    except (OSError, ValueError) as failure:
+        log.warning("no journal (%s): a lost task leaves its titles to the next fetch", failure)
+        return None
+    return uri

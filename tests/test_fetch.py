@@ -14,7 +14,7 @@ import pytest
 from reeltally import schemas
 from reeltally.plans.fetch import fetch_metadata
 from reeltally.plans.replies import classify_replies
-from reeltally.sources import http_client
+from reeltally.sources import files, http_client
 from reeltally.sources.http_service import HttpService
 from reeltally.sources.service import RecordedService
 from tests.awkward import INVALID_BODIES, LIMITS, NO_OBJECTS
@@ -112,6 +112,20 @@ def test_a_request_whose_task_died_is_left_to_the_next_fetch(tmp_path):
     request.assert_called_once()
 
 
+def test_the_fetch_works_where_no_journal_can_be_kept(lacking_metadata, requests):
+    with mock.patch.object(files, "uri_of", return_value="unknown://folder"):
+        assert fetch_metadata(lacking_metadata, live_service(requests)).inserted == len(TITLES)
+    assert asked(requests) == TITLES
+
+
+def test_without_a_journal_a_retried_task_sends_nothing():
+    request = mock.Mock()
+    with mock.patch.object(http_client, "TaskContext") as context:
+        context.get().attemptNumber.return_value = 1
+        assert http_client.in_first_attempt_only("A", request) == (None, None)
+    request.assert_not_called()
+
+
 @pytest.mark.parametrize(
     ("failure", "reply"),
     [
