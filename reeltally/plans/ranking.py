@@ -7,7 +7,7 @@ from reeltally import schemas
 from reeltally.functions.measures import ratio, total
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import with_rank
-from reeltally.plans.totals import MONTHS, Facts
+from reeltally.plans.totals import YEARS, Facts
 
 # Dimension rows that agree in these columns share one row of the ranking.
 RANKED_BY = ("title", "release_year", "distributor", "genre", "director", "imdb_rating")
@@ -16,20 +16,20 @@ RANKED_BY = ("title", "release_year", "distributor", "genre", "director", "imdb_
 def movie_figures(totals: DataFrame) -> DataFrame:
     """The ranking's rows without their rank. Means are taken per fact, not per day."""
     return (
-        MONTHS.merge(totals, *RANKED_BY)
+        YEARS.merge(totals, *RANKED_BY)
         .groupBy(*RANKED_BY)
         .agg(
             total("revenue").alias("total_revenue"),
             ratio(F.sum("revenue"), F.sum("row_count")).alias("avg_daily_revenue"),
             F.expr("max(best_revenue) AS best_daily_revenue"),
-            F.expr("sum(bit_count(day_bits)) AS days_in_data"),
+            F.sum(YEARS.days).alias("days_in_data"),
             ratio(F.sum("theaters"), F.sum("rows_with_theaters")).alias("avg_theaters"),
         )
     )
 
 
 def rank_totals(totals: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """The ranking, from monthly fact totals that carry the ``RANKED_BY`` columns.
+    """The ranking, from yearly fact totals that carry the ``RANKED_BY`` columns.
 
     ``bound`` is a stored table with a row for every movie, if there is one.
     """
@@ -59,20 +59,12 @@ def rank_without_double_counting(reports: DataFrame, responses: DataFrame) -> Da
     owners = responses.groupBy("title_jk").agg(
         F.expr("min(struct(loaded_at, imdb_id)).imdb_id AS imdb_id")
     )
-    months = (
-        lookup(MONTHS.total(reports, "title_jk"), owners, "title_jk")
-        .groupBy("imdb_id", "period")
-        .agg(
-            F.expr("min(title_jk) AS title_jk"),
-            F.expr("sum(revenue) AS revenue"),
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("bit_count(bit_or(day_bits)) AS days"),
-        )
-    )
-    movies = months.groupBy("imdb_id").agg(
+    owned = lookup(YEARS.total(reports, "title_jk"), owners, "title_jk")
+    years = YEARS.merge(owned, "imdb_id", least=["title_jk"])
+    movies = years.groupBy("imdb_id").agg(
         F.expr("min(title_jk) AS title_jk"),
         total("revenue").alias("total_revenue"),
         F.expr("sum(row_count) AS reports"),
-        F.expr("sum(days) AS days_in_data"),
+        F.sum(YEARS.days).alias("days_in_data"),
     )
     return with_rank(movies, "total_revenue", "revenue_rank")

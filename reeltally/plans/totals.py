@@ -1,16 +1,15 @@
 """Totals of the facts per movie and period: what the ranking and most reports are made from.
 
-Totals can be merged. Besides sums they carry the best single revenue, and ``day_bits``, which has
-one bit for each day of the period with a fact, so that distinct days can be counted after any
-regrouping without going back to single rows.
+Totals can be merged. Besides sums they carry the best single revenue, and one bit for each day of
+the period with a fact, so that distinct days can be counted after any regrouping without going back
+to single rows.
 """
 
-from __future__ import annotations
-
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
@@ -22,29 +21,46 @@ from reeltally.plans.dimensions import title_links, with_distributor
 class Grain:
     """How rows are totalled, in SQL over ``revenue_date``, ``revenue`` and ``theaters``.
 
-    ``period`` is the date that stands for the row's period, ``day_no`` tells the period's days
-    apart (0 to 63), and ``sums`` names the additive aggregates.
+    ``period`` is the date that stands for the row's period, and ``sums`` names the additive
+    aggregates. If distinct days are needed, ``day_no`` tells a period's ``day_count`` days apart,
+    counting from 0.
     """
 
     period: str
-    day_no: str
     sums: dict[str, str]
+    day_no: str = "0"
+    day_count: int = 0
+
+    @property
+    def day_columns(self) -> list[str]:
+        """The columns that hold the days' bits, 64 each."""
+        return [f"day_bits_{first}" for first in range(0, self.day_count, 64)]
+
+    @property
+    def days(self) -> Column:
+        """The number of distinct days behind one row of totals."""
+        return F.expr(" + ".join(f"bit_count({name})" for name in self.day_columns)).cast("bigint")
 
     def total(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Total single rows per ``keys`` and period."""
-        return rows.groupBy(*keys, F.expr(f"{self.period} AS period")).agg(
-            F.expr("max(revenue) AS best_revenue"),
-            F.expr(f"bit_or(shiftleft(1L, int({self.day_no}))) AS day_bits"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in self.sums.items()),
+        dated = rows.selectExpr("*", f"{self.period} AS period", f"int({self.day_no}) AS day_no")
+        bits = (
+            f"bit_or(if(day_no >> 6 = {index}, 1L << (day_no & 63), 0)) AS {name}"
+            for index, name in enumerate(self.day_columns)
         )
-
-    def merge(self, totals: DataFrame, *keys: str) -> DataFrame:
-        """Combine totals into one row per ``keys`` and period."""
-        return totals.groupBy(*keys, "period").agg(
-            F.expr("max(best_revenue) AS best_revenue"),
-            F.expr("bit_or(day_bits) AS day_bits"),
-            *(F.expr(f"sum({name}) AS {name}") for name in self.sums),
+        sums = (f"{aggregate} AS {name}" for name, aggregate in self.sums.items())
+        measures = ["max(revenue) AS best_revenue", *bits, *sums]
+        return dated.groupBy(*keys, "period").agg(*map(F.expr, measures))
+
+    def merge(self, totals: DataFrame, *keys: str, least: Sequence[str] = ()) -> DataFrame:
+        """Combine totals into one row per ``keys`` and period, with the minimum of ``least``."""
+        functions = {"max": ["best_revenue"], "bit_or": self.day_columns, "sum": self.sums}
+        measures = (
+            F.expr(f"{function}({name}) AS {name}")
+            for function, names in {**functions, "min": least}.items()
+            for name in names
         )
+        return totals.groupBy(*keys, "period").agg(*measures)
 
     def multiply(self, totals: DataFrame, times: str) -> DataFrame:
         """The totals as if every row behind them occurred ``times`` times."""
@@ -52,20 +68,25 @@ class Grain:
         return totals.withColumns(sums).drop(times)
 
 
-MONTHS = Grain(
-    period="trunc(revenue_date, 'month')",
-    day_no="day(revenue_date)",
+# Enough to sum revenue by year or over all time.
+YEARLY_REVENUE = Grain(period="trunc(revenue_date, 'year')", sums={"revenue": "sum(revenue)"})
+
+# All that the ranking shows.
+YEARS = Grain(
+    period=YEARLY_REVENUE.period,
     sums={
         "row_count": "count(*)",
         "revenue": "sum(revenue)",
         "theaters": "sum(theaters)",
         "rows_with_theaters": "count(theaters)",
     },
+    day_no="dayofyear(revenue_date) - 1",
+    day_count=366,
 )
 
 
 class Facts(Protocol):
-    def totals(self, *attributes: str, grain: Grain = MONTHS) -> DataFrame:
+    def totals(self, *attributes: str, grain: Grain = YEARS) -> DataFrame:
         """Fact totals beside the given columns of the movie dimension, still to be grouped."""
 
 
@@ -76,7 +97,7 @@ class StoredFacts:
     facts: DataFrame
     dim_movie: DataFrame
 
-    def totals(self, *attributes: str, grain: Grain = MONTHS) -> DataFrame:
+    def totals(self, *attributes: str, grain: Grain = YEARS) -> DataFrame:
         day = "make_date(int(date_key DIV 10000), int(date_key DIV 100 % 100), date_key % 100)"
         per_movie = grain.total(self.facts.withColumn("revenue_date", F.expr(day)), "movie_key")
         described = self.dim_movie.selectExpr("movie_key", *attributes)
@@ -90,7 +111,7 @@ class DerivedFacts:
     revenue: DataFrame
     movies: DataFrame
 
-    def totals(self, *attributes: str, grain: Grain = MONTHS) -> DataFrame:
+    def totals(self, *attributes: str, grain: Grain = YEARS) -> DataFrame:
         keys = ["title_jk", "distributor"] if "distributor" in attributes else ["title_jk"]
         per_title, links = materialize_all(
             grain.total(self.revenue, *keys), title_links(self.movies, *attributes)
@@ -98,7 +119,7 @@ class DerivedFacts:
         return spread_over_movies(per_title, links, grain)
 
 
-def spread_over_movies(per_title: DataFrame, links: DataFrame, grain: Grain = MONTHS) -> DataFrame:
+def spread_over_movies(per_title: DataFrame, links: DataFrame, grain: Grain = YEARS) -> DataFrame:
     """Turn revenue totals per title key into fact totals per movie, with the links' attributes.
 
     Repeated metadata multiplies facts, quadratically so. Here it multiplies sums instead of rows:

@@ -7,14 +7,14 @@ from reeltally.functions.measures import ratio, total
 from reeltally.functions.text import listed_names
 from reeltally.operators.ranking import with_rank
 from reeltally.operators.reuse import materialize
-from reeltally.plans.totals import Facts
+from reeltally.plans.totals import YEARLY_REVENUE, Facts
 from reeltally.reports.periods import with_year_share
 
 UNKNOWN_GENRE = "Unknown"
 
 
 def _movie_years(facts: Facts, attribute: str) -> DataFrame:
-    totals = facts.totals("imdb_id", attribute)
+    totals = facts.totals("imdb_id", attribute, grain=YEARLY_REVENUE)
     by_year = totals.groupBy(F.expr("year(period) AS year"), "imdb_id", attribute)
     return by_year.agg(F.expr("sum(revenue) AS revenue"))
 

@@ -8,14 +8,14 @@ from reeltally.functions.text import listed_names
 from reeltally.operators.cooccurrence import count_partners, linking_memberships, page_rank
 from reeltally.operators.ranking import with_rank
 from reeltally.operators.reuse import materialize
-from reeltally.plans.totals import Facts
+from reeltally.plans.totals import YEARLY_REVENUE, Facts
 from reeltally.session import concurrently
 
 
 def rank_people(facts: Facts) -> DataFrame:
     """Directors and actors, each ranked within their role by the full revenue of their movies."""
     credits = (
-        facts.totals("imdb_id", "director", "actors")
+        facts.totals("imdb_id", "director", "actors", grain=YEARLY_REVENUE)
         .groupBy("imdb_id", "director", "actors")
         .agg(F.expr("sum(revenue) AS revenue"))
         .selectExpr("*", "stack(2, 'director', director, 'actor', actors) AS (role, names)")

@@ -1,5 +1,7 @@
 """The facts by calendar period."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,19 +9,27 @@ from reeltally.functions.measures import ratio, total
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import top_ranked
 from reeltally.operators.reuse import materialize
-from reeltally.plans.totals import MONTHS, Facts, Grain
+from reeltally.plans.totals import YEARLY_REVENUE, YEARS, Facts, Grain
+
+MONTHS = Grain(
+    period="trunc(revenue_date, 'month')",
+    sums=YEARS.sums,
+    day_no="day(revenue_date) - 1",
+    day_count=31,
+)
 
 _WEEKS_INTO_YEAR = "int((dayofyear(revenue_date) - 1) DIV 7)"
 
 # All Mondays of a year are one period, which the first of them stands for; and so on.
 WEEKDAYS = Grain(
     period=f"date_sub(revenue_date, 7 * {_WEEKS_INTO_YEAR})",
-    day_no=_WEEKS_INTO_YEAR,
     sums={
         "revenue": "sum(revenue)",
         "screened_revenue": "sum(if(theaters > 0, revenue, NULL))",
         "theaters": "sum(if(theaters > 0, theaters, NULL))",
     },
+    day_no=_WEEKS_INTO_YEAR,
+    day_count=53,
 )
 
 
@@ -31,19 +41,15 @@ def with_year_share(rows: DataFrame, amount: str, name: str, whole: DataFrame) -
 
 def top_movies_by_year(facts: Facts, top: int = 10) -> DataFrame:
     """Each year's leading movies by the revenue taken within that year."""
+    grain = replace(YEARS, sums=YEARLY_REVENUE.sums)
+    totals = grain.merge(facts.totals("imdb_id", "title", grain=grain), "imdb_id", least=["title"])
     movie_years = materialize(
-        facts.totals("imdb_id", "title")
-        .groupBy("imdb_id", "period")
-        .agg(
-            F.expr("min(title) AS title"),
-            F.expr("sum(revenue) AS revenue"),
-            F.expr("bit_count(bit_or(day_bits)) AS days"),
-        )
-        .groupBy(F.expr("year(period) AS year"), "imdb_id")
-        .agg(
-            F.expr("min(title) AS title"),
-            total("revenue").alias("year_revenue"),
-            F.expr("sum(days) AS days_in_data"),
+        totals.select(
+            F.expr("year(period) AS year"),
+            "imdb_id",
+            "title",
+            F.expr("CAST(revenue AS DECIMAL(38, 0)) AS year_revenue"),
+            grain.days.alias("days_in_data"),
         )
     )
     leaders = top_ranked(movie_years, "year_revenue", "year_rank", ["year"], top)
@@ -56,7 +62,7 @@ def calendar_rollup(facts: Facts) -> DataFrame:
     """Totals per month, per quarter, per year and overall."""
     levels = ("year", "quarter", "month")
     calendar = {level: F.expr(f"{level}(period)") for level in levels}
-    movie_months = materialize(facts.totals("imdb_id"))
+    movie_months = materialize(facts.totals("imdb_id", grain=MONTHS))
     sums = (
         MONTHS.merge(movie_months)
         .withColumns(calendar)
@@ -64,7 +70,7 @@ def calendar_rollup(facts: Facts) -> DataFrame:
         .agg(
             total("revenue").alias("total_revenue"),
             F.expr("sum(row_count) AS fact_rows"),
-            F.expr("sum(bit_count(day_bits)) AS days"),
+            F.sum(MONTHS.days).alias("days"),
             ratio(F.sum("theaters"), F.sum("rows_with_theaters")).alias("avg_theaters"),
         )
     )
@@ -85,8 +91,8 @@ def calendar_rollup(facts: Facts) -> DataFrame:
 
 def weekday_profile(facts: Facts) -> DataFrame:
     """How each year's revenue spreads over the days of the week, in total and per theater."""
-    weekdays = WEEKDAYS.merge(facts.totals(grain=WEEKDAYS)).selectExpr(
-        "*", "year(period) AS year", "bigint(bit_count(day_bits)) AS days"
+    weekdays = WEEKDAYS.merge(facts.totals(grain=WEEKDAYS)).withColumns(
+        {"year": F.year("period"), "days": WEEKDAYS.days}
     )
     return weekdays.select(
         "year",

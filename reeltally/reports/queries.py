@@ -11,7 +11,7 @@ from reeltally.plans.queries import (
     silver_revenue_clean,
 )
 from reeltally.plans.ranking import RANKED_BY, movie_figures
-from reeltally.plans.totals import DerivedFacts
+from reeltally.plans.totals import YEARLY_REVENUE, DerivedFacts
 from reeltally.reports import dashboard, estimates, market, people, periods, ratings, titles
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.warehouse import Warehouse
@@ -38,7 +38,8 @@ def ranking_dashboard(
 
 def distributor_choices(spark: SparkSession, folder: str) -> DataFrame:
     """The choices of the dashboard's distributor filter, in display order."""
-    return dashboard.filter_choices(_facts(spark, folder).totals("distributor"))
+    ranked_movies = _facts(spark, folder).totals("distributor", grain=YEARLY_REVENUE)
+    return dashboard.filter_choices(ranked_movies)
 
 
 def distributor_top_movies(

@@ -7,7 +7,7 @@ from reeltally.functions.measures import ratio
 from reeltally.operators.joins import lookup
 from reeltally.operators.ranking import exact_median
 from reeltally.operators.reuse import materialize
-from reeltally.plans.totals import Facts
+from reeltally.plans.totals import YEARLY_REVENUE, Facts
 
 # Two scores that lie at least this many points apart count as a dispute.
 DISPUTE_POINTS = 30
@@ -21,7 +21,8 @@ def movie_scores(ratings: DataFrame) -> DataFrame:
 
 def correlate_with_revenue(ratings: DataFrame, facts: Facts) -> DataFrame:
     """Per source: how strongly its scores go with the logarithm of the movies' revenue."""
-    earners = facts.totals("imdb_id").groupBy("imdb_id").agg(F.expr("sum(revenue) AS revenue"))
+    totals = facts.totals("imdb_id", grain=YEARLY_REVENUE)
+    earners = totals.groupBy("imdb_id").agg(F.expr("sum(revenue) AS revenue"))
     movies = materialize(lookup(movie_scores(ratings), earners.where("revenue > 0"), "imdb_id"))
     # Spelled out because Spark's corr() raises an error when one side doesn't vary.
     correlation = """

@@ -9,22 +9,22 @@ from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import title_links
 from reeltally.plans.ranking import RANKED_BY, rank_totals
 from reeltally.plans.silver import clean_movies, clean_revenue
-from reeltally.plans.totals import MONTHS, spread_over_movies
+from reeltally.plans.totals import YEARS, spread_over_movies
 from reeltally.schemas import DATE, DOLLARS, LONG, TEXT, THEATERS, WHOLE, declare
 from reeltally.sources.tables import REWRITE_AFTER, KeyedTable, Table
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.job import StreamJob
 
-TITLE_MONTHS = declare(
+TITLE_YEARS = declare(
     title_jk=TEXT,
     distributor=TEXT,
     period=DATE,
     best_revenue=DOLLARS,
-    day_bits=LONG,
     row_count=LONG,
     revenue=WHOLE,
     theaters=WHOLE,
     rows_with_theaters=LONG,
+    **dict.fromkeys(YEARS.day_columns, LONG),
 )
 WEEKLY_REVENUE = declare(
     week_start=DATE,
@@ -55,21 +55,21 @@ def live_ranking(warehouse: Warehouse) -> Table:
 
 
 def ranking_job(warehouse: Warehouse) -> StreamJob:
-    """Publish the ranking after each batch, from monthly totals per title instead of old rows.
+    """Publish the ranking after each batch, from yearly totals per title instead of old rows.
 
     The metadata is taken as it stands now.
     """
     links = materialize(title_links(clean_movies(warehouse.bronze_movies.read()), *RANKED_BY))
-    months = warehouse.table("gold/title_months", TITLE_MONTHS)
+    years = warehouse.table("gold/title_years", TITLE_YEARS)
     keys = ("title_jk", "distributor")
 
     def store(reports: DataFrame, label: str) -> None:
-        new_totals = MONTHS.total(reports, *keys)
-        if len(months.labels()) < REWRITE_AFTER:
-            months.append(new_totals, label)
+        new_totals = YEARS.total(reports, *keys)
+        if len(years.labels()) < REWRITE_AFTER:
+            years.append(new_totals, label)
         else:
-            months.replace(MONTHS.merge(months.read().unionByName(new_totals), *keys), label)
-        ranking = rank_totals(spread_over_movies(months.read(), links), bound=links)
+            years.replace(YEARS.merge(years.read().unionByName(new_totals), *keys), label)
+        ranking = rank_totals(spread_over_movies(years.read(), links), bound=links)
         live_ranking(warehouse).replace(ranking, label)
 
     stream = _reports(warehouse).select(*keys, "revenue_date", "revenue", "theaters")
