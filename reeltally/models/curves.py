@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.reuse import materialize
 from reeltally.reports.titles import title_days, with_age
 from reeltally.schemas import DOUBLE, INT, LONG, declare
@@ -37,7 +37,7 @@ def run_shapes(revenue: DataFrame) -> DataFrame:
         for week in range(SHAPE_WEEKS)
     )
     return (
-        lookup(revenue, materialize(openings), "title_jk")
+        lookup_skewed(revenue, materialize(openings), "title_jk")
         .withColumn("week", F.expr("datediff(revenue_date, opening_date) DIV 7"))
         .groupBy("title_jk")
         .agg(F.expr(f"array({weeks}) AS weeks"))

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import shuffle_partitions
+from reeltally.operators.reuse import materialize
+from reeltally.session import shuffle_partitions, splits_skewed_joins
 
 # The most copies that are made of a row in one place.
 _PORTION = 1000
@@ -20,7 +21,7 @@ def lookup(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join on equal keys in a shape whose hot partitions Spark can always split.
+    """Join on equal keys in a shape whose hot partitions adaptive execution can split.
 
     Nothing is forced into a broadcast: Spark broadcasts ``table`` only if it finds it small, and
     otherwise shuffles both sides and cuts oversized partitions into many tasks. It can cut only
@@ -40,6 +41,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def lookup_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` for stored rows with hot keys, which stays parallel in any session.
+
+    Where Spark wouldn't split the join by itself, the keys are counted and salted: a key is spread
+    over as many partitions as its rows would fill, and its rows of ``table`` are copied to each.
+    """
+    spark = rows.sparkSession
+    if splits_skewed_joins(spark):
+        return lookup(rows, table, key, how)
+    sizes = materialize(rows.groupBy(key).agg(F.expr("count(*) AS _rows")))
+    even_share = sizes.agg(F.sum("_rows")).scalar() / shuffle_partitions(spark)
+    spread = sizes.select(key, F.ceil(F.col("_rows") / even_share).alias("_salts"))
+    # Each of these keys has more than a partition's share, so they are fewer than the partitions.
+    hot = F.broadcast(materialize(spread.where("_salts > 1")))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return lookup(side, hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    scattered = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return lookup(scattered, copied, [key, "_salt"], how).drop("_salt")
+
+
 def lookup_repeated(rows: DataFrame, table: DataFrame, key: str, times: str) -> DataFrame:
     """An inner join in which each row of ``table`` stands for as many copies as its ``times``.
 
@@ -47,7 +71,7 @@ def lookup_repeated(rows: DataFrame, table: DataFrame, key: str, times: str) ->
     where there are large counts, they are cut into portions that are dealt out before copying.
     ``table`` is read twice.
     """
-    matches = lookup(rows, table, key)
+    matches = lookup_skewed(rows, table, key)
     if not table.where(f"{times} > {_PORTION}").isEmpty():
         left_to_copy = F.expr(f"explode(sequence({times}, 1, -{_PORTION}))")
         matches = (

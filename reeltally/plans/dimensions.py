@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.calendar import date_key
-from reeltally.operators.joins import lookup, lookup_repeated
+from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed
 from reeltally.operators.numbering import with_row_number
 from reeltally.operators.reuse import materialize
 
@@ -39,7 +39,8 @@ def with_movie_keys(
 
 def date_rows(revenue: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per day on which a title with metadata had revenue. This is no full calendar."""
-    enriched = lookup(revenue, movies.select("title_jk").distinct(), "title_jk", "left_semi")
+    known = movies.select("title_jk").distinct()
+    enriched = lookup_skewed(revenue, known, "title_jk", "left_semi")
     days = enriched.selectExpr("revenue_date AS full_date").distinct()
     return days.withColumn("date_key", date_key("full_date")).selectExpr(
         "date_key",

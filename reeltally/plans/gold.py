@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import date_rows, fact_rows, movie_attributes, with_movie_keys
@@ -44,8 +44,9 @@ def _unsettled_reports(revenue: Increment, movies: Increment) -> DataFrame:
     if revenue.old is None:
         return revenue.new
     found = movies.new.selectExpr("title_jk", "true AS just_found").distinct()
-    waiting = lookup(revenue.old, found, "title_jk", "left").where("just_found OR id IS NULL")
-    return revenue.new.unionByName(materialize(waiting.drop("just_found")))
+    marked = lookup_skewed(revenue.old, found, "title_jk", "left")
+    waiting = marked.where("just_found OR id IS NULL").drop("just_found")
+    return revenue.new.unionByName(materialize(waiting))
 
 
 def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:

@@ -10,6 +10,7 @@ from reeltally import schemas
 from reeltally.functions.documents import elements, member
 from reeltally.functions.parsing import padded_number, score_out_of_100, written_date
 from reeltally.functions.text import title_key
+from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import evaluated_once
 from reeltally.session import concurrently
@@ -115,7 +116,7 @@ def enrich(revenue: DataFrame, movies: DataFrame) -> DataFrame:
     """Each clean revenue row beside each clean movie row with its title key."""
     left_out = ("title", "title_jk", "imdb_id", "dvd", "production", "website")
     details = ["imdb_id", *(name for name in schemas.CLEAN_MOVIES.names if name not in left_out)]
-    pairs = revenue.join(movies.selectExpr("title_jk", *details), "title_jk")
+    pairs = lookup_skewed(revenue, movies.selectExpr("title_jk", *details), "title_jk")
     return pairs.selectExpr(*schemas.CLEAN_REVENUE.names, *details)
 
 

@@ -86,6 +86,8 @@ YEARS = Grain(
 
 
 class Facts(Protocol):
+    """What a report needs of the star schema."""
+
     def totals(self, *attributes: str, grain: Grain = YEARS) -> DataFrame:
         """Fact totals beside the given columns of the movie dimension, still to be grouped."""
 

@@ -13,6 +13,7 @@ SETTINGS = {
     # Joins on a hot title rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # In a JSON document that names a member twice, the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Noting the Python line of every column expression would make plans slow to build.
@@ -38,6 +39,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution will notice and split the hot partitions of a join.
+
+    Beyond 2,000 partitions Spark reports averaged sizes by default, which hide them.
+    """
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    exact_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    exact_if_skewed = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    sizes_known = exact_if_skewed or shuffle_partitions(spark) <= exact_up_to
+    return sizes_known and all(setting(name).lower() == "true" for name in switches)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

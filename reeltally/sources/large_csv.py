@@ -59,13 +59,14 @@ def _place(lines: DataFrame) -> DataFrame:
     """Say of each line where it stands and whether it begins and ends inside quotes."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     in_file = Window.partitionBy(*_FILE).orderBy("block")
+    has_quotes = F.col("text").contains('"')
     steps = lines.withColumns(
         {
             "line": F.monotonically_increasing_id(),
             "filled": ~F.col("text").isin("", "\r"),
             "carriage_return": F.col("text").endswith("\r"),
-            "opens": F.col("text").rlike(_ENDS_IN_QUOTES),
-            "stays": F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES),
+            "opens": has_quotes & F.col("text").rlike(_ENDS_IN_QUOTES),
+            "stays": ~has_quotes | F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES),
         }
     )
     chained = _chain(steps, in_block)

@@ -15,6 +15,8 @@ LIMIT_PHRASES = ("limit", "too many requests")
 
 
 class MetadataService(Protocol):
+    """What a fetch needs of the service."""
+
     def answers(self, titles: DataFrame) -> DataFrame:
         """``title``, ``status`` and ``body`` for a frame of distinct titles.
 

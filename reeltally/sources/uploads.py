@@ -45,7 +45,7 @@ class UploadFolder:
     in_parts: bool = False
     date_formats: Sequence[str] = ()
     quoted_line_breaks: bool = True
-    split_above: int = 512 * 1024 * 1024
+    split_above: int = 1024**3
 
     def versions(self, history: DataFrame) -> DataFrame:
         """One row per file: ``file_name``, ``etag`` and ``size_and_time``.

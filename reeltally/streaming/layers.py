@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.calendar import date_key
-from reeltally.operators.joins import lookup, lookup_repeated, stack
+from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed, stack
+from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
 from reeltally.plans.current import upsert_movies, upsert_revenue
 from reeltally.plans.silver import clean_revenue, valid_responses
@@ -43,21 +44,15 @@ def first_delivery_job(warehouse: Warehouse) -> StreamJob:
     table = first_deliveries(warehouse)
 
     def store(reports: DataFrame, label: str) -> None:
-        sightings = reports.selectExpr("id", "loaded_at", "false AS stored").unionByName(
-            table.read().selectExpr("id", "NULL AS loaded_at", "true AS stored")
-        )
         # Most ids come in a single delivery and lose no row, so only the others are looked up.
-        contested = (
-            sightings.groupBy("id")
-            .agg(
-                F.expr("bool_or(stored) AS stored"),
-                F.expr("min(loaded_at) AS earliest"),
-                F.expr("max(loaded_at) AS latest"),
-            )
-            .where("if(stored, earliest IS NOT NULL, earliest < latest)")
+        resent = (
+            reports.groupBy("id")
+            .agg(F.expr("min(loaded_at) AS earliest"), F.expr("max(loaded_at) AS latest"))
+            .where("earliest < latest")
         )
-        marked = lookup(reports, materialize(contested), "id", "left")
-        table.append(marked.where("stored IS NULL OR (NOT stored AND loaded_at = earliest)"), label)
+        unseen = rows_to_insert(reports, table.read(), ["id"])
+        marked = lookup(unseen, materialize(resent), "id", "left")
+        table.append(marked.where("earliest IS NULL OR loaded_at = earliest"), label)
 
     stream = clean_revenue(warehouse.bronze_revenue.read_stream(), "loaded_at")
     return StreamJob(warehouse, "first-deliveries", stream, store)
@@ -89,10 +84,11 @@ def fact_feed_job(warehouse: Warehouse) -> StreamJob:
     """Turn arriving reports into facts against the metadata as it stands now, or park them."""
     movies = facts_per_report(valid_responses(warehouse.bronze_movies.read()))
     movies = materialize(movies.drop("responses"))
+    known_titles = movies.select("title_jk").distinct()
 
     def store(reports: DataFrame, label: str) -> None:
         facts = lookup_repeated(reports, movies, "title_jk", times="facts")
-        unmatched = lookup(reports, movies.select("title_jk").distinct(), "title_jk", "left_anti")
+        unmatched = lookup_skewed(reports, known_titles, "title_jk", "left_anti")
         parked = unmatched.withColumn("imdb_id", F.lit(None))
         concurrently(
             warehouse.spark,
@@ -126,11 +122,11 @@ def enrichment_job(warehouse: Warehouse) -> StreamJob:
             lambda: seen_reports.append(arrivals.where("imdb_id IS NULL"), label),
             lambda: seen_answers.append(arrivals.where("imdb_id IS NOT NULL"), label),
         )
-        pairs = [lookup(seen_reports.added(label), seen_answers.read(), "title_jk")]
+        pairs = [lookup_skewed(seen_reports.added(label), seen_answers.read(), "title_jk")]
         new_answers = seen_answers.added(label)
         if not new_answers.isEmpty():
             earlier = seen_reports.read(other for other in seen_reports.labels() if other != label)
-            pairs.append(lookup(earlier, new_answers, "title_jk"))
+            pairs.append(lookup_skewed(earlier, new_answers, "title_jk"))
         timed = stack(pairs).selectExpr(
             "*", "greatest(loaded_at, answered_at) AS ready_at", "answered_at > loaded_at AS waited"
         )

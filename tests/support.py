@@ -34,11 +34,12 @@ INPUT_TABLES = {
     "reply_log": schemas.REPLY_LOG,
 }
 
-# Makes small data take the paths of large data: nothing is broadcast and most groups are hot.
+# Makes small data take the paths of large data: no broadcasts, salted joins, and most groups hot.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
     ROWS_PER_TASK_SETTING: "4",
 }
 

@@ -59,7 +59,7 @@ def asked(requests):
     return sorted(path.read_text(encoding="utf-8") for path in requests.iterdir())
 
 
-def test_spark_and_the_http_client_judge_replies_alike(spark):
+def test_spark_and_the_http_client_classify_replies_alike(spark):
     bodies = [found("tt1"), found("tt1", Error="limit"), *INVALID_BODIES, *LIMITS, *NO_OBJECTS]
     replies = [(status, body) for status in (200, 401, 403, 404, 429, 500) for body in bodies]
     rows = frame_of(spark, replies, "status int, body string").selectExpr("*", "body AS text")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.components import connected_components
 from reeltally.operators.cooccurrence import count_partners, linking_memberships, page_rank
 from reeltally.operators.history import validity_periods
-from reeltally.operators.joins import lookup, lookup_repeated
+from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed
 from reeltally.operators.merge import greatest_per_key, rows_to_insert
 from reeltally.operators.numbering import sorted_slices, with_row_number
 from reeltally.operators.ranking import exact_median, top_ranked, with_rank
@@ -48,6 +48,14 @@ def test_lookup_matches_nulls_only_on_request(any_size):
     assert rows_of(lookup(rows, table, "key", match_nulls=True)) == Counter([("a", 1), (None, 2)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join(large, scores, how):
+    rows = frame_of(large, scores, "name string, value int").repartition(5)
+    table = frame_of(large, [("a", 1), ("a", 2), ("pair", 3), (None, 4)], "name string, other int")
+    expected = rows_of(rows.join(table, "name", how))
+    assert rows_of(lookup_skewed(rows, table, "name", how)) == expected
+
+
 def test_insert_only_merge_keeps_repeats_and_null_keys(spark):
     source = [("old", 1), ("old", 2), ("new", 1), ("new", 1), ("old", None), (None, None)]
     target = [("old", 1), ("old", 1), ("old", None), (None, None)]

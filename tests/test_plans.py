@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup, lookup_repeated
+from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.ranking import top_ranked, with_rank
 from reeltally.plans import queries
@@ -15,17 +15,18 @@ from tests.support import AS_IF_LARGE, executed_plan, session_with
 
 ROWS = 30_000
 
+# Scales Spark's idea of a large partition down to these rows.
+SMALL_PARTITIONS = AS_IF_LARGE | {
+    "spark.sql.files.minPartitionNum": "8",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
-@pytest.fixture(scope="module")
-def skewed(spark):
-    """Clean revenue in which one title and one id hold a third of the rows, and count as large."""
-    small_partitions = {
-        "spark.sql.files.minPartitionNum": "8",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    session = session_with(spark, AS_IF_LARGE | small_partitions)
+
+def skewed_revenue(session):
+    """Clean revenue in which one title and one id each hold a third of the rows."""
     return session.range(0, ROWS, 1, 16).selectExpr(
         "string(if(id % 3 = 0, 0, id)) AS id",
         "string(if(id % 3 = 1, 0, id % 2000)) AS title_jk",
@@ -35,6 +36,11 @@ def skewed(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    return skewed_revenue(session_with(spark, SMALL_PARTITIONS))
+
+
 def largest_task(rows):
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().column("task")
     return max(tasks.value_counts().field("counts").to_pylist())
@@ -62,6 +68,23 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(skewed):
     assert largest_task(joined) < ROWS / 10
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.adaptive.enabled": "false"},
+        {
+            "spark.sql.shuffle.partitions": "2001",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+        },
+    ],
+)
+def test_a_hot_key_is_split_without_adaptive_execution_and_among_many_partitions(spark, settings):
+    rows = skewed_revenue(session_with(spark, SMALL_PARTITIONS | settings))
+    joined = lookup_skewed(rows, rows.select("title_jk").distinct(), "title_jk")
+    assert largest_task(joined) < ROWS / 10
+
+
 @pytest.mark.parametrize("stored_id", ["concat('other ', id)", "concat(id, '000')"])
 def test_a_hot_id_is_split_in_a_merge(skewed, stored_id):
     target = skewed.selectExpr(f"{stored_id} AS id")
