@@ -6,16 +6,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.models import queries as models
+from reeltally.plans import current
 from reeltally.plans import queries as plans
 from reeltally.plans.gold import define_ranking_view
 from reeltally.plans.silver import define_enriched_view
 from reeltally.quality import queries as quality
 from reeltally.reports import queries as reports
 from reeltally.sources.warehouse import LAYER_TABLES, Warehouse
+from reeltally.streaming import aggregates, bronze, layers
 from reeltally.streaming import queries as streaming
 
 EntryPoint = Callable[[SparkSession, str], DataFrame]
 
+_STREAMED_TABLES = (
+    bronze.accepted_calls,
+    layers.first_deliveries,
+    current.current_revenue,
+    current.current_movies,
+    layers.fed_facts,
+    layers.parked_reports,
+    layers.enriched_reports,
+    aggregates.live_ranking,
+    aggregates.weekly_revenue,
+    aggregates.theatrical_runs,
+)
+
 
 def entry_points() -> dict[str, EntryPoint]:
     """The public functions of all ``queries`` modules, each of a session and a data set folder."""
@@ -31,5 +46,7 @@ def register_views(warehouse: Warehouse) -> None:
     """Make the stored tables as they stand, and the two views, available to ``spark.sql``."""
     for name, table in warehouse.tables([*LAYER_TABLES, "load_history", "quarantine"]).items():
         table.read().createOrReplaceTempView(name)
+    for table_of in _STREAMED_TABLES:
+        table_of(warehouse).read().createOrReplaceTempView(table_of.__name__)
     define_enriched_view(warehouse)
     define_ranking_view(warehouse)

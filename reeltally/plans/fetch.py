@@ -11,6 +11,7 @@ from reeltally.functions.text import title_key
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
 from reeltally.plans.replies import ENDS_RUN, classify_replies, store_accepted
+from reeltally.session import concurrently
 from reeltally.sources.service import MetadataService
 from reeltally.sources.tables import new_label
 from reeltally.sources.warehouse import Warehouse
@@ -59,13 +60,15 @@ def fetch_metadata(warehouse: Warehouse, service: MetadataService) -> Fetch:
     reached = replies if end is None else replies.where(F.col("title") < end.title)
 
     label = new_label()
-    store_accepted(warehouse, reached, label)
-    counts = reached.selectExpr("count_if(verdict = 'insert')", "count_if(verdict = 'skip')")
+    tally = reached.selectExpr("count_if(verdict = 'insert')", "count_if(verdict = 'skip')")
+    counts, _ = concurrently(
+        warehouse.spark, tally.first, lambda: store_accepted(warehouse, reached, label)
+    )
     if end is None:
-        fetch = Fetch(label, COMPLETED, *counts.first())
+        fetch = Fetch(label, COMPLETED, *counts)
     else:
         outcome = STOPPED if end.verdict == "stop" else FAILED
-        fetch = Fetch(label, outcome, *counts.first(), end.title, end.status)
+        fetch = Fetch(label, outcome, *counts, end.title, end.status)
     log.info("metadata fetch %s", fetch)
     return fetch
 

@@ -38,6 +38,7 @@ def test_from_files_to_the_dashboard(command, warehouse, uploads, tmp_path):
 
     command("stream", *root, "weekly-revenue")
     assert rows_of(weekly_revenue(warehouse).read(), "total_revenue") == {(1234,): 1}
+    assert "2024-01-01" in command("sql", *root, "SELECT week_start FROM weekly_revenue")
     command("reset", *root, "silver")
     assert warehouse.fact_revenue.read().isEmpty() and warehouse.bronze_revenue.read().count() == 2
 
