@@ -204,9 +204,10 @@ def _beside_movie(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver and the gold star schema; the stored facts with their movie's id and title."""
+    """Build gold and its silver inputs; the stored facts with their movie's id and title."""
     warehouse = Dataset(spark, folder).warehouse()
-    build_layers(warehouse)
+    silver.merge_silver(warehouse, names=gold.GOLD_INPUTS)
+    gold.build_gold(warehouse)
     return _beside_movie(warehouse.fact_revenue.read(), warehouse).selectExpr(
         "revenue_id", "date_key", "movie_key", "imdb_id", "title", "revenue", "theaters"
     )

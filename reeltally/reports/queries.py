@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.operators.reuse import materialize
-from reeltally.plans.chain import build_layers
+from reeltally.plans.gold import GOLD_INPUTS, build_gold
 from reeltally.plans.queries import (
     movie_ranking,
     silver_movies_clean,
@@ -11,6 +11,7 @@ from reeltally.plans.queries import (
     silver_revenue_clean,
 )
 from reeltally.plans.ranking import RANKED_BY, movie_figures
+from reeltally.plans.silver import merge_silver
 from reeltally.plans.totals import YEARLY_REVENUE, DerivedFacts
 from reeltally.reports import dashboard, estimates, market, people, periods, ratings, titles
 from reeltally.sources.dataset import Dataset
@@ -32,8 +33,9 @@ def ranking_dashboard(
 ) -> DataFrame:
     """Build the layers; the dashboard's page for one setting, read from the gold ranking view."""
     dashboard.check_table_size(rows)
-    ranking_view = build_layers(Dataset(spark, folder).warehouse())
-    return dashboard.open_page(ranking_view, choice, rows).table_with_figures()
+    warehouse = Dataset(spark, folder).warehouse()
+    merge_silver(warehouse, names=GOLD_INPUTS)
+    return dashboard.open_page(build_gold(warehouse), choice, rows).table_with_figures()
 
 
 def distributor_choices(spark: SparkSession, folder: str) -> DataFrame:
