@@ -80,34 +80,52 @@ def rate_documents(
 def with_site_rates(rows: DataFrame, value: Column, stored: DataFrame | None = None) -> DataFrame:
     """Add ``host_rate`` and ``path_rate``: posterior means of ``value`` without the row itself.
 
-    The rows have a ``host`` and a ``path``. The path's rate starts from that of the host's other
-    paths, so that no row counts twice. ``stored`` may hold the same rows in a form that is cheaper
-    to read.
+    The rows have a ``host`` and a ``path``. ``stored`` may hold the same rows in a form that is
+    cheaper to read.
     """
     own = value.cast("double")
-    sums = F.count("*").alias("n"), F.sum(own).alias("total"), F.sum(own * own).alias("squares")
-    rolled_up = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
-    paths = settle((rows if stored is None else stored).groupBy("host", "path").agg(*sums))
-    hosts = settle(paths.groupBy("host").agg(*rolled_up))
-    overall = hosts.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
-    host_prior, path_prior = _prior_strength(hosts, []), _prior_strength(paths, ["host"])
-
-    def shrunk(total: Column, n: Column, rate: Column | float, strength: float) -> Column:
-        return (total + rate * strength) / (n + strength)
-
-    of_host = hosts.selectExpr("host", "n AS host_n", "total AS host_total")
-    of_path = paths.selectExpr("host", "path", "n AS path_n", "total AS path_total")
-    sites = settle(lookup(of_path, of_host, "host", match_nulls=True))
-    figures = ["host_n", "host_total", "path_n", "path_total"]
-    host_n, host_total, path_n, path_total = map(F.col, figures)
-    elsewhere = shrunk(host_total - path_total, host_n - path_n, overall, host_prior)
+    sites, path_prior = _sites(rows if stored is None else stored, own)
+    figures = ["path_n", "path_total", "elsewhere", "certainty"]
+    path_n, path_total, elsewhere, certainty = map(F.col, figures)
+    n, total = path_n - 1, path_total - own
+
+    # The path may differ from its host, and the host from what its other paths suggest.
+    strength = 1 / (1 / path_prior + 1 / certainty)
+    say = path_prior / (n + path_prior)
     rates = {
-        "host_rate": shrunk(host_total - own, host_n - 1, overall, host_prior),
-        "path_rate": shrunk(path_total - own, path_n - 1, elsewhere, path_prior),
+        "host_rate": (certainty * elsewhere + say * total) / (certainty + say * n),
+        "path_rate": (strength * elsewhere + total) / (strength + n),
     }
     return lookup(rows, sites, ["host", "path"], match_nulls=True).withColumns(rates).drop(*figures)
 
 
+def _sites(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
+    """Each path's sums, and the strength of a host's rate as the prior of its paths.
+
+    ``elsewhere`` is the host's rate as the global one and its other paths suggest, and is worth
+    ``certainty`` documents. However large a path is, it has no more say than that strength.
+    """
+    sums = F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(value**2).alias("squares")
+    paths = settle(rows.groupBy("host", "path").agg(*sums))
+    hosts = paths.groupBy("host").agg(*(F.sum(name).alias(name) for name in paths.columns[2:]))
+    overall = paths.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
+    host_prior, path_prior = _prior_strength(hosts, []), _prior_strength(paths, ["host"])
+
+    say = path_prior / (F.col("n") + path_prior)
+    votes, approval = say * F.col("n"), say * F.col("total")
+    polls = paths.groupBy("host").agg(F.sum(votes).alias("votes"), F.sum(approval).alias("approval"))
+    certainty = F.col("votes") - votes + host_prior
+    sites = lookup(paths, polls, "host", match_nulls=True).select(
+        "host",
+        "path",
+        F.col("n").alias("path_n"),
+        F.col("total").alias("path_total"),
+        ((F.col("approval") - approval + host_prior * overall) / certainty).alias("elsewhere"),
+        certainty.alias("certainty"),
+    )
+    return settle(sites), path_prior
+
+
 def _prior_strength(sites: DataFrame, parent: list[str]) -> float:
     """The variance within sites over that between the sites of a parent, as in one-way ANOVA."""
     parents = sites.groupBy(*parent).agg(
@@ -117,7 +135,8 @@ def _prior_strength(sites: DataFrame, parent: list[str]) -> float:
         F.expr("count(*) - 1 AS between_freedom"),
         F.expr("sum(n) - sum(double(n) * n) / sum(n) AS weight"),
     )
-    within, within_freedom, between, between_freedom, weight = parents.groupBy().sum().first()
+    totals = parents.drop(*parent).groupBy().sum().first()
+    within, within_freedom, between, between_freedom, weight = totals
     if not within_freedom or not weight:
         return _STRONGEST_PRIOR
     noise = within / within_freedom
