@@ -3,7 +3,8 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from contextlib import contextmanager
+from functools import partial, wraps
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,14 @@ from pyspark.sql.types import StructType
 from reeltally.llm.arrays import portions
 from reeltally.operators.reuse import materialize
 from reeltally.session import shuffle_partitions
+from reeltally.sources.scratch import scratch_folder, scratch_scope
 
 # The text that a task works on at a time. Its working memory is some twenty times as much.
 CHUNK_BYTES = 1 << 20
 
+# The 64-bit words of the bitmap that marks wanted ids, and so the most rows that it broadcasts.
+_SIEVE_WORDS = 1 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = dict[str, np.ndarray | pa.Array | list]
@@ -56,13 +61,37 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would keep those until some later garbage collection, so that a job of several steps
     would need the disk of all its shuffles at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store its result, and remove what it has stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "result")
+        with scratch_scope(spark):
+            result = step(rows, *arguments)
+            with _freeing_shuffles(spark):
+                result.write.parquet(folder)
+        return spark.read.schema(result.schema).parquet(folder)
+
+    return run
+
+
+def join_few(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """An inner join on ``doc_id`` to a stored frame that has a small share of all ids.
+
+    The wanted ids are hashed into a bitmap of bounded size, which keeps the other texts out of the
+    shuffle. The more ids there are, the more texts it lets through for the join to drop.
+    """
+    word = F.pmod(F.xxhash64(F.shiftright("doc_id", 6)), _SIEVE_WORDS)
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return texts.join(F.broadcast(sieve), marked, "left_semi").join(wanted, "doc_id")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -142,6 +171,16 @@ def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

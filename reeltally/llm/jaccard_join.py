@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm import arrays, corpus
-from reeltally.llm.corpus import Columns, numbers, settle
+from reeltally.llm.corpus import Columns, numbers, settle, settled
 from reeltally.llm.words import Words, gram_hashes
 from reeltally.operators.components import connected_components
 from reeltally.operators.joins import lookup
@@ -52,7 +52,11 @@ def similar_documents(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    texts = corpus.texts_by_id(documents)
+    return _join(corpus.texts_by_id(documents), shingle_words, percent, block_rows)
+
+
+@settled
+def _join(texts: DataFrame, shingle_words: int, percent: int, block_rows: int) -> DataFrame:
     members = _equal_sets(texts, shingle_words)
     hopeful = _rows_in_reach(texts, members, shingle_words, percent)
     rows = _in_blocks(_shared_columns(hopeful, shingle_words, percent), block_rows)
@@ -129,7 +133,7 @@ def _rows_in_reach(
     owned = owned.groupBy("doc_id").agg(F.sum("owned").alias("owned"))
     rows = members.where("doc_id = row_id AND size > 0").join(owned, "doc_id", "left")
     rows = rows.where(f"100 * (size - coalesce(owned, 0)) >= {percent} * size")
-    return texts.join(settle(rows.select("doc_id", "copies")), "doc_id")
+    return corpus.join_few(texts, settle(rows.select("doc_id", "copies")))
 
 
 def _deal_columns(chunk: pa.RecordBatch, shingle_words: int, buckets: int) -> Columns:

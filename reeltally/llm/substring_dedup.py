@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm import arrays, corpus
-from reeltally.llm.corpus import Columns, numbers, settle
+from reeltally.llm.corpus import Columns, numbers, settle, settled
 from reeltally.llm.lempel_ziv import ReferenceBlock
 from reeltally.llm.words import Words, gram_hashes
 from reeltally.operators.joins import lookup
@@ -51,12 +51,13 @@ def remove_duplicate_spans(
     """
     texts = corpus.texts_by_id(documents)
     spans = _spans(texts, window, block_words).groupBy("doc_id")
-    cuts = settle(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    cuts = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = texts.join(cuts, "doc_id", "left").select("doc_id", "text", "spans.start", "spans.end")
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
     return corpus.map_chunks(marked, _cut_out, schema)
 
 
+@settled
 def _spans(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     if window < 2:
         raise ValueError("a window must have at least two words")
@@ -70,12 +71,13 @@ def _spans(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     return in_text.selectExpr("doc_id", "start + first AS start", "start + last AS end")
 
 
+@settled
 def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     """Where the passages lie whose anchor is not unique."""
     schema = "anchor bigint, content bigint, doc_id bigint, start int, windows int"
     passages = settle(corpus.map_chunks(texts, partial(_find_passages, window=window), schema))
     repeated = settle(passages.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return settle(lookup(passages, repeated, "anchor", "left_semi"))
+    return lookup(passages, repeated, "anchor", "left_semi")
 
 
 def _find_passages(chunk: pa.RecordBatch, window: int) -> Columns:
@@ -129,7 +131,7 @@ def _excerpts(texts: DataFrame, shared: DataFrame, window: int, block_words: int
     passage = F.struct(*_WORDING, "copies", "start", "windows", F.isnotnull("count").alias("apart"))
     wanted = settle(marked.groupBy("doc_id").agg(F.collect_list(passage).alias("passages")))
     excerpts = corpus.map_chunks(
-        texts.join(wanted, "doc_id"),
+        corpus.join_few(texts, wanted),
         partial(_copy_out, window=window),
         "anchor bigint, content bigint, copies bigint, shift int, route bigint, text string",
         corpus.CHUNK_BYTES // 8,
