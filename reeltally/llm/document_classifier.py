@@ -56,7 +56,10 @@ def fit_classifiers(
     finds no evidence in any text.
     """
     known = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in names))
-    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(most_labelled)
+    # A generous draw comes first, so that the one task of the limit gets few rows.
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / float(1 << 63)
+    drawn = labels.where(lot * labels.count() <= 2 * most_labelled)
+    chosen = drawn.orderBy(lot).limit(most_labelled)
     chosen = F.broadcast(chosen.select("doc_id", known.alias("labels")))
     sample = settle(corpus.texts_by_id(documents).join(chosen, "doc_id"))
 

@@ -91,7 +91,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
 
 
 def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's ``size``, the ``row_id`` that stands for its set, and the set's ``copies``."""
+    """Each document's ``size``, the ``row_id`` that stands for its set, and its ``copies``."""
 
     def fingerprints(chunk: pa.RecordBatch) -> Columns:
         shingles, bounds = _shingle_sets(chunk["text"], shingle_words)
@@ -275,7 +275,7 @@ def _strip(row: np.ndarray, column: np.ndarray, height: int, start: int) -> np.n
 
 
 def _smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Hook each edge's greater label onto its lesser one, and shorten the paths, until all agree."""
+    """Hook each edge's greater label onto its lesser one, and shorten paths, until all agree."""
     label = np.arange(nodes)
     while (apart := label[one] != label[other]).any():
         ends = label[one[apart]], label[other[apart]]

@@ -40,7 +40,7 @@ _LEAST_SCRIPT_SHARE = 0.02
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the log probability of each n-gram slot and whether it uses each script."""
+    """For each language, the log weight of each n-gram slot and whether it uses each script."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
@@ -215,9 +215,10 @@ def _label(
     names, shown = pa.array([*model.languages, UNDETERMINED]), known[text]
     fields = [names.take(label), spans[:-1] - words.bounds[text], spans[1:] - words.bounds[text]]
     described = pa.StructArray.from_arrays(fields, ["lang", "start", "end"]).filter(shown)
+    span_bounds = np.searchsorted(text[shown], np.arange(len(chunk) + 1))
     return {
         "doc_id": chunk["doc_id"],
         "lang_pred": names.take(np.where(known, main, len(model.languages))),
         "score": known * support[np.arange(len(chunk)), main] / np.maximum(all_letters, 1),
-        "spans": arrays.to_lists(described, np.searchsorted(text[shown], np.arange(len(chunk) + 1))),
+        "spans": arrays.to_lists(described, span_bounds),
     }

@@ -15,7 +15,7 @@ from reeltally.llm import arrays
 
 @dataclass(frozen=True)
 class Trie:
-    """The pieces as a tree of bytes. Node ``i + 1`` is reached by step ``i``: 256 * parent + byte."""
+    """The pieces as a tree of bytes. Step ``i``, 256 * parent + byte, leads to node ``i + 1``."""
 
     steps: pd.Index
     piece_at: np.ndarray
@@ -41,7 +41,7 @@ class Lattice:
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, trie: Trie):
-        sizes, self.word_of_byte = np.diff(bounds), arrays.owners(bounds)
+        sizes, word_of_byte = np.diff(bounds), arrays.owners(bounds)
         self.firsts, self.lasts = (x + np.arange(len(sizes)) for x in (bounds[:-1], bounds[1:]))
         self.nodes = len(data) + len(sizes)
         depth = arrays.ranges(0, sizes)
@@ -51,10 +51,11 @@ class Lattice:
         start, node, length = np.argsort(by_depth, kind="stable"), 0, 1
         layers = {}
         while len(start):
-            node = trie.steps.get_indexer(256 * node + data[start + length - 1].astype(np.int64)) + 1
+            step = 256 * node + data[start + length - 1].astype(np.int64)
+            node = trie.steps.get_indexer(step) + 1
             piece = trie.piece_at[node]
             at, piece = start[piece >= 0], piece[piece >= 0]
-            source = at + self.word_of_byte[at]
+            source = at + word_of_byte[at]
             for first, beyond in pairwise(arrays.run_bounds(depth[at]).tolist()):
                 layers[depth[at[first]], length] = source[first:beyond], piece[first:beyond]
             goes_on = (node > 0) & (left[start] > length)

@@ -54,8 +54,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     cell = F.pmod(F.xxhash64("doc_id", "piece"), cells).alias("cell")
     dealt = pieces.select(cell, F.struct("*").alias("row"))
 
-    longest_first = Window.partitionBy("cell").orderBy(F.desc("row.length"), "row.doc_id", "row.piece")
-    ranked = dealt.withColumn("rank", F.row_number().over(longest_first) - 1)
+    by_length = Window.partitionBy("cell").orderBy(F.desc("row.length"), "row.doc_id", "row.piece")
+    ranked = dealt.withColumn("rank", F.row_number().over(by_length) - 1)
     placed = ranked.join(_best_packings(dealt, cells, capacity, evolution), ["cell", "rank"])
     filled = F.sum("row.length").over(Window.partitionBy("cell", "bin").orderBy("rank"))
     return placed.withColumn("filled", filled).select(

@@ -113,7 +113,8 @@ def _sites(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:
 
     say = path_prior / (F.col("n") + path_prior)
     votes, approval = say * F.col("n"), say * F.col("total")
-    polls = paths.groupBy("host").agg(F.sum(votes).alias("votes"), F.sum(approval).alias("approval"))
+    polls = paths.groupBy("host")
+    polls = polls.agg(F.sum(votes).alias("votes"), F.sum(approval).alias("approval"))
     certainty = F.col("votes") - votes + host_prior
     sites = lookup(paths, polls, "host", match_nulls=True).select(
         "host",

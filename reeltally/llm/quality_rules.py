@@ -62,7 +62,7 @@ REPETITIVE = Rule("repetitive", lambda m: 100 * m["n_repeat_words"] > 30 * m["n_
 STANDARD_RULES = (
     TOO_SHORT,
     REPETITIVE,
-    Rule("odd_word_length", lambda m: ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"])),
+    Rule("word_length", lambda m: ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"])),
     Rule("many_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
     Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
     Rule("repeated_words", lambda m: 100 * m["n_echoed_words"] > 30 * m["n_words"]),

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL over ``documents`` that states what some queries return, to test them against."""
+"""Plain DuckDB SQL over ``documents`` that states what some queries return, to test them by."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_TEXT = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

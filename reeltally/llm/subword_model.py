@@ -36,7 +36,7 @@ class SubwordModel:
 
     @classmethod
     def of(cls, shares: Mapping[bytes, float], end_share: float = 1e-3) -> "SubwordModel":
-        """Pieces in proportion to their shares. A byte that is no piece is added as a rarest one."""
+        """Pieces in proportion to their shares. A byte that is no piece is added as a rare one."""
         rarest = min(shares.values(), default=1.0)
         shares = {bytes([byte]): rarest for byte in range(256)} | dict(shares)
         values = np.array(list(shares.values()))
@@ -75,7 +75,7 @@ def adapt(
         expect = partial(_expected_uses, trie=trie, weights=model.weights)
         found = corpus.map_partitions(words, expect, "piece int, uses double", _LATTICE_BYTES)
         found = found.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
-        uses = np.append(np.bincount(*numbers(found, "piece", "uses"), len(model.pieces)), 0) + prior
+        uses = np.bincount(*numbers(found, "piece", "uses"), len(prior)) + prior
         uses[-1] += counts.texts
         weights = np.log(uses / uses.sum())
         model = replace(model, weights=weights[:-1], end_weight=float(weights[-1]))

@@ -39,7 +39,8 @@ def edited(text: str, seed: object, edits: int) -> str:
     chance, words = random.Random(str(seed)), text.split(" ")
     for _ in range(edits):
         at = chance.randrange(max(len(words), 1))
-        words[at : at + 1] = chance.choice([[prose(chance.random(), 1)], [], words[at : at + 1] * 2])
+        changes = [prose(chance.random(), 1)], [], words[at : at + 1] * 2
+        words[at : at + 1] = chance.choice(changes)
     return " ".join(words)
 
 

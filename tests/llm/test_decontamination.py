@@ -33,7 +33,8 @@ def aligned_overlaps(text, item):
 
 def test_every_overlap_with_up_to_two_substitutions_is_found_and_no_other(any_size):
     items = [prose("exact", 13), prose("longer", 50), prose("dull", 40, vocabulary=2)]
-    texts = [f"{prose(n, n % 4)} {edited(items[n % 3], n, n % 7)} {prose(-n, 3)}" for n in range(60)]
+    quotes = (edited(items[n % 3], n, n % 7) for n in range(60))
+    texts = [f"{prose(n, n % 4)} {quote} {prose(-n, 3)}" for n, quote in enumerate(quotes)]
     for replaced in [*combinations(range(13), 2), *combinations(range(13), 3)]:
         words = ("other" if at in replaced else word for at, word in enumerate(items[0].split()))
         texts.append(" ".join(words))

@@ -31,7 +31,8 @@ def test_site_rates_are_closer_to_the_truth_than_own_means_or_the_global_one(spa
     assert rated[rated.host.isna()].path_rate.item() == pytest.approx(rated.label.mean())
     sites = rated.groupby(["host", "path"]).mean()
     errors = {name: ((sites[name] - sites.truth) ** 2).mean() for name in sites}
-    assert errors["path_rate"] < min(errors["host_rate"], errors["label"] / 2, sites.truth.var() / 2)
+    assert errors["path_rate"] < errors["host_rate"]
+    assert errors["path_rate"] < min(errors["label"], sites.truth.var()) / 2
 
 
 def test_the_text_decides_where_it_can_and_the_site_where_it_cannot(spark):
@@ -58,7 +59,7 @@ def test_without_labels_or_documents_nothing_is_known(spark, no_documents):
 
 
 def test_urls_give_hosts_and_sections(spark):
-    urls = ["https://WWW.Example.org/blog/2024/a?x=/y/", "http://example.org/a.html", "no url", None]
+    urls = ["https://WWW.Example.org/blog/2024/a?x=/y/", "http://example.org/a", "no url", None]
     sites = frame_of(spark, [(url,) for url in urls], "url string")
     assert rows_of(sites.select(host_of(F.col("url")), section_of(F.col("url")))) == {
         ("example.org", "blog"): 1,

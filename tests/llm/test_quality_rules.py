@@ -19,7 +19,7 @@ GOOD = prose("good", 60)
 JUNK = {
     "too_short": prose(0, 19),
     "repetitive": f"{GOOD} {GOOD}",
-    "odd_word_length": GOOD.replace(" ", "abcdefghijklm "),
+    "word_length": GOOD.replace(" ", "abcdefghijklm "),
     "many_symbols": GOOD.replace(" ", "## "),
     "repeated_lines": GOOD + "\nmenu" * 5,
     "repeated_words": " ".join(f"{word} {word}" for word in GOOD.split()),
@@ -34,7 +34,8 @@ def base_measures(text):
     words, lines = words_in(text), [line for line in (text or "").split("\n") if words_in(line)]
     windows = list(zip(*(words[skip:] for skip in range(8))))
     counts = Counter(windows)
-    repeated = {start + at for start, run in enumerate(windows) if counts[run] > 1 for at in range(8)}
+    starts = [start for start, run in enumerate(windows) if counts[run] > 1]
+    repeated = {start + at for start in starts for at in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -31,9 +31,10 @@ def folds(ids, count):
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(queries.substring_dedup, reference_sql.SUBSTRING_DEDUP_SQL, id="substrings"),
-        pytest.param(queries.jaccard_components, reference_sql.JACCARD_COMPONENTS_SQL, id="jaccard"),
+        (queries.substring_dedup, reference_sql.SUBSTRING_DEDUP_SQL),
+        (queries.jaccard_components, reference_sql.JACCARD_COMPONENTS_SQL),
     ],
+    ids=["substrings", "jaccard"],
 )
 def test_a_result_equals_its_sql(spark, sample, query, sql):
     connection = duckdb.connect()

@@ -13,6 +13,8 @@ from reeltally.llm.lempel_ziv import ReferenceBlock
 from reeltally.llm.substring_dedup import duplicate_spans, remove_duplicate_spans
 from tests.llm.corpora import by_id, corpus_of, edited, odd_rows, prose, results, words_in
 
+PASSAGES = st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=25), min_size=1)
+
 
 def covered_places(sequences, window):
     def windows(words):
@@ -31,7 +33,7 @@ def block_of(passages):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=25), min_size=1), st.integers(2, 6))
+@given(PASSAGES, st.integers(2, 6))
 def test_long_factors_and_boundary_checks_cover_exactly_the_repeats(passages, least):
     found = [set() for _ in passages]
     for passage, start, end in zip(*block_of(passages).repeats(least)):
@@ -41,7 +43,7 @@ def test_long_factors_and_boundary_checks_cover_exactly_the_repeats(passages, le
 
 def test_a_repeat_that_the_greedy_parse_cuts_in_two_is_found_at_the_boundary():
     block = block_of([[1, 2, 3, 4, 5], [1, 2, 3], [2, 3, 4, 5]])
-    assert [(start, end) for text, start, end in zip(*block.parse()) if text == 0] == [(0, 3), (3, 5)]
+    assert sorted(zip(*block.parse())) == [(0, 0, 3), (0, 3, 5), (1, 0, 3), (2, 0, 4)]
     assert sorted(zip(*block.repeats(4))) == [(0, 1, 5), (2, 0, 4)]
 
 
