@@ -5,6 +5,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_FEW_ENTRIES = 4
+
 
 @lru_cache(maxsize=8)
 def _hadoop(spark: SparkSession):
@@ -41,10 +43,14 @@ def size_of(spark: SparkSession, path: str) -> int:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    entries = system.listStatus(location)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    entries = system.listStatus(location) if system.exists(location) else []
+    if len(entries) <= _FEW_ENTRIES:
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    # Fetched as one text, "{path,path}", since a call into the JVM costs more than listing a file.
+    apache = spark._jvm.org.apache
+    paths = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+    parent = entries[0].getPath().getParent().toString().rstrip("/")
+    return sorted(f",{paths[1:-1]}".split(f",{parent}/")[1:])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -85,9 +91,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
+    return read_head(spark, path, 1024**2).decode()
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all if it has fewer."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()

@@ -7,8 +7,8 @@ A table is an ordinary partitioned Parquet folder::
 
 Spark writes a batch under a hidden name, and one rename makes it visible. A write whose label is
 already there does nothing, which is what lets a stopped job or a replayed stream batch run again.
-Replacing the content starts the next version and deletes nothing, so a frame that was read earlier
-stays valid. A table has one writer at a time.
+Replacing the content starts the next version, so a frame that was read earlier stays valid. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +57,9 @@ class Bookmark(NamedTuple):
     own: int = 0
 
 
+Bookmarks = Mapping[str, Bookmark]
+
+
 class Increment(NamedTuple):
     """A table cut at a bookmark. ``old`` is None if the table has to be read from its start."""
 
@@ -72,6 +75,9 @@ class Table:
     ``inherited`` lists batches that are stored elsewhere. They are read in place and, like all
     batches, must never change. A batch of a table that ``follows`` another counts only once the
     other has a batch with the same label, so that one rename commits both.
+
+    A table that is replaced all the time should be ``tidy``. Of the versions that this object has
+    written, it then keeps the current one and, for readers that are under way, the one before.
     """
 
     spark: SparkSession
@@ -79,6 +85,8 @@ class Table:
     schema: StructType
     inherited: Sequence[DataFrame] = ()
     follows: Table | None = None
+    tidy: bool = False
+    _written: list[str] = field(default_factory=list, init=False)
 
     def create(self) -> None:
         """Create the table if it is missing, and refuse one that was declared differently."""
@@ -89,6 +97,11 @@ class Table:
         elif (stored := files.read_text(self.spark, schema_file)) != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
 
+    def version(self) -> int:
+        """Counts up from 1 whenever the table is replaced or cleared."""
+        names = map(_VERSION.fullmatch, files.list_names(self.spark, self.path))
+        return max((int(name[1]) for name in names if name), default=1)
+
     def labels(self) -> list[str]:
         """The labels of the batches that make up the table now, oldest first."""
         if self.follows is None:
@@ -108,7 +121,7 @@ class Table:
     def since(self, seen: Bookmark | None) -> Increment:
         """The rows that a reader with this bookmark has seen, and those that it hasn't."""
         inherited, labels = self._inherited(), self.labels()
-        end = Bookmark(self._version(), len(inherited), len(labels))
+        end = Bookmark(self.version(), len(inherited), len(labels))
         if seen is None or seen.version != end.version:
             return Increment(None, self.read(labels), end)
         old = stack([*inherited[: seen.inherited], self.added(*labels[: seen.own])])
@@ -132,27 +145,22 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The appended rows as a stream. A batch is never spread over several micro-batches."""
+        if self._inherited():
+            raise ValueError(f"a stream would miss the rows that {self.path} inherits; append them")
         reader = files.stream_reader(self.spark).schema(self.schema)
         return reader.parquet(f"{self._content()}/batch=*")
 
     def append(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        bookmarks: Mapping[str, Bookmark] | None = None,
+        self, rows: DataFrame, label: str | None = None, bookmarks: Bookmarks | None = None
     ) -> None:
         """Add rows, and bookmarks with them, unless a write with this label has finished before."""
-        if self.has(label):
-            return
-        draft = self.write_draft(rows)
-        if bookmarks:
-            files.write_text(self.spark, f"{draft}/{_BOOKMARKS_FILE}", json.dumps(bookmarks))
-        self.append_draft(draft, label or new_label())
+        if not self.has(label):
+            self.append_draft(self.write_draft(rows, bookmarks), label or new_label())
 
-    def write_draft(self, rows: DataFrame) -> str:
+    def write_draft(self, rows: DataFrame, bookmarks: Bookmarks | None = None) -> str:
         """Write rows to a folder that readers don't see yet, and return it."""
         draft = self.draft_folder()
-        files.writer(schemas.conform(rows, self.schema)).parquet(draft)
+        self._write(rows, bookmarks, draft)
         return draft
 
     def append_draft(self, draft: str, label: str) -> None:
@@ -163,37 +171,56 @@ class Table:
             target = f"{self._content()}/{_batch_name(len(batches) + 1, label)}"
             files.publish(self.spark, draft, target)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole content, unless a write with this label has finished before."""
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        bookmarks: Bookmarks | None = None,
+        finished: Sequence[str] = (),
+    ) -> None:
+        """Make ``rows`` the whole content, unless a write with this label has finished before.
+
+        The labels in ``finished`` stay as empty batches, so that their writes aren't repeated.
+        """
         if self.has(label):
             return
         self.create()
         draft = self.draft_folder()
-        first_batch = f"{draft}/{_batch_name(1, label or new_label())}"
-        files.writer(schemas.conform(rows, self.schema)).parquet(first_batch)
-        self._start_version(draft, self._version() + 1)
+        for number, each in enumerate(finished, 1):
+            files.make_folder(self.spark, f"{draft}/{_batch_name(number, each)}")
+        batch = _batch_name(len(finished) + 1, label or new_label())
+        self._write(rows, bookmarks, f"{draft}/{batch}")
+        self._start_version(draft, self.version() + 1)
+        self._written.append(self._content())
+        if self.tidy and len(self._written) > 2:
+            system, superseded = files.resolve(self.spark, self._written.pop(0))
+            system.delete(superseded, True)
 
     def clear(self) -> None:
         """Replace the table, however it was declared before, by an empty one."""
-        self._start_version(self.draft_folder(), self._version() + 1)
+        self._start_version(self.draft_folder(), self.version() + 1)
 
     def draft_folder(self) -> str:
         """A new path beside the table's content that readers pass over."""
         return f"{self.path}/_drafts/{new_label()}"
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return schemas.conform(rows, self.schema)
+
+    def _write(self, rows: DataFrame, bookmarks: Bookmarks | None, folder: str) -> None:
+        files.writer(self._stored(rows)).parquet(folder)
+        if bookmarks:
+            files.write_text(self.spark, f"{folder}/{_BOOKMARKS_FILE}", json.dumps(bookmarks))
+
     def _start_version(self, draft: str, number: int) -> None:
         files.write_text(self.spark, f"{draft}/{_SCHEMA_FILE}", self.schema.simpleString())
         files.publish(self.spark, draft, f"{self.path}/version={number}")
 
-    def _version(self) -> int:
-        names = map(_VERSION.fullmatch, files.list_names(self.spark, self.path))
-        return max((int(name[1]) for name in names if name), default=1)
-
     def _inherited(self) -> Sequence[DataFrame]:
-        return self.inherited if self.inherited and self._version() == 1 else ()
+        return self.inherited if self.inherited and self.version() == 1 else ()
 
     def _content(self) -> str:
-        return f"{self.path}/version={self._version()}"
+        return f"{self.path}/version={self.version()}"
 
     def _batches(self) -> dict[str, str]:
         content = self._content()

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.operators.joins import stack
+from reeltally.sources.bucketed import BucketedTable
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import Table
 
@@ -71,6 +72,10 @@ class Warehouse:
         """The table in ``folder`` below the root. Jobs declare their own tables with this."""
         return Table(self.spark, f"{self.root}/{folder}", schema, **options)
 
+    def bucketed_table(self, folder: str, schema: StructType, key: str) -> BucketedTable:
+        """A :meth:`table` in which a job looks up the keys of each new batch."""
+        return BucketedTable(self.spark, f"{self.root}/{folder}", schema, key=key)
+
     def tables(self, names: Iterable[str]) -> dict[str, Table]:
         """Layer tables by name."""
         return {name: getattr(self, name) for name in names}
@@ -88,10 +93,12 @@ class Warehouse:
         """Empty the tables of a layer and of the layers after it. No job ever does so by itself.
 
         The last table goes first, so that a stop leaves none that was built from lost rows.
-        Emptying bronze also forgets the load history, so that the files load again.
+        Emptying bronze also forgets the load history, so that the files load again, and makes the
+        streaming jobs refuse to run until they are started over.
         """
         first = LAYER_TABLES.index(LAYERS[layer][0])
         for table in self.tables(reversed(LAYER_TABLES[first:])).values():
             table.clear()
         if layer == "bronze":
             self.load_history.clear()
+            self.quarantine.clear()

@@ -45,6 +45,8 @@ def any_size(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +23,9 @@ from reeltally import schemas
 from reeltally.functions.documents import json_object
 from reeltally.operators.skew import ROWS_PER_TASK_SETTING
 from reeltally.sources import files
+from reeltally.sources.scratch import SHARED_FOLDER_SETTING
 from reeltally.sources.tables import Table
+from reeltally.sources.warehouse import Warehouse
 
 INPUT_TABLES = {
     "bronze_revenue": schemas.BRONZE_REVENUE,
@@ -175,6 +178,32 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def make_unreadable(*paths: Path) -> None:
+    """Overwrite files with made-up bytes, so that any job that reads them fails."""
+    for path in paths:
+        path.write_text("made unreadable for this test")
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, on leaving, holds the Spark jobs that were started inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+def warehouse_made_by(query, spark: SparkSession, folder: str, shared: Path) -> Warehouse:
+    """Run an entry point with a shared folder of its own, and open the warehouse that it made."""
+    query(session_with(spark, {SHARED_FOLDER_SETTING: str(shared)}), folder)
+    (root,) = shared.glob("*-warehouse-*")
+    return Warehouse(spark, str(root))
+
+
 class Stop(Exception):
     """Stands for the loss of the application."""
 

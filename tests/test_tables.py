@@ -13,7 +13,7 @@ from reeltally.schemas import INT, TEXT, declare
 from reeltally.session import concurrently
 from reeltally.sources.scratch import SHARED_FOLDER_SETTING, scratch_scope, shared_folder
 from reeltally.sources.tables import KeyedTable, RoutedWrite
-from tests.support import frame_of, rows_of, stopping_before
+from tests.support import executed_plan, frame_of, rows_of, stopping_before
 
 PAIRS = declare(key=TEXT, value=INT)
 
@@ -122,6 +122,24 @@ def test_upserts_replace_by_key_before_and_after_a_rewrite(table, pairs):
     assert len(table.labels()) == 2
 
 
+def test_a_tidy_table_removes_only_the_superseded_versions_that_it_wrote(warehouse, table, pairs):
+    table.replace(pairs(("by another", 0)))
+    tidy = warehouse.table("pairs", PAIRS, tidy=True)
+    for value in range(4):
+        tidy.replace(pairs(("own", value)))
+    versions = sorted(path.name[-1] for path in Path(table.path).glob("version=*"))
+    assert versions == ["1", "2", "5", "6"]
+
+
+def test_a_key_is_looked_up_in_its_own_bucket_alone(spark, warehouse, pairs):
+    table = warehouse.bucketed_table("pairs", PAIRS, "key")
+    table.append(spark.range(10_000).selectExpr("id AS key", "id AS value"))
+    near = table.read_near(pairs(("77", 0)))
+    assert ("77", 77) in rows_of(near) and near.count() < 50
+    assert "EqualTo(_bucket" in executed_plan(near)
+    assert table.read().columns == PAIRS.names
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark, pairs):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     kept = materialize(pairs(("kept", 1)))
