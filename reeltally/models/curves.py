@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.reuse import materialize
 from reeltally.reports.titles import title_days, with_age
 from reeltally.schemas import DOUBLE, INT, LONG, declare
@@ -31,14 +30,12 @@ def fit_decay(revenue: DataFrame, days: int = 56, least_points: int = 7) -> Data
 
 def run_shapes(revenue: DataFrame) -> DataFrame:
     """Each title's ``shape``: the shares of its first six weeks, a losing week counting as 0."""
-    openings = revenue.groupBy("title_jk").agg(F.expr("min(revenue_date) AS opening_date"))
     weeks = ", ".join(
-        f"double(greatest(sum(revenue) FILTER (WHERE week = {week}), 0))"
+        f"double(greatest(sum(day_revenue) FILTER (WHERE age DIV 7 = {week}), 0))"
         for week in range(SHAPE_WEEKS)
     )
     return (
-        lookup_skewed(revenue, materialize(openings), "title_jk")
-        .withColumn("week", F.expr("datediff(revenue_date, opening_date) DIV 7"))
+        with_age(title_days(revenue))
         .groupBy("title_jk")
         .agg(F.expr(f"array({weeks}) AS weeks"))
         .withColumn("earned", F.expr("aggregate(weeks, 0D, (sum, week) -> sum + week)"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.models.regression import Fit, fit_and_test, training_median
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.reuse import materialize
 from reeltally.reports.titles import with_age
 
@@ -63,8 +63,9 @@ def fit_theaters(revenue: DataFrame, test_day: int = 15) -> Fit:
     )
     usable = reports.where("theaters IS NULL OR theaters > 0")
     own_columns = ["id", "title_jk", "revenue_date", "revenue", "theaters"]
+    day = ["title_jk", "revenue_date"]
     cases = materialize(
-        lookup(usable, _nearest_other_day(reports), ["title_jk", "revenue_date"]).selectExpr(
+        lookup_skewed(usable, _nearest_other_day(reports), day).selectExpr(
             *own_columns,
             "training",
             "actual",

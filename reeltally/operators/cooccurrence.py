@@ -4,10 +4,12 @@ A team of n members stands for n squared links. These operators work on the memb
 distinct rows of ``team`` and ``member``, with the ``team_size``, which is at least 2.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup, stack
+from reeltally.operators.joins import hot_keys, lookup, lookup_skewed, stack
 from reeltally.operators.reuse import materialize
 
 # The most members that a team may have for its links to be listed one by one.
@@ -20,39 +22,58 @@ def linking_memberships(memberships: DataFrame) -> DataFrame:
     """From distinct rows of ``team`` and ``member``, the input of the other operators."""
     memberships = materialize(memberships)
     sizes = memberships.groupBy("team").agg(F.expr("count(*) AS team_size"))
-    return materialize(lookup(memberships, sizes.where("team_size > 1"), "team"))
+    return materialize(lookup_skewed(memberships, sizes.where("team_size > 1"), "team"))
 
 
 def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``member`` and ``score``: PageRank with links weighted by the number of shared teams.
 
     In each iteration a member pays its score, divided by its total link weight, into each of its
-    teams and receives every team's whole pot. That includes its own payments, which a private pot
-    per member takes back. The work is linear in the memberships.
+    teams and receives every team's whole pot, less its own payment. The work is linear in the
+    memberships. The iterations between two writes share one shuffle of those by member and one by
+    team, in which hot members and teams are salted.
     """
     members = memberships.groupBy("member").agg(
         F.expr("sum(team_size - 1) AS strength"), F.expr("count(*) AS teams")
     )
-    team_pots = lookup(memberships, members, "member").selectExpr(
+    # A private pot for each member takes its own payments back.
+    team_pots = lookup_skewed(memberships, members, "member").selectExpr(
         "member", "team AS pot", "false AS private", "1D / strength AS pays", "1D AS receives"
     )
     private_pots = members.selectExpr("member", "member", "true", "1D / strength", "-1D * teams")
     flows = materialize(team_pots.union(private_pots))
     everyone = flows.where("private")
     even_share = 1 / max(everyone.count(), 1)
+    by_member, by_pot = (_joining(flows, keys) for keys in (["member"], ["pot", "private"]))
 
     payment = F.expr("sum(score * pays) AS amount")
     income = (1 - damping) * even_share + damping * F.expr("sum(amount * receives)")
     scores = everyone.select("member", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        pots = lookup(flows, scores, "member").groupBy("pot", "private").agg(payment)
-        received = lookup(flows, pots, ["pot", "private"])
-        scores = received.groupBy("member").agg(income.alias("score"))
+        pots = by_member(scores).groupBy("pot", "private").agg(payment)
+        scores = by_pot(pots).groupBy("member").agg(income.alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
     return scores
 
 
+def _joining(flows: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Joins tables with one row per key to the flows, always through the same shuffle of those."""
+    hot = F.broadcast(materialize(hot_keys(flows, keys, "salts")))
+    # Said outright, or each join would add its own null checks and Spark would see other shuffles.
+    flows = flows.where("member IS NOT NULL AND pot IS NOT NULL AND private IS NOT NULL")
+    if hot.isEmpty():
+        return lambda table: flows.join(table, keys)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, keys, "left").fillna(1, "salts")
+        return marked.withColumn("salt", F.expr(salt)).drop("salts")
+
+    scattered = salted(flows, "pmod(xxhash64(member, pot), salts)")
+    every_salt = "explode(sequence(0L, salts - 1))"
+    return lambda table: scattered.join(salted(table, every_salt), [*keys, "salt"])
+
+
 def count_partners(memberships: DataFrame, small_team: int = SMALL_TEAM) -> DataFrame:
     """``member`` and ``partners``: the exact number of other members that share a team with it.
 

@@ -71,3 +71,20 @@ def _changes_in_slices(states: DataFrame, key: str) -> DataFrame:
         "int(shift + version) AS version",
         "coalesce(valid_to, next_change) AS valid_to",
     )
+
+
+def in_force_on(
+    days: DataFrame, periods: DataFrame, key: str, day: str, values: Sequence[str]
+) -> DataFrame:
+    """Add the ``values`` of the key's validity period that holds at the start of the ``day``.
+
+    They are null before the first period. Periods are reduced to the last that takes effect on
+    each day and sorted in among the days, so the work is the sum of both, not their product. For
+    distinct keys and days, a key's window is bounded by the calendar.
+    """
+    effective = F.expr("date(valid_from - INTERVAL 1 MICROSECOND) + 1").alias(day)
+    latest = F.max_by(F.struct(*values), "valid_from").alias("_state")
+    changes = periods.groupBy(key, effective).agg(latest)
+    events = days.withColumn("_asked", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    state = F.last("_state", ignorenulls=True).over(Window.partitionBy(key).orderBy(day, "_asked"))
+    return events.withColumn("_state", state).where("_asked").select(*days.columns, "_state.*")

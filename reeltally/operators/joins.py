@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.reuse import materialize
 from reeltally.session import shuffle_partitions, splits_skewed_joins
 
 # The most copies that are made of a row in one place.
@@ -41,27 +40,38 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def lookup_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_skewed(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A :func:`lookup` for stored rows with hot keys, which stays parallel in any session.
 
     Where Spark wouldn't split the join by itself, the keys are counted and salted: a key is spread
     over as many partitions as its rows would fill, and its rows of ``table`` are copied to each.
+    Like any join, this starts no job until its result is needed.
     """
-    spark = rows.sparkSession
-    if splits_skewed_joins(spark):
-        return lookup(rows, table, key, how)
-    sizes = materialize(rows.groupBy(key).agg(F.expr("count(*) AS _rows")))
-    even_share = sizes.agg(F.sum("_rows")).scalar() / shuffle_partitions(spark)
-    spread = sizes.select(key, F.ceil(F.col("_rows") / even_share).alias("_salts"))
-    # Each of these keys has more than a partition's share, so they are fewer than the partitions.
-    hot = F.broadcast(materialize(spread.where("_salts > 1")))
+    if splits_skewed_joins(rows.sparkSession):
+        return lookup(rows, table, keys, how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    hot = hot_keys(rows, keys, "_salts")
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return lookup(side, hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        marked = lookup(side, hot, keys, "left", match_nulls=True)
+        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
     scattered = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
     copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return lookup(scattered, copied, [key, "_salt"], how).drop("_salt")
+    return lookup(scattered, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The keys with more than a partition's share of the rows, and how many partitions they fill.
+
+    They are fewer than the partitions, and so are marked for broadcast.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    even_share = rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession)
+    spread = sizes.select(*keys, F.ceil(F.col("_rows") / even_share).alias(name))
+    return F.broadcast(spread.where(F.col(name) > 1))
 
 
 def lookup_repeated(rows: DataFrame, table: DataFrame, key: str, times: str) -> DataFrame:

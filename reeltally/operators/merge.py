@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup, stack
+from reeltally.operators.joins import lookup, lookup_skewed, stack
 from reeltally.operators.reuse import materialize
 
 
@@ -17,7 +17,8 @@ def _common_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     """
     if target.isEmpty():
         return None
-    matched = lookup(target.select(*keys), source.select(*keys).distinct(), keys, "left_semi")
+    offered = source.select(*keys).distinct()
+    matched = lookup_skewed(target.select(*keys), offered, keys, "left_semi")
     common = materialize(matched.distinct())
     return None if common.isEmpty() else common
 
@@ -29,7 +30,7 @@ def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     in it matches nothing, so its row is inserted by every merge that sees it.
     """
     common = _common_keys(source, target, keys)
-    return source if common is None else lookup(source, common, keys, "left_anti")
+    return source if common is None else lookup_skewed(source, common, keys, "left_anti")
 
 
 def with_rivals(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def with_rivals(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Da
     common = _common_keys(source, target, keys)
     if common is None:
         return source
-    return source.unionByName(lookup(target, common, keys, "left_semi"))
+    return source.unionByName(lookup_skewed(target, common, keys, "left_semi"))
 
 
 def greatest_per_key(

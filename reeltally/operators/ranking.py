@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup
@@ -10,6 +10,9 @@ from reeltally.operators.numbering import number_in_parallel
 from reeltally.operators.reuse import materialize
 from reeltally.operators.skew import split_by_group_size
 
+# Numbers within about one percent of each other share a band.
+_BANDS_PER_DOUBLING = 64
+
 
 def _rank(value: str, by: Sequence[str]) -> Column:
     return F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
@@ -54,6 +57,28 @@ def with_rank(
     return split_by_group_size(rows, by, ordinary=in_one_task, hot=in_parallel, bound=bound)
 
 
+def with_lazy_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """:func:`with_rank` over all rows by a whole number, in parallel and without starting a job.
+
+    The distinct values fall into bands by their logarithm, some 16,000 at most. The rows ahead of
+    a value are those of the higher bands and those of the greater values in its own.
+    """
+    # Every use below needs all of this shuffle, so Spark computes the rows only once.
+    rows = rows.repartition(*rows.columns)
+    size = F.floor(F.log2(F.abs(value).cast("double") + 1) * _BANDS_PER_DOUBLING)
+    values = rows.groupBy(value).agg(F.expr("count(*) AS _rows"))
+    values = values.withColumn("_band", (F.signum(value) * size).cast("int"))
+
+    def ahead(window: WindowSpec) -> Column:
+        return F.sum("_rows").over(window) - F.col("_rows")
+
+    bands = values.groupBy("_band").agg(F.expr("sum(_rows) AS _rows"))
+    bands = bands.select("_band", ahead(Window.orderBy(F.desc("_band"))).alias("_higher"))
+    rank = F.col("_higher") + ahead(Window.partitionBy("_band").orderBy(F.desc(value))) + 1
+    banded = lookup(values, F.broadcast(bands), "_band", match_nulls=True)
+    return lookup(rows, banded.select(value, rank.alias(name)), value, match_nulls=True)
+
+
 def top_ranked(rows: DataFrame, value: str, name: str, by: Sequence[str], top: int) -> DataFrame:
     """The rows with a rank up to ``top`` in their group, ties at the edge included.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.functions.calendar import date_key
-from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed
+from reeltally.operators.joins import lookup, lookup_repeated
 from reeltally.operators.numbering import with_row_number
 from reeltally.operators.reuse import materialize
 
@@ -38,10 +38,24 @@ def with_movie_keys(
 
 
 def date_rows(revenue: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per day on which a title with metadata had revenue. This is no full calendar."""
-    known = movies.select("title_jk").distinct()
-    enriched = lookup_skewed(revenue, known, "title_jk", "left_semi")
-    days = enriched.selectExpr("revenue_date AS full_date").distinct()
+    """One row per day on which a title with metadata had revenue. This is no full calendar.
+
+    Before any shuffle, a title's reports shrink to one bitmap for every 512 days.
+    """
+    words = [f"word{index}" for index in range(8)]
+    bits = (
+        F.expr(f"bit_or(if(day >> 6 & 7 = {index}, 1L << (day & 63), 0)) AS {word}")
+        for index, word in enumerate(words)
+    )
+    dated = revenue.selectExpr("title_jk", "unix_date(revenue_date) AS day")
+    played = dated.groupBy("title_jk", F.expr("day >> 9 AS span")).agg(*bits)
+    known = played.join(movies.select("title_jk").distinct(), "title_jk")
+    spans = known.groupBy("span").agg(F.array(*map(F.bit_or, words)).alias("words"))
+    days = (
+        spans.selectExpr("*", "explode(sequence(0, 511)) AS day")
+        .where("bit_get(words[day >> 6], day & 63) = 1")
+        .selectExpr("date_from_unix_date(span * 512 + day) AS full_date")
+    )
     return days.withColumn("date_key", date_key("full_date")).selectExpr(
         "date_key",
         "full_date",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.functions.measures import ratio, total
 from reeltally.operators.joins import lookup
-from reeltally.operators.ranking import with_rank
+from reeltally.operators.ranking import with_lazy_rank
 from reeltally.plans.totals import YEARS, Facts
 
 # Dimension rows that agree in these columns share one row of the ranking.
@@ -28,12 +28,9 @@ def movie_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def rank_totals(totals: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """The ranking, from yearly fact totals that carry the ``RANKED_BY`` columns.
-
-    ``bound`` is a stored table with a row for every movie, if there is one.
-    """
-    ranked = with_rank(movie_figures(totals), "total_revenue", "revenue_rank", bound=bound)
+def rank_totals(totals: DataFrame) -> DataFrame:
+    """The ranking, from yearly fact totals that carry the ``RANKED_BY`` columns. Starts no job."""
+    ranked = with_lazy_rank(movie_figures(totals), "total_revenue", "revenue_rank")
     return ranked.selectExpr(*schemas.RANKING.names)
 
 
@@ -67,4 +64,4 @@ def rank_without_double_counting(reports: DataFrame, responses: DataFrame) -> Da
         F.expr("sum(row_count) AS reports"),
         F.sum(YEARS.days).alias("days_in_data"),
     )
-    return with_rank(movies, "total_revenue", "revenue_rank")
+    return with_lazy_rank(movies, "total_revenue", "revenue_rank")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.calendar import LATE_AFTER_DAYS, RUN_GAP_DAYS, days_until
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.reuse import materialize
 from reeltally.plans.silver import IS_COMPLETE
 
@@ -32,7 +32,7 @@ def file_quality(bronze_revenue: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     repeats = (
-        lookup(bronze_revenue, materialize(repeated_ids), "id")
+        lookup_skewed(bronze_revenue, materialize(repeated_ids), "id")
         .groupBy("source_file")
         .agg(
             F.expr("count_if(loaded_at > first_loaded_at) AS resent_rows"),
@@ -65,11 +65,11 @@ def corrections_ignored(bronze_revenue: DataFrame) -> DataFrame:
         )
         .where("changed")
     )
-    suspects = materialize(lookup(reports, materialize(changed_ids), "id"))
+    suspects = materialize(lookup_skewed(reports, materialize(changed_ids), "id"))
     originals = suspects.where("loaded_at = first_loaded_at").select("id", "revenue").distinct()
-    corrections = lookup(suspects, originals, ["id", "revenue"], "left_anti")
+    corrections = lookup_skewed(suspects, originals, ["id", "revenue"], "left_anti")
     first_revenue = originals.groupBy("id").agg(F.expr("max(revenue) AS first_revenue"))
-    return lookup(corrections, first_revenue, "id").select(
+    return lookup_skewed(corrections, first_revenue, "id").select(
         "id",
         "source_file",
         "revenue",
@@ -82,11 +82,11 @@ def corrections_ignored(bronze_revenue: DataFrame) -> DataFrame:
 def reports_under_several_ids(revenue: DataFrame) -> DataFrame:
     """Clean reports that agree in everything but their id, so that no merge on id catches them."""
     content = ("title_jk", "revenue_date", "revenue", "theaters", "distributor")
-    identified = revenue.where("id IS NOT NULL")
+    identified = revenue.where("id IS NOT NULL").withColumn("hash", F.xxhash64(*content))
     # Nearly all contents occur once, and are counted away before any ids are compared.
-    repeated = identified.groupBy(*content).count().where("count > 1")
+    repeated = identified.groupBy("hash").count().where("count > 1")
     return (
-        lookup(identified, materialize(repeated), content, "left_semi", match_nulls=True)
+        lookup_skewed(identified, materialize(repeated), "hash", "left_semi")
         .groupBy(*content)
         .agg(F.expr("count(DISTINCT id) AS ids"), F.expr("min(id) AS smallest_id"))
         .where("ids > 1")

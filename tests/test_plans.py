@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.cooccurrence import linking_memberships, page_rank
 from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed
 from reeltally.operators.merge import rows_to_insert
-from reeltally.operators.ranking import top_ranked, with_rank
+from reeltally.operators.ranking import top_ranked, with_lazy_rank, with_rank
 from reeltally.plans import queries
-from reeltally.plans.dimensions import fact_rows
+from reeltally.plans.dimensions import date_rows, fact_rows
 from reeltally.reports.titles import title_days
 from tests.support import AS_IF_LARGE, executed_plan, session_with
 
@@ -86,7 +87,10 @@ def test_a_hot_key_is_split_without_adaptive_execution_and_among_many_partitions
 
 
 @pytest.mark.parametrize("stored_id", ["concat('other ', id)", "concat(id, '000')"])
-def test_a_hot_id_is_split_in_a_merge(skewed, stored_id):
+@pytest.mark.parametrize("by_spark", ["true", "false"])
+def test_a_hot_id_is_split_in_a_merge(spark, stored_id, by_spark):
+    settings = SMALL_PARTITIONS | {"spark.sql.adaptive.skewJoin.enabled": by_spark}
+    skewed = skewed_revenue(session_with(spark, settings))
     target = skewed.selectExpr(f"{stored_id} AS id")
     assert largest_task(rows_to_insert(skewed, target, ["id"])) < ROWS / 10
 
@@ -108,6 +112,39 @@ def test_a_rank_over_many_rows_is_spread_even_where_they_tie(skewed):
     assert largest_task(with_rank(skewed, "id", "rank")) < ROWS / 10
 
 
+def test_a_lazy_rank_is_spread_and_computes_its_input_once(skewed):
+    totals = skewed.selectExpr("revenue", "nullif(int(id) - 500, 7) AS total")
+    ranked = with_lazy_rank(totals, "total", "rank")
+    assert largest_task(ranked) < ROWS / 10
+    assert executed_plan(ranked).count("Range (") == 1
+    assert sorted(ranked.collect()) == sorted(with_rank(totals, "total", "rank").collect())
+
+
+def shuffled_rows(plan):
+    """The rows that all exchanges of a finished physical plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    below = sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+    if plan.nodeName() != "Exchange":
+        return below
+    return below + plan.metrics().apply("shuffleRecordsWritten").value()
+
+
+def test_the_dates_are_found_without_shuffling_the_reports(large, sample):
+    revenue = queries.silver_revenue_clean(large, sample)
+    dates = date_rows(revenue, queries.silver_movies_clean(large, sample))
+    dates.collect()
+    assert 0 < shuffled_rows(dates._jdf.queryExecution().executedPlan()) < revenue.count() / 10
+
+
+def test_page_rank_salts_a_hot_actor_and_movie_and_reuses_its_shuffles(skewed):
+    casts = linking_memberships(skewed.selectExpr("title_jk AS team", "id AS member").distinct())
+    plan = executed_plan(page_rank(casts, iterations=3, damping=0.85))
+    assert len(re.findall(r"ReusedExchange .*hashpartitioning\((member|pot).*salt", plan)) >= 4
+
+
 def test_only_each_tasks_leaders_are_shuffled_for_a_top_list(skewed):
     plan = executed_plan(top_ranked(skewed, "revenue", "rank", ["revenue_date"], top=10))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
