@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.operators.history import validity_periods
+from reeltally.operators.history import in_force_on, validity_periods
+from reeltally.operators.joins import lookup, lookup_skewed
 from reeltally.operators.merge import greatest_per_key, with_rivals
 from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import with_movie_keys
@@ -114,3 +115,16 @@ def write_score_history(warehouse: Warehouse) -> None:
     observed = greatest_per_key(answers, ["imdb_id", "loaded_at"], _SCORE_TIES)
     periods = validity_periods(observed, "imdb_id", "loaded_at", schemas.MOVIE_SCORES.names)
     score_history(warehouse).replace(periods)
+
+
+def with_scores_of_the_day(revenue: DataFrame, movies: DataFrame, history: DataFrame) -> DataFrame:
+    """Each clean report, once per movie of its title key, with the scores known as its day began.
+
+    The scores are found for the distinct days of each movie, and the reports meet a single join.
+    """
+    scores, day = ["version", *schemas.MOVIE_SCORES.names], "revenue_date"
+    links = movies.select("title_jk", "imdb_id").distinct()
+    played = materialize(lookup(revenue.select("title_jk", day).distinct(), links, "title_jk"))
+    known = in_force_on(played.select("imdb_id", day).distinct(), history, "imdb_id", day, scores)
+    scored = lookup_skewed(revenue, lookup(played, known, ["imdb_id", day]), ["title_jk", day])
+    return scored.select("id", day, "imdb_id", "revenue", *scores)

@@ -1,5 +1,7 @@
 """The gold layer: insert-only merges into the star schema, and the ranking view over it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
 from reeltally.plans.dimensions import date_rows, fact_rows, movie_attributes, with_movie_keys
-from reeltally.plans.ranking import RANKED_BY, rank_totals
+from reeltally.plans.ranking import rank_movies
 from reeltally.plans.totals import StoredFacts
 from reeltally.session import concurrently
-from reeltally.sources.tables import Increment
+from reeltally.sources.tables import Bookmarks, Increment
+from reeltally.sources.views import View
 from reeltally.sources.warehouse import MERGE_KEYS, Warehouse
 
 RANKING_VIEW = "gold_movie_ranking"
@@ -19,63 +22,94 @@ RANKING_VIEW = "gold_movie_ranking"
 GOLD_INPUTS = ("silver_revenue", "silver_movies")
 
 
-def merge_dim_movie(warehouse: Warehouse, label: str | None = None) -> None:
-    """Insert the silver movies with a new id. Stored rows keep their key and distributor."""
-    movies, stored = warehouse.silver_movies.read(), warehouse.dim_movie.read()
+def merge_dim_movie(
+    warehouse: Warehouse, label: str | None = None, movies: DataFrame | None = None
+) -> None:
+    """Insert the silver movies with a new id. Stored rows keep their key and distributor.
+
+    ``movies`` may narrow the silver movies down to those that no earlier merge has seen.
+    """
+    movies = warehouse.silver_movies.read() if movies is None else movies
+    stored, revenue = warehouse.dim_movie.read(), warehouse.silver_revenue.read()
     new_movies = rows_to_insert(movies, stored, MERGE_KEYS["dim_movie"])
-    described = movie_attributes(new_movies, warehouse.silver_revenue.read())
-    rows = with_movie_keys(described, stored, bound=movies)
+    if not stored.isEmpty():
+        revenue = _of_titles(revenue, new_movies)
+    rows = with_movie_keys(movie_attributes(new_movies, revenue), stored, bound=movies)
     stamps = dict.fromkeys(("gold_loaded_at", "gold_updated_at"), F.localtimestamp())
     warehouse.dim_movie.append(rows.withColumns(stamps), label)
 
 
 def _merge_dim_date(warehouse: Warehouse, reports: DataFrame) -> None:
-    days = date_rows(reports, warehouse.silver_movies.read())
-    new_days = days.join(warehouse.dim_date.read(), list(MERGE_KEYS["dim_date"]), "left_anti")
-    warehouse.dim_date.append(new_days)
+    # One value per calendar day, so the size is bounded whatever the revenue's.
+    stored = F.broadcast(warehouse.dim_date.read().selectExpr("full_date AS revenue_date"))
+    on_new_days = reports.join(stored, "revenue_date", "left_anti")
+    warehouse.dim_date.append(date_rows(on_new_days, warehouse.silver_movies.read()))
+
+
+def _merge_dimensions(warehouse: Warehouse, reports: DataFrame, movies: DataFrame) -> None:
+    """Merge what these silver rows add to the dimensions."""
+    merges = {
+        warehouse.dim_movie: (movies, partial(merge_dim_movie, warehouse, None)),
+        warehouse.dim_date: (reports, partial(_merge_dim_date, warehouse)),
+    }
+    steps = (
+        table.create if rows.isEmpty() else partial(merge, rows)
+        for table, (rows, merge) in merges.items()
+    )
+    concurrently(warehouse.spark, *steps)
 
 
-def _unsettled_reports(revenue: Increment, movies: Increment) -> DataFrame:
-    """The silver reports that may lack facts.
+def _of_titles(revenue: DataFrame, movies: DataFrame) -> DataFrame:
+    """The reports with the title key of one of a few movies. Without any, nothing is read."""
+    if movies.isEmpty():
+        return revenue.limit(0)
+    titles = materialize(movies.select("title_jk").distinct())
+    return lookup_skewed(revenue, titles, "title_jk", "left_semi")
 
-    Besides the new ones, these are old ones whose metadata has come only now, and those without
-    an id, which match no stored fact.
-    """
-    if revenue.old is None:
-        return revenue.new
-    found = movies.new.selectExpr("title_jk", "true AS just_found").distinct()
-    marked = lookup_skewed(revenue.old, found, "title_jk", "left")
-    waiting = marked.where("just_found OR id IS NULL").drop("just_found")
-    return revenue.new.unionByName(materialize(waiting))
+
+def _facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+    sides = (warehouse.silver_movies, warehouse.dim_movie, warehouse.dim_date)
+    facts = fact_rows(reports, *(table.read() for table in sides))
+    return facts.withColumn("gold_loaded_at", F.localtimestamp())
+
+
+def _silver_since(warehouse: Warehouse, seen: Bookmarks) -> tuple[Increment, Increment, Bookmarks]:
+    silver = {name: t.since(seen.get(name)) for name, t in warehouse.tables(GOLD_INPUTS).items()}
+    return *silver.values(), {name: increment.end for name, increment in silver.items()}
 
 
 def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
     """Merge both dimensions, then the facts of all silver reports whose id has none yet.
 
+    Besides the new reports, these can only be old ones whose metadata has come just now, and old
+    ones without an id, which match no stored fact.
+
     Each merge commits on its own, and after a stop the next call completes the rest. Once a call
     with this ``label`` has finished, another does nothing.
     """
     target = warehouse.fact_revenue
     if target.has(label):
         return
-    seen = target.bookmarks()
-    silver = {name: t.since(seen.get(name)) for name, t in warehouse.tables(GOLD_INPUTS).items()}
-    reports = _unsettled_reports(silver["silver_revenue"], silver["silver_movies"])
-    concurrently(
-        warehouse.spark,
-        lambda: merge_dim_movie(warehouse),
-        lambda: _merge_dim_date(warehouse, reports),
-    )
+    revenue, movies, bookmarks = _silver_since(warehouse, target.bookmarks())
+    unseen = revenue.new
+    if revenue.old is not None and not movies.new.isEmpty():
+        unseen = unseen.union(materialize(_of_titles(revenue.old, movies.new)))
+    _merge_dimensions(warehouse, unseen, movies.new)
 
     # A fact has its report's id, so known reports drop out before the joins multiply them.
-    facts = fact_rows(
-        rows_to_insert(reports, target.read().selectExpr("revenue_id AS id"), ["id"]),
-        warehouse.silver_movies.read(),
-        warehouse.dim_movie.read(),
-        warehouse.dim_date.read(),
-    )
-    bookmarks = {name: increment.end for name, increment in silver.items()}
-    target.append(facts.withColumn("gold_loaded_at", F.localtimestamp()), label, bookmarks)
+    known = target.read().selectExpr("revenue_id AS id")
+    reports = unseen if unseen.isEmpty() else rows_to_insert(unseen, known, ["id"])
+    if revenue.old is not None:
+        nameless = revenue.old.union(revenue.new).where("id IS NULL")
+        reports = reports.where("id IS NOT NULL").union(nameless)
+    target.append(_facts(warehouse, reports), label, bookmarks)
+
+
+def restate_facts(warehouse: Warehouse, label: str) -> None:
+    """Replace the facts by those of all silver reports. The dimensions only gain rows."""
+    revenue, movies, bookmarks = _silver_since(warehouse, {})
+    _merge_dimensions(warehouse, revenue.new, movies.new)
+    warehouse.fact_revenue.replace(_facts(warehouse, revenue.new), label, bookmarks)
 
 
 def stored_facts(warehouse: Warehouse) -> StoredFacts:
@@ -83,15 +117,12 @@ def stored_facts(warehouse: Warehouse) -> StoredFacts:
     return StoredFacts(warehouse.fact_revenue.read(), warehouse.dim_movie.read())
 
 
-def define_ranking_view(warehouse: Warehouse) -> DataFrame:
-    """Register the ranking view over the gold tables as they stand, and return it."""
-    facts = stored_facts(warehouse)
-    view = rank_totals(facts.totals(*RANKED_BY), bound=facts.dim_movie)
-    view.createOrReplaceTempView(RANKING_VIEW)
-    return view
+def ranking_view(warehouse: Warehouse) -> View:
+    """The movies ranked by the revenue in the gold tables."""
+    return View(RANKING_VIEW, lambda: rank_movies(stored_facts(warehouse)))
 
 
 def build_gold(warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Merge the star schema and return the ranking view."""
     merge_gold(warehouse, label)
-    return define_ranking_view(warehouse)
+    return ranking_view(warehouse).register()

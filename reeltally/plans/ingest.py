@@ -10,7 +10,7 @@ from reeltally import schemas
 from reeltally.functions.parsing import numeric_date, plain_number
 from reeltally.operators.reuse import materialize
 from reeltally.sources.tables import RoutedWrite, new_label
-from reeltally.sources.uploads import UploadFolder, file_names, is_one_of
+from reeltally.sources.uploads import UploadFolder, file_names, in_portions, is_one_of
 from reeltally.sources.warehouse import Warehouse
 
 # What reporters write for a missing value, quoted or not.
@@ -122,8 +122,7 @@ def load_revenue_files(
     files = materialize(mark_known_versions(uploads.versions(history), history))
     pending = file_names(files.where("NOT skipped"))
     labels = []
-    for start in range(0, len(pending), files_per_commit):
-        names = pending[start : start + files_per_commit]
+    for names in in_portions(pending, files_per_commit):
         write = write_records(warehouse, uploads.records(names), uploads.date_formats)
         labels.append(new_label())
         commit_files(warehouse, write, files.where(is_one_of(names)), labels[-1])

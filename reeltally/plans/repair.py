@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.joins import lookup
 from reeltally.plans.ingest import convert_records
+from reeltally.plans.restatement import restatements
 from reeltally.sources.warehouse import Warehouse
 
 DAY_FIRST_WITH_DOTS = ("d.M.yyyy",)
@@ -15,6 +17,13 @@ UNKNOWN_COUNTS = ("-", "N/A", "n/a")
 
 _DISPLAYED_NUMBER = r"^\$?([0-9]+|[1-9][0-9]{0,2}(,[0-9]{3})+)(\.[0-9]+)?\z"
 
+# An unquoted comma, as in $1,234, moves all later fields one place on. That shows in a seventh
+# field, or in figures that read as one number with no distributor's name after them.
+_MAY_BE_SHIFTED = r"""
+    surplus IS NOT NULL
+    OR concat_ws(',', revenue, theaters, distributor) RLIKE r'^\$?\d{1,3},\d{3}(\.\d+)?(,[\d.]+)?$'
+        AND NOT contains(revenue, ',')"""
+
 
 def _without_display_marks(field: str) -> Column:
     text = F.col(field)
@@ -25,10 +34,13 @@ def mend_rejects(rejects: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """The rejects that convert under more lenient rules, as bronze revenue rows.
 
     Numbers may have a dollar sign and commas between thousands, dates may be in ``date_formats``,
-    and an unknown theater count becomes null. An unknown revenue is never made up or blanked.
+    and an unknown theater count becomes null. An unknown revenue is never made up or blanked, and
+    a record whose fields may have shifted is left alone.
     """
     unknown = F.col("theaters").isin(*UNKNOWN_COUNTS)
-    records = rejects.select("record.*", "source_file").withColumns(
+    fields = rejects.select("record.*", "source_file", "surplus")
+    aligned = fields.where(f"({_MAY_BE_SHIFTED}) IS NOT TRUE").drop("surplus")
+    records = aligned.withColumns(
         {
             "revenue": _without_display_marks("revenue"),
             "theaters": F.when(~unknown, _without_display_marks("theaters")),
@@ -41,11 +53,18 @@ def mend_rejects(rejects: DataFrame, date_formats: Sequence[str]) -> DataFrame:
 def repair_quarantine(
     warehouse: Warehouse, date_formats: Sequence[str] = DAY_FIRST_WITH_DOTS
 ) -> DataFrame:
-    """Append the mended rejects to bronze revenue, once per load, and return the added rows."""
-    repairs = {load: f"repair-{load}" for load in warehouse.quarantine.labels()}
+    """Append the mended rejects to bronze revenue, once per load, and return the added rows.
+
+    The rejects of a file version that a restatement has withdrawn since are passed over.
+    """
+    loads = warehouse.quarantine.labels()
+    repairs = {load: f"repair-{load}" for load in loads}
     done = set(warehouse.bronze_revenue.labels())
     pending = {load: repair for load, repair in repairs.items() if repair not in done}
     for load, repair in pending.items():
-        rows = mend_rejects(warehouse.quarantine.added(load), date_formats)
+        withdrawn = warehouse.load_history.added(*restatements(loads[loads.index(load) + 1 :]))
+        withdrawn = withdrawn.selectExpr("file_name AS source_file")
+        rejects = lookup(warehouse.quarantine.added(load), withdrawn, "source_file", "left_anti")
+        rows = mend_rejects(rejects, date_formats)
         warehouse.bronze_revenue.append(rows.withColumn("loaded_at", F.localtimestamp()), repair)
     return warehouse.bronze_revenue.added(*pending.values())

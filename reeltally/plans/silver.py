@@ -14,6 +14,7 @@ from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import evaluated_once
 from reeltally.session import concurrently
+from reeltally.sources.views import View
 from reeltally.sources.warehouse import MERGE_KEYS, SILVER_TABLES, Warehouse
 
 ENRICHED_VIEW = "silver_enriched"
@@ -156,14 +157,20 @@ def merge_silver(
     concurrently(warehouse.spark, *merges)
 
 
-def define_enriched_view(warehouse: Warehouse) -> DataFrame:
-    """Register the enriched view over the silver tables as they stand, and return it."""
-    view = enrich(warehouse.silver_revenue.read(), warehouse.silver_movies.read())
-    view.createOrReplaceTempView(ENRICHED_VIEW)
-    return view
+def restate_revenue(warehouse: Warehouse, label: str) -> None:
+    """Replace silver revenue by what a first merge of all of bronze would insert."""
+    bronze = warehouse.bronze_revenue.since(None)
+    rows = clean_revenue(bronze.new).withColumn("silver_loaded_at", F.localtimestamp())
+    warehouse.silver_revenue.replace(rows, label, {"bronze_revenue": bronze.end})
+
+
+def enriched_view(warehouse: Warehouse) -> View:
+    """The silver reports beside their movies."""
+    revenue, movies = warehouse.silver_revenue, warehouse.silver_movies
+    return View(ENRICHED_VIEW, lambda: enrich(revenue.read(), movies.read()))
 
 
 def build_silver(warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Merge the three silver tables and return the enriched view."""
     merge_silver(warehouse, label)
-    return define_enriched_view(warehouse)
+    return enriched_view(warehouse).register()

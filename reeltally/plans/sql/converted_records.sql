@@ -19,6 +19,11 @@ typed AS (
         source_file,
         record_no,
         f,
+        coalesce(words[7], '') = '' AND NOT coalesce(
+            regexp_full_match(f[4], '\$?\d{1,3}')
+                AND regexp_full_match(concat_ws(',', f[5], f[6]), '\d{3}(\.\d+)?(,[\d.]+)?'),
+            false
+        ) AS fields_in_place,
         f[1] AS id,
         if(regexp_full_match(f[2], '\d{4}-\d\d?-\d\d?') AND f[2] NOT LIKE '0000%',
            try_cast(f[2] AS DATE), NULL) AS report_date,

@@ -11,7 +11,7 @@ WITH mended AS (
             FOR text IN [f[4], f[5]]
         ] AS numbers
     FROM converted_records
-    WHERE bad_field IS NOT NULL
+    WHERE bad_field IS NOT NULL AND fields_in_place
 ),
 retyped AS (
     SELECT

@@ -62,7 +62,12 @@ BRONZE_REVENUE = declare(
 BRONZE_MOVIES = declare(title=TEXT, imdb_id=TEXT, response=T.VariantType(), loaded_at=TIME)
 LOAD_HISTORY = declare(file_name=TEXT, etag=TEXT, loaded_at=TIME, size_and_time=TEXT)
 QUARANTINE = declare(
-    source_file=TEXT, record=CSV_FIELDS, bad_column=TEXT, bad_value=TEXT, loaded_at=TIME
+    source_file=TEXT,
+    record=CSV_FIELDS,
+    surplus=TEXT,
+    bad_column=TEXT,
+    bad_value=TEXT,
+    loaded_at=TIME,
 )
 
 # Silver

@@ -1,14 +1,17 @@
 """The upload folder: revenue CSV files, their versions and their records."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from reeltally import schemas
+from reeltally.operators.joins import stack
+from reeltally.operators.reuse import materialize
 from reeltally.schemas import INT, LONG, TEXT, declare
 from reeltally.sources import files
 from reeltally.sources.large_csv import records_from_lines
@@ -19,6 +22,13 @@ PART_FOLDERS = declare(file_name=TEXT, part=INT)
 # Quoting as in RFC 4180: a quote inside a quoted field is written twice.
 QUOTING = {"quote": '"', "escape": '"'}
 
+# The most file names that one scan is given as a condition.
+NAMES_PER_SCAN = 5_000
+
+# How far into a file Spark's CSV reader looks for the first line end.
+_HEAD_BYTES = 1024**2
+
+_RECORD = declare(schemas.CSV_FIELDS, surplus=TEXT)
 _LINE = declare(value=TEXT)
 _FILE = declare(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType())
 
@@ -47,64 +57,87 @@ class UploadFolder:
     quoted_line_breaks: bool = True
     split_above: int = 1024**3
 
-    def versions(self, history: DataFrame) -> DataFrame:
-        """One row per file: ``file_name``, ``etag`` and ``size_and_time``.
+    def versions(self, history: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        """One row per file, or per named file: ``file_name``, ``etag`` and ``size_and_time``.
 
         Without a manifest the etag is a checksum of the lines, so that uploading the same content
         again makes no new version. A file whose size and time are in ``history`` isn't read.
         """
+        wanted = F.lit(True) if names is None else is_one_of(names)
         if self.manifest is not None:
-            return self.manifest.selectExpr("file_name", "etag", "string(NULL) AS size_and_time")
+            listed = self.manifest.where(wanted)
+            return listed.selectExpr("file_name", "etag", "string(NULL) AS size_and_time")
         if files.size_of(self.spark, self.path) == 0:
             return schemas.empty(self.spark, VERSIONS)
         stamp = "concat(sum(length), '@', unix_millis(max(modificationTime))) AS size_and_time"
-        present = self._listing().groupBy("file_name").agg(F.expr(stamp))
+        present = self._listing().where(wanted).groupBy("file_name").agg(F.expr(stamp))
         known = history.groupBy("file_name", "size_and_time").agg(F.expr("max(etag) AS etag"))
         listed = present.join(known, ["file_name", "size_and_time"], "left").select(VERSIONS.names)
         unknown = file_names(listed.where("etag IS NULL"))
         if not unknown:
             return listed
-        checksums = (
-            self._lines(is_one_of(unknown))
-            .groupBy("file_name")
-            .agg(F.expr("concat(count(*), ':', sum(CAST(xxhash64(text) AS DECIMAL(28)))) AS sum"))
-        )
+        checksums = stack(map(self._checksums, in_portions(unknown, NAMES_PER_SCAN)))
         return listed.join(checksums, "file_name", "left").selectExpr(
             "file_name", "coalesce(etag, sum) AS etag", "size_and_time"
         )
 
-    def records(self, names: Sequence[str]) -> DataFrame:
-        """The six text fields and the ``source_file`` of the named files' records."""
-        wanted = is_one_of(names)
-        large = F.expr(f"_metadata.file_size > {self.split_above}")
-        if (
-            not self.quoted_line_breaks
-            or files.size_of(self.spark, self.path) <= self.split_above
-            or self._listing().where(wanted & large).isEmpty()
-        ):
-            return self._csv(self.spark.read, wanted)
-        fields = F.from_csv("text", F.lit(schemas.CSV_FIELDS.simpleString()), QUOTING)
-        pieced = records_from_lines(self._lines(wanted & large)).withColumn("fields", fields)
-        whole = self._csv(self.spark.read, wanted & ~large)
-        return whole.unionByName(pieced.selectExpr("fields.*", "file_name AS source_file"))
-
-    def record_stream(self) -> DataFrame:
-        """Like :meth:`records`, for every file as it arrives. A path is read only once."""
-        return self._csv(files.stream_reader(self.spark), F.lit(True))
-
-    def _csv(self, reader: DataFrameReader | DataStreamReader, wanted: Column) -> DataFrame:
-        options = {"header": True, "multiLine": self.quoted_line_breaks, **QUOTING}
-        records = self._scan(reader.format("csv").options(**options), schemas.CSV_FIELDS)
-        fields = schemas.CSV_FIELDS.names
-        return records.where(wanted).selectExpr(*fields, "file_name AS source_file")
+    def records(self, names: Sequence[str], paths: Sequence[str] | None = None) -> DataFrame:
+        """The text fields and the ``source_file`` of the named files' records.
 
-    def _lines(self, wanted: Column) -> DataFrame:
-        lines = self._scan(self.spark.read.format("text").option("lineSep", "\n"), _LINE)
+        ``surplus`` is a seventh field, if there is one. ``paths`` may narrow the files down to
+        some that :meth:`arrivals` has given.
+        """
+        wanted = is_one_of(names) & (F.lit(True) if paths is None else _is_at(paths))
+        line_ends = self._line_ends_of_large_files(wanted)
+        options = {"header": True, "multiLine": self.quoted_line_breaks, **QUOTING}
+        whole = self._scan(self.spark.read.format("csv").options(**options), _RECORD)
+        parts = [whole.where(wanted & ~_is_at(line_ends)).select(*_RECORD.names, "file_name")]
+        for line_end in set(line_ends.values()):
+            alike = _is_at(path for path in line_ends if line_ends[path] == line_end)
+            fields = F.from_csv("text", F.lit(_RECORD.simpleString()), QUOTING)
+            pieced = records_from_lines(self._lines(alike, line_end)).withColumn("fields", fields)
+            parts.append(pieced.select("fields.*", "file_name"))
+        return stack(parts).withColumnRenamed("file_name", "source_file")
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream of the ``path`` and ``file_name`` of each file or part as it arrives."""
+        reader = files.stream_reader(self.spark).option("maxFilesPerTrigger", files_per_batch)
+        listing = self._scan(reader.format("binaryFile"), _FILE)
+        return listing.selectExpr("_metadata.file_path AS path", "file_name")
+
+    def _checksums(self, names: Sequence[str]) -> DataFrame:
+        """Each line is hashed with its number in the file, however Spark cuts that into blocks."""
+        block = ["path", "block"]
+        lines = self._lines(is_one_of(names)).withColumn("place", F.monotonically_increasing_id())
+        hashed = materialize(lines.withColumn("text", F.xxhash64("text")))
+        blocks = hashed.groupBy("file_name", *block)
+        blocks = blocks.agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last"))
+        so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*block))
+        shifts = materialize(blocks.select(*block, (so_far - F.col("last")).alias("shift")))
+        total = "sum(CAST(xxhash64(text, place + shift) AS DECIMAL(28)))"
+        numbered = hashed.join(shifts, block).groupBy("file_name")
+        return numbered.agg(F.expr(f"concat(count(*), ':', {total}) AS sum"))
+
+    def _line_ends_of_large_files(self, wanted: Column) -> dict[str, str]:
+        """The path of each file that is to be read as lines, and what its first line ends with."""
+        if not self.quoted_line_breaks or files.size_of(self.spark, self.path) <= self.split_above:
+            return {}
+        large = self._listing().where(wanted & (F.col("length") > self.split_above))
+        line_ends = {}
+        for uri, path in large.select("_metadata.file_path", "path").collect():
+            head = files.read_head(self.spark, path, _HEAD_BYTES)
+            line_ends[uri] = "\r" if re.match(rb"[^\r\n]*\r(?!\n)", head) else "\n"
+        return line_ends
+
+    def _lines(self, wanted: Column, line_end: str | None = None) -> DataFrame:
+        """Lines that end at a line feed or at ``line_end``; without one, at any usual line end."""
+        options = {"lineSep": line_end} if line_end else {}
+        lines = self._scan(self.spark.read.format("text").options(**options), _LINE)
         return lines.where(wanted).selectExpr(
             "file_name",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS block",
-            "value AS text",
+            r"explode(split(value, '\n')) AS text" if line_end == "\r" else "value AS text",
         )
 
     def _listing(self) -> DataFrame:
@@ -129,3 +162,12 @@ def file_names(listing: DataFrame) -> list[str]:
 def is_one_of(names: Sequence[str]) -> Column:
     """Whether ``file_name`` is among the names."""
     return F.col("file_name").isin(list(names))
+
+
+def in_portions(names: Sequence[str], size: int) -> Iterator[Sequence[str]]:
+    """The names, so many at a time."""
+    return (names[start : start + size] for start in range(0, len(names), size))
+
+
+def _is_at(paths: Iterable[str]) -> Column:
+    return F.col("_metadata.file_path").isin(list(paths))

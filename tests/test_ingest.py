@@ -64,6 +64,19 @@ def test_only_new_content_or_a_new_name_loads_again(warehouse, uploads):
     assert rows_of(warehouse.bronze_revenue.read(), "revenue") == {(100,): 4, (200,): 1}
 
 
+def test_a_checksum_depends_on_the_order_of_lines_but_not_on_blocks(spark, warehouse, uploads):
+    for name, order in {"a": "GBBG", "copy": "GBBG", "b": "BGGB", "c": "GBGB"}.items():
+        upload(uploads.path, name, *({"G": GOOD, "B": BAD}[line] for line in order))
+    tiny_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "50"})
+    history = warehouse.load_history.read()
+    whole, in_blocks = (
+        dict(folder.versions(history).select("file_name", "etag").collect())
+        for folder in (uploads, replace(uploads, spark=tiny_blocks))
+    )
+    assert whole == in_blocks
+    assert whole["a"] == whole["copy"] and len(set(whole.values())) == 3
+
+
 def test_a_stop_at_any_step_neither_loses_nor_doubles_a_file(warehouse, uploads):
     upload(uploads.path, "week.csv", GOOD, BAD)
     tables = (warehouse.load_history, warehouse.quarantine, warehouse.bronze_revenue)
@@ -89,7 +102,7 @@ def test_a_folder_may_declare_other_dates_and_no_line_breaks(warehouse, uploads)
     assert load_revenue_files(warehouse, declared).rows.first().report_date == date(2024, 1, 5)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_a_large_file_read_in_blocks_gives_the_records_of_a_single_pass(spark, uploads, line_end):
     spanning_blocks = 'r9,2024-01-05,"' + '""a"",b\n' * 100 + '",1,1,Zed'
     upload(uploads.path, "big.csv", *ODD_RECORDS, spanning_blocks, *ODD_RECORDS, line_end=line_end)
@@ -112,6 +125,8 @@ def test_files_restored_in_many_parts_load_like_whole_ones(spark, awkward, uploa
 def test_repair_recovers_clear_cases_once(warehouse, uploads):
     mendable = ['r1,5.1.2024,A,"$1,234","1,204"', "r2,2024-01-05,A,7,N/A"]
     doubtful = ["r3,2024-01-05,A,N/A,1", 'r4,2024-01-05,A,"12,34",1', "r5,30.2.2024,A,1,1"]
+    doubtful += ["r6,2024-01-05,A,$1,234,56,Zed", "r7,2024-01-05,A,$1,234,56,"]
+    doubtful += ["r8,5.1.2024,A,1,234", "r9,5.1.2024,A,7,1,204,Zed"]
     upload(uploads.path, "week.csv", *mendable, *doubtful)
     load_revenue_files(warehouse, uploads)
     assert [repair_quarantine(warehouse).count() for _ in range(2)] == [2, 0]

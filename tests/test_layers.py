@@ -15,12 +15,16 @@ from reeltally.plans.current import (
     upsert_movies,
     upsert_revenue,
 )
-from reeltally.plans.gold import RANKING_VIEW, merge_gold, stored_facts
-from reeltally.plans.silver import ENRICHED_VIEW, merge_silver
+from reeltally.plans.gold import RANKING_VIEW, merge_gold, ranking_view, stored_facts
+from reeltally.plans.ingest import load_revenue_files
+from reeltally.plans.repair import repair_quarantine
+from reeltally.plans.restatement import restate_rewritten_files
+from reeltally.plans.silver import ENRICHED_VIEW, enriched_view, merge_silver
 from reeltally.reports.market import market_shares
 from reeltally.reports.periods import weekday_profile
 from reeltally.sources.dataset import Dataset
-from reeltally.sources.warehouse import BRONZE_TABLES, LAYER_TABLES
+from reeltally.sources.scratch import scratch_scope
+from reeltally.sources.warehouse import BRONZE_TABLES, LAYER_TABLES, Warehouse
 from tests.brute_force import ListWarehouse, document_of
 from tests.support import (
     answer,
@@ -28,10 +32,13 @@ from tests.support import (
     bronze_movies,
     bronze_revenue,
     connect,
+    counting_jobs,
     found,
+    make_unreadable,
     report,
     rows_of,
     stopping_before,
+    upload,
 )
 
 DAY = "2024-01-05"
@@ -66,6 +73,8 @@ def test_a_second_run_only_inserts_and_a_reset_starts_over(spark, loaded):
     assert rows_of(facts) > first_facts
     assert rows_of(facts, "revenue_id", "revenue") == {("r1", 10): 1, ("r2", 5): 1, (None, 1): 3}
     assert len(rows_of(facts, "gold_loaded_at")) == 2
+    for table in (loaded.silver_revenue, loaded.silver_movies):
+        assert len(rows_of(table.read().select("silver_loaded_at").dropna())) == 2
     assert rows_of(movies, "movie_key", "imdb_id") == Counter([(1, "tt5"), (2, "tt1")])
     assert movies.where("gold_loaded_at = gold_updated_at").count() == 2
     ranking = rows_of(spark.table(RANKING_VIEW), "revenue_rank", "title", "total_revenue")
@@ -93,12 +102,56 @@ def test_a_stopped_build_keeps_its_merges_and_a_rerun_completes_the_rest(loaded)
 def test_a_build_reads_no_bronze_batch_that_it_has_merged(spark, loaded):
     build_layers(loaded)
     for table in (loaded.bronze_revenue, loaded.bronze_movies):
-        for path in Path(table.path).rglob("*.parquet"):
-            path.write_text("made unreadable for this test")
+        make_unreadable(*Path(table.path).rglob("*.parquet"))
     loaded.bronze_movies.append(bronze_movies(spark, answer("Ash", found("tt1"))))
     assert rows_of(build_layers(loaded), "total_revenue") == Counter([(13,), (5,)])
 
 
+def test_a_build_without_new_input_reads_no_facts_and_leaves_the_dimensions_alone(loaded):
+    build_layers(loaded)
+    make_unreadable(*Path(loaded.fact_revenue.path).rglob("*.parquet"))
+    merge_gold(loaded, "idle")
+    assert rows_of(loaded.fact_revenue.added("idle"), "revenue_id") == {(None,): 1}
+    assert len(loaded.dim_movie.labels()) == len(loaded.dim_date.labels()) == 1
+
+
+def test_views_start_no_job_outlive_a_scope_and_follow_their_tables(large, loaded):
+    views = [view(Warehouse(large, loaded.root)) for view in (enriched_view, ranking_view)]
+    build_layers(loaded)
+    with counting_jobs(large) as jobs, scratch_scope(large):
+        for view in views:
+            view.register()
+    assert jobs == []
+    assert [large.table(view.name).count() for view in views] == [2, 1]
+    loaded.reset()
+    assert all(view.read().isEmpty() for view in views)
+
+
+def test_a_restatement_replaces_a_files_rows_once_wherever_it_is_stopped(spark, warehouse, uploads):
+    warehouse.bronze_movies.append(bronze_movies(spark, answer("Mill", found("tt5"))))
+    upload(uploads.path, "other.csv", f"r1,{DAY},Mill,1")
+    upload(uploads.path, "week.csv", f"r1,{DAY},Mill,10", f"r2,{DAY},Mill,$20")
+    load_revenue_files(warehouse, uploads)
+    build_layers(warehouse)
+    movies = rows_of(warehouse.dim_movie.read())
+
+    upload(uploads.path, "week.csv", "r1,2024-02-01,Mill,300")
+    upload(uploads.path, "new.csv", f"r3,{DAY},Mill,4000")
+    for table in (warehouse.bronze_revenue, warehouse.silver_revenue, warehouse.fact_revenue):
+        with stopping_before(table):
+            restate_rewritten_files(warehouse, uploads)
+    restate_rewritten_files(warehouse, uploads)
+    facts = rows_of(warehouse.fact_revenue.read())
+    assert sorted(fact[1:4] for fact in facts) == [(20240105, 1, 1), (20240201, 1, 300)]
+    assert rows_of(warehouse.dim_movie.read()) == movies
+
+    assert restate_rewritten_files(warehouse, uploads) == []
+    assert rows_of(warehouse.fact_revenue.read()) == facts
+    assert repair_quarantine(warehouse).isEmpty()
+    assert load_revenue_files(warehouse, uploads).files_read == 1
+    assert rows_of(build_layers(warehouse), "total_revenue") == {(4301,): 1}
+
+
 def test_uneven_incremental_merges_equal_merges_of_everything(spark, awkward, warehouse):
     tables = connect(awkward)
     reports, answers = (tables.sql(f"FROM {name}").fetchall() for name in BRONZE_TABLES)
