@@ -1,18 +1,36 @@
 """JSON documents as VARIANT values: parsed once, then read by member name."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def json_object(text: Column | str) -> Column:
     """The text as a VARIANT if it is one JSON object, else null.
 
-    Spark's parser stops after the first value, so on its own it would accept ``{}<html>``.
-    Inside brackets such a tail is a syntax error.
+    Spark's parser stops after the first value, so on its own it would accept ``{}<html>``. So the
+    text is parsed in an array with its own digest, which no text can hold: where that comes out as
+    the second element, the first has used up the text.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit("}]")))
+    digest = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+
+    def if_whole(parsed: Column) -> Column:
+        used_up = F.try_variant_get(parsed, "$[1]", "string") == digest
+        return F.when(used_up, F.try_variant_get(parsed, "$[0]", "variant"))
+
     is_object = F.rlike(text, F.lit(r"^[ \t\r\n]*\{"))
-    return F.when(is_object, F.try_variant_get(wrapped, "$[0].body", "variant"))
+    return F.when(is_object, F.transform(F.array(pair), if_whole)[0])
+
+
+def allowing_repeated_members(rows: DataFrame) -> DataFrame:
+    """The rows, with their session set to let the last of two JSON members of one name count.
+
+    Spark has no other switch for this, and by default takes such a document for broken.
+    """
+    rows.sparkSession.conf.set(_REPEATED_MEMBERS, "true")
+    return rows
 
 
 def member(document: Column | str, name: str, kind: str = "string") -> Column:

@@ -3,38 +3,76 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import title_key
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
 from reeltally.plans.replies import ENDS_RUN, classify_replies, store_accepted
+from reeltally.schemas import INT, LONG, TEXT, declare
 from reeltally.session import concurrently
-from reeltally.sources.service import MetadataService
-from reeltally.sources.tables import new_label
+from reeltally.sources.service import REFUSAL_STATUSES, MetadataService
+from reeltally.sources.tables import Table, new_label
 from reeltally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-COMPLETED, STOPPED, FAILED = "completed", "stopped", "failed"
+COMPLETED, INCOMPLETE, STOPPED, FAILED = "completed", "incomplete", "stopped", "failed"
+
+HELD_REPLIES = declare(title=TEXT, status=INT, body=TEXT)
+FETCH_REPORT = declare(
+    declare(run_no=INT, pending=LONG, inserted=LONG, skipped=LONG, unreached=LONG),
+    declare(outcome=TEXT, end_title=TEXT, end_status=INT, reason=TEXT),
+)
+
+_REASON_SHOWN = 200
 
 
 @dataclass(frozen=True)
 class Fetch:
-    """How one fetch went. ``label`` is that of the rows it added to bronze movies."""
+    """How one fetch went. ``label`` is that of the rows it added to bronze movies.
+
+    Of the ``pending`` titles, the ``unanswered`` ones lost their reply with a task. ``reason`` is
+    the body of the reply that stopped or failed the fetch.
+    """
 
     label: str
     outcome: str
+    pending: int
     inserted: int
     skipped: int
+    unanswered: int
     end_title: str | None = None
     end_status: int | None = None
+    reason: str | None = None
+
+    @property
+    def unreached(self) -> int:
+        """The titles after the one that ended the fetch."""
+        reached = self.inserted + self.skipped + self.unanswered + (self.end_title is not None)
+        return self.pending - reached
+
+    @property
+    def cause(self) -> str:
+        """The outcome, with a stop told apart into ``refused`` and ``limit_reached``."""
+        if self.outcome != STOPPED:
+            return self.outcome
+        return "refused" if self.end_status in REFUSAL_STATUSES else "limit_reached"
 
     def __str__(self) -> str:
-        where = "" if self.end_title is None else f" at {self.end_title!r} (HTTP {self.end_status})"
-        return f"{self.outcome}{where}: {self.inserted} inserted, {self.skipped} skipped"
+        counts = f"{self.inserted} inserted, {self.skipped} skipped, {self.unanswered} unanswered"
+        if self.end_title is None:
+            return f"{self.outcome}: {counts}"
+        why = f"HTTP {self.end_status}, {(self.reason or '')[:_REASON_SHOWN]!r}"
+        return f"{self.outcome} at {self.end_title!r} ({why}): {counts}, {self.unreached} unreached"
+
+
+def held_replies(warehouse: Warehouse) -> Table:
+    """Replies that a metered service gave beyond the end of a fetch, for the next one to use."""
+    return warehouse.table("bronze/held_replies", HELD_REPLIES)
 
 
 def titles_without_metadata(bronze_revenue: DataFrame, bronze_movies: DataFrame) -> DataFrame:
@@ -48,31 +86,41 @@ def titles_without_metadata(bronze_revenue: DataFrame, bronze_movies: DataFrame)
 def fetch_metadata(warehouse: Warehouse, service: MetadataService) -> Fetch:
     """Ask for the missing titles in code point order and store the accepted answers.
 
-    Answers before the first stop or failure are kept, later ones are not. Nothing is stored for a
+    Answers before the first stop or failure are stored, later ones are not. Nothing is stored for a
     skipped title, so the next fetch asks for it again.
     """
-    titles = titles_without_metadata(
-        warehouse.bronze_revenue.read(), warehouse.bronze_movies.read()
-    )
-    # Written down before anything reads them, so that the service is asked only once.
-    replies = materialize(classify_replies(service.answers(titles)))
-    end = replies.where(ENDS_RUN).select("title", "status", "verdict").orderBy("title").first()
-    reached = replies if end is None else replies.where(F.col("title") < end.title)
-
-    label = new_label()
-    tally = reached.selectExpr("count_if(verdict = 'insert')", "count_if(verdict = 'skip')")
-    counts, _ = concurrently(
-        warehouse.spark, tally.first, lambda: store_accepted(warehouse, reached, label)
-    )
+    bronze = warehouse.bronze_revenue.read(), warehouse.bronze_movies.read()
+    titles, held = materialize(titles_without_metadata(*bronze)), held_replies(warehouse)
+    replies = _ask(service, titles, held.read())
+    end = replies.where(ENDS_RUN).drop("response").orderBy("title").first()
+    before_end = F.lit(True) if end is None else F.col("title") < end.title
+    reached, label = replies.where(before_end), new_label()
+
+    verdicts = ("insert", "skip", "unanswered")
+    tally = reached.selectExpr(*(f"count_if(verdict = '{each}')" for each in verdicts))
+    store = partial(store_accepted, warehouse, reached, label)
+    pending, counts, _ = concurrently(warehouse.spark, titles.count, tally.first, store)
+    if service.metered:
+        usable = replies.where(~before_end & F.col("verdict").isin("insert", "skip"))
+        held.replace(usable.withColumn("body", F.to_json("response")))
+
     if end is None:
-        fetch = Fetch(label, COMPLETED, *counts)
+        fetch = Fetch(label, INCOMPLETE if counts[-1] else COMPLETED, pending, *counts)
     else:
         outcome = STOPPED if end.verdict == "stop" else FAILED
-        fetch = Fetch(label, outcome, *counts, end.title, end.status)
+        fetch = Fetch(label, outcome, pending, *counts, end.title, end.status, end.reason)
     log.info("metadata fetch %s", fetch)
     return fetch
 
 
+def _ask(service: MetadataService, titles: DataFrame, held: DataFrame) -> DataFrame:
+    """The classified replies, written down at once so that the service is asked only once."""
+    answers = service.answers(titles.join(held, "title", "left_anti"))
+    replies = answers.unionByName(held.join(titles, "title", "left_semi"))
+    classified = classify_replies(replies.withColumn("reason", F.col("body")))
+    return materialize(classified.withColumn("reason", F.expr(f"if({ENDS_RUN}, reason, NULL)")))
+
+
 def fetch_until_complete(warehouse: Warehouse, attempts: Iterable[MetadataService]) -> list[Fetch]:
     """Fetch once per attempt, resuming from the stored answers, until a fetch gets through."""
     fetches = []
@@ -81,3 +129,13 @@ def fetch_until_complete(warehouse: Warehouse, attempts: Iterable[MetadataServic
         if fetches[-1].outcome == COMPLETED:
             break
     return fetches
+
+
+def fetch_report(spark: SparkSession, fetches: Iterable[Fetch]) -> DataFrame:
+    """One row for each fetch: its counts, how it ended, and what the service said to that."""
+    rows = [
+        (no, f.pending, f.inserted, f.skipped, f.unreached + f.unanswered, f.cause)
+        + (f.end_title, f.end_status, f.reason)
+        for no, f in enumerate(fetches, start=1)
+    ]
+    return spark.createDataFrame(rows, FETCH_REPORT)

@@ -4,19 +4,19 @@ Jobs that store something get a new warehouse in the shared scratch folder. Jobs
 a table grows are run twice: on the data set as it was before ``cutoff``, then on all of it.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import schemas
+from reeltally.functions.measures import total_or_zero
 from reeltally.operators.joins import stack
 from reeltally.plans import current, dimensions, fetch, gold, ingest, ranking, replies, silver
 from reeltally.plans.chain import build_layers, run_chain
 from reeltally.plans.repair import repair_quarantine
+from reeltally.plans.restatement import restate_rewritten_files
 from reeltally.plans.totals import DerivedFacts
 from reeltally.sources.archive import restored_uploads
-from reeltally.sources.dataset import Dataset
+from reeltally.sources.dataset import Dataset, two_batches
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.service import RecordedService
 from reeltally.sources.tables import Table
@@ -25,21 +25,6 @@ from reeltally.sources.warehouse import GOLD_TABLES, LAYER_TABLES, SILVER_TABLES
 DEFAULT_CUTOFF = "2022-01-01"
 
 
-def _two_batches(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    early = F.col("loaded_at") < F.lit(cutoff).cast(schemas.TIME)
-    return rows.where(early), rows.where(~early)
-
-
-def _two_runs(spark: SparkSession, folder: str, cutoff: str) -> Iterator[tuple[Warehouse, str]]:
-    """One warehouse as each run finds it, with the run's number as its label."""
-    data = Dataset(spark, folder)
-    revenue = _two_batches(data.bronze_revenue(), cutoff)
-    movies = _two_batches(data.bronze_movies(), cutoff)
-    root = scratch_folder(spark, "warehouse")
-    for run_no in (1, 2):
-        yield Warehouse(spark, root, revenue=revenue[:run_no], movies=movies[:run_no]), str(run_no)
-
-
 def _with_run_no(table: Table) -> DataFrame:
     return stack(
         table.added(label).withColumn("run_no", F.lit(int(label))) for label in table.labels()
@@ -97,19 +82,30 @@ def metadata_fetch_load(spark: SparkSession, folder: str) -> DataFrame:
     return added.selectExpr("title", "imdb_id", "to_json(response) AS response")
 
 
-def metadata_fetch_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch until a run gets through or the recorded replies stop changing; who accepted what."""
+def _resumed_fetches(spark: SparkSession, folder: str) -> tuple[Warehouse, list[fetch.Fetch]]:
     data = Dataset(spark, folder)
     warehouse = data.warehouse()
     recorded = data.service_replies()
     (last_run,) = recorded.selectExpr("greatest(max(from_run), 1)").first()
     attempts = (RecordedService(recorded, run_no) for run_no in range(1, last_run + 1))
+    return warehouse, fetch.fetch_until_complete(warehouse, attempts)
+
+
+def metadata_fetch_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch until a run gets through or the recorded replies stop changing; who accepted what."""
+    warehouse, fetches = _resumed_fetches(spark, folder)
     return stack(
         warehouse.bronze_movies.added(run.label).selectExpr("title", f"{no} AS run_no", "imdb_id")
-        for no, run in enumerate(fetch.fetch_until_complete(warehouse, attempts), start=1)
+        for no, run in enumerate(fetches, start=1)
     )
 
 
+def metadata_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the same fetches; how each one ended, with its counts and the service's own reason."""
+    _, fetches = _resumed_fetches(spark, folder)
+    return fetch.fetch_report(spark, fetches)
+
+
 def reply_log_accept(spark: SparkSession, folder: str) -> DataFrame:
     """Store the accepted answers of all logged fetch runs; every call with its verdict."""
     return replies.accept_reply_log(Warehouse.in_scratch(spark), Dataset(spark, folder).reply_log())
@@ -144,7 +140,7 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _grown_silver_table(spark: SparkSession, folder: str, cutoff: str, name: str) -> DataFrame:
-    for warehouse, label in _two_runs(spark, folder, cutoff):
+    for warehouse, label in Dataset(spark, folder).two_runs(cutoff):
         silver.merge_silver(warehouse, label, [name])
     return _with_run_no(warehouse.tables([name])[name]).drop("silver_loaded_at")
 
@@ -177,7 +173,7 @@ def silver_revenue_upsert(
 ) -> DataFrame:
     """One current row per report id, after applying the reports in two batches."""
     warehouse = Warehouse.in_scratch(spark)
-    for batch in _two_batches(Dataset(spark, folder).bronze_revenue(), cutoff):
+    for batch in two_batches(Dataset(spark, folder).bronze_revenue(), cutoff):
         current.upsert_revenue(warehouse, batch)
     return current.current_revenue(warehouse).read()
 
@@ -215,7 +211,7 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_movie_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The movie dimension after two runs, with keys that count on from 1 and never change."""
-    for warehouse, label in _two_runs(spark, folder, cutoff):
+    for warehouse, label in Dataset(spark, folder).two_runs(cutoff):
         silver.merge_silver(warehouse, label, gold.GOLD_INPUTS)
         gold.merge_dim_movie(warehouse, label)
     return _with_run_no(warehouse.dim_movie).selectExpr(
@@ -225,7 +221,7 @@ def dim_movie_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTO
 
 def fact_revenue_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The facts after two runs. Revenue whose metadata came late enters in the second."""
-    for warehouse, label in _two_runs(spark, folder, cutoff):
+    for warehouse, label in Dataset(spark, folder).two_runs(cutoff):
         silver.merge_silver(warehouse, label, gold.GOLD_INPUTS)
         gold.merge_gold(warehouse, label)
     return _beside_movie(_with_run_no(warehouse.fact_revenue), warehouse).selectExpr(
@@ -236,7 +232,7 @@ def fact_revenue_merge(spark: SparkSession, folder: str, cutoff: str = DEFAULT_C
 def dim_movie_upsert(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """One current row per movie, after applying the stored answers in two batches."""
     warehouse = Warehouse.in_scratch(spark)
-    for batch in _two_batches(Dataset(spark, folder).bronze_movies(), cutoff):
+    for batch in two_batches(Dataset(spark, folder).bronze_movies(), cutoff):
         current.upsert_movies(warehouse, batch)
     return current.current_movies(warehouse).read()
 
@@ -248,6 +244,39 @@ def dim_movie_history(spark: SparkSession, folder: str) -> DataFrame:
     return current.score_history(warehouse).read()
 
 
+def revenue_scores_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report with the scores of its movie that were known when its day began."""
+    movies = silver.valid_responses(Dataset(spark, folder).bronze_movies())
+    revenue, history = silver_revenue_clean(spark, folder), dim_movie_history(spark, folder)
+    return current.with_scores_of_the_day(revenue, movies, history)
+
+
+def rewritten_file_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the layers and restate the rewritten files; each movie's facts before and after."""
+    data = Dataset(spark, folder)
+    warehouse = data.warehouse()
+    silver.merge_silver(warehouse, names=gold.GOLD_INPUTS)
+    gold.merge_gold(warehouse)
+    before = warehouse.fact_revenue.read().selectExpr("movie_key", "revenue AS before")
+    restate_rewritten_files(warehouse, restored_uploads(data))
+    after = warehouse.fact_revenue.read().selectExpr("movie_key", "revenue AS after")
+
+    moments = ("before", "after")
+    per_key = before.unionByName(after, allowMissingColumns=True).groupBy("movie_key")
+    per_key = per_key.agg(
+        *(F.count(moment).alias(f"facts_{moment}") for moment in moments),
+        *(F.sum(moment).alias(moment) for moment in moments),
+    )
+    return (
+        _beside_movie(per_key, warehouse)
+        .groupBy("imdb_id")
+        .agg(
+            *(F.sum(f"facts_{moment}").alias(f"facts_{moment}") for moment in moments),
+            *(total_or_zero(moment).alias(f"revenue_{moment}") for moment in moments),
+        )
+    )
+
+
 # Rankings
 
 
@@ -262,7 +291,7 @@ def movie_ranking_refresh(
 ) -> DataFrame:
     """The ranking after the second run beside that after the first."""
     rankings = []
-    for warehouse, label in _two_runs(spark, folder, cutoff):
+    for warehouse, label in Dataset(spark, folder).two_runs(cutoff):
         silver.merge_silver(warehouse, label, gold.GOLD_INPUTS)
         rankings.append(gold.build_gold(warehouse, label))
     return ranking.compare_rankings(current=rankings[1], previous=rankings[0])
@@ -308,7 +337,7 @@ def layers_reset_rebuild(
 ) -> DataFrame:
     """The size of each silver and gold table when grown in two runs, emptied, and rebuilt."""
     layers = SILVER_TABLES + GOLD_TABLES
-    for warehouse, label in _two_runs(spark, folder, cutoff):
+    for warehouse, label in Dataset(spark, folder).two_runs(cutoff):
         silver.merge_silver(warehouse, label)
         gold.merge_gold(warehouse, label)
     grown = warehouse.row_counts(layers, "rows_before")

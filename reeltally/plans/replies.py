@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.documents import json_object, json_type, member
+from reeltally.functions.documents import allowing_repeated_members, json_object, json_type, member
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import evaluated_once, materialize
-from reeltally.sources.service import LIMIT_PHRASES, REFUSAL_STATUSES
+from reeltally.sources.service import LIMIT_PHRASES, REFUSAL_STATUSES, UNANSWERED
 from reeltally.sources.warehouse import Warehouse
 
 ENDS_RUN = "verdict IN ('stop', 'fail')"
@@ -16,13 +16,16 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by the parsed ``response``, a ``verdict`` and the ``imdb_id`` to store.
 
     ``stop``: the service refuses or its limit is reached. ``fail``: the body is no JSON object.
-    ``insert``: a film was found, whatever the status. ``skip``: anything else, or no answer.
+    ``insert``: a film was found, whatever the status. ``unanswered``: the reply was lost.
+    ``skip``: anything else, or the service knows nothing of the title.
     """
-    parsed = replies.withColumn("response", evaluated_once(json_object("body"))).drop("body")
+    response = evaluated_once(json_object("body"))
+    parsed = allowing_repeated_members(replies).withColumn("response", response).drop("body")
     error_is_text = json_type(member("response", "Error", "variant")) == "string"
     over_limit = F.lower(member("response", "Error")).rlike("|".join(LIMIT_PHRASES))
     verdict = (
         F.when(F.isnull("status"), "skip")
+        .when(F.col("status") == UNANSWERED, "unanswered")
         .when(F.col("status").isin(*REFUSAL_STATUSES), "stop")
         .when(F.isnull("response"), "fail")
         .when(member("response", "Response") == "True", "insert")

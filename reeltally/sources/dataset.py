@@ -1,12 +1,14 @@
 """A data set: a folder with one Parquet table, ``<name>.parquet``, for each input."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally import schemas
-from reeltally.functions.documents import json_object
+from reeltally.functions.documents import allowing_repeated_members, json_object
 from reeltally.sources import files
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.warehouse import Warehouse
@@ -15,6 +17,12 @@ from reeltally.sources.warehouse import Warehouse
 _BYTES_TO_SPREAD = range(1024**2, 256 * 1024**2)
 
 
+def two_batches(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows that were loaded before ``cutoff``, and the others."""
+    early = F.col("loaded_at") < F.lit(cutoff).cast(schemas.TIME)
+    return rows.where(early), rows.where(~early)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Reads the input tables with their declared schemas.
@@ -35,6 +43,14 @@ class Dataset:
             history=[self.load_history()] if self._has("load_history.parquet") else [],
         )
 
+    def two_runs(self, cutoff: str, root: str | None = None) -> Iterator[tuple[Warehouse, str]]:
+        """One warehouse as it was before ``cutoff`` and as it is now, each with a run's label."""
+        revenue = two_batches(self.bronze_revenue(), cutoff)
+        movies = two_batches(self.bronze_movies(), cutoff)
+        root = root or scratch_folder(self.spark, "warehouse")
+        for no in (1, 2):
+            yield Warehouse(self.spark, root, revenue=revenue[:no], movies=movies[:no]), str(no)
+
     def bronze_revenue(self) -> DataFrame:
         """Revenue reports as they were loaded."""
         if self._has("bronze"):
@@ -46,7 +62,7 @@ class Dataset:
         if self._has("bronze"):
             return Warehouse(self.spark, self.folder).bronze_movies.read()
         answers = self._read_documents("bronze_movies", schemas.EXPORTED_MOVIES)
-        return answers.withColumn("response", json_object("response"))
+        return allowing_repeated_members(answers).withColumn("response", json_object("response"))
 
     def load_history(self) -> DataFrame:
         """The file versions that were loaded into ``bronze_revenue``."""

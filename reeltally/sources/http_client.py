@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
-from reeltally.sources.service import LIMIT_PHRASES, REFUSAL_STATUSES
+from reeltally.sources.service import LIMIT_PHRASES, REFUSAL_STATUSES, UNANSWERED
 
 TIMEOUT_SECONDS = 10
 KEY_VARIABLE = "METADATA_SERVICE_SECRET"
@@ -22,9 +22,10 @@ KEY_VARIABLE = "METADATA_SERVICE_SECRET"
 # The status given to a request that timed out or could not connect. It fails the fetch.
 NO_CONNECTION = 0
 
-Reply = tuple[int | None, str | None]
+Reply = tuple[int, str | None]
 Transport = Callable[[str, float], Reply]
 
+_LOST = (UNANSWERED, None)
 _REPLIES = pa.schema([("title", pa.string()), ("status", pa.int32()), ("body", pa.string())])
 
 
@@ -56,18 +57,20 @@ def work_through(
     send: Transport,
     journal_uri: str | None,
 ) -> Iterator[pa.RecordBatch]:
-    """Ask for the queued titles in turn, up to the first reply that ends the fetch."""
-    once = Journal(journal_uri).once if journal_uri else in_first_attempt_only
+    """Ask for the queued titles in turn, up to the title at which any task's fetch has ended."""
+    journal = Journal(journal_uri) if journal_uri else OwnMemory()
     key = read_key()
     for batch in queue:
         replies = []
         for title in batch.column("title").to_pylist():
+            if journal.ended_before(title):
+                yield pa.RecordBatch.from_pylist(replies, _REPLIES)
+                return
             request = f"{url}?{urlencode({'apikey': key, 't': title, 'type': 'movie'})}"
-            status, body = once(title, partial(send, request, TIMEOUT_SECONDS))
+            status, body = journal.once(title, partial(send, request, TIMEOUT_SECONDS))
             replies.append({"title": title, "status": status, "body": body})
             if ends_fetch(status, body):
-                yield pa.RecordBatch.from_pylist(replies, _REPLIES)
-                return
+                journal.end_at(title)
         yield pa.RecordBatch.from_pylist(replies, _REPLIES)
 
 
@@ -85,29 +88,53 @@ class Journal:
         If that attempt died before noting its reply there is no answer, and the title waits for
         the next fetch.
         """
-        entry = f"{self._folder}/{hashlib.sha256(title.encode()).hexdigest()}"
+        entry = f"{self._folder}/{_entry_name(title)}"
         if self._system.get_file_info(entry).is_file:
-            with self._system.open_input_stream(entry) as stream:
-                noted = _parsed(stream.read())
-            return tuple(noted) if noted else (None, None)
-        self._write(entry, "")
+            return tuple(self._read(entry) or _LOST)
+        self._write(entry, None)
         reply = request()
-        self._write(entry, json.dumps(reply))
+        self._write(entry, reply)
         return reply
 
-    def _write(self, entry: str, text: str) -> None:
+    def end_at(self, title: str) -> None:
+        """Tell all tasks that no title after this one is worth asking for."""
+        self._system.create_dir(f"{self._folder}/ends")
+        self._write(f"{self._folder}/ends/{_entry_name(title)}", title)
+
+    def ended_before(self, title: str) -> bool:
+        """Whether any task has ended the fetch at an earlier title."""
+        marks = fs.FileSelector(f"{self._folder}/ends", allow_not_found=True)
+        ends = (self._read(mark.path) for mark in self._system.get_file_info(marks))
+        return any(end is not None and end < title for end in ends)
+
+    def _read(self, entry: str) -> object:
+        with self._system.open_input_stream(entry) as stream:
+            return _parsed(stream.read())
+
+    def _write(self, entry: str, value: object) -> None:
         with self._system.open_output_stream(entry) as stream:
-            stream.write(text.encode())
+            stream.write(json.dumps(value).encode())
 
 
-def in_first_attempt_only(title: str, request: Callable[[], Reply]) -> Reply:
-    """Without a journal a retried task can't know what was sent, so its titles all have to wait."""
-    return request() if TaskContext.get().attemptNumber() == 0 else (None, None)
+class OwnMemory:
+    """Stands in for the :class:`Journal` where none can be kept."""
 
+    ended = False
 
-def ends_fetch(status: int | None, body: str | None) -> bool:
+    def once(self, title: str, request: Callable[[], Reply]) -> Reply:
+        """A retried task can't know what was sent, so its titles all have to wait."""
+        return request() if TaskContext.get().attemptNumber() == 0 else _LOST
+
+    def end_at(self, title: str) -> None:
+        self.ended = True
+
+    def ended_before(self, title: str) -> bool:
+        return self.ended
+
+
+def ends_fetch(status: int, body: str | None) -> bool:
     """Whether further requests are pointless, because nothing after this reply will be stored."""
-    if status is None:
+    if status == UNANSWERED:
         return False
     document = _parsed(body)
     if status in REFUSAL_STATUSES or not isinstance(document, dict):
@@ -118,6 +145,10 @@ def ends_fetch(status: int | None, body: str | None) -> bool:
     return any(phrase in error.lower() for phrase in LIMIT_PHRASES)
 
 
+def _entry_name(title: str) -> str:
+    return hashlib.sha256(title.encode()).hexdigest()
+
+
 def _parsed(text: str | bytes) -> object:
     try:
         return json.loads(text)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,15 @@ cloudpickle.register_pickle_by_value(http_client)
 class HttpService:
     """Asks for each title at most once per fetch, over ``connections`` parallel tasks.
 
-    The titles are dealt out evenly, so that all tasks move through the alphabet together and
-    little quota is spent beyond the first refusal, at which each task ends.
+    The titles are dealt out evenly, so that all tasks move through the alphabet together. A
+    refusal or failure is noted in the journal, and no task then asks for a later title.
     """
 
     url: str
     connections: int = 4
     read_key: Callable[[], str] = http_client.key_from_environment
     send: http_client.Transport = http_client.http_get
+    metered: ClassVar[bool] = True
 
     def answers(self, titles: DataFrame) -> DataFrame:
         spark = titles.sparkSession

@@ -1,7 +1,7 @@
 """The metadata service as an exchangeable source of answers."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,20 @@ from reeltally.operators.merge import greatest_per_key
 REFUSAL_STATUSES = (401, 403, 429)
 LIMIT_PHRASES = ("limit", "too many requests")
 
+# The status of a title whose task was lost, so that the service's answer is unknown.
+UNANSWERED = -1
+
 
 class MetadataService(Protocol):
-    """What a fetch needs of the service."""
+    """What a fetch needs of the service. Each request to a ``metered`` one uses up some quota."""
+
+    metered: ClassVar[bool]
 
     def answers(self, titles: DataFrame) -> DataFrame:
         """``title``, ``status`` and ``body`` for a frame of distinct titles.
 
-        A null status means that there is no answer. Titles that sort after one at which the
-        service refused or broke down may be left out.
+        A null status means that the service has nothing for the title. Titles that sort after one
+        at which it refused or broke down may be left out.
         """
 
 
@@ -31,6 +36,7 @@ class RecordedService:
 
     replies: DataFrame
     run_no: int = 1
+    metered: ClassVar[bool] = False
 
     def current(self) -> DataFrame:
         """``title``, ``status`` and ``body`` of all replies that hold in this run."""

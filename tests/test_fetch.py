@@ -1,6 +1,7 @@
 """Fetching metadata. The service key and all replies are made up for these tests."""
 
 import io
+import time
 import uuid
 from collections import Counter
 from functools import partial
@@ -9,17 +10,29 @@ from unittest import mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
+import pyarrow as pa
 import pytest
 
 from reeltally import schemas
+from reeltally.plans import queries
 from reeltally.plans.fetch import fetch_metadata
 from reeltally.plans.replies import classify_replies
 from reeltally.sources import files, http_client
 from reeltally.sources.http_service import HttpService
-from reeltally.sources.service import RecordedService
+from reeltally.sources.service import UNANSWERED, RecordedService
 from tests.awkward import INVALID_BODIES, LIMITS, NO_OBJECTS
 from tests.brute_force import verdict_of
-from tests.support import Stop, bronze_revenue, found, frame_of, report, rows_of
+from tests.support import (
+    Stop,
+    bronze_revenue,
+    found,
+    frame_of,
+    report,
+    rows_of,
+    session_with,
+    warehouse_made_by,
+    write_dataset,
+)
 
 KEY = "made-up-key"
 TITLES = ["A & Ä", "B", "C", "D"]
@@ -89,6 +102,74 @@ def test_the_live_fetch_ends_at_a_refusal_and_resumes_there(lacking_metadata, re
     assert stored_titles(lacking_metadata) == TITLES
 
 
+def wire_that_times_out(log_folder, slow_title, url, timeout):
+    status, body = wire(log_folder, slow_title, url, timeout)
+    time.sleep(0.02 if status == 200 else 1)
+    return (status, body) if status == 200 else (http_client.NO_CONNECTION, "TimeoutError")
+
+
+def test_answers_beyond_a_timeout_are_not_asked_for_again(spark, warehouse, requests):
+    titles = [f"Title {number:03}" for number in range(200)]
+    reports = (report("r", "2024-01-01", title, 1) for title in titles)
+    warehouse.bronze_revenue.append(bronze_revenue(spark, *reports))
+    send = partial(wire_that_times_out, requests, titles[5])
+    failing = HttpService("https://metadata.invalid/", 4, partial(str, KEY), send)
+    failed = fetch_metadata(warehouse, failing)
+    assert (failed.outcome, failed.inserted, failed.unreached) == ("failed", 5, 194)
+
+    assert fetch_metadata(warehouse, live_service(requests, connections=4)).outcome == "completed"
+    assert asked(requests) == sorted([*titles, titles[5]])
+    assert stored_titles(warehouse) == titles
+
+
+def test_a_refusal_in_one_task_ends_the_others_at_that_title(requests, tmp_path):
+    task = live_service(requests, "B").task(tmp_path.as_uri())
+    for queue in (["B", "E"], ["A", "C", "D"]):
+        list(task([pa.record_batch({"title": queue})]))
+    assert asked(requests) == ["A", "B"]
+
+
+def test_a_fetch_with_lost_replies_is_not_complete(spark, lacking_metadata):
+    service = RecordedService(frame_of(spark, [("B", 1, UNANSWERED, "")], schemas.SERVICE_REPLIES))
+    fetch = fetch_metadata(lacking_metadata, service)
+    assert (fetch.outcome, fetch.skipped, fetch.unanswered) == ("incomplete", 3, 1)
+
+
+def test_the_report_gives_each_fetch_its_counts_and_the_services_reason(spark, tmp_path):
+    endings = [(403, "No key."), (200, LIMITS[0]), (502, "<html>"), (200, found("tt3"))]
+    replies = [("C", run_no, *reply) for run_no, reply in enumerate(endings, start=1)]
+    folder = write_dataset(
+        tmp_path,
+        bronze_revenue=[report("r", "2024-01-01", title, 1) for title in TITLES],
+        service_replies=[("B", 1, 200, found("tt2")), *replies],
+    )
+    assert sorted(queries.metadata_fetch_report(spark, folder).collect()) == [
+        (1, 4, 1, 1, 1, "refused", "C", 403, "No key."),
+        (2, 3, 0, 1, 1, "limit_reached", "C", 200, LIMITS[0]),
+        (3, 3, 0, 1, 1, "failed", "C", 502, "<html>"),
+        (4, 3, 1, 2, 0, "completed", None, None, None),
+    ]
+
+
+def test_a_body_is_one_whole_object_in_any_session(spark):
+    plain = session_with(spark, {"spark.sql.variant.allowDuplicateKeys": "false"})
+    broken = [found("tt1") + tail for tail in (',"x":1', "}]<html>", "]", ',"x"]', ",{}", ',"')]
+    repeated = '{"Response":"True","imdbID":"tt1","imdbID":"tt2"} '
+    bodies = [(200, body) for body in [*broken, repeated]]
+    replies = frame_of(plain, bodies, "status int, body string")
+    verdicts = rows_of(classify_replies(replies), "verdict", "imdb_id")
+    assert verdicts == {("fail", None): len(broken), ("insert", "tt2"): 1}
+
+
+def test_the_accepted_calls_of_a_log_reach_bronze(spark, tmp_path):
+    replies = [("A", 200, found("tt1", Year="2020")), ("B", 429, ""), ("C", 200, found("tt3"))]
+    log = [(call, 1, None, *reply) for call, reply in enumerate(replies)]
+    folder = write_dataset(tmp_path / "data", reply_log=log)
+    warehouse = warehouse_made_by(queries.reply_log_accept, spark, folder, tmp_path)
+    stored = warehouse.bronze_movies.read().selectExpr("title", "imdb_id", "response:Year::string")
+    assert rows_of(stored) == {("A", "tt1", "2020"): 1}
+
+
 def test_tasks_that_run_again_send_no_request_twice(spark, requests):
     titles = frame_of(spark, [(title,) for title in TITLES], "title string")
     answers = live_service(requests).answers(titles)
@@ -108,7 +189,7 @@ def test_a_request_whose_task_died_is_left_to_the_next_fetch(tmp_path):
     request = mock.Mock(side_effect=Stop)
     with pytest.raises(Stop):
         journal.once("A", request)
-    assert journal.once("A", request) == (None, None)
+    assert journal.once("A", request) == (UNANSWERED, None)
     request.assert_called_once()
 
 
@@ -122,7 +203,7 @@ def test_without_a_journal_a_retried_task_sends_nothing():
     request = mock.Mock()
     with mock.patch.object(http_client, "TaskContext") as context:
         context.get().attemptNumber.return_value = 1
-        assert http_client.in_first_attempt_only("A", request) == (None, None)
+        assert http_client.OwnMemory().once("A", request) == (UNANSWERED, None)
     request.assert_not_called()
 
 
