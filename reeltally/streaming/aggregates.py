@@ -51,7 +51,7 @@ def _reports(warehouse: Warehouse) -> DataFrame:
 
 def live_ranking(warehouse: Warehouse) -> Table:
     """The movie ranking as of the last batch."""
-    return warehouse.table("gold/live_ranking", schemas.RANKING)
+    return warehouse.table("gold/live_ranking", schemas.RANKING, tidy=True)
 
 
 def ranking_job(warehouse: Warehouse) -> StreamJob:
@@ -60,7 +60,8 @@ def ranking_job(warehouse: Warehouse) -> StreamJob:
     The metadata is taken as it stands now.
     """
     links = materialize(title_links(clean_movies(warehouse.bronze_movies.read()), *RANKED_BY))
-    years = warehouse.table("gold/title_years", TITLE_YEARS)
+    years = warehouse.table("gold/title_years", TITLE_YEARS, tidy=True)
+    published = live_ranking(warehouse)
     keys = ("title_jk", "distributor")
 
     def store(reports: DataFrame, label: str) -> None:
@@ -69,16 +70,17 @@ def ranking_job(warehouse: Warehouse) -> StreamJob:
             years.append(new_totals, label)
         else:
             years.replace(YEARS.merge(years.read().unionByName(new_totals), *keys), label)
-        ranking = rank_totals(spread_over_movies(years.read(), links), bound=links)
-        live_ranking(warehouse).replace(ranking, label)
+        published.replace(rank_totals(spread_over_movies(years.read(), links)), label)
 
     stream = _reports(warehouse).select(*keys, "revenue_date", "revenue", "theaters")
-    return StreamJob(warehouse, "ranking", stream, store)
+    return StreamJob(
+        warehouse, "ranking", stream, store, [warehouse.bronze_revenue], [years, published]
+    )
 
 
 def weekly_revenue(warehouse: Warehouse) -> KeyedTable:
     """Revenue per week and distributor, with the part of it that was reported late."""
-    storage = warehouse.table("gold/weekly_revenue", WEEKLY_REVENUE)
+    storage = warehouse.table("gold/weekly_revenue", WEEKLY_REVENUE, tidy=True)
     return KeyedTable(storage, ("week_start", "distributor"))
 
 
@@ -105,12 +107,14 @@ def weekly_revenue_job(warehouse: Warehouse) -> StreamJob:
             F.expr("sum(if(late, revenue, 0)) AS late_revenue"),
         )
     )
-    return StreamJob(warehouse, "weekly-revenue", weeks, store, "update")
+    sources = [warehouse.bronze_revenue]
+    return StreamJob(warehouse, "weekly-revenue", weeks, store, sources, [table.storage], "update")
 
 
 def theatrical_runs(warehouse: Warehouse) -> KeyedTable:
     """Each title's stretches of reports, which tell re-releases and remakes from the first run."""
-    return KeyedTable(warehouse.table("gold/theatrical_runs", THEATRICAL_RUNS), ("title_jk",))
+    storage = warehouse.table("gold/theatrical_runs", THEATRICAL_RUNS, tidy=True)
+    return KeyedTable(storage, ("title_jk",))
 
 
 def _merge_stretches(stretches: DataFrame, group: str) -> DataFrame:
@@ -149,4 +153,5 @@ def theatrical_runs_job(warehouse: Warehouse) -> StreamJob:
         "1L AS reports",
         "theaters AS max_theaters",
     )
-    return StreamJob(warehouse, "theatrical-runs", stream, store)
+    sources = [warehouse.bronze_revenue]
+    return StreamJob(warehouse, "theatrical-runs", stream, store, sources, [table.storage])

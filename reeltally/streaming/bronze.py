@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import materialize
-from reeltally.plans.ingest import commit_files, mark_known_versions, write_records
+from reeltally.plans.ingest import (
+    FILES_PER_COMMIT,
+    commit_files,
+    mark_known_versions,
+    write_records,
+)
 from reeltally.plans.replies import classify_replies, cut_runs, run_ends, store_accepted
 from reeltally.schemas import LONG, TEXT, declare
 from reeltally.session import concurrently
 from reeltally.sources.tables import Table
-from reeltally.sources.uploads import UploadFolder
+from reeltally.sources.uploads import UploadFolder, file_names
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.job import StreamJob
 
@@ -22,23 +26,26 @@ ACCEPTED_CALLS = declare(call_id=LONG, run_id=LONG, title=TEXT, imdb_id=TEXT)
 def csv_load_job(warehouse: Warehouse, uploads: UploadFolder) -> StreamJob:
     """Load each file that arrives in the upload folder, unless its version is in the history.
 
-    Spark reads a watched path once and in one task. Files that are rewritten, and very large
-    files that don't come in parts, are for the batch load, which shares the load history.
+    The stream is one of files. A batch opens only its own, and reads a large one in many tasks. A
+    path arrives once: rewritten files are for the batch load, which shares the load history.
     """
-    name = "csv-load"
 
-    def store(records: DataFrame, label: str) -> None:
+    def store(arrivals: DataFrame, label: str) -> None:
+        if warehouse.bronze_revenue.has(label):
+            return
         # The checkpoint covers this job's own loads. Going by them would drop a file's later parts.
-        others = [other for other in warehouse.load_history.labels() if not other.startswith(name)]
-        history = warehouse.load_history.read(others)
-        files = materialize(mark_known_versions(uploads.versions(history), history))
-        skipped = files.where("skipped").selectExpr("file_name AS source_file")
-        fresh = lookup(records, skipped, "source_file", "left_anti")
-        write = write_records(warehouse, fresh, uploads.date_formats)
-        arrived = write.read().selectExpr("source_file AS file_name").distinct()
-        commit_files(warehouse, write, files.join(arrived, "file_name", "left_semi"), label)
+        loads = warehouse.load_history.labels()
+        history = warehouse.load_history.read(x for x in loads if not x.startswith(f"{job.run}-"))
+        name_of = dict(arrivals.select("path", "file_name").collect())
+        versions = uploads.versions(history, sorted(set(name_of.values())))
+        fresh = materialize(mark_known_versions(versions, history).where("NOT skipped"))
+        records = uploads.records(file_names(fresh), list(name_of))
+        write = write_records(warehouse, records, uploads.date_formats)
+        commit_files(warehouse, write, fresh, label)
 
-    return StreamJob(warehouse, name, uploads.record_stream(), store)
+    stream = uploads.arrivals(FILES_PER_COMMIT)
+    job = StreamJob(warehouse, "csv-load", stream, store, [warehouse.bronze_revenue])
+    return job
 
 
 def reply_log(warehouse: Warehouse) -> Table:
@@ -66,4 +73,6 @@ def reply_job(warehouse: Warehouse) -> StreamJob:
             lambda: accepted_calls(warehouse).append(accepted, label),
         )
 
-    return StreamJob(warehouse, "replies", reply_log(warehouse).read_stream(), store)
+    log = reply_log(warehouse)
+    sources, owned = [log, warehouse.bronze_movies], [closed_runs, accepted_calls(warehouse)]
+    return StreamJob(warehouse, "replies", log.read_stream(), store, sources, owned)

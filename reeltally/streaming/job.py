@@ -1,29 +1,54 @@
 """What all streaming jobs have in common: a checkpoint, a trigger and exactly-once writes."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltally.sources import files
 from reeltally.sources.scratch import scratch_scope
+from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True, eq=False)
+class OutdatedStream(RuntimeError):
+    """A job's tables were made of rows that its sources no longer hold."""
+
+
+@dataclass(eq=False)
 class StreamJob:
     """A stream, and a function that stores each of its batches under a label.
 
     After a stop Spark hands over the unfinished batch again, with the same rows and the same
     label, and tables ignore a label that they have. The checkpoint lies in the warehouse because
-    it belongs with those tables: keep or drop them together.
+    it belongs with the tables that the job ``owns``. Both are valid only for the versions of the
+    ``sources`` that they began with, which the name of the ``run`` records.
     """
 
     warehouse: Warehouse
     name: str
     stream: DataFrame
     store: Callable[[DataFrame, str], None]
+    sources: Sequence[Table] = ()
+    owns: Sequence[Table] = ()
     output_mode: str = "append"
+    run: str = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.run = ".".join([self.name, *(f"v{table.version()}" for table in self.sources)])
+
+    def is_outdated(self) -> bool:
+        """Whether a source has been reset or restated since the job began."""
+        runs = files.list_names(self.warehouse.spark, self._checkpoints())
+        return bool(runs) and self.run not in runs
+
+    def start_over(self) -> None:
+        """If the job is outdated, empty its tables and let it read its sources from the start."""
+        if self.is_outdated():
+            for table in self.owns:
+                table.clear()
+            files.make_folder(self.warehouse.spark, f"{self._checkpoints()}/{self.run}")
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then end."""
@@ -35,12 +60,17 @@ class StreamJob:
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.warehouse.spark):
-            self.store(batch, f"{self.name}-{number}")
+            self.store(batch, f"{self.run}-{number}")
+
+    def _checkpoints(self) -> str:
+        return f"{self.warehouse.root}/checkpoints/{self.name}"
 
     def _start(self, **trigger) -> StreamingQuery:
+        if self.is_outdated():
+            raise OutdatedStream(f"the sources of {self.name} were replaced; start the job over")
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
+            .option("checkpointLocation", f"{self._checkpoints()}/{self.run}")
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
             .start()

@@ -2,7 +2,7 @@
 
 What these jobs have to remember is as large as the revenue itself and never expires. So it is kept
 in Parquet tables, not in a state store, and each batch is an ordinary join that Spark can split
-where one title is hot.
+where one title is hot. A small batch reads only the hash buckets of its own keys from them.
 """
 
 from functools import partial
@@ -11,32 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import schemas
-from reeltally.functions.calendar import date_key
-from reeltally.operators.joins import lookup, lookup_repeated, lookup_skewed, stack
+from reeltally.operators.joins import lookup_skewed, stack
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
-from reeltally.plans.current import upsert_movies, upsert_revenue
+from reeltally.plans import current
 from reeltally.plans.silver import clean_revenue, valid_responses
-from reeltally.plans.totals import facts_per_report
-from reeltally.schemas import DATE, DOLLARS, FLAG, INT, TEXT, THEATERS, TIME, declare
+from reeltally.schemas import DATE, DOLLARS, FLAG, TEXT, TIME, declare
 from reeltally.session import concurrently
+from reeltally.sources.bucketed import BucketedTable
 from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.job import StreamJob
 
 FIRST_DELIVERIES = declare(schemas.CLEAN_REVENUE, loaded_at=TIME)
-FED_REPORTS = declare(
-    revenue_id=TEXT, date_key=INT, title_jk=TEXT, imdb_id=TEXT, revenue=DOLLARS, theaters=THEATERS
-)
 _REPORT = declare(id=TEXT, revenue_date=DATE, title_jk=TEXT, revenue=DOLLARS)
 SEEN_REPORTS = declare(_REPORT, loaded_at=TIME)
 SEEN_ANSWERS = declare(title_jk=TEXT, imdb_id=TEXT, answered_at=TIME)
 ENRICHED_REPORTS = declare(_REPORT, imdb_id=TEXT, ready_at=TIME, waited=FLAG)
 
 
-def first_deliveries(warehouse: Warehouse) -> Table:
+def first_deliveries(warehouse: Warehouse) -> BucketedTable:
     """Clean revenue in which the first delivery of each id has won."""
-    return warehouse.table("silver/first_deliveries", FIRST_DELIVERIES)
+    return warehouse.bucketed_table("silver/first_deliveries", FIRST_DELIVERIES, "id")
 
 
 def first_delivery_job(warehouse: Warehouse) -> StreamJob:
@@ -50,60 +46,27 @@ def first_delivery_job(warehouse: Warehouse) -> StreamJob:
             .agg(F.expr("min(loaded_at) AS earliest"), F.expr("max(loaded_at) AS latest"))
             .where("earliest < latest")
         )
-        unseen = rows_to_insert(reports, table.read(), ["id"])
-        marked = lookup(unseen, materialize(resent), "id", "left")
+        unseen = rows_to_insert(reports, table.read_near(reports), ["id"])
+        marked = lookup_skewed(unseen, materialize(resent), "id", "left")
         table.append(marked.where("earliest IS NULL OR loaded_at = earliest"), label)
 
     stream = clean_revenue(warehouse.bronze_revenue.read_stream(), "loaded_at")
-    return StreamJob(warehouse, "first-deliveries", stream, store)
+    sources = [warehouse.bronze_revenue]
+    return StreamJob(warehouse, "first-deliveries", stream, store, sources, [table])
 
 
 def current_revenue_job(warehouse: Warehouse) -> StreamJob:
     """Keep one row per report id, in which the latest delivery wins instead of the first."""
-    stream = warehouse.bronze_revenue.read_stream()
-    return StreamJob(warehouse, "current-revenue", stream, partial(upsert_revenue, warehouse))
+    source, store = warehouse.bronze_revenue, partial(current.upsert_revenue, warehouse)
+    owned = [current.current_revenue(warehouse).storage, current.revenue_without_id(warehouse)]
+    return StreamJob(warehouse, "current-revenue", source.read_stream(), store, [source], owned)
 
 
 def current_movies_job(warehouse: Warehouse) -> StreamJob:
     """Keep one row per movie, with the scores of its latest answer."""
-    stream = warehouse.bronze_movies.read_stream()
-    return StreamJob(warehouse, "current-movies", stream, partial(upsert_movies, warehouse))
-
-
-def fed_facts(warehouse: Warehouse) -> Table:
-    """The facts that the feed has made, under their natural keys."""
-    return warehouse.table("gold/fed_facts", FED_REPORTS)
-
-
-def parked_reports(warehouse: Warehouse) -> Table:
-    """The reports for which the feed found no metadata."""
-    return warehouse.table("gold/parked_reports", FED_REPORTS)
-
-
-def fact_feed_job(warehouse: Warehouse) -> StreamJob:
-    """Turn arriving reports into facts against the metadata as it stands now, or park them."""
-    movies = facts_per_report(valid_responses(warehouse.bronze_movies.read()))
-    movies = materialize(movies.drop("responses"))
-    known_titles = movies.select("title_jk").distinct()
-
-    def store(reports: DataFrame, label: str) -> None:
-        facts = lookup_repeated(reports, movies, "title_jk", times="facts")
-        unmatched = lookup_skewed(reports, known_titles, "title_jk", "left_anti")
-        parked = unmatched.withColumn("imdb_id", F.lit(None))
-        concurrently(
-            warehouse.spark,
-            lambda: fed_facts(warehouse).append(facts, label),
-            lambda: parked_reports(warehouse).append(parked, label),
-        )
-
-    stream = clean_revenue(warehouse.bronze_revenue.read_stream()).select(
-        F.col("id").alias("revenue_id"),
-        date_key("revenue_date").alias("date_key"),
-        "title_jk",
-        "revenue",
-        "theaters",
-    )
-    return StreamJob(warehouse, "fact-feed", stream, store)
+    source, store = warehouse.bronze_movies, partial(current.upsert_movies, warehouse)
+    owned = [current.current_movies(warehouse).storage]
+    return StreamJob(warehouse, "current-movies", source.read_stream(), store, [source], owned)
 
 
 def enriched_reports(warehouse: Warehouse) -> Table:
@@ -113,8 +76,8 @@ def enriched_reports(warehouse: Warehouse) -> Table:
 
 def enrichment_job(warehouse: Warehouse) -> StreamJob:
     """Join the streams of reports and of answers, however long one side keeps the other waiting."""
-    seen_reports = warehouse.table("silver/seen_reports", SEEN_REPORTS)
-    seen_answers = warehouse.table("silver/seen_answers", SEEN_ANSWERS)
+    seen_reports = warehouse.bucketed_table("silver/seen_reports", SEEN_REPORTS, "title_jk")
+    seen_answers = warehouse.bucketed_table("silver/seen_answers", SEEN_ANSWERS, "title_jk")
 
     def store(arrivals: DataFrame, label: str) -> None:
         concurrently(
@@ -122,11 +85,12 @@ def enrichment_job(warehouse: Warehouse) -> StreamJob:
             lambda: seen_reports.append(arrivals.where("imdb_id IS NULL"), label),
             lambda: seen_answers.append(arrivals.where("imdb_id IS NOT NULL"), label),
         )
-        pairs = [lookup_skewed(seen_reports.added(label), seen_answers.read(), "title_jk")]
-        new_answers = seen_answers.added(label)
-        if not new_answers.isEmpty():
-            earlier = seen_reports.read(other for other in seen_reports.labels() if other != label)
-            pairs.append(lookup_skewed(earlier, new_answers, "title_jk"))
+        new_reports, new_answers = seen_reports.added(label), seen_answers.added(label)
+        earlier = [other for other in seen_reports.labels() if other != label]
+        pairs = [
+            lookup_skewed(new_reports, seen_answers.read_near(new_reports), "title_jk"),
+            lookup_skewed(seen_reports.read_near(new_answers, earlier), new_answers, "title_jk"),
+        ]
         timed = stack(pairs).selectExpr(
             "*", "greatest(loaded_at, answered_at) AS ready_at", "answered_at > loaded_at AS waited"
         )
@@ -138,4 +102,6 @@ def enrichment_job(warehouse: Warehouse) -> StreamJob:
         answers.selectExpr("title_jk", "imdb_id", "loaded_at AS answered_at"),
         allowMissingColumns=True,
     )
-    return StreamJob(warehouse, "enrichment", stream, store)
+    sources = [warehouse.bronze_revenue, warehouse.bronze_movies]
+    owned = [seen_reports, seen_answers, enriched_reports(warehouse)]
+    return StreamJob(warehouse, "enrichment", stream, store, sources, owned)

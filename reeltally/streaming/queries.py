@@ -6,13 +6,16 @@ The data arrives in instalments, and the job starts again from its checkpoint fo
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reeltally.operators.joins import stack
+from reeltally.plans.silver import merge_silver
 from reeltally.sources.archive import file_writer
 from reeltally.sources.dataset import Dataset
 from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.uploads import UploadFolder
 from reeltally.sources.warehouse import Warehouse
-from reeltally.streaming import aggregates, bronze, layers
+from reeltally.streaming import aggregates, bronze, feed, layers
 from reeltally.streaming.backfill import backfill, instalments
 from reeltally.streaming.job import StreamJob
 
@@ -54,12 +57,36 @@ def stream_silver_revenue_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The facts made of arriving revenue, and the reports parked for want of metadata."""
-    warehouse = _after_all_revenue(spark, folder, layers.fact_feed_job)
-    facts = layers.fed_facts(warehouse).read().selectExpr("'fact' AS status", "*")
-    parked = layers.parked_reports(warehouse).read().selectExpr("'parked' AS status", "*")
+    warehouse = _after_all_revenue(spark, folder, feed.fact_feed_job)
+    facts = feed.fed_facts(warehouse).read().selectExpr("'fact' AS status", "*")
+    parked = feed.parked_reports(warehouse).read().selectExpr("'parked' AS status", "*")
     return facts.unionByName(parked)
 
 
+def parked_revenue_release(spark: SparkSession, folder: str, middle_year: int = 2022) -> DataFrame:
+    """Facts and parked reports after two later deliveries of metadata, each with a release.
+
+    The answers come in three deliveries: those loaded before, in and after ``middle_year``.
+    """
+    data, root = Dataset(spark, folder), scratch_folder(spark, "warehouse")
+    period = F.signum(F.year("loaded_at") - middle_year)
+    deliveries = [data.bronze_movies().where(period == each) for each in (-1, 0, 1)]
+    made = []
+    for release_no in range(len(deliveries)):
+        warehouse = Warehouse(spark, root, movies=deliveries[: release_no + 1])
+        merge_silver(warehouse, names=["silver_movies"])
+        movies, facts = warehouse.silver_movies.read(), feed.fed_facts(warehouse)
+        if release_no == 0:
+            reports = {warehouse.bronze_revenue: data.bronze_revenue()}
+            backfill(feed.fact_feed_job(warehouse, movies), reports)
+            added = facts.read()
+        else:
+            added = facts.added(feed.release_parked(warehouse, movies))
+        made.append(added.selectExpr("'fact' AS status", "*", f"{release_no} AS release_no"))
+    parked = feed.parked_reports(warehouse).read()
+    return stack([*made, parked.selectExpr("'parked' AS status", "*", "int(NULL) AS release_no")])
+
+
 def stream_late_metadata_join(spark: SparkSession, folder: str) -> DataFrame:
     """Reports joined to their metadata as soon as both have arrived, whichever came first."""
     data = Dataset(spark, folder)

@@ -1,9 +1,11 @@
 """Streams give the same tables whatever the order of arrival, the batches and the stops."""
 
+import gzip
 import os
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +14,22 @@ from reeltally.definitions import definition
 from reeltally.plans import current
 from reeltally.plans.ingest import load_revenue_files
 from reeltally.sources.dataset import Dataset
-from reeltally.streaming import aggregates, bronze, layers
+from reeltally.sources.warehouse import Warehouse
+from reeltally.streaming import aggregates, bronze, feed, layers
 from reeltally.streaming.backfill import instalments
-from reeltally.streaming.job import StreamJob
+from reeltally.streaming.job import OutdatedStream, StreamJob
 from tests.support import (
     Stop,
+    answer,
     assert_matches_sql,
+    bronze_movies,
     bronze_revenue,
     executed_plan,
+    found,
+    make_unreadable,
     report,
     rows_of,
+    session_with,
     stopping_before,
     upload,
 )
@@ -91,8 +99,8 @@ def test_current_movies_survive_stops(data, warehouse):
 def test_the_fact_feed_survives_stops(data, warehouse):
     warehouse.bronze_movies.append(data.bronze_movies())
     arrivals = {warehouse.bronze_revenue: in_any_order(data.bronze_revenue())}
-    feed_with_stops(layers.fact_feed_job(warehouse), layers.fed_facts(warehouse), arrivals)
-    for status, table in [("fact", layers.fed_facts), ("parked", layers.parked_reports)]:
+    feed_with_stops(feed.fact_feed_job(warehouse), feed.fed_facts(warehouse), arrivals)
+    for status, table in [("fact", feed.fed_facts), ("parked", feed.parked_reports)]:
         expected = f"SELECT * EXCLUDE (status) FROM ({definition('stream_fact_feed')})"
         expected += f" WHERE status = '{status}'"
         assert_matches_sql(table(warehouse).read(), expected, data.folder)
@@ -139,6 +147,65 @@ def test_watched_files_load_once_and_share_the_history_of_the_batch_load(warehou
     assert rows_of(warehouse.quarantine.read(), "record.id") == Counter([("r2",)])
 
 
+def test_a_watched_batch_opens_no_earlier_file_and_splits_a_large_one(spark, warehouse, uploads):
+    tiny_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "200"})
+    watched = replace(uploads, spark=tiny_blocks, split_above=500)
+    job = bronze.csv_load_job(Warehouse(tiny_blocks, warehouse.root), watched)
+    earlier = Path(uploads.path, "earlier.csv.gz")
+    earlier.write_bytes(gzip.compress(b"header\nr0,2024-01-05,A,1\n"))
+    job.catch_up()
+
+    make_unreadable(earlier)
+    upload(uploads.path, "large 100%.csv", *['r1,2024-01-05,"Two\nLines",1'] * 100)
+    job.catch_up()
+    assert rows_of(warehouse.bronze_revenue.read(), "title") == {("A",): 1, ("Two\nLines",): 100}
+
+
+def test_a_reset_of_bronze_cannot_double_a_streams_totals(warehouse, uploads):
+    def jobs():
+        return bronze.csv_load_job(warehouse, uploads), aggregates.weekly_revenue_job(warehouse)
+
+    upload(uploads.path, "week.csv", "r1,2024-01-05,A,10")
+    for job in jobs():
+        job.catch_up()
+    warehouse.reset("bronze")
+    for job in jobs():
+        with pytest.raises(OutdatedStream):
+            job.catch_up()
+        job.start_over()
+        job.catch_up()
+    assert rows_of(aggregates.weekly_revenue(warehouse).read(), "total_revenue") == {(10,): 1}
+
+
+def test_a_stream_refuses_rows_that_it_would_not_see(data):
+    with pytest.raises(ValueError, match="inherits"):
+        aggregates.weekly_revenue_job(data.warehouse())
+
+
+def test_parked_reports_become_facts_once_whatever_happens_during_a_stop(spark, warehouse):
+    def arrive(*titles):
+        reports = (report(None, "2024-01-05", title, 1) for title in titles)
+        warehouse.bronze_revenue.append(bronze_revenue(spark, *reports))
+        feed.fact_feed_job(warehouse).catch_up()
+
+    def describe(title):
+        warehouse.bronze_movies.append(bronze_movies(spark, answer(title, found(title))))
+
+    facts, parked = feed.fed_facts(warehouse), feed.parked_reports(warehouse)
+    with stopping_before(facts, StreamingQueryException):
+        arrive("A", "A", "B", "C")
+    describe("A")
+    arrive("A")
+    with stopping_before(parked):
+        feed.release_parked(warehouse)
+    arrive("B")
+    describe("B")
+    for _ in range(2):
+        feed.release_parked(warehouse)
+        assert rows_of(facts.read(), "imdb_id") == {("A",): 3, ("B",): 2}
+        assert rows_of(parked.read(), "title_jk") == {("C",): 1}
+
+
 def test_a_late_report_joins_two_runs_while_the_job_keeps_running(spark, warehouse):
     def runs_after(*days):
         reports = (report("r", day, "A", 1) for day in days)
