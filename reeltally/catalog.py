@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.models import queries as models
 from reeltally.plans import current
 from reeltally.plans import queries as plans
-from reeltally.plans.gold import define_ranking_view
-from reeltally.plans.silver import define_enriched_view
+from reeltally.plans.gold import ranking_view
+from reeltally.plans.silver import enriched_view
 from reeltally.quality import queries as quality
 from reeltally.reports import queries as reports
 from reeltally.sources.warehouse import LAYER_TABLES, Warehouse
-from reeltally.streaming import aggregates, bronze, layers
+from reeltally.streaming import aggregates, bronze, feed, layers
 from reeltally.streaming import queries as streaming
 
 EntryPoint = Callable[[SparkSession, str], DataFrame]
@@ -23,8 +23,8 @@ _STREAMED_TABLES = (
     layers.first_deliveries,
     current.current_revenue,
     current.current_movies,
-    layers.fed_facts,
-    layers.parked_reports,
+    feed.fed_facts,
+    feed.parked_reports,
     layers.enriched_reports,
     aggregates.live_ranking,
     aggregates.weekly_revenue,
@@ -48,5 +48,5 @@ def register_views(warehouse: Warehouse) -> None:
         table.read().createOrReplaceTempView(name)
     for table_of in _STREAMED_TABLES:
         table_of(warehouse).read().createOrReplaceTempView(table_of.__name__)
-    define_enriched_view(warehouse)
-    define_ranking_view(warehouse)
+    enriched_view(warehouse).register()
+    ranking_view(warehouse).register()

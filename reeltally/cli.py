@@ -10,9 +10,10 @@ from reeltally import schemas
 from reeltally.catalog import entry_points, register_views
 from reeltally.plans.chain import run_chain
 from reeltally.plans.fetch import FAILED, fetch_metadata
-from reeltally.plans.gold import build_gold, define_ranking_view
+from reeltally.plans.gold import build_gold
 from reeltally.plans.ingest import load_revenue_files
 from reeltally.plans.repair import repair_quarantine
+from reeltally.plans.restatement import restate_rewritten_files
 from reeltally.plans.silver import build_silver
 from reeltally.reports import dashboard
 from reeltally.session import build_session
@@ -23,7 +24,7 @@ from reeltally.sources.scratch import scratch_scope
 from reeltally.sources.service import MetadataService, RecordedService
 from reeltally.sources.uploads import UploadFolder
 from reeltally.sources.warehouse import LAYERS, Warehouse
-from reeltally.streaming import aggregates, bronze, layers
+from reeltally.streaming import aggregates, bronze, feed, layers
 from reeltally.streaming.job import StreamJob
 
 ROWS_SHOWN = 100
@@ -33,7 +34,7 @@ STREAM_JOBS = {
     "first-deliveries": layers.first_delivery_job,
     "current-revenue": layers.current_revenue_job,
     "current-movies": layers.current_movies_job,
-    "fact-feed": layers.fact_feed_job,
+    "fact-feed": feed.fact_feed_job,
     "enrichment": layers.enrichment_job,
     "ranking": aggregates.ranking_job,
     "weekly-revenue": aggregates.weekly_revenue_job,
@@ -76,6 +77,12 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     print(f"{repair_quarantine(_existing(spark, options)).count()} rows recovered")
 
 
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Replace what earlier versions of rewritten files put into bronze, silver and the facts."""
+    names = restate_rewritten_files(_existing(spark, options), _uploads(spark, options))
+    print(f"{len(names)} files restated")
+
+
 def _fetch(spark: SparkSession, options: Namespace) -> int:
     """Ask the metadata service for the titles that bronze lacks."""
     fetch = fetch_metadata(_existing(spark, options), _service(spark, options))
@@ -99,11 +106,18 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Show the distributor choices, the key figures and the top movies."""
-    ranking_view = define_ranking_view(_existing(spark, options))
-    page = dashboard.open_page(ranking_view, options.distributor, options.rows)
-    for part in (page.choices(), page.figures, page.table):
-        part.show(ROWS_SHOWN, truncate=False)
+    """Show all distributor choices, the key figures and the top movies."""
+    session = dashboard.DashboardSession(_existing(spark, options))
+    page = session.page(options.distributor, options.rows)
+    if options.output:
+        parts = {"choices": page.choices(), "figures": page.figures, "table": page.table}
+        for name, part in parts.items():
+            part.write.parquet(f"{options.output}/{name}")
+        return
+    for position, choice in page.choices().toLocalIterator():
+        print(f"{position:>5} {choice}")
+    for part in (page.figures, page.table):
+        part.show(dashboard.MOST_ROWS, truncate=False)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -128,6 +142,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     _follow(STREAM_JOBS[options.job](_existing(spark, options)), options)
 
 
+def _release(spark: SparkSession, options: Namespace) -> None:
+    """Make facts of the reports that the fact feed parked and that have metadata by now."""
+    warehouse = _existing(spark, options)
+    label = feed.release_parked(warehouse)
+    print(f"{feed.fed_facts(warehouse).added(label).count()} facts released")
+
+
 # What commands share
 
 
@@ -165,6 +186,10 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 
 def _follow(job: StreamJob, options: Namespace) -> None:
+    if options.start_over:
+        job.start_over()
+    elif job.is_outdated():
+        raise SystemExit("bronze was reset or restated since this job began; use --start-over")
     if options.every:
         job.keep_running(options.every).awaitTermination()
     else:
@@ -203,12 +228,14 @@ def _parser() -> ArgumentParser:
     label = _option("--label", help="names this build; give it again to finish a stopped one")
     output = _option("--output", help=f"new Parquet folder; without one, show {ROWS_SHOWN} rows")
     every = _option("--every", help='keep running at an interval such as "1 minute"')
+    every.add_argument("--start-over", action="store_true", help="if bronze was reset or restated")
     uploads, service = _upload_options(), _service_options()
     sizes = range(dashboard.FEWEST_ROWS, dashboard.MOST_ROWS + 1)
     commands = {
         _run: [warehouse, uploads, service, label],
         _load: [warehouse, uploads, output],
         _repair: [warehouse],
+        _restate: [warehouse, uploads],
         _fetch: [warehouse, service],
         _silver: [warehouse, label],
         _gold: [warehouse, label],
@@ -217,6 +244,7 @@ def _parser() -> ArgumentParser:
             warehouse,
             _option("--distributor", default=dashboard.ALL),
             _option("--rows", type=int, choices=sizes, default=dashboard.DEFAULT_ROWS, metavar="N"),
+            _option("--output", help="new folder for the three parts as Parquet"),
         ],
         _sql: [warehouse, _option("statement"), output],
         _query: [
@@ -226,6 +254,7 @@ def _parser() -> ArgumentParser:
         ],
         _watch: [warehouse, uploads, every],
         _stream: [warehouse, _option("job", choices=STREAM_JOBS), every],
+        _release: [warehouse],
     }
     parser = ArgumentParser(prog="reeltally", description="Daily film takings on Spark.")
     parser.add_argument("--verbose", action="store_true", help="also show Spark's own messages")

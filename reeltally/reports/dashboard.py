@@ -10,8 +10,10 @@ from reeltally.functions.measures import total_or_zero
 from reeltally.functions.text import dollar_label
 from reeltally.operators.numbering import with_row_number
 from reeltally.operators.reuse import materialize
+from reeltally.plans.gold import ranking_view
 from reeltally.plans.ranking import RANKED_BY
-from reeltally.schemas import INT, TEXT, declare
+from reeltally.plans.silver import enriched_view
+from reeltally.schemas import INT, LONG, TEXT, declare
 from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import Warehouse
 
@@ -19,6 +21,7 @@ from reeltally.sources.warehouse import Warehouse
 ALL = "All"
 FEWEST_ROWS, DEFAULT_ROWS, MOST_ROWS = 5, 10, 50
 
+CHOICES = declare(position=LONG, choice=TEXT)
 TOP_LISTS = declare(declare(choice=TEXT, position=INT), schemas.RANKING)
 
 
@@ -99,13 +102,57 @@ class Page:
         return both.selectExpr(*self.table.columns, "figures.*")
 
 
-def open_page(ranking_view: DataFrame, choice: str = ALL, rows: int = DEFAULT_ROWS) -> Page:
+def open_page(ranking: DataFrame, choice: str = ALL, rows: int = DEFAULT_ROWS) -> Page:
     """Read the ranking view once and make the page for a filter choice and a table size."""
     check_table_size(rows)
-    ranking = materialize(ranking_view)
+    ranking = materialize(ranking)
     return Page(ranking, top_movies(ranking, choice, rows), key_figures(ranking, choice))
 
 
+class DashboardSession:
+    """A reader who opens the two views once, and sees every later build in the next reading."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._enriched, self._ranking = enriched_view(warehouse), ranking_view(warehouse)
+
+    def page(self, choice: str = ALL, rows: int = DEFAULT_ROWS) -> Page:
+        """The page for a filter choice and a table size."""
+        return open_page(self._ranking.read(), choice, rows)
+
+    def overview(self) -> DataFrame:
+        """Every choice of the filter, with what it covers in both views."""
+        ranked = self._ranking.read().selectExpr("distributor", "total_revenue", "revenue_rank")
+        enriched = self._enriched.read().select("distributor")
+        per_name = materialize(
+            ranked.unionByName(enriched, allowMissingColumns=True)
+            .groupBy("distributor")
+            .agg(
+                F.expr("count(revenue_rank) AS movies"),
+                F.expr("sum(total_revenue) AS total_revenue"),
+                F.expr("min(revenue_rank) AS best_rank"),
+                F.expr("count_if(revenue_rank IS NULL) AS enriched_rows"),
+            )
+        )
+        covering = F.explode(F.array_distinct(F.array(F.lit(ALL), "distributor")))
+        return (
+            filter_choices(per_name.where("movies > 0"))
+            .join(per_name.withColumn("choice", covering), "choice", "left")
+            .fillna(0, ["movies", "enriched_rows"])
+            .groupBy("position", "choice")
+            .agg(
+                F.expr("sum(movies) AS movies"),
+                total_or_zero("total_revenue").alias("total_revenue"),
+                F.expr("min(best_rank) AS best_rank"),
+                F.expr("sum(enriched_rows) AS enriched_rows"),
+            )
+        )
+
+
+def offered_choices(warehouse: Warehouse) -> Table:
+    """The choices of the distributor filter, as they were last delivered with a page."""
+    return warehouse.table("gold/offered_choices", CHOICES)
+
+
 def top_lists(warehouse: Warehouse) -> Table:
     """The longest table for every choice, from which any setting can be served."""
     return warehouse.table("gold/top_lists", TOP_LISTS)

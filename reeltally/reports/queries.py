@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.operators.joins import stack
 from reeltally.operators.reuse import materialize
-from reeltally.plans.gold import GOLD_INPUTS, build_gold
+from reeltally.plans.gold import GOLD_INPUTS, merge_gold
 from reeltally.plans.queries import (
+    DEFAULT_CUTOFF,
     movie_ranking,
     silver_movies_clean,
     silver_ratings_flatten,
@@ -15,6 +17,7 @@ from reeltally.plans.silver import merge_silver
 from reeltally.plans.totals import YEARLY_REVENUE, DerivedFacts
 from reeltally.reports import dashboard, estimates, market, people, periods, ratings, titles
 from reeltally.sources.dataset import Dataset
+from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.warehouse import Warehouse
 
 
@@ -31,11 +34,28 @@ def ranking_dashboard(
     choice: str = dashboard.ALL,
     rows: int = dashboard.DEFAULT_ROWS,
 ) -> DataFrame:
-    """Build the layers; the dashboard's page for one setting, read from the gold ranking view."""
+    """Build the layers and store the filter's choices; the dashboard's page for one setting."""
     dashboard.check_table_size(rows)
     warehouse = Dataset(spark, folder).warehouse()
     merge_silver(warehouse, names=GOLD_INPUTS)
-    return dashboard.open_page(build_gold(warehouse), choice, rows).table_with_figures()
+    merge_gold(warehouse)
+    page = dashboard.DashboardSession(warehouse).page(choice, rows)
+    dashboard.offered_choices(warehouse).replace(page.choices())
+    return page.table_with_figures()
+
+
+def open_dashboard_session(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """What one open session shows for every choice before any build, and after each of two."""
+    root = scratch_folder(spark, "warehouse")
+    session = dashboard.DashboardSession(Warehouse(spark, root))
+    readings = [session.overview()]
+    for warehouse, label in Dataset(spark, folder).two_runs(cutoff, root):
+        merge_silver(warehouse, label, GOLD_INPUTS)
+        merge_gold(warehouse, label)
+        readings.append(session.overview())
+    return stack(rows.selectExpr(f"{no} AS run_no", "*") for no, rows in enumerate(readings))
 
 
 def distributor_choices(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,18 @@ import pytest
 
 from reeltally.catalog import entry_points
 from reeltally.cli import main
+from reeltally.plans.chain import build_layers
 from reeltally.streaming.aggregates import weekly_revenue
-from tests.support import found, rows_of, upload, write_dataset
+from tests.support import (
+    answer,
+    bronze_movies,
+    bronze_revenue,
+    found,
+    report,
+    rows_of,
+    upload,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -39,10 +49,24 @@ def test_from_files_to_the_dashboard(command, warehouse, uploads, tmp_path):
     command("stream", *root, "weekly-revenue")
     assert rows_of(weekly_revenue(warehouse).read(), "total_revenue") == {(1234,): 1}
     assert "2024-01-01" in command("sql", *root, "SELECT week_start FROM weekly_revenue")
+    assert "0 files" in command("restate", *root, "--uploads", uploads.path)
+    assert "0 facts" in command("release", *root)
     command("reset", *root, "silver")
     assert warehouse.fact_revenue.read().isEmpty() and warehouse.bronze_revenue.read().count() == 2
 
 
+def test_the_dashboard_offers_every_distributor(spark, command, warehouse, tmp_path):
+    names = [f"Studio {number:03}" for number in range(150)]
+    reports = (report(name, "2024-01-05", name, 1, distributor=name) for name in names)
+    warehouse.bronze_revenue.append(bronze_revenue(spark, *reports))
+    warehouse.bronze_movies.append(bronze_movies(spark, *(answer(n, found(n)) for n in names)))
+    build_layers(warehouse)
+    shown = command("dashboard", "--warehouse", warehouse.root)
+    assert all(name in shown for name in names)
+    command("dashboard", "--warehouse", warehouse.root, "--output", tmp_path / "page")
+    assert spark.read.parquet(str(tmp_path / "page" / "choices")).count() == 151
+
+
 def test_an_entry_point_writes_its_result(spark, command, sample, tmp_path):
     command("query", "distributor_name_unification", sample, "--output", tmp_path / "companies")
     spellings = spark.read.parquet(str(tmp_path / "companies"))
