@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes. Counting the links among g different tex
 alike takes work in proportion to g squared, which is spread over as many tiles.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -30,12 +31,15 @@ from reeltally.operators.components import connected_components
 from reeltally.operators.joins import lookup
 
 _ENTRIES_PER_BUCKET = 1_000_000
+_REMEMBERED_COLUMNS = 200_000
 # A row with so many columns takes the place of one more row in its block.
 _COLUMNS_PER_ROW = 1000
 # A column that adds to more than this share of a tile is cheaper in a dense product.
 _DENSE_SHARE = 1 / 256
 _STRIP_COLUMNS = 1024
 
+SparseRows = tuple[np.ndarray, np.ndarray]
+
 
 def similar_documents(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, block_rows: int = 512
@@ -123,7 +127,7 @@ def _rows_in_reach(
     """
     entries = corpus.total(members, "size") // 2
     buckets = corpus.bucket_count(texts.sparkSession, entries, _ENTRIES_PER_BUCKET)
-    dealt = corpus.map_chunks(
+    dealt = corpus.map_partitions(
         texts,
         partial(_deal_columns, shingle_words=shingle_words, buckets=buckets),
         "bucket bigint, columns binary, rows binary, alone binary",
@@ -136,23 +140,30 @@ def _rows_in_reach(
     return corpus.join_few(texts, settle(rows.select("doc_id", "copies")))
 
 
-def _deal_columns(chunk: pa.RecordBatch, shingle_words: int, buckets: int) -> Columns:
-    """A chunk's columns by bucket, each only once however many rows have it."""
-    shingles, bounds = _shingle_sets(chunk["text"], shingle_words)
-    half = np.flatnonzero(shingles.view(np.int64) >= 0)
-    order = half[np.argsort(shingles[half])]
-    runs = arrays.run_bounds(shingles[order])
-    first = order[runs[:-1]]
-    columns = shingles[first].view(np.int64)
-    rows = np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))[first]
-    bucket = (columns >> 32) * buckets >> 31
-    cuts = arrays.run_bounds(bucket)
-    return {
-        "bucket": bucket[cuts[:-1]],
-        "columns": arrays.to_binary(columns.astype(np.uint32), cuts),
-        "rows": arrays.to_binary(rows, cuts),
-        "alone": arrays.to_binary(np.diff(runs) == 1, cuts),
-    }
+def _deal_columns(
+    chunks: Iterator[pa.RecordBatch], shingle_words: int, buckets: int
+) -> Iterator[Columns]:
+    """Each chunk's distinct columns by bucket. Once a column has repeated, it isn't sent again."""
+    repeated = np.zeros(0, np.int64)
+    for chunk in chunks:
+        shingles, bounds = _shingle_sets(chunk["text"], shingle_words)
+        shingles = shingles.view(np.int64)
+        half = np.flatnonzero(shingles >= 0)
+        half = half[~pc.is_in(shingles[half], pa.array(repeated)).to_numpy(zero_copy_only=False)]
+        order = half[np.argsort(shingles[half])]
+        runs = arrays.run_bounds(shingles[order])
+        first, alone = order[runs[:-1]], np.diff(runs) == 1
+        repeated = np.append(repeated, shingles[first[~alone]])[-_REMEMBERED_COLUMNS:]
+
+        rows = np.repeat(chunk["doc_id"].to_numpy(), np.diff(bounds))
+        bucket = (shingles[first] >> 32) * buckets >> 31
+        cuts = arrays.run_bounds(bucket)
+        yield {
+            "bucket": bucket[cuts[:-1]],
+            "columns": arrays.to_binary(shingles[first].astype(np.uint32), cuts),
+            "rows": arrays.to_binary(rows[first], cuts),
+            "alone": arrays.to_binary(alone, cuts),
+        }
 
 
 def _count_owned(bucket: pa.RecordBatch) -> Columns:
@@ -239,7 +250,7 @@ def _multiply_tile(tile: pa.RecordBatch, percent: int) -> Columns:
     return {"row_id": ids[links > 0], "root": ids[roots][links > 0], "links": links[links > 0]}
 
 
-def overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]):
+def overlaps(left: SparseRows, right: SparseRows) -> np.ndarray:
     """The product of one sparse 0/1 matrix and the transpose of another, as a dense array.
 
     Each is given by the columns of its rows and their bounds. A short column adds its outer

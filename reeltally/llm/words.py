@@ -72,11 +72,10 @@ class Words:
         hashes[long] += sums(mix(rest + skipped.view(np.uint64) * _SPREAD), bounds_of(parts))
         return hashes + lengths.view(np.uint64) * _SPREAD
 
-    def stretches(self, first: np.ndarray | slice, last: np.ndarray | slice) -> pa.Array:
+    def stretches(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The text from each word of ``first`` to the matching word of ``last``."""
-        starts = self.starts[first]
-        sizes = self.ends[last] - starts
-        return to_binary(self.data[ranges(starts, sizes)], bounds_of(sizes)).view(pa.large_string())
+        data, places = self.data.tobytes(), zip(self.starts[first], self.ends[last])
+        return pa.array([data[start:end] for start, end in places], pa.string())
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """Each word as an index into the distinct words, and those."""
