@@ -15,7 +15,7 @@ One match removes a line, so the pairs of a group of similar lines are never lis
 first tries only its most promising candidate, and only the lines that this fails try all others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm import arrays, corpus
-from reeltally.llm.corpus import Columns, numbers, settle
+from reeltally.llm.corpus import Columns, numbers, settle, settled
 from reeltally.llm.words import WORD, Words, words_of
 from reeltally.operators.joins import lookup
 from reeltally.operators.reuse import evaluated_once
@@ -32,7 +32,6 @@ from reeltally.operators.reuse import evaluated_once
 # Tokens are counted in a table of fixed size. Any order of tokens gives the same result, so
 # tokens that share a slot cost time only.
 _SLOT_BITS = 22
-_SLICES = 1 << 8
 _HASH_BITS = np.uint64(56)
 
 # A bitmap tells unrelated lines apart as long as it has a 64-bit word for so many tokens.
@@ -57,17 +56,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, block_size: int = 10
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    texts = corpus.texts_by_id(documents)
-    copies, distinct = _merge_equal(_signatures(texts, percent))
-    screened = _screen(distinct, percent, block_size)
-
-    proposed = screened.where("distance IS NOT NULL").groupBy(*_LINE)
-    best = proposed.agg(F.min(F.struct("distance", *_MATCH)).alias("best"))
-    matched = _verified(best.select(*_LINE, "best.*"), texts, percent)
-
-    unsettled = screened.where("blocks > 1 OR distance IS NOT NULL")
-    others = _all_candidates(lookup(unsettled, matched, _LINE, "left_anti"), screened, percent)
-    return copies.unionByName(matched).unionByName(_verified(others, texts, percent))
+    return _repeated_lines(corpus.texts_by_id(documents), percent, block_size)
 
 
 def without_lines(documents: DataFrame, lines: DataFrame, keep_emptied: bool = True) -> DataFrame:
@@ -92,10 +81,25 @@ def without_lines(documents: DataFrame, lines: DataFrame, keep_emptied: bool = T
     return cut.select(rewritten.alias("document")).select("document.*")
 
 
+@settled
+def _repeated_lines(texts: DataFrame, percent: int, block_size: int) -> DataFrame:
+    lines = _merge_equal(texts, percent)
+    copies = lines.where("match_doc_id IS NOT NULL").select(*_LINE, *_MATCH)
+    screened = _screen(lines.where("match_doc_id IS NULL"), percent, block_size)
+
+    proposed = screened.where("distance IS NOT NULL").groupBy(*_LINE)
+    best = proposed.agg(F.min(F.struct("distance", *_MATCH)).alias("best"))
+    matched = _verified(best.select(*_LINE, "best.*"), texts, percent)
+
+    undecided = screened.where("blocks > 1 OR distance IS NOT NULL")
+    others = _all_candidates(lookup(undecided, matched, _LINE, "left_anti"), screened, percent)
+    return copies.unionByName(matched).unionByName(_verified(others, texts, percent))
+
+
 def _signatures(texts: DataFrame, percent: int) -> DataFrame:
     """Each line with words: a fingerprint of its tokens, their number, bitmap and prefix.
 
-    The ``unique`` tokens, which occur once in the corpus, come first and are left out of the prefix.
+    The ``unique`` tokens, which occur once in the corpus, come first and are not posted.
     """
     return settle(
         corpus.map_chunks(
@@ -109,13 +113,11 @@ def _signatures(texts: DataFrame, percent: int) -> DataFrame:
 
 def _rarity(texts: DataFrame) -> np.ndarray:
     """For each slot a byte that grows with the logarithm of its count, and is 0 for one token."""
-    schema = "slice int, counts binary"
-    counted = corpus.map_partitions(texts.select("text"), _count_tokens, schema)
-    levels = corpus.map_groups(counted, ["slice"], _levels, "slice int, levels binary").toArrow()
-    rarity = np.zeros((_SLICES, (1 << _SLOT_BITS) // _SLICES), np.uint8)
-    for row in levels.to_pylist():
-        rarity[row["slice"]] = np.frombuffer(row["levels"], np.uint8)
-    return rarity.ravel()
+    counted = corpus.map_partitions(texts.select("text"), _count_tokens, "slot int, n float")
+    level = F.expr("smallint(least(ceil(6 * log2(sum(n))), 255)) AS level")
+    rarity = np.zeros(1 << _SLOT_BITS, np.uint8)
+    rarity.put(*numbers(counted.groupBy("slot").agg(level).toArrow(), "slot", "level"))
+    return rarity
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -126,14 +128,8 @@ def _count_tokens(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros(1 << _SLOT_BITS, np.float32)
     for chunk in chunks:
         np.add.at(counts, _slots(Words.of(chunk["text"]).hashes()), np.float32(1))
-    bounds = np.arange(_SLICES + 1) * (len(counts) // _SLICES)
-    yield {"slice": np.arange(_SLICES), "counts": arrays.to_binary(counts, bounds)}
-
-
-def _levels(group: pa.RecordBatch) -> Columns:
-    counts = arrays.from_binary(group["counts"], np.float32)[0].reshape(len(group), -1).sum(axis=0)
-    levels = np.minimum(np.ceil(6 * np.log2(np.maximum(counts, 1))), 255).astype(np.uint8)
-    return {"slice": group["slice"][:1], "levels": [levels.tobytes()]}
+    used = np.flatnonzero(counts)
+    yield {"slot": used, "n": counts[used]}
 
 
 def _sign_lines(chunk: pa.RecordBatch, rarity: np.ndarray, percent: int) -> Columns:
@@ -182,9 +178,10 @@ def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return arrays.to_binary(bitmaps, bounds)
 
 
-def _merge_equal(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines that have the tokens of an earlier one, with that as their match; the others."""
-    fingerprint = ["high", "low"]
+@settled
+def _merge_equal(texts: DataFrame, percent: int) -> DataFrame:
+    """Each line with its match if an earlier line has the same tokens, else with its signature."""
+    lines, fingerprint = _signatures(texts, percent), ["high", "low"]
     earliest = F.min(F.struct(*_LINE, "size", "bitmap", "unique", "prefix")).alias("earliest")
     groups = lines.groupBy(*fingerprint).agg(earliest, F.expr("count(*) > 1 AS repeated"))
     distinct = settle(groups.select(*fingerprint, "repeated", "earliest.*"))
@@ -192,7 +189,7 @@ def _merge_equal(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     originals = originals.withColumnsRenamed(dict(zip(_LINE, _MATCH)))
     copies = lookup(lines.select(*fingerprint, *_LINE), originals, fingerprint)
     later = copies.where("doc_id != match_doc_id OR line_no != match_line_no")
-    return settle(later.select(*_LINE, *_MATCH)), distinct
+    return distinct.unionByName(later, allowMissingColumns=True).drop(*fingerprint, "repeated")
 
 
 def _screen(lines: DataFrame, percent: int, block_size: int) -> DataFrame:
@@ -235,7 +232,7 @@ def _own_block() -> Column:
     return F.pmod(F.xxhash64(*_LINE), "blocks")
 
 
-def _by_block(postings: DataFrame, count: int, work, schema: str) -> DataFrame:
+def _by_block(postings: DataFrame, count: int, work: Callable, schema: str) -> DataFrame:
     """Apply ``work`` to buckets of whole blocks."""
     buckets = corpus.bucket_count(postings.sparkSession, count, _POSTINGS_PER_BUCKET)
     dealt = postings.withColumn("bucket", F.pmod(F.xxhash64("token", "block"), buckets))
@@ -334,7 +331,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), split[n].alias("line")))
 
     lines = F.inline(corpus.let(F.split("text", "\n"), picked))
-    lines = settle(texts.join(wanted, "doc_id").select("doc_id", lines))
+    lines = settle(corpus.join_few(texts, wanted).select("doc_id", lines))
     spelled = lookup(lookup(pairs, lines, _LINE), lines.toDF(*_MATCH, "match"), _MATCH)
 
     def similar(both: Column) -> Column:
