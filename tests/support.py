@@ -22,8 +22,7 @@ from pyspark.sql.types import StructType
 from reeltally import schemas
 from reeltally.functions.documents import json_object
 from reeltally.operators.skew import ROWS_PER_TASK_SETTING
-from reeltally.sources import files
-from reeltally.sources.scratch import SHARED_FOLDER_SETTING
+from reeltally.sources import files, scratch
 from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import Warehouse
 
@@ -199,7 +198,8 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
 
 def warehouse_made_by(query, spark: SparkSession, folder: str, shared: Path) -> Warehouse:
     """Run an entry point with a shared folder of its own, and open the warehouse that it made."""
-    query(session_with(spark, {SHARED_FOLDER_SETTING: str(shared)}), folder)
+    with mock.patch.object(scratch, "shared_folder", return_value=str(shared)):
+        query(spark, folder)
     (root,) = shared.glob("*-warehouse-*")
     return Warehouse(spark, str(root))
 
