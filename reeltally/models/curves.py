@@ -47,7 +47,9 @@ def run_shapes(revenue: DataFrame) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Add a k-means ``cluster``, numbered from the most front-loaded kind of run down."""
     shapes = materialize(shapes)
-    if shapes.isEmpty():
+    # Spark's k-means can fail if it is asked for more clusters than there are distinct points.
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector("shape"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(points)
