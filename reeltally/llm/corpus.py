@@ -55,6 +55,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def decodable(rows: DataFrame) -> DataFrame:
+    """For work on characters: bytes of ``text`` that aren't UTF-8 become replacement characters."""
+    return rows.withColumn("text", F.make_valid_utf8("text"))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared folder, and free the shuffle files that led to them.
 

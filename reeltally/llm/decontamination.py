@@ -100,6 +100,7 @@ def flag_contaminated(
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     items = corpus.id_and_text(benchmark.selectExpr("item_id AS doc_id", "text")).dropna()
+    items, texts = corpus.decodable(items), corpus.decodable(texts)
     test = settle(corpus.map_chunks(items, partial(_seeds_of, seeds=seeds, bloom=None), _SEEDS))
     seed_training = partial(_seeds_of, seeds=seeds, bloom=_bloom_filter(test))
     training = settle(corpus.map_chunks(texts, seed_training, _SEEDS))

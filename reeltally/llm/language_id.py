@@ -56,9 +56,8 @@ def train_languages(documents: DataFrame) -> LanguageModel:
     languages = tuple(sorted(row.lang for row in found))
 
     count = partial(_count_features, languages=languages, scripts=script_table())
-    counted = corpus.map_partitions(
-        labelled, count, "feature int, language int, n double", 4 * corpus.CHUNK_BYTES
-    )
+    texts, schema = corpus.decodable(labelled), "feature int, language int, n double"
+    counted = corpus.map_partitions(texts, count, schema, 4 * corpus.CHUNK_BYTES)
     totals = counted.groupBy("feature", "language").agg(F.sum("n").alias("n")).toArrow()
     feature, language, n = numbers(totals, "feature", "language", "n")
     counts = np.zeros((_SLOTS + SCRIPTS, max(len(languages), 1)))
@@ -86,7 +85,7 @@ def identify_languages(
     and repeated ids and other columns don't matter.
     """
     return corpus.map_chunks(
-        corpus.id_and_text(documents),
+        corpus.decodable(corpus.id_and_text(documents)),
         partial(_label, model=model, penalty=switch_penalty, scripts=script_table()),
         "doc_id bigint, lang_pred string, score double,"
         " spans array<struct<lang: string, start: bigint, end: bigint>>",

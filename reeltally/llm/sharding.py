@@ -20,7 +20,7 @@ from reeltally.session import shuffle_partitions
 # What a record takes beyond its text: an id and a length.
 RECORD_OVERHEAD = 16
 
-# These bound the sample and the splitters, which the driver holds and sends to every task.
+# These bound the sample and the splitters, which are held in memory and sent to every task.
 _MOST_RANGES = 1 << 17
 _SAMPLES_PER_RANGE = 8
 

@@ -32,7 +32,7 @@ def cut_into_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     return corpus.map_partitions(
-        corpus.texts_by_id(documents),
+        corpus.decodable(corpus.texts_by_id(documents)),
         partial(_pieces, definition=definition, capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )

@@ -75,7 +75,7 @@ class Words:
     def stretches(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The text from each word of ``first`` to the matching word of ``last``."""
         data, places = self.data.tobytes(), zip(self.starts[first], self.ends[last])
-        return pa.array([data[start:end] for start, end in places], pa.string())
+        return pa.array([data[start:end] for start, end in places], pa.binary()).view(pa.string())
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """Each word as an index into the distinct words, and those."""

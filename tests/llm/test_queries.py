@@ -92,6 +92,18 @@ def test_shards_describe_their_texts(spark, sample, sample_documents):
     assert set(rows_of(placed, "shard", "law")) == {(shard, "bytes") for shard in range(40)}
 
 
+@pytest.mark.parametrize(
+    "query", [queries.language_id, queries.benchmark_contamination, queries.packed_sequences]
+)
+def test_bytes_that_are_no_utf8_do_no_harm(spark, tmp_path, query):
+    folder = write_corpus(tmp_path, [], [prose("item", 20)])
+    # A deliberately corrupted text, made up for this test.
+    text = pa.array([b"caf\xe9 \xff\xfe au lait"]).view(pa.string())
+    documents = pa.table({"doc_id": [1], "text": text, "lang": ["fr"]})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    assert rows_of(query(spark, folder), "doc_id") == {(1,): 1}
+
+
 def test_cut_lines_are_counted(spark, tmp_path):
     folder = write_corpus(tmp_path, [(1, "a b c d\nown"), (2, "d c b a e\nother\nown"), (3, None)])
     found = results(queries.line_dedup(spark, folder), "n_removed_lines", "text")
