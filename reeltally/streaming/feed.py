@@ -66,8 +66,9 @@ def release_parked(warehouse: Warehouse, movies: DataFrame | None = None) -> str
     stored = facts.labels()
     if not set(parked.labels()) <= set(stored):
         raise RuntimeError("the fact feed was stopped within a batch; let it catch up first")
+    unfinished = f"{_RELEASE}{parked.version()}-"
     for label in stored:
-        if label.startswith(_RELEASE) and label.startswith(f"{_RELEASE}{parked.version()}-"):
+        if label.startswith(unfinished):
             _unpark(parked, facts, label)
 
     label = f"{_RELEASE}{parked.version()}-{len(parked.labels())}"
