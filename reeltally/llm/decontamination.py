@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns, numbers, settle
 from reeltally.llm.words import Words
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 
 _TOKEN_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
@@ -106,7 +106,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Dat
     training = settle(corpus.map_chunks(texts, seed_training, _SEEDS))
     renamed = {name: f"item_{name}" for name in test.columns if name != "seed"}
     verified = corpus.map_batches(
-        lookup(training, test.withColumnsRenamed(renamed), "seed"),
+        lookup_skewed(training, test.withColumnsRenamed(renamed), "seed"),
         partial(_verify, seeds=seeds),
         "doc_id bigint, item_id bigint, shift int, start int, end int",
     )

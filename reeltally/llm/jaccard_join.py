@@ -28,7 +28,7 @@ from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns, numbers, settle, settled
 from reeltally.llm.words import Words, gram_hashes
 from reeltally.operators.components import connected_components
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, lookup_skewed
 
 _ENTRIES_PER_BUCKET = 1_000_000
 _REMEMBERED_COLUMNS = 200_000
@@ -75,7 +75,7 @@ def _join(texts: DataFrame, shingle_words: int, percent: int, block_rows: int) -
     components = connected_components(linked.select("row_id", "root")).toDF("row_id", "component")
     degrees = linked.groupBy("row_id").agg(F.sum("links").alias("links"))
     outcome = settle(degrees.join(components, "row_id", "left"))
-    return lookup(members, outcome, "row_id", "left").selectExpr(
+    return lookup_skewed(members, outcome, "row_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component, row_id) AS component_id",
@@ -111,7 +111,7 @@ def _equal_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     groups = sets.where("size > 0").groupBy("high", "low")
     groups = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     return settle(
-        lookup(sets, groups.where("copies > 1"), ["high", "low"], "left").selectExpr(
+        lookup_skewed(sets, groups.where("copies > 1"), ["high", "low"], "left").selectExpr(
             "doc_id", "size", "coalesce(first, doc_id) AS row_id", "coalesce(copies, 1) AS copies"
         )
     )
@@ -191,7 +191,8 @@ def _shared_columns(texts: DataFrame, shingle_words: int, percent: int) -> DataF
     entries = matrix.select("row_id", F.explode("columns").alias("shingle"))
     heights = settle(entries.groupBy("shingle").count().where("count > 1"))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    shared = lookup(entries, heights, "shingle").groupBy("row_id").agg(ordered.alias("columns"))
+    shared = lookup_skewed(entries, heights, "shingle")
+    shared = shared.groupBy("row_id").agg(ordered.alias("columns"))
     prefix = F.expr(f"int(size(columns) - (size * {percent} + 99) DIV 100 + 1)")
     rows = matrix.drop("columns").join(shared, "row_id").withColumn("prefix", prefix)
     return rows.where("prefix > 0")
@@ -204,7 +205,7 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     rows = settle(rows.withColumns({"home": F.array_min(F.expr(commoner_half)), "weight": weight}))
     homes = rows.groupBy("home").agg(F.ceil(F.sum("weight") / block_rows).alias("parts"))
     part = F.pmod(F.xxhash64("row_id"), F.coalesce("parts", F.lit(1)))
-    spread = lookup(rows, settle(homes.where("parts > 1")), "home", "left")
+    spread = lookup_skewed(rows, settle(homes.where("parts > 1")), "home", "left")
     return spread.withColumn("block", F.xxhash64("home", part))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns, numbers, settle, settled
 from reeltally.llm.words import WORD, Words, words_of
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, lookup_skewed
 from reeltally.operators.reuse import evaluated_once
 
 # Tokens are counted in a table of fixed size. Any order of tokens gives the same result, so
@@ -187,7 +187,7 @@ def _merge_equal(texts: DataFrame, percent: int) -> DataFrame:
     distinct = settle(groups.select(*fingerprint, "repeated", "earliest.*"))
     originals = distinct.where("repeated").select(*fingerprint, *_LINE)
     originals = originals.withColumnsRenamed(dict(zip(_LINE, _MATCH)))
-    copies = lookup(lines.select(*fingerprint, *_LINE), originals, fingerprint)
+    copies = lookup_skewed(lines.select(*fingerprint, *_LINE), originals, fingerprint)
     later = copies.where("doc_id != match_doc_id OR line_no != match_line_no")
     return distinct.unionByName(later, allowMissingColumns=True).drop(*fingerprint, "repeated")
 
@@ -203,7 +203,8 @@ def _screen(lines: DataFrame, percent: int, block_size: int) -> DataFrame:
         "if(place = 0 OR prefix[place - 1] = token, 0, prefix[place - 1]) AS previous",
     )
     lists = postings.groupBy("token").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    cut = lookup(postings, settle(lists.where("blocks > 1")), "token", "left").fillna(1, "blocks")
+    crowded = settle(lists.where("blocks > 1"))
+    cut = lookup_skewed(postings, crowded, "token", "left").fillna(1, "blocks")
     return settle(
         _by_block(
             cut.withColumn("block", _own_block()),

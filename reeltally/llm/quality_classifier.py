@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.llm import corpus
 from reeltally.llm.corpus import settle
 from reeltally.llm.document_classifier import fit_classifiers, weigh_evidence
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup, lookup_skewed
 
 # A parent's rate weighs as much as this many documents: at least, and where sites don't differ.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 1e12
@@ -96,7 +96,9 @@ def with_site_rates(rows: DataFrame, value: Column, stored: DataFrame | None = N
         "host_rate": (certainty * elsewhere + say * total) / (certainty + say * n),
         "path_rate": (strength * elsewhere + total) / (strength + n),
     }
-    return lookup(rows, sites, ["host", "path"], match_nulls=True).withColumns(rates).drop(*figures)
+    site = F.struct("host", "path").alias("_site")
+    placed = lookup_skewed(rows.select("*", site), sites.select(site, *figures), "_site")
+    return placed.withColumns(rates).drop("_site", *figures)
 
 
 def _sites(rows: DataFrame, value: Column) -> tuple[DataFrame, float]:

@@ -23,7 +23,7 @@ from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns, numbers, settle, settled
 from reeltally.llm.lempel_ziv import ReferenceBlock
 from reeltally.llm.words import Words, gram_hashes
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 
 _WORDING = ["anchor", "content"]
 
@@ -64,10 +64,10 @@ def _spans(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     shared = _shared_passages(texts, window)
     excerpts = _excerpts(texts, shared, window, block_words)
     factors = _factors(excerpts, window, block_words)
-    in_wording = lookup(excerpts.drop("text"), factors, ["route", "spelling"]).selectExpr(
+    in_wording = lookup_skewed(excerpts.drop("text"), factors, ["route", "spelling"]).selectExpr(
         *_WORDING, "shift + first AS first", "shift + last AS last"
     )
-    in_text = lookup(shared, in_wording, _WORDING)
+    in_text = lookup_skewed(shared, in_wording, _WORDING)
     return in_text.selectExpr("doc_id", "start + first AS start", "start + last AS end")
 
 
@@ -77,7 +77,7 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     schema = "anchor bigint, content bigint, doc_id bigint, start int, windows int"
     passages = settle(corpus.map_chunks(texts, partial(_find_passages, window=window), schema))
     repeated = settle(passages.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return lookup(passages, repeated, "anchor", "left_semi")
+    return lookup_skewed(passages, repeated, "anchor", "left_semi")
 
 
 def _find_passages(chunk: pa.RecordBatch, window: int) -> Columns:
@@ -127,7 +127,7 @@ def _excerpts(texts: DataFrame, shared: DataFrame, window: int, block_words: int
     )
     wordings = settle(wordings.select(*_WORDING, "copies", "at.*"))
     crowds = wordings.groupBy("anchor").count().where(F.col("count") * window > block_words // 4)
-    marked = lookup(wordings, settle(crowds), "anchor", "left")
+    marked = lookup_skewed(wordings, settle(crowds), "anchor", "left")
     passage = F.struct(*_WORDING, "copies", "start", "windows", F.isnotnull("count").alias("apart"))
     wanted = settle(marked.groupBy("doc_id").agg(F.collect_list(passage).alias("passages")))
     excerpts = corpus.map_chunks(

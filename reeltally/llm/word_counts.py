@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns, settle
 from reeltally.llm.words import Words
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 
 # Larger chunks repeat more of their words.
 WORD_CHUNK_BYTES = 4 * corpus.CHUNK_BYTES
@@ -66,7 +66,7 @@ def unigram_scores(
     repeated ids follow :func:`corpus.one_row_per_id`, and other columns are ignored.
 
     The short words that make up more than one in ``most_sent`` of the corpus, of which there can't
-    be that many, are sent to every task. All other words, none of them hot, are joined.
+    be that many, are sent to every task. All other words are joined.
     """
     frequent = F.col("n") > counts.words // most_sent
     sent = counts.table.where(frequent & (F.octet_length("word") <= _LONGEST_SENT_WORD)).toArrow()
@@ -81,7 +81,7 @@ def unigram_scores(
     others = scored.select("doc_id", F.explode("others").alias("word"))
     # Decimals add up to the same sum in any order.
     gain = F.log10(F.col("n") / smoothing + 1).cast("decimal(18, 15)")
-    found = lookup(others, counts.table, "word").groupBy("doc_id")
+    found = lookup_skewed(others, counts.table, "word").groupBy("doc_id")
     found = found.agg(F.count("*").alias("also_known"), F.sum(gain).cast("double").alias("more"))
 
     outcomes = counts.distinct_words + (counts.texts > 0) + 1
