@@ -8,7 +8,7 @@ very many neighbours is never gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup
+from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.reuse import materialize
 
 
@@ -32,12 +32,13 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its smallest neighbour."""
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, onward, "low", "left").selectExpr("high", "nvl(smallest, low) AS low")
+    joined = lookup_skewed(links, onward, "low", "left", scatter_by="high")
+    return joined.selectExpr("high", "nvl(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the smallest of them."""
-    joined = lookup(links, _smallest_neighbours(links), "high")
+    joined = lookup_skewed(links, _smallest_neighbours(links), "high", scatter_by="low")
     return joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 

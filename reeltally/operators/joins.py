@@ -41,13 +41,19 @@ def lookup(
 
 
 def lookup_skewed(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    *,
+    scatter_by: str | None = None,
 ) -> DataFrame:
     """A :func:`lookup` for stored rows with hot keys, which stays parallel in any session.
 
     Where Spark wouldn't split the join by itself, the keys are counted and salted: a key is spread
     over as many partitions as its rows would fill, and its rows of ``table`` are copied to each.
-    Like any join, this starts no job until its result is needed.
+    ``scatter_by`` names a column that tells a key's rows apart. Without one, those that one task
+    reads stay together. Like any join, this starts no job until its result is needed.
     """
     if splits_skewed_joins(rows.sparkSession):
         return lookup(rows, table, keys, how)
@@ -58,7 +64,8 @@ def lookup_skewed(
         marked = lookup(side, hot, keys, "left", match_nulls=True)
         return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
-    scattered = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    origin = f"xxhash64(`{scatter_by}`)" if scatter_by else "spark_partition_id()"
+    scattered = salted(rows, f"pmod({origin}, coalesce(_salts, 1))")
     copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return lookup(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 

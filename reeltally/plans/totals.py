@@ -134,7 +134,10 @@ def spread_over_movies(per_title: DataFrame, links: DataFrame, grain: Grain = YE
         per_title = grain.merge(per_title, "title_jk")
     linked = lookup(per_title, links.selectExpr("title_jk", "imdb_id", "responses"), "title_jk")
     per_movie = grain.merge(grain.multiply(linked, "responses"), "imdb_id")
-    return grain.multiply(lookup(per_movie, dimension.drop("title_jk"), "imdb_id"), "responses")
+    # Equal rows compress too well for Spark to notice an id that has a great many titles.
+    alike = dimension.groupBy(dimension.drop("title_jk", "responses").columns)
+    described = alike.agg(F.expr("sum(responses) AS responses"))
+    return grain.multiply(lookup(per_movie, described, "imdb_id"), "responses")
 
 
 def facts_per_report(movies: DataFrame) -> DataFrame:

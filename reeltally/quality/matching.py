@@ -8,7 +8,7 @@ from reeltally.functions.measures import total
 from reeltally.functions.parsing import written_date
 from reeltally.functions.text import title_key
 from reeltally.operators.components import connected_components
-from reeltally.operators.joins import lookup, stack
+from reeltally.operators.joins import lookup, lookup_skewed
 from reeltally.operators.ranking import with_rank
 from reeltally.operators.reuse import materialize
 from reeltally.operators.similarity import within_edit_distance
@@ -96,19 +96,18 @@ def identity_groups(responses: DataFrame) -> DataFrame:
     links = materialize(responses.select("imdb_id", F.explode(keys).alias("title_jk")).distinct())
     # A title ties its ids to the smallest of them, which connects as much as all pairs would.
     anchors = links.groupBy("title_jk").agg(F.expr("min(imdb_id) AS anchor"))
-    components = connected_components(lookup(links, anchors, "title_jk").drop("title_jk"))
+    tied = lookup_skewed(links, anchors, "title_jk", scatter_by="imdb_id")
+    components = connected_components(tied.drop("title_jk"))
 
-    things = stack(
-        [
-            links.selectExpr("imdb_id", "true AS is_movie").distinct(),
-            anchors.selectExpr("anchor AS imdb_id", "false AS is_movie"),
-        ]
-    )
-    grouped = lookup(things, components.toDF("imdb_id", "component"), "imdb_id", "left").selectExpr(
-        "imdb_id", "coalesce(component, imdb_id) AS group_id", "is_movie"
+    # A title counts for its anchor alone, and an id is one row however many titles it has.
+    counted = links.selectExpr("imdb_id", "0 AS titles").union(anchors.selectExpr("anchor", "1"))
+    movies = counted.groupBy("imdb_id").agg(F.expr("sum(titles) AS titles"))
+    grouped = materialize(
+        lookup(movies, components.toDF("imdb_id", "component"), "imdb_id", "left").selectExpr(
+            "imdb_id", "coalesce(component, imdb_id) AS group_id", "titles"
+        )
     )
     sizes = grouped.groupBy("group_id").agg(
-        F.expr("count_if(is_movie) AS group_movies"),
-        F.expr("count_if(NOT is_movie) AS group_titles"),
+        F.expr("count(*) AS group_movies"), F.expr("sum(titles) AS group_titles")
     )
-    return lookup(grouped.where("is_movie"), sizes, "group_id").drop("is_movie")
+    return lookup_skewed(grouped.drop("titles"), sizes, "group_id", scatter_by="imdb_id")

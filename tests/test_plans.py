@@ -11,6 +11,8 @@ from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.ranking import top_ranked, with_lazy_rank, with_rank
 from reeltally.plans import queries
 from reeltally.plans.dimensions import date_rows, fact_rows
+from reeltally.plans.totals import YEARLY_REVENUE, spread_over_movies
+from reeltally.quality.matching import identity_groups
 from reeltally.reports.titles import title_days
 from tests.support import AS_IF_LARGE, executed_plan, session_with
 
@@ -102,6 +104,27 @@ def test_a_hot_title_is_split_in_the_fact_join(skewed):
     assert largest_task(fact_rows(skewed, movies, dim_movie, dim_date)) < ROWS / 10
 
 
+def test_a_movie_with_many_titles_gets_one_total(skewed):
+    links = skewed.selectExpr("string(revenue) AS title_jk", "id AS imdb_id", "1L AS responses")
+    per_title = links.selectExpr(
+        "title_jk", "DATE '2024-01-01' AS period", "5L AS best_revenue", "5L AS revenue"
+    )
+    totals = spread_over_movies(per_title, links, YEARLY_REVENUE)
+    assert largest_task(totals) < ROWS / 10
+    (hot,) = totals.where("imdb_id = '0'").collect()
+    assert (hot.best_revenue, hot.revenue) == (5, 5 * (ROWS // 3) ** 2)
+
+
+def test_a_large_identity_group_is_spread_where_spark_splits_no_join(spark):
+    settings = SMALL_PARTITIONS | {"spark.sql.adaptive.skewJoin.enabled": "false"}
+    responses = skewed_revenue(session_with(spark, settings)).selectExpr(
+        "id AS title_jk", "string(revenue) AS imdb_id", "parse_json('{}') AS response"
+    )
+    groups = identity_groups(responses)
+    assert largest_task(groups) < ROWS / 10
+    assert groups.where(f"group_movies = {ROWS // 3} AND group_titles = 1").count() == ROWS // 3
+
+
 def test_the_copies_of_a_single_row_are_made_by_many_tasks(skewed):
     row = skewed.sparkSession.range(1)
     copies = lookup_repeated(row, row.withColumn("times", F.lit(100 * ROWS)), "id", "times")
