@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -14,7 +15,7 @@ from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns
 from reeltally.llm.words import is_whitespace
 
-# A task forgets the fragments that it has encoded once they hold so many tokens.
+# Once the fragments that a task has encoded hold so many tokens, it forgets the rare ones.
 _REMEMBERED_TOKENS = 2_000_000
 _FRAGMENTS_PER_CALL = 500
 
@@ -65,12 +66,14 @@ class Encoder:
         for blank in filter(str.isspace, map(chr, range(0x3001))):
             *before, last = blank.encode()
             self.ends_blank[before[-1] if before else slice(None), last] = True
-        self._forget()
+
+        self.known, self.reused = pa.array([], pa.large_binary()), np.zeros(0, bool)
+        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         if len(self.ids) > _REMEMBERED_TOKENS:
-            self._forget()
+            self._forget_rare()
         data, byte_bounds = arrays.from_binary(texts.fill_null(""))
         blanks = np.flatnonzero(is_whitespace(data))
         before = [data.take(blanks - back, mode="clip") for back in (2, 1)]
@@ -80,20 +83,33 @@ class Encoder:
 
         fragments = arrays.to_binary(data, cuts).dictionary_encode()
         entry = self._entries(fragments.dictionary)[fragments.indices.to_numpy()]
-        sizes = self.bounds[entry + 1] - self.bounds[entry]
-        ids = self.ids[arrays.ranges(self.bounds[entry], sizes)]
-        return ids, arrays.bounds_of(sizes)[np.searchsorted(cuts, byte_bounds)]
+        ids, bounds = self._ids_of(entry)
+        return ids, bounds[np.searchsorted(cuts, byte_bounds)]
 
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+    def _ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.bounds[entries + 1] - self.bounds[entries]
+        return self.ids[arrays.ranges(self.bounds[entries], sizes)], arrays.bounds_of(sizes)
+
+    def _forget_rare(self) -> None:
+        """Keep only the fragments that have come up again since this was last done."""
+        kept = np.flatnonzero(self.reused)
+        self.known, self.reused = self.known.take(kept), np.zeros(len(kept), bool)
+        self.ids, self.bounds = self._ids_of(kept)
 
     def _entries(self, fragments: pa.Array) -> np.ndarray:
         """Where the ids of these distinct fragments are remembered. Encodes the new ones."""
-        known, count = self.known, len(self.known)
-        spelled = fragments.to_numpy(zero_copy_only=False)
-        entries = np.array([known.setdefault(each, len(known)) for each in spelled], np.int64)
-        new = fragments.filter(entries >= count)
+        # The known fragments are looked up among the given ones, whose hash table is far smaller.
+        places = pc.index_in(self.known, fragments).fill_null(-1).to_numpy()
+        met = np.flatnonzero(places >= 0)
+        self.reused[met] = True
+        entries = np.full(len(fragments), -1)
+        entries[places[met]] = met
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self.known) + np.arange(len(new))
+        self._remember(fragments.take(new))
+        return entries
+
+    def _remember(self, new: pa.Array) -> None:
         words = new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         calls = (
             self.tokenizer.encode_batch_fast(
@@ -107,7 +123,8 @@ class Encoder:
         ends = np.searchsorted(arrays.bounds_of(self.token_bytes[ids]), arrays.from_binary(new)[1])
         self.bounds = np.append(self.bounds, len(self.ids) + ends[1:])
         self.ids = np.append(self.ids, ids)
-        return entries
+        self.known = pa.concat_arrays([self.known, new])
+        self.reused = np.append(self.reused, np.zeros(len(new), bool))
 
 
 def _pieces(
@@ -117,6 +134,8 @@ def _pieces(
     for chunk in chunks:
         encoder = encoder or Encoder(definition)
         ids, bounds = encoder.encode(chunk["text"])
+        # Arrow would hold on to every outgrown copy of the known fragments.
+        pa.default_memory_pool().release_unused()
         lengths = np.diff(bounds) + 1
         counts = -(-lengths // capacity)
         piece = arrays.ranges(0, counts)

@@ -40,6 +40,17 @@ def test_encoding_each_word_once_gives_the_ids_of_whole_texts(tokenizer, encoder
     assert arrays.to_lists(*encoder.encode(pa.array(texts))).to_pylist() == expected
 
 
+def test_a_full_encoder_forgets_the_rare_words_and_keeps_its_ids_right(tokenizer, monkeypatch):
+    monkeypatch.setattr("reeltally.llm.tokenizing._REMEMBERED_TOKENS", 500)
+    encoder = Encoder(tokenizer.to_str())
+    for turn in range(30):
+        text = "".join(f" everywhere rare{turn}x{number}" for number in range(40))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.known[0].as_py() == b" everywhere" and encoder.reused[0] == (turn > 0)
+        assert len(encoder.ids) <= 500 + len(ids)
+
+
 def triplets(count):
     """Lengths that fill bins of 1,000 exactly, by threes, which misleads best fit decreasing."""
     chance = np.random.default_rng(0)
