@@ -333,7 +333,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     lines = F.inline(corpus.let(F.split("text", "\n"), picked))
     lines = settle(corpus.join_few(texts, wanted).select("doc_id", lines))
-    spelled = lookup(lookup(pairs, lines, _LINE), lines.toDF(*_MATCH, "match"), _MATCH)
+    earlier = lines.toDF(*_MATCH, "match")
+    spelled = lookup_skewed(lookup(pairs, lines, _LINE), earlier, _MATCH, scatter_by="doc_id")
 
     def similar(both: Column) -> Column:
         common, either = F.array_intersect(both[0], both[1]), F.array_union(both[0], both[1])
