@@ -6,13 +6,15 @@ transpose holds all overlaps. That product is computed in tiles, and only where
 1. Documents with equal sets become one row.
 2. A row of size n needs an overlap of ``percent`` of n. Columns with one entry add to no overlap,
    so they are dropped, and with them every row that falls below this bound.
-3. The other rows are dealt into blocks. Two linked rows share one of their rarest columns, so a
-   row is multiplied only with the blocks that have one of those, and rows of a fitting size.
-4. Each tile accumulates overlap counts, discards the pairs below the bound that their sizes give,
+3. Where a lower bound proves that a crowd of rows all link (:mod:`near_copies`), their links are
+   counted in bulk, and they are not multiplied with each other.
+4. The rows are dealt into blocks. Two linked rows share one of their rarest columns, so a row is
+   multiplied only with the blocks that have one of those, and rows of a fitting size.
+5. Each tile accumulates overlap counts, discards the pairs below the bound that their sizes give,
    and reports link counts and a spanning forest rather than pairs.
 
-Shingles are compared by 64-bit hashes. Counting the links among g different texts that are all
-alike takes work in proportion to g squared, which is spread over as many tiles.
+Shingles are compared by 64-bit hashes. Exact and lightly edited copies cost work in proportion to
+their number. A copy that is edited too much for step 3 is multiplied with its whole crowd.
 """
 
 from collections.abc import Iterator
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns, numbers, settle, settled
+from reeltally.llm.near_copies import clique_links, with_cliques
 from reeltally.llm.words import Words, gram_hashes
 from reeltally.operators.components import connected_components
 from reeltally.operators.joins import lookup, lookup_skewed
@@ -63,15 +66,15 @@ def similar_documents(
 def _join(texts: DataFrame, shingle_words: int, percent: int, block_rows: int) -> DataFrame:
     members = _equal_sets(texts, shingle_words)
     hopeful = _rows_in_reach(texts, members, shingle_words, percent)
-    rows = _in_blocks(_shared_columns(hopeful, shingle_words, percent), block_rows)
-    linked = settle(
-        corpus.map_groups(
-            _tiles(rows, percent),
-            ["left", "right"],
-            partial(_multiply_tile, percent=percent),
-            "row_id bigint, root bigint, links bigint",
-        )
+    rows = _with_homes(_shared_columns(hopeful, shingle_words, percent))
+    rows = with_cliques(rows, percent, crowd=block_rows)
+    multiplied = corpus.map_groups(
+        _tiles(_in_blocks(rows, block_rows), percent),
+        ["left", "right"],
+        partial(_multiply_tile, percent=percent),
+        "row_id bigint, root bigint, links bigint",
     )
+    linked = settle(multiplied.unionByName(clique_links(rows)))
     components = connected_components(linked.select("row_id", "root")).toDF("row_id", "component")
     degrees = linked.groupBy("row_id").agg(F.sum("links").alias("links"))
     outcome = settle(degrees.join(components, "row_id", "left"))
@@ -198,12 +201,17 @@ def _shared_columns(texts: DataFrame, shingle_words: int, percent: int) -> DataF
     return rows.where("prefix > 0")
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Add a ``block`` of bounded size. Similar rows tend to get the same one, by a min-hash."""
+def _with_homes(rows: DataFrame) -> DataFrame:
+    """Store the rows with a ``home``: a min-hash, which similar rows tend to agree on."""
     commoner_half = "slice(columns, int(size(columns) DIV 2) + 1, size(columns))"
+    return settle(rows.withColumn("home", F.array_min(F.expr(commoner_half))))
+
+
+def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Add a ``block`` of bounded size: a part of one clique, or of the other rows of one home."""
+    rows = rows.withColumn("home", F.xxhash64(F.coalesce("clique", "home"), F.isnull("clique")))
     weight = F.expr(f"1 + size(columns) DIV {_COLUMNS_PER_ROW}")
-    rows = settle(rows.withColumns({"home": F.array_min(F.expr(commoner_half)), "weight": weight}))
-    homes = rows.groupBy("home").agg(F.ceil(F.sum("weight") / block_rows).alias("parts"))
+    homes = rows.groupBy("home").agg(F.ceil(F.sum(weight) / block_rows).alias("parts"))
     part = F.pmod(F.xxhash64("row_id"), F.coalesce("parts", F.lit(1)))
     spread = lookup_skewed(rows, settle(homes.where("parts > 1")), "home", "left")
     return spread.withColumn("block", F.xxhash64("home", part))
@@ -213,17 +221,21 @@ def _tiles(rows: DataFrame, percent: int) -> DataFrame:
     """Each row once for every tile, a ``left`` and a ``right`` block, in which it may link."""
     rarest = F.expr("explode(slice(columns, 1, prefix)) AS shingle")
     cells = settle(
-        rows.select("row_id", "block", "size", rarest)
-        .groupBy("shingle", "block")
+        rows.select("row_id", "clique", "block", "size", rarest)
+        .groupBy("shingle", "clique", "block")
         .agg(
             F.collect_list("row_id").alias("row_ids"),
             F.min("size").alias("least"),
             F.max("size").alias("most"),
         )
     )
-    others = cells.selectExpr("shingle", "block AS other", "least AS low", "most AS high")
+    # A cell finds the cliques in its column before their blocks, so it never lists its own.
+    party = "struct(shingle, clique) AS party"
+    visits = lookup_skewed(cells, cells.selectExpr("shingle", party).distinct(), "shingle")
+    visits = visits.where("clique IS NULL OR clique IS DISTINCT FROM party.clique")
+    others = cells.selectExpr(party, "block AS other", "least AS low", "most AS high")
     fitting = f"100 * most >= {percent} * low AND 100 * high >= {percent} * least"
-    met = lookup(cells, others, "shingle").where(fitting)
+    met = lookup_skewed(visits, others, "party", scatter_by="block").where(fitting)
     met = met.where("block != other OR size(row_ids) > 1").groupBy("block", "other")
     sent = met.agg(F.array_distinct(F.flatten(F.collect_list("row_ids"))).alias("row_ids"))
     return lookup(sent.selectExpr("other", "explode(row_ids) AS row_id"), rows, "row_id").select(

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reeltally.llm import arrays
+from reeltally.llm import arrays, jaccard_join
 from reeltally.llm.jaccard_join import overlaps, similar_documents
 from tests.llm.corpora import by_id, corpus_of, edited, lower_words_in, odd_rows, prose, results
 
@@ -22,8 +22,9 @@ def linked_by_all_pairs(documents, size, percent):
         if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
             links[one] += 1
             links[other] += 1
-            joined = groups[one] | groups[other]
-            groups |= dict.fromkeys(joined, joined)
+            if other not in groups[one]:
+                joined = groups[one] | groups[other]
+                groups |= dict.fromkeys(joined, joined)
     return {id: (len(sets[id]), min(groups[id]), links[id]) for id in sets}
 
 
@@ -41,6 +42,33 @@ def test_sizes_components_and_link_counts_are_exact(large, size, percent, block_
     assert found == linked_by_all_pairs(by_id(rows), size, percent)
 
 
+def test_crowds_of_near_copies_are_exact_within_between_and_at_their_edges(spark):
+    words = prose("crowd", 220).split()
+    originals = [" ".join(words[start : start + 200]) for start in (0, 14)]
+    originals.append(f"{' '.join(words[:130])} {prose('other ending', 70)}")
+    texts = [edited(originals[n % 3], n, 1 + n % 11 // 3) for n in range(600)]
+    rows = [(id * 37 % 1009, text) for id, text in enumerate(texts + texts[:50])]
+    joined = similar_documents(corpus_of(spark, rows), block_rows=20)
+    found = results(joined, "n_shingles", "component_id", "n_links")
+    assert found == linked_by_all_pairs(by_id(rows), 5, 80)
+
+
+def test_lightly_edited_copies_are_not_multiplied_with_each_other(spark, monkeypatch):
+    form_tiles, tile_rows = jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = form_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    original, copies = prose("template", 200), 3000
+    texts = [edited(original, n, 1) for n in range(copies)] + [f"{original} {prose('tail', 30)}"]
+    joined = similar_documents(corpus_of(spark, enumerate(texts)), block_rows=50)
+    assert results(joined, "component_id", "n_links") == dict.fromkeys(range(3001), (0, copies))
+    assert tile_rows[0] < 2 * copies
+
+
 def test_the_sparse_product_equals_the_dense_one():
     chance = np.random.default_rng(0)
     density = np.where(np.arange(3000) % 2, 0.01, 0.5)
