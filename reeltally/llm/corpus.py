@@ -171,6 +171,21 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def expand_groups(
+    rows: DataFrame,
+    keys: list[str],
+    work: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """:func:`map_groups` for a result that may dwarf its group, and so leaves it in portions."""
+    declared = _arrow_schema(schema)
+
+    def run(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, declared) for columns in work(pa.concat_batches(list(group))))
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]

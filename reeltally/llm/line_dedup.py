@@ -15,7 +15,7 @@ One match removes a line, so the pairs of a group of similar lines are never lis
 first tries only its most promising candidate, and only the lines that this fails try all others.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -205,10 +205,11 @@ def _screen(lines: DataFrame, percent: int, block_size: int) -> DataFrame:
     lists = postings.groupBy("token").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = settle(lists.where("blocks > 1"))
     cut = lookup_skewed(postings, crowded, "token", "left").fillna(1, "blocks")
+    count = corpus.total(lines, F.size("prefix"))
     return settle(
-        _by_block(
-            cut.withColumn("block", _own_block()),
-            corpus.total(lines, F.size("prefix")),
+        corpus.map_groups(
+            _in_buckets(cut.withColumn("block", _own_block()), count),
+            ["bucket"],
             partial(_screen_bucket, percent=percent),
             f"{_POSTING}, blocks bigint, distance int, match_doc_id bigint, match_line_no int",
         )
@@ -220,9 +221,10 @@ def _all_candidates(probes: DataFrame, postings: DataFrame, percent: int) -> Dat
     probes = settle(probes)
     indexed = postings.withColumns({"block": _own_block(), "probes": F.lit(False)})
     everywhere = probes.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    pairs = _by_block(
-        indexed.unionByName(everywhere.withColumn("probes", F.lit(True))).drop(*_MATCH),
-        postings.count() + corpus.total(probes, "blocks"),
+    both = indexed.unionByName(everywhere.withColumn("probes", F.lit(True))).drop(*_MATCH)
+    pairs = corpus.expand_groups(
+        _in_buckets(both, postings.count() + corpus.total(probes, "blocks")),
+        ["bucket"],
         partial(_probe_bucket, percent=percent),
         "doc_id bigint, line_no int, match_doc_id bigint, match_line_no int",
     )
@@ -233,11 +235,10 @@ def _own_block() -> Column:
     return F.pmod(F.xxhash64(*_LINE), "blocks")
 
 
-def _by_block(postings: DataFrame, count: int, work: Callable, schema: str) -> DataFrame:
-    """Apply ``work`` to buckets of whole blocks."""
+def _in_buckets(postings: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` postings into buckets of whole blocks."""
     buckets = corpus.bucket_count(postings.sparkSession, count, _POSTINGS_PER_BUCKET)
-    dealt = postings.withColumn("bucket", F.pmod(F.xxhash64("token", "block"), buckets))
-    return corpus.map_groups(dealt, ["bucket"], work, schema)
+    return postings.withColumn("bucket", F.pmod(F.xxhash64("token", "block"), buckets))
 
 
 def _screen_bucket(postings: pa.RecordBatch, percent: int) -> Columns:
@@ -259,11 +260,12 @@ def _screen_bucket(postings: pa.RecordBatch, percent: int) -> Columns:
     }
 
 
-def _probe_bucket(postings: pa.RecordBatch, percent: int) -> Columns:
+def _probe_bucket(postings: pa.RecordBatch, percent: int) -> Iterator[Columns]:
+    """The pairs that pass the filters. Each probe may have a whole block of them."""
     doc_id, line_no, probes = numbers(postings, *_LINE, "probes")
-    found = [np.stack(pairs) for *pairs, _ in _candidates(postings, probes, ~probes, percent)]
-    line, other = np.hstack([np.zeros((2, 0), np.int64), *found])
-    return dict(zip(_LINE + _MATCH, (doc_id[line], line_no[line], doc_id[other], line_no[other])))
+    for line, other, _ in _candidates(postings, probes, ~probes, percent):
+        pair = doc_id[line], line_no[line], doc_id[other], line_no[other]
+        yield dict(zip(_LINE + _MATCH, pair))
 
 
 def _candidates(
