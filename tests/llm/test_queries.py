@@ -2,15 +2,17 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reeltally.llm import queries, reference_sql
-from tests.llm.corpora import CLASHING, prose, results
+from tests.llm.corpora import CLASHING, by_id, corpus_of, prose, results
 from tests.support import assert_same_rows, frame_of, rows_of
 
 
@@ -136,5 +138,39 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert packed.groupby("sequence_id").length.sum().max() == 2048
 
 
+@pytest.fixture
+def odd_input():
+    """Texts without words, a very long one, a tie, and null and repeated ids."""
+    twin = prose("twin", 40)
+    rows = [(1, None), (2, ""), (3, " \n"), (4, prose("long", 60_000)), (5, twin), (6, twin)]
+    return [*rows, *[(7, prose("item", 30))] * 2, (None, prose("nameless", 30))]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [4, 5, 6, 7, 7, None]),
+        ("line_dedup", [1, 2, 3, 4, 5, 7]),
+        ("jaccard_join", [1, 2, 3, 4, 5, 7]),
+        ("decontamination", [1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_directly(spark, tmp_path, odd_input, name, kept):
+    documents = corpus_of(spark, odd_input).withColumn("lang", F.lit(None).cast("string"))
+    folder = write_corpus(tmp_path, [], [prose("item", 30), None])
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, folder)
+    assert result.dtypes == documents.dtypes
+    others = *["clash"] * len(CLASHING), None
+    assert rows_of(result) == Counter((id, dict(odd_input)[id], *others) for id in kept)
+
+
+def test_the_packing_stage_takes_odd_rows_directly(spark, odd_input):
+    packed = corpus_pipeline.pack(spark, corpus_of(spark, odd_input), "").toPandas()
+    tokens = packed.groupby("doc_id").length.sum()
+    assert tokens.index.tolist() == list(by_id(odd_input))
+    assert tokens[1] == tokens[2] == 1 and tokens[5] == tokens[6] and tokens[4] > 60_000
+    assert packed.groupby("sequence_id").length.sum().max() == 2048
+
+
 def test_the_pipeline_makes_nothing_of_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
