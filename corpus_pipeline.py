@@ -19,12 +19,18 @@ from reeltally.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that no quality rule rejects."""
+    """Keep the documents that no quality rule rejects.
+
+    Null and empty texts are too short. Each row is judged alone, whatever its id.
+    """
     return passing_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that are like an earlier one, and drop the documents that this empties."""
+    """Cut out the lines that are like an earlier one, and drop the documents that this empties.
+
+    Of equal lines the first by id and position stays. A text without words passes unchanged.
+    """
     cleaned = without_lines(docs, repeated_lines(docs), keep_emptied=False)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -32,17 +38,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked documents, keep the one with the smallest id."""
+    """Of each group of linked documents, keep the one with the smallest id.
+
+    A text without words links to nothing, and stays.
+    """
     return _without(docs, similar_documents(docs).where("component_id != doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the data set's benchmark."""
+    """Drop the documents that overlap an item of the data set's benchmark.
+
+    A text without words stays, as do all texts if the benchmark is empty.
+    """
     return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences."""
+    """Tokenize the documents and place their pieces in training sequences.
+
+    A null or empty text is the end mark alone. A text too long for one sequence fills several.
+    """
     return packing_plan(docs)
 
 
