@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reeltally.llm.arrays import portions
+from reeltally.llm.memory import release_memory, send_small_batches
 from reeltally.operators.reuse import materialize
 from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import scratch_folder, scratch_scope
@@ -135,8 +136,10 @@ def map_partitions(
             yield from (batch[part] for part in portions(sizes, chunk_bytes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, declared) for columns in work(chunks(batches)))
+        yield from (_batch(columns, declared) for columns in work(chunks(batches)))
+        release_memory()
 
+    send_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from reeltally.llm import arrays, corpus
 from reeltally.llm.corpus import Columns
+from reeltally.llm.memory import release_memory
 from reeltally.llm.words import is_whitespace
 
 # Once the fragments that a task has encoded hold so many tokens, it forgets the rare ones.
@@ -69,6 +70,9 @@ class Encoder:
 
         self.known, self.reused = pa.array([], pa.large_binary()), np.zeros(0, bool)
         self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        # Parsing a definition takes several times the memory of the finished tokenizer.
+        del vocabulary
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
@@ -135,7 +139,7 @@ def _pieces(
         encoder = encoder or Encoder(definition)
         ids, bounds = encoder.encode(chunk["text"])
         # Arrow would hold on to every outgrown copy of the known fragments.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         lengths = np.diff(bounds) + 1
         counts = -(-lengths // capacity)
         piece = arrays.ranges(0, counts)
