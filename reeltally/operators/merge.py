@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup, lookup_skewed, stack
 from reeltally.operators.reuse import materialize
+from reeltally.operators.sieve import HASH, lookup_few, shared_hashes, worth_sifting
 
 
 def _common_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that both sides have, if any.
 
-    They are usually few. Finding them first means that only keys are shuffled, not whole rows,
-    and for a small source not even the keys of the target.
+    They are usually few. Finding them first means that only hashes of keys are shuffled, not whole
+    rows, and for a small source nothing of the target. Where two hashes collide, a key that only
+    the target has is among them.
     """
     if target.isEmpty():
         return None
-    offered = source.select(*keys).distinct()
-    matched = lookup_skewed(target.select(*keys), offered, keys, "left_semi")
+    matchable = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    offered, stored = source.select(*keys), target.select(*keys).where(matchable)
+    if worth_sifting(stored, offered, keys):
+        hashes = materialize(shared_hashes(offered, stored, keys))
+        hashed = stored.withColumn(HASH, F.xxhash64(*keys))
+        matched = lookup_few(hashed, hashes, [HASH], "left_semi").drop(HASH)
+    else:
+        matched = lookup_skewed(stored, offered.distinct(), keys, "left_semi")
     common = materialize(matched.distinct())
     return None if common.isEmpty() else common
 
@@ -30,15 +38,18 @@ def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     in it matches nothing, so its row is inserted by every merge that sees it.
     """
     common = _common_keys(source, target, keys)
-    return source if common is None else lookup_skewed(source, common, keys, "left_anti")
+    return source if common is None else lookup_few(source, common, keys, "left_anti")
 
 
 def with_rivals(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What an upsert chooses from: the source rows and the target rows with one of their keys."""
+    """What an upsert chooses from: the source rows and the target rows with one of their keys.
+
+    Very rarely another target row is among them. It has no rival, and so stays as it is.
+    """
     common = _common_keys(source, target, keys)
     if common is None:
         return source
-    return source.unionByName(lookup_skewed(target, common, keys, "left_semi"))
+    return source.unionByName(lookup_few(target, common, keys, "left_semi"))
 
 
 def greatest_per_key(

@@ -8,6 +8,7 @@ from reeltally.functions.calendar import date_key
 from reeltally.operators.joins import lookup, lookup_repeated
 from reeltally.operators.numbering import with_row_number
 from reeltally.operators.reuse import materialize
+from reeltally.session import fits_broadcast
 
 
 def with_distributor(movies: DataFrame, named: DataFrame) -> DataFrame:
@@ -89,6 +90,9 @@ def fact_rows(
     """
     keyed = lookup(title_links(movies), dim_movie.select("imdb_id", "movie_key"), "imdb_id")
     bridge = materialize(keyed.drop("imdb_id"))
+    if not fits_broadcast(bridge):
+        # A task's titles are far fewer than its reports, which then need no sorting.
+        bridge = bridge.hint("shuffle_hash")
     # Two numbers per calendar day, so the size is bounded whatever the revenue's.
     days = F.broadcast(dim_date.selectExpr("full_date AS revenue_date", "date_key"))
     reports = revenue.join(days, "revenue_date")

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
+from reeltally.operators.sieve import lookup_few
 from reeltally.plans.dimensions import date_rows, fact_rows, movie_attributes, with_movie_keys
 from reeltally.plans.ranking import rank_movies
 from reeltally.plans.totals import StoredFacts
@@ -33,7 +33,7 @@ def merge_dim_movie(
     stored, revenue = warehouse.dim_movie.read(), warehouse.silver_revenue.read()
     new_movies = rows_to_insert(movies, stored, MERGE_KEYS["dim_movie"])
     if not stored.isEmpty():
-        revenue = _of_titles(revenue, new_movies)
+        revenue = _of_titles(revenue.select("title_jk", "distributor").distinct(), new_movies)
     rows = with_movie_keys(movie_attributes(new_movies, revenue), stored, bound=movies)
     stamps = dict.fromkeys(("gold_loaded_at", "gold_updated_at"), F.localtimestamp())
     warehouse.dim_movie.append(rows.withColumns(stamps), label)
@@ -64,7 +64,7 @@ def _of_titles(revenue: DataFrame, movies: DataFrame) -> DataFrame:
     if movies.isEmpty():
         return revenue.limit(0)
     titles = materialize(movies.select("title_jk").distinct())
-    return lookup_skewed(revenue, titles, "title_jk", "left_semi")
+    return lookup_few(revenue, titles, ["title_jk"], "left_semi")
 
 
 def _facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
@@ -94,11 +94,14 @@ def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
     unseen = revenue.new
     if revenue.old is not None and not movies.new.isEmpty():
         unseen = unseen.union(materialize(_of_titles(revenue.old, movies.new)))
-    _merge_dimensions(warehouse, unseen, movies.new)
 
     # A fact has its report's id, so known reports drop out before the joins multiply them.
     known = target.read().selectExpr("revenue_id AS id")
-    reports = unseen if unseen.isEmpty() else rows_to_insert(unseen, known, ["id"])
+    _, reports = concurrently(
+        warehouse.spark,
+        lambda: _merge_dimensions(warehouse, unseen, movies.new),
+        lambda: unseen if unseen.isEmpty() else rows_to_insert(unseen, known, ["id"]),
+    )
     if revenue.old is not None:
         nameless = revenue.old.union(revenue.new).where("id IS NULL")
         reports = reports.where("id IS NOT NULL").union(nameless)
