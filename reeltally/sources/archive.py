@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.operators.joins import lookup
+from reeltally.operators.reuse import materialize
 from reeltally.session import shuffle_partitions
 from reeltally.sources import files
 from reeltally.sources.dataset import Dataset
@@ -34,11 +35,13 @@ def file_writer(
         F.expr("min(record_no) AS header_no"),
         F.expr(f"int(ceil(count(*) / {records_per_part})) AS parts"),
     )
+    # Written down, so that Spark sees how few they are before it shuffles the records to join them.
+    listed = materialize(sizes.join(listing, "file_name", "left_semi"))
     # Readers pass over blank lines, so a blank header would cost the file its first report.
     blank_header = r"record_no = header_no AND record_text RLIKE r'^\s*$'"
     header = ",".join(schemas.CSV_FIELDS.names)
     own_part = "array(pmod(hash(record_no), parts))"
-    lines = lookup(records, sizes.join(listing, "file_name", "left_semi"), "file_name").selectExpr(
+    lines = lookup(records, listed, "file_name").selectExpr(
         "file_name",
         f"explode(if(record_no = header_no, sequence(0, parts - 1), {own_part})) AS part",
         "record_no",

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 _FEW_ENTRIES = 4
 
+# Unlike Snappy, this also shrinks random ids, and texts too varied for Parquet's dictionaries.
+_PARQUET_CODEC = {"parquet.compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @lru_cache(maxsize=8)
 def _hadoop(spark: SparkSession):
@@ -60,8 +63,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves no ``_SUCCESS`` file, for folders that nobody sees unfinished."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    """A writer that leaves no ``_SUCCESS`` file, for folders that nobody sees unfinished.
+
+    Parquet is compressed with Zstandard, unless the session names a codec.
+    """
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    chosen = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return unmarked if chosen else unmarked.options(**_PARQUET_CODEC)
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:

@@ -1,11 +1,14 @@
 """How much the merges shuffle and write, and that moving less leaves their rows as they are."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from reeltally.operators import sieve
 from reeltally.operators.merge import rows_to_insert
+from reeltally.schemas import TEXT, declare
+from reeltally.sources.archive import file_writer
 from tests.support import AS_IF_LARGE, frame_of, rows_of, session_with
 from tests.test_plans import shuffled_rows
 
@@ -45,3 +48,27 @@ def test_a_full_sieve_changes_no_merge(unbroadcast, monkeypatch):
 def test_a_merge_matches_keys_of_different_widths(unbroadcast):
     source, target = unbroadcast.range(3).selectExpr("int(id) AS id"), unbroadcast.range(2)
     assert rows_of(rows_to_insert(source, target, ["id"])) == {(2,): 1}
+
+
+def test_random_ids_are_stored_in_less_than_their_length(spark, warehouse):
+    table = warehouse.table("ids", declare(id=TEXT))
+    table.append(spark.range(ROWS).selectExpr("left(md5(string(id)), 16) AS id"))
+    assert sum(part.stat().st_size for part in Path(table.path).rglob("*.parquet")) < 12 * ROWS
+    assert table.read().distinct().count() == ROWS
+
+
+def test_a_session_may_name_its_own_codec(spark, warehouse):
+    session = session_with(spark, {"spark.sql.parquet.compression.codec": "snappy"})
+    table = warehouse.table("ids", declare(id=TEXT))
+    table.append(session.range(5))
+    assert {part.suffixes[-2] for part in Path(table.path).rglob("*.parquet")} == {".snappy"}
+
+
+def test_archived_records_are_shuffled_once(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    records = session.range(ROWS).selectExpr(
+        "string(id % 5) AS file_name", "id AS record_no", "string(id) AS record_text"
+    )
+    listing = session.range(5).selectExpr("string(id) AS file_name")
+    lines, shuffled = rows_and_shuffled(file_writer(listing, records)._df)
+    assert lines.total() == shuffled == ROWS
