@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup, lookup_skewed, stack
 from reeltally.operators.reuse import materialize
-from reeltally.operators.sieve import HASH, lookup_few, shared_hashes, worth_sifting
+from reeltally.operators.sieve import (
+    HASH,
+    lookup_few,
+    repeated_hashes,
+    shared_hashes,
+    sift,
+    worth_sifting,
+)
+from reeltally.session import fits_broadcast
 
 
 def _common_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -53,13 +61,26 @@ def with_rivals(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Da
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], least: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    least: Sequence[str] = (),
+    *,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, compared in turn, null smallest.
 
     The ``least`` columns hold their minimum over all the key's rows. This is an aggregate, not a
     window, so the copies of a hot key are reduced before the shuffle.
+
+    Set ``few_repeats`` for stored rows that mostly have a key of their own. They are then read
+    three times, but only the hashes of the keys and the rows that may share one are shuffled.
     """
+    if few_repeats and not fits_broadcast(rows):
+        rivals, alone = sift(rows, keys, repeated_hashes(rows, keys))
+        return alone.select(*keys, *order, *least).union(
+            greatest_per_key(rivals, keys, order, least)
+        )
     winners = rows.groupBy(*keys).agg(
         F.max(F.struct(*order)).alias("_winner"), *(F.min(name).alias(name) for name in least)
     )
@@ -67,7 +88,10 @@ def greatest_per_key(
 
 
 def overlay(base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Apply changes in order: a key keeps the rows of the last frame that has it."""
+    """Apply changes in order: a key keeps the rows of the last frame that has it.
+
+    Of ``base``, only the rows that may have been replaced are shuffled whole.
+    """
     if not changes:
         return base
     newest = changes[0]
@@ -76,4 +100,9 @@ def overlay(base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str])
         age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_change")))
         newest = numbered.withColumn("_age", age).where("_age = 1").drop("_change", "_age")
     changed_keys = stack(rows.select(*keys) for rows in changes)
+    if worth_sifting(base, changed_keys, keys):
+        hashes = shared_hashes(base, changed_keys, keys)
+        changed_keys, _ = sift(changed_keys, keys, hashes)
+        base, untouched = sift(base, keys, hashes)
+        newest = untouched.unionByName(newest)
     return lookup(base, changed_keys, keys, "left_anti", match_nulls=True).unionByName(newest)

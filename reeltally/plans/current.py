@@ -57,7 +57,8 @@ def score_history(warehouse: Warehouse) -> Table:
 
 
 def _latest_per_id(reports: DataFrame) -> DataFrame:
-    return greatest_per_key(reports, ["id"], ["updated_at", *_REPORT_TIES], ["first_loaded_at"])
+    order = ["updated_at", *_REPORT_TIES]
+    return greatest_per_key(reports, ["id"], order, ["first_loaded_at"], few_repeats=True)
 
 
 def _identified_reports(bronze_revenue: DataFrame) -> DataFrame:

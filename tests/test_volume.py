@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from reeltally.operators import sieve
-from reeltally.operators.merge import rows_to_insert
+from reeltally.operators.merge import overlay, rows_to_insert
+from reeltally.plans.current import latest_reports
 from reeltally.schemas import TEXT, declare
 from reeltally.sources.archive import file_writer
 from tests.support import AS_IF_LARGE, frame_of, rows_of, session_with
@@ -29,6 +30,23 @@ def rows_and_shuffled(frame):
     return rows, shuffled_rows(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffled_with_id(frame):
+    """The rows that go through a shuffle with their id, rather than as a hash of it."""
+
+    def count(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan())
+        below = sum(count(plan.children().apply(n)) for n in range(plan.children().size()))
+        if plan.nodeName() != "Exchange" or "id" not in list(plan.schema().fieldNames()):
+            return below
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def test_a_merge_does_not_shuffle_the_rows_with_new_keys(unbroadcast):
     source, target = numbered(unbroadcast, 0, ROWS), numbered(unbroadcast, -ROWS, 100)
     rows, shuffled = rows_and_shuffled(rows_to_insert(source, target, ["id"]))
@@ -72,3 +90,32 @@ def test_archived_records_are_shuffled_once(spark):
     listing = session.range(5).selectExpr("string(id) AS file_name")
     lines, shuffled = rows_and_shuffled(file_writer(listing, records)._df)
     assert lines.total() == shuffled == ROWS
+
+
+def test_only_repeated_reports_are_shuffled_to_find_the_latest(unbroadcast):
+    bronze = unbroadcast.range(ROWS + 100).selectExpr(
+        f"string(id % {ROWS}) AS id",
+        "DATE '2024-01-05' AS report_date",
+        "'Mill' AS title",
+        "id AS revenue",
+        "1 AS theaters",
+        "'Ash' AS distributor",
+        "TIMESTAMP_NTZ '2024-02-01' AS loaded_at",
+    )
+    rows, shuffled = rows_and_shuffled(latest_reports(bronze).select("id", "revenue"))
+    assert rows == Counter((str(number % ROWS), number) for number in range(100, ROWS + 100))
+    hashes = bronze.selectExpr("id", "spark_partition_id()").distinct().count()
+    assert shuffled < hashes + ROWS / 10
+    assert shuffled_with_id(latest_reports(bronze)) < ROWS / 10
+
+
+def test_an_overlay_shuffles_only_the_rows_that_are_replaced(unbroadcast):
+    old, new = (frame_of(unbroadcast, [(None, value)], "id string, value int") for value in (0, 1))
+    base = numbered(unbroadcast, 0, ROWS).union(old)
+    change = numbered(unbroadcast, -ROWS, 100, value=1).union(new)
+    current = overlay(base, [change], ["id"])
+    expected = [(None, 1), *((str(id), int(id < 100)) for id in range(-ROWS, ROWS))]
+    rows, shuffled = rows_and_shuffled(current)
+    assert rows == Counter(expected)
+    assert shuffled < 2.1 * ROWS
+    assert shuffled_with_id(current) < ROWS / 10
