@@ -7,7 +7,7 @@ tens of millions of keys it catches most rows, and then saves nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import lookup_skewed
@@ -42,8 +42,8 @@ def worth_sifting(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> boo
     return not fits_broadcast(table) and rows.select(*keys).dtypes == table.select(*keys).dtypes
 
 
-def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may have one of the ``hashes``, and the rest. Neither is shuffled."""
+def _sieve(keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which one of them catches a row."""
 
     def word_and_mask(value: str):
         mask = " | ".join(f"(1L << int({value} >> {shift} & 63))" for shift in (0, 6, 12))
@@ -54,15 +54,38 @@ def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataF
     columns = ", ".join(f"`{key}`" for key in keys)
     word, mask = word_and_mask(f"xxhash64({columns})")
     caught = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return sieve, caught
+
+
+def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may have one of the ``hashes``, and the rest. Neither is shuffled."""
+    sieve, caught = _sieve(keys, hashes)
     return rows.join(sieve, caught, "left_semi"), rows.join(sieve, caught, "left_anti")
 
 
-def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _matching_or(rows: DataFrame, table: DataFrame, keys: Sequence[str], also: Column) -> DataFrame:
+    candidates = rows
+    if worth_sifting(rows, table, keys):
+        sieve, caught = _sieve(keys, key_hashes(table, keys))
+        candidates = rows.join(sieve, caught, "left").where(F.isnotnull("_word") | also)
+    marks = table.select(*keys, F.lit(True).alias("_matched"))
+    marked = lookup_skewed(candidates, marks, keys, "left")
+    return marked.where(F.col("_matched") | also).select(rows.columns)
+
+
+def lookup_few(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, also: Column | None = None
+) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join to a stored table that matches few of the rows.
 
     The other rows aren't shuffled even if the table is too large to broadcast. An anti join then
-    reads ``rows`` twice.
+    reads ``rows`` twice. A semi join to a table of distinct keys can ``also`` keep the rows that
+    meet a condition, in the same pass.
     """
+    if also is not None:
+        if how != "left_semi":
+            raise ValueError(f"only a left_semi join can keep further rows, not {how}")
+        return _matching_or(rows, table, keys, also)
     if not worth_sifting(rows, table, keys):
         return lookup_skewed(rows, table, keys, how)
     caught, others = sift(rows, keys, key_hashes(table, keys))

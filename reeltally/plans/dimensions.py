@@ -10,6 +10,9 @@ from reeltally.operators.numbering import with_row_number
 from reeltally.operators.reuse import materialize
 from reeltally.session import fits_broadcast
 
+# The columns that hold the bits of a span of 512 days.
+_DAY_WORDS = [f"word{index}" for index in range(8)]
+
 
 def with_distributor(movies: DataFrame, named: DataFrame) -> DataFrame:
     """Give each movie the smallest distributor that is ``named`` for its title key."""
@@ -38,20 +41,25 @@ def with_movie_keys(
     return numbered.selectExpr("movie_key", *new_movies.columns)
 
 
+def days_played(revenue: DataFrame, *keys: str) -> DataFrame:
+    """Per title key and further ``keys``, a bitmap of the reported days in each ``span`` of 512."""
+    bits = (
+        F.expr(f"bit_or(if(day >> 6 & 7 = {index}, 1L << (day & 63), 0)) AS {word}")
+        for index, word in enumerate(_DAY_WORDS)
+    )
+    dated = revenue.selectExpr("title_jk", *keys, "unix_date(revenue_date) AS day")
+    return dated.groupBy("title_jk", *keys, F.expr("day >> 9 AS span")).agg(*bits)
+
+
 def date_rows(revenue: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per day on which a title with metadata had revenue. This is no full calendar.
 
-    Before any shuffle, a title's reports shrink to one bitmap for every 512 days.
+    Before any shuffle, the reports shrink to their :func:`days_played`. A caller that has these
+    already may give them as ``revenue``.
     """
-    words = [f"word{index}" for index in range(8)]
-    bits = (
-        F.expr(f"bit_or(if(day >> 6 & 7 = {index}, 1L << (day & 63), 0)) AS {word}")
-        for index, word in enumerate(words)
-    )
-    dated = revenue.selectExpr("title_jk", "unix_date(revenue_date) AS day")
-    played = dated.groupBy("title_jk", F.expr("day >> 9 AS span")).agg(*bits)
+    played = days_played(revenue) if "revenue_date" in revenue.columns else revenue
     known = played.join(movies.select("title_jk").distinct(), "title_jk")
-    spans = known.groupBy("span").agg(F.array(*map(F.bit_or, words)).alias("words"))
+    spans = known.groupBy("span").agg(F.array(*map(F.bit_or, _DAY_WORDS)).alias("words"))
     days = (
         spans.selectExpr("*", "explode(sequence(0, 511)) AS day")
         .where("bit_get(words[day >> 6], day & 63) = 1")

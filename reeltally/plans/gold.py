@@ -2,13 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally import schemas
 from reeltally.operators.merge import rows_to_insert
 from reeltally.operators.reuse import materialize
 from reeltally.operators.sieve import lookup_few
-from reeltally.plans.dimensions import date_rows, fact_rows, movie_attributes, with_movie_keys
+from reeltally.plans.dimensions import (
+    date_rows,
+    days_played,
+    fact_rows,
+    movie_attributes,
+    with_movie_keys,
+)
 from reeltally.plans.ranking import rank_movies
 from reeltally.plans.totals import StoredFacts
 from reeltally.session import concurrently
@@ -23,48 +30,61 @@ GOLD_INPUTS = ("silver_revenue", "silver_movies")
 
 
 def merge_dim_movie(
-    warehouse: Warehouse, label: str | None = None, movies: DataFrame | None = None
+    warehouse: Warehouse,
+    label: str | None = None,
+    movies: DataFrame | None = None,
+    revenue: DataFrame | None = None,
 ) -> None:
     """Insert the silver movies with a new id. Stored rows keep their key and distributor.
 
     ``movies`` may narrow the silver movies down to those that no earlier merge has seen.
+    ``revenue`` may stand in for the silver reports if it names all distributors of their titles.
     """
     movies = warehouse.silver_movies.read() if movies is None else movies
-    stored, revenue = warehouse.dim_movie.read(), warehouse.silver_revenue.read()
+    stored = warehouse.dim_movie.read()
     new_movies = rows_to_insert(movies, stored, MERGE_KEYS["dim_movie"])
-    if not stored.isEmpty():
-        revenue = _of_titles(revenue.select("title_jk", "distributor").distinct(), new_movies)
+    if revenue is None:
+        revenue = warehouse.silver_revenue.read()
+        if not stored.isEmpty():
+            named = revenue.select("title_jk", "distributor").distinct()
+            revenue = named.limit(0) if new_movies.isEmpty() else _of_titles(named, new_movies)
     rows = with_movie_keys(movie_attributes(new_movies, revenue), stored, bound=movies)
     stamps = dict.fromkeys(("gold_loaded_at", "gold_updated_at"), F.localtimestamp())
     warehouse.dim_movie.append(rows.withColumns(stamps), label)
 
 
-def _merge_dim_date(warehouse: Warehouse, reports: DataFrame) -> None:
+def _merge_dim_date(warehouse: Warehouse, revenue: DataFrame) -> None:
     # One value per calendar day, so the size is bounded whatever the revenue's.
-    stored = F.broadcast(warehouse.dim_date.read().selectExpr("full_date AS revenue_date"))
-    on_new_days = reports.join(stored, "revenue_date", "left_anti")
-    warehouse.dim_date.append(date_rows(on_new_days, warehouse.silver_movies.read()))
-
-
-def _merge_dimensions(warehouse: Warehouse, reports: DataFrame, movies: DataFrame) -> None:
-    """Merge what these silver rows add to the dimensions."""
-    merges = {
-        warehouse.dim_movie: (movies, partial(merge_dim_movie, warehouse, None)),
-        warehouse.dim_date: (reports, partial(_merge_dim_date, warehouse)),
-    }
-    steps = (
-        table.create if rows.isEmpty() else partial(merge, rows)
-        for table, (rows, merge) in merges.items()
-    )
-    concurrently(warehouse.spark, *steps)
+    stored = F.broadcast(warehouse.dim_date.read().select("full_date"))
+    days = date_rows(revenue, warehouse.silver_movies.read())
+    warehouse.dim_date.append(days.join(stored, "full_date", "left_anti"))
+
+
+def _merge_dimensions(
+    warehouse: Warehouse, reports: DataFrame | None, movies: DataFrame | None
+) -> None:
+    """Merge what these silver rows, if any, add to the dimensions, in one pass over the reports.
+
+    All reports with the title key of one of the ``movies`` must be among them.
+    """
+    merge_movies, merge_dates = warehouse.dim_movie.create, warehouse.dim_date.create
+    revenue = schemas.empty(warehouse.spark, schemas.CLEAN_REVENUE)
+    if reports is not None:
+        revenue = reports if movies is None else materialize(days_played(reports, "distributor"))
+        merge_dates = partial(_merge_dim_date, warehouse, revenue)
+    if movies is not None:
+        merge_movies = partial(merge_dim_movie, warehouse, None, movies, revenue)
+    concurrently(warehouse.spark, merge_movies, merge_dates)
+
+
+def _if_any(rows: DataFrame) -> DataFrame | None:
+    return None if rows.isEmpty() else rows
 
 
-def _of_titles(revenue: DataFrame, movies: DataFrame) -> DataFrame:
-    """The reports with the title key of one of a few movies. Without any, nothing is read."""
-    if movies.isEmpty():
-        return revenue.limit(0)
+def _of_titles(revenue: DataFrame, movies: DataFrame, also: Column | None = None) -> DataFrame:
+    """The reports with the title key of one of a few movies, and those that meet ``also``."""
     titles = materialize(movies.select("title_jk").distinct())
-    return lookup_few(revenue, titles, ["title_jk"], "left_semi")
+    return lookup_few(revenue, titles, ["title_jk"], "left_semi", also=also)
 
 
 def _facts(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
@@ -82,7 +102,7 @@ def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
     """Merge both dimensions, then the facts of all silver reports whose id has none yet.
 
     Besides the new reports, these can only be old ones whose metadata has come just now, and old
-    ones without an id, which match no stored fact.
+    ones without an id, which match no stored fact. One pass over the old reports finds both.
 
     Each merge commits on its own, and after a stop the next call completes the rest. Once a call
     with this ``label`` has finished, another does nothing.
@@ -91,27 +111,27 @@ def merge_gold(warehouse: Warehouse, label: str | None = None) -> None:
     if target.has(label):
         return
     revenue, movies, bookmarks = _silver_since(warehouse, target.bookmarks())
-    unseen = revenue.new
-    if revenue.old is not None and not movies.new.isEmpty():
-        unseen = unseen.union(materialize(_of_titles(revenue.old, movies.new)))
+    due, new_movies, nameless = revenue.new, _if_any(movies.new), F.isnull("id")
+    if revenue.old is not None and new_movies is not None:
+        due = due.union(materialize(_of_titles(revenue.old, new_movies, also=nameless)))
+    any_due = _if_any(due)
 
     # A fact has its report's id, so known reports drop out before the joins multiply them.
     known = target.read().selectExpr("revenue_id AS id")
     _, reports = concurrently(
         warehouse.spark,
-        lambda: _merge_dimensions(warehouse, unseen, movies.new),
-        lambda: unseen if unseen.isEmpty() else rows_to_insert(unseen, known, ["id"]),
+        lambda: _merge_dimensions(warehouse, any_due, new_movies),
+        lambda: due if any_due is None else rows_to_insert(due, known, ["id"]),
     )
-    if revenue.old is not None:
-        nameless = revenue.old.union(revenue.new).where("id IS NULL")
-        reports = reports.where("id IS NOT NULL").union(nameless)
+    if revenue.old is not None and new_movies is None:
+        reports = reports.union(revenue.old.where(nameless))
     target.append(_facts(warehouse, reports), label, bookmarks)
 
 
 def restate_facts(warehouse: Warehouse, label: str) -> None:
     """Replace the facts by those of all silver reports. The dimensions only gain rows."""
     revenue, movies, bookmarks = _silver_since(warehouse, {})
-    _merge_dimensions(warehouse, revenue.new, movies.new)
+    _merge_dimensions(warehouse, _if_any(revenue.new), _if_any(movies.new))
     warehouse.fact_revenue.replace(_facts(warehouse, revenue.new), label, bookmarks)
 
 
