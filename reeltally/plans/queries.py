Count each stored batch once when the chain is run again

Symptom: full_chain_restart read 82.5 million rows, 34.9 million of them only to report 24 table sizes.
Evidence: After each of the three runs all eight tables were counted from their start, row by row in an aggregate grouped by table name, although the runs only append.
Fix: Warehouse.row_counts can count from a bookmark and needs no grouping. The query counts what each run added and sums these counts up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2877 -> 2763 s, shuffle 3.64 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 5.48 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11628 -> 8713 s, shuffle 21.16 -> 21.32 GB, spill 0.00 -> 0.00 GB, read 38.99 -> 34.36 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3189 -> 1828 s, shuffle 4.08 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 5.75 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,7 +4,7 @@ Jobs that store something get a new warehouse in the shared scratch folder. Jobs
 a table grows are run twice: on the data set as it was before ``cutoff``, then on all of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally import schemas
@@ -321,15 +321,18 @@ def full_chain_restart(spark: SparkSession, folder: str, runs: int = 3) -> DataF
     data = Dataset(spark, folder)
     root = scratch_folder(spark, "warehouse")
     uploads = restored_uploads(data)
-    sizes = []
+    gains, counted = [], {}
     for run_no in range(1, runs + 1):
         warehouse = data.warehouse(root)
         run = run_chain(warehouse, uploads, RecordedService(data.service_replies(), run_no))
-        counts = warehouse.row_counts(LAYER_TABLES)
-        sizes.append(
+        counts = warehouse.row_counts(LAYER_TABLES, since=counted)
+        counted = {name: table.end() for name, table in warehouse.tables(LAYER_TABLES).items()}
+        gains.append(
             counts.selectExpr(f"{run_no} AS run_no", "*", f"'{run.fetch.outcome}' AS fetch_outcome")
         )
-    return stack(sizes)
+    # The chain only appends, so a table's size is the sum of what it has gained so far.
+    so_far = Window.partitionBy("table_name").orderBy("run_no")
+    return stack(gains).withColumn("row_count", F.sum("row_count").over(so_far))
 
 
 def layers_reset_rebuild(

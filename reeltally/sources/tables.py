@@ -128,6 +128,10 @@ class Table:
         new = stack([*inherited[seen.inherited :], self.added(*labels[seen.own :])])
         return Increment(old, new, end)
 
+    def end(self) -> Bookmark:
+        """The bookmark of a reader that has seen all rows."""
+        return Bookmark(self.version(), len(self._inherited()), len(self.labels()))
+
     def bookmarks(self) -> dict[str, Bookmark]:
         """How far the latest write had read each of its sources."""
         paths = [f"{batch}/{_BOOKMARKS_FILE}" for batch in self._batches().values()]

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally import schemas
 from reeltally.operators.joins import stack
 from reeltally.sources.bucketed import BucketedTable
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.tables import Table
+from reeltally.sources.tables import Bookmarks, Table
 
 BRONZE_TABLES = ("bronze_revenue", "bronze_movies")
 SILVER_TABLES = ("silver_revenue", "silver_movies", "silver_ratings")
@@ -80,14 +79,20 @@ class Warehouse:
         """Layer tables by name."""
         return {name: getattr(self, name) for name in names}
 
-    def row_counts(self, names: Iterable[str], column: str = "row_count") -> DataFrame:
-        """``table_name`` and the number of rows that the table holds now."""
-        tables = self.tables(names)
-        rows = (t.read().selectExpr(f"'{n}' AS table_name", "1 AS one") for n, t in tables.items())
-        every_table = self.spark.range(1).select(
-            F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("one")
+    def row_counts(
+        self, names: Iterable[str], column: str = "row_count", since: Bookmarks | None = None
+    ) -> DataFrame:
+        """``table_name`` and the number of rows that the table holds now.
+
+        Of a table with a bookmark in ``since``, only the rows after it are read and counted.
+        """
+        tables, seen = self.tables(names), since or {}
+        rows = stack(
+            table.since(seen.get(name)).new.selectExpr(f"{no} AS table_no")
+            for no, (name, table) in enumerate(tables.items())
         )
-        return stack([every_table, *rows]).groupBy("table_name").agg(F.sum("one").alias(column))
+        counts = (f"count_if(table_no = {no}) AS {name}" for no, name in enumerate(tables))
+        return rows.selectExpr(*counts).unpivot([], list(tables), "table_name", column)
 
     def reset(self, layer: str = "silver") -> None:
         """Empty the tables of a layer and of the layers after it. No job ever does so by itself.

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from reeltally.plans import queries
 from reeltally.plans.chain import build_layers
 from reeltally.plans.gold import merge_gold
 from reeltally.plans.silver import merge_silver
@@ -17,6 +18,7 @@ from tests.support import (
     found,
     report,
     rows_of,
+    write_dataset,
 )
 
 # All reports and answers below are made up for the tests.
@@ -82,3 +84,23 @@ def test_late_metadata_meets_null_and_repeated_ids_and_null_distributors(any_siz
     assert movies == Counter([("tt5", None), ("tt1", "Early"), ("tt2", ""), ("tt3", None)])
     days = sorted(day.date_key for day in warehouse.dim_date.read().collect())
     assert days == [19691231, 20240101, 20240103, 20240105, 20240106]
+
+
+def test_a_restarted_chain_counts_each_stored_row_once(spark, tmp_path):
+    folder = write_dataset(
+        tmp_path,
+        bronze_revenue=[*REPORTS, REPORTS[0], report(None, DAY, "Mill", 1)],
+        bronze_movies=[answer("Mill", found("tt5"))],
+    )
+    sizes = queries.full_chain_restart(spark, folder)
+    read = rows_read(spark, sizes.collect)
+    rows = sorted(sizes.collect())
+    assert read == sum(row.row_count for row in rows if row.run_no == 3)
+
+    def counts(name):
+        return [row.row_count for row in rows if row.table_name == name]
+
+    assert counts("bronze_revenue") == [ROWS + 2] * 3
+    assert counts("silver_revenue") == [ROWS + 2, ROWS + 3, ROWS + 4]
+    assert counts("fact_revenue") == [ROWS + 2, ROWS + 4, ROWS + 7]
+    assert counts("silver_ratings") == [0] * 3
