Parse a data set's answers once for silver movies and ratings

Symptom: full_chain_run read, shuffled and parsed every stored JSON answer twice.
Evidence: The merges of silver movies and silver ratings each scanned the same 66,735 answers, and shuffled 25 and 24 MB of them before parsing.
Fix: In a first merge both tables read one scratch copy of the parsed answers, which is removed afterwards. A warehouse that holds only its own, already parsed answers makes no copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1862 -> 1694 s, shuffle 3.57 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.24 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8608 -> 6142 s, shuffle 18.73 -> 18.85 GB, spill 0.00 -> 0.00 GB, read 20.03 -> 20.53 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 1763 -> 1753 s, shuffle 3.52 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.21 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -22,6 +22,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_documents(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for VARIANT values that will be read whole.
+
+    Spark would split them into a column per member, which costs as much as parsing them again.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    files.writer(rows).option("spark.sql.variant.inferShreddingSchema", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent frames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

@@ -1,5 +1,6 @@
 """The silver layer: clean revenue, flattened movies and ratings, and the view that joins them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,8 +13,10 @@ from reeltally.functions.parsing import padded_number, score_out_of_100, written
 from reeltally.functions.text import title_key
 from reeltally.operators.joins import lookup_skewed
 from reeltally.operators.merge import rows_to_insert
-from reeltally.operators.reuse import evaluated_once
+from reeltally.operators.reuse import evaluated_once, materialize_documents
 from reeltally.session import concurrently
+from reeltally.sources.scratch import scratch_scope
+from reeltally.sources.tables import Bookmark, Increment
 from reeltally.sources.views import View
 from reeltally.sources.warehouse import MERGE_KEYS, SILVER_TABLES, Warehouse
 
@@ -128,13 +131,9 @@ _CLEANERS = {
 }
 
 
-def _merge_table(warehouse: Warehouse, name: str, label: str | None) -> None:
+def _merge_table(warehouse: Warehouse, name: str, arrivals: Increment, label: str | None) -> None:
     source, clean = _CLEANERS[name]
-    bronze, target = warehouse.tables([source, name]).values()
-    if target.has(label):
-        return
-    keys = MERGE_KEYS[name]
-    arrivals = bronze.since(target.bookmarks().get(source))
+    target, keys = warehouse.tables([name])[name], MERGE_KEYS[name]
     rows = rows_to_insert(clean(arrivals.new), target.read(), keys)
     if arrivals.old is not None:
         # Of the old rows only those with a null key are inserted again, as they were last time.
@@ -144,6 +143,19 @@ def _merge_table(warehouse: Warehouse, name: str, label: str | None) -> None:
     target.append(stamped, label, bookmarks={source: arrivals.end})
 
 
+def _merge_since(
+    warehouse: Warehouse, source: str, seen: Bookmark | None, names: list[str], label: str | None
+) -> None:
+    """Merge the silver tables that have read a bronze table up to the same bookmark."""
+    arrivals = warehouse.tables([source])[source].since(seen)
+    with scratch_scope(warehouse.spark):
+        if len(names) > 1 and seen is None and arrivals.end.inherited:
+            # Unlike the warehouse's own answers, those of a data set are parsed by every reading.
+            arrivals = arrivals._replace(new=materialize_documents(arrivals.new))
+        merges = (partial(_merge_table, warehouse, name, arrivals, label) for name in names)
+        concurrently(warehouse.spark, *merges)
+
+
 def merge_silver(
     warehouse: Warehouse, label: str | None = None, names: Sequence[str] = SILVER_TABLES
 ) -> None:
@@ -153,8 +165,14 @@ def merge_silver(
     by side and each commits on its own. Called again with the same ``label`` after a stop, only
     those run that hadn't finished.
     """
-    merges = (partial(_merge_table, warehouse, name, label) for name in names)
-    concurrently(warehouse.spark, *merges)
+    readers = defaultdict(list)
+    for name, target in warehouse.tables(names).items():
+        if not target.has(label):
+            source, _ = _CLEANERS[name]
+            readers[source, target.bookmarks().get(source)].append(name)
+    merges = [partial(_merge_since, warehouse, *start, readers[start], label) for start in readers]
+    if merges:
+        concurrently(warehouse.spark, *merges)
 
 
 def restate_revenue(warehouse: Warehouse, label: str) -> None:

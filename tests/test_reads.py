@@ -4,11 +4,13 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltally.plans import queries
 from reeltally.plans.chain import build_layers
 from reeltally.plans.gold import merge_gold
-from reeltally.plans.silver import merge_silver
+from reeltally.plans.silver import clean_movies, flatten_ratings, merge_silver
+from reeltally.sources.dataset import Dataset
 from reeltally.sources.warehouse import Warehouse
 from tests.support import (
     answer,
@@ -104,3 +106,35 @@ def test_a_restarted_chain_counts_each_stored_row_once(spark, tmp_path):
     assert counts("silver_revenue") == [ROWS + 2, ROWS + 3, ROWS + 4]
     assert counts("fact_revenue") == [ROWS + 2, ROWS + 4, ROWS + 7]
     assert counts("silver_ratings") == [0] * 3
+
+
+@pytest.fixture
+def exported(spark, tmp_path):
+    """Answers that are parsed from text, some of them repeated or deliberately broken."""
+    rated = found("tt5", Title="Mill", Ratings=[{"Source": "A", "Value": "7/10"}, {"Value": 5}])
+    numbers = '{"Response": "True", "imdbID": 7, "Year": 2000, "Year": 1e3, "imdbRating": 7.50}'
+    bodies = [rated, rated, numbers, found(None), found("tt1", Ratings=None), "{", "[]", "", None]
+    answers = [*(answer("Mill", body) for body in bodies), answer(None, found("tt2"))]
+    return Dataset(spark, write_dataset(tmp_path, bronze_movies=answers)).bronze_movies()
+
+
+def test_a_first_silver_merge_evaluates_inherited_answers_once(spark, exported):
+    readings = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def noted(title):
+        readings.add(1)
+        return title
+
+    answers = exported.withColumn("title", noted.asNondeterministic()("title"))
+    merge_silver(Warehouse.in_scratch(spark, movies=[answers.where("title = 'Mill'")]))
+    assert readings.value == exported.count()
+
+
+def test_shared_answers_give_the_rows_that_each_table_would_read_itself(spark, exported):
+    warehouse = Warehouse.in_scratch(spark, movies=[exported])
+    merge_silver(warehouse, "first")
+    assert rows_read(spark, lambda: merge_silver(warehouse, "first")) == 0
+    tables = {warehouse.silver_movies: clean_movies, warehouse.silver_ratings: flatten_ratings}
+    for table, clean in tables.items():
+        assert rows_of(table.read().drop("silver_loaded_at")) == rows_of(clean(exported)) != {}
