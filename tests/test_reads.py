@@ -33,10 +33,11 @@ def rows_read(spark, job):
     """The rows that Spark reads from storage during a call."""
     with counting_jobs(spark) as jobs:
         job()
-    context = spark.sparkContext
-    stages = {stage for each in jobs for stage in context.statusTracker().getJobInfo(each).stageIds}
-    status = context._jsc.sc().statusStore()
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    tracker, status = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stages = {stage for each in jobs for stage in tracker.getJobInfo(each).stageIds}
+    # A long session forgets its skipped stages first. They have read nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in known)
 
 
 @pytest.fixture
